@@ -181,14 +181,15 @@ def align_as_of(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK, keep_close: bool = False) -> DataFrame:
     """As-of examples at every target bar time.
 
     Features are each member's ``lookback`` latest closes at or before the
     anchor; an anchor needs full windows without nulls and a known target
     close. The label comes from the target's next bar (null for its newest
     bar, dropped when that next close is null); ``stamp_ts`` is the pos-0
-    member's bar ``lookback`` bars before its latest one.
+    member's bar ``lookback`` bars before its latest one. ``keep_close``
+    adds ``close``, the target's close at the anchor.
     """
     feats = series_features(bars, lookback)
     carried = _asof_carry(baskets, feats, ["window", "stamp_ts"])
@@ -225,7 +226,7 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK)
         & F.col("close").isNotNull()
         & (F.col("label_ts").isNull() | F.col("next_close").isNotNull())
     )
-    return out.where(ok).select(
+    cols = [
         "basket",
         "as_of_ts",
         "label_ts",
@@ -233,4 +234,5 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK)
         "features",
         direction(F.col("close"), F.col("next_close")).alias("result"),
         F.col("next_close").alias("price"),
-    )
+    ]
+    return out.where(ok).select(*cols, *(["close"] if keep_close else []))

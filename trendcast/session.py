@@ -35,3 +35,36 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/trendcast/rdd")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``trendcast`` importable in the Python workers of this application.
+
+    Stages that run Python on the executors (``mapInPandas`` and friends)
+    unpickle functions of this package there. When the package was not
+    shipped with the job (``--py-files``), it is zipped once per application
+    into the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target_dir = f"{shared_dir(spark)}/trendcast/pyfiles/{app}"
+    local_dir = target_dir[len("file:") :] if target_dir.startswith("file:") else target_dir
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "trendcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
