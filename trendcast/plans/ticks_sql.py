@@ -23,6 +23,9 @@ clean AS (SELECT b.*, c.n_copies FROM best b JOIN copies c USING (trade_id))
 
 CLEAN_TICKS = "WITH " + CLEAN + "SELECT * FROM clean"
 
+# The streaming cleaner emits the same trades, without the copy count.
+STREAM_CLEAN_TICKS = "WITH " + CLEAN + "SELECT trade_id, symbol, ts, price, qty, venue, recv_ts FROM clean"
+
 TICK_QUALITY_REPORT = r"""
 SELECT upper(trim(symbol)) AS symbol, ts::DATE AS day, count(*) AS n_rows,
        count(DISTINCT trade_id) AS n_trades, count(*) - count(DISTINCT trade_id) AS n_repeats,

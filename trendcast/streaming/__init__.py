@@ -1,0 +1,9 @@
+"""Structured Streaming jobs.
+
+Stateless steps and event-time aggregations use Spark's streaming operators
+(watermarks, windowed aggregates, state store, checkpointed file sinks).
+Where a job maintains a keyed table, it uses ``foreachBatch`` and writes
+each micro-batch's effect so that replaying the batch after a failure
+rewrites the same files: per-batch partitions overwritten by batch id, or
+keyed upserts staged and then swapped in by dynamic partition overwrite.
+"""
