@@ -47,9 +47,17 @@ def common_length(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK)
     ).withColumn("n_anchors", F.greatest(F.col("m") - (lookback + 1), F.lit(0).cast("bigint")))
 
 
+def _lengths_from_series(baskets: DataFrame, feats: DataFrame) -> DataFrame:
+    """Per basket ``m`` from the series' own bar counts ``n`` (already
+    partitioned by symbol, so no second scan or shuffle of the bars)."""
+    counts = feats.groupBy("symbol").agg(F.max("n").alias("n"))
+    mem = members(baskets).join(counts, "symbol", "left")
+    return mem.groupBy("basket").agg(F.min(F.coalesce("n", F.lit(0).cast("bigint"))).alias("m"))
+
+
 def _ranked_members(baskets: DataFrame, feats: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Member bars with the basket's ``m`` attached (only complete baskets)."""
-    m = common_length(baskets, feats.select("symbol"), lookback).where("m > 0").select("basket", "m")
+    m = _lengths_from_series(baskets, feats).where("m > 0").select("basket", "m")
     return members(baskets).join(m, "basket").join(feats, "symbol")
 
 

@@ -55,15 +55,20 @@ def bars_from_lines(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     """One bar per symbol and day: the line with the lowest ``line_no`` wins.
 
     ``extra_keys`` keeps separate deliveries apart (for instance
-    ``fetched_at`` when one run delivers a file twice).
+    ``fetched_at`` when one run delivers a file twice). Lines are
+    hash-partitioned by symbol once; the de-duplication runs inside that
+    partitioning, and per-symbol windows downstream reuse it, so the daily
+    path shuffles the raw lines exactly once. A symbol's daily file is
+    bounded (one line per trading day and delivery).
     """
-    values = F.struct("open", "high", "low", "close", "volume")
-    keys = ["symbol", *extra_keys, "ts"]
+    keys = ["symbol", *extra_keys]
+    first = Window.partitionBy(*keys, "ts").orderBy("line_no")
     return (
         lines.where("is_bar")
-        .groupBy(*keys)
-        .agg(F.min_by(values, F.col("line_no")).alias("v"))
-        .select(*keys, "v.open", "v.high", "v.low", "v.close", "v.volume")
+        .repartition(*keys)
+        .withColumn("_rn", F.row_number().over(first))
+        .where(F.col("_rn") == 1)
+        .select(*keys, "ts", "open", "high", "low", "close", "volume")
     )
 
 
