@@ -132,44 +132,53 @@ def position_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKB
     )
 
 
-def _asof_carry(baskets: DataFrame, feats: DataFrame, value_cols: list[str]) -> DataFrame:
+def _asof_carry(
+    baskets: DataFrame, feats: DataFrame, value_cols: list[str], target_cols: list[str] | None = None
+) -> DataFrame:
     """Carry every member's latest bar values to each target bar time.
 
-    The target's bar times are unioned with the member bars of the same
-    basket and position; a running ``last(..., ignorenulls)`` over
-    ``(basket, pos)`` ordered by time (bars before anchors on ties) picks the
-    latest bar at or before each anchor. This is a linear as-of join: one
-    sort per member series, no pairing of anchors with bars.
+    One pass over the member bars: each bar emits itself, and a target bar
+    also emits one anchor record per position of its basket. A running
+    ``last(..., ignorenulls)`` over ``(basket, pos)`` ordered by time (bars
+    before anchors on ties) then gives each anchor the latest bar at or
+    before it. This is a linear as-of join: one sort per member series, no
+    pairing of anchors with bars, and the series is read once.
+
+    Returns ``(basket, pos, as_of_ts, _latest, _target)`` for anchor rows,
+    where ``_target`` holds the target bar's ``target_cols`` and the
+    basket's member count ``n_members``.
     """
     mem = members(baskets)
-    targets = mem.where("is_target").select("basket", F.col("symbol").alias("t_symbol"))
+    positions = mem.groupBy("basket").agg(F.sort_array(F.collect_list("pos")).alias("_positions"))
+    rows = mem.join(positions, "basket").join(feats, "symbol")
     bar = F.struct(F.col("ts").alias("bar_ts"), *[F.col(c) for c in value_cols])
-    member_bars = mem.join(feats, "symbol").select(
-        "basket", "pos", "ts", F.lit(0).alias("_anchor"), bar.alias("_bar")
-    )
-    bar_type = member_bars.schema["_bar"].dataType
-    anchors = (
-        feats.join(targets, feats["symbol"] == targets["t_symbol"])
-        .select("basket", F.col("ts").alias("as_of_ts"))
-        .join(mem.select("basket", "pos"), "basket")
-        .select(
-            "basket",
-            "pos",
-            F.col("as_of_ts").alias("ts"),
-            F.lit(1).alias("_anchor"),
-            F.lit(None).cast(bar_type).alias("_bar"),
-        )
-    )
+    target = F.struct(*[F.col(c) for c in (target_cols or [])], F.size("_positions").alias("n_members"))
+    types = rows.select(bar.alias("b"), target.alias("t")).schema
+    bar_type, target_type = types["b"].dataType, types["t"].dataType
+
+    def record(pos, anchor: int, bar_value, target_value):
+        return F.struct(pos.alias("pos"), F.lit(anchor).alias("_anchor"), bar_value.alias("_bar"), target_value.alias("_target"))
+
+    own = F.array(record(F.col("pos"), 0, bar, F.lit(None).cast(target_type)))
+    own_type = rows.select(own.alias("o")).schema["o"].dataType
+    anchors = F.when(
+        F.col("is_target"),
+        F.transform("_positions", lambda p: record(p, 1, F.lit(None).cast(bar_type), target)),
+    ).otherwise(F.array().cast(own_type))
+    return _carry_records(rows, own, anchors)
+
+
+def _carry_records(rows: DataFrame, own, anchors) -> DataFrame:
+    recs = rows.select("basket", "ts", F.explode(F.concat(own, anchors)).alias("x")).select("basket", "ts", "x.*")
     w = (
         Window.partitionBy("basket", "pos")
         .orderBy("ts", "_anchor")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    both = member_bars.unionByName(anchors, allowMissingColumns=False)
     return (
-        both.withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
+        recs.withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
         .where("_anchor = 1")
-        .select("basket", "pos", F.col("ts").alias("as_of_ts"), "_latest")
+        .select("basket", "pos", F.col("ts").alias("as_of_ts"), "_latest", "_target")
     )
 
 
@@ -200,31 +209,22 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK,
     adds ``close``, the target's close at the anchor.
     """
     feats = series_features(bars, lookback)
-    carried = _asof_carry(baskets, feats, ["window", "stamp_ts"])
-    n_members = members(baskets).groupBy("basket").agg(F.count("*").alias("n_members"))
+    carried = _asof_carry(baskets, feats, ["window", "stamp_ts"], ["close", "next_close", "next_ts"])
     g = carried.groupBy("basket", "as_of_ts").agg(
         F.sort_array(F.collect_list(F.struct("pos", "_latest"))).alias("blocks"),
         F.max(F.when(F.col("pos") == 0, F.col("_latest.stamp_ts"))).alias("stamp_ts"),
+        F.max("_target").alias("t"),
     )
-    mem = members(baskets)
-    target = (
-        feats.join(mem.where("is_target").select("basket", "symbol"), "symbol")
-        .select("basket", F.col("ts").alias("as_of_ts"), "close", "next_close", "next_ts")
-    )
-    out = (
-        g.join(n_members, "basket")
-        .join(target, ["basket", "as_of_ts"])
-        .select(
-            "basket",
-            "as_of_ts",
-            "n_members",
-            F.col("next_ts").alias("label_ts"),
-            "stamp_ts",
-            F.flatten(F.transform("blocks", lambda b: b["_latest"]["window"])).alias("features"),
-            F.size("blocks").alias("n_blocks"),
-            "close",
-            "next_close",
-        )
+    out = g.select(
+        "basket",
+        "as_of_ts",
+        F.col("t.n_members").alias("n_members"),
+        F.col("t.next_ts").alias("label_ts"),
+        "stamp_ts",
+        F.flatten(F.transform("blocks", lambda b: b["_latest"]["window"])).alias("features"),
+        F.size("blocks").alias("n_blocks"),
+        F.col("t.close").alias("close"),
+        F.col("t.next_close").alias("next_close"),
     )
     ok = (
         (F.col("n_blocks") == F.col("n_members"))
