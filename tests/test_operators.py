@@ -245,3 +245,41 @@ def test_training_is_seeded_and_fails_without_examples(spark):
         np.testing.assert_allclose(wa, wb, rtol=1e-12)
     with pytest.raises(ValueError, match="no training examples"):
         nn.train(ex.where("false"))
+
+
+def test_vendor_csv_round_trip(spark, tmp_path):
+    from trendcast.sources.vendor_csv import read_vendor_files, write_vendor_files
+
+    bars = spark.createDataFrame(
+        [("X", day(2), 1.5, 2.0, 1.0, 1.75, 100), ("X", day(1), None, None, None, None, None), ("Y", day(3), 3.0, 3.0, 3.0, 3.1234, 7)],
+        "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume bigint",
+    )
+    path = str(tmp_path / "files")
+    write_vendor_files(bars, path)
+    raw = read_vendor_files(spark, path)
+    lines = raw.where("file_name = 'X.csv'").orderBy("line_no").collect()
+    assert [r["timestamp"] for r in lines] == ["timestamp", "2024-01-02", "2024-01-01"]
+    back = daily.bars_from_lines(daily.parse_daily_lines(raw)).select(*daily.BAR_COLUMNS)
+    assert sorted(back.collect(), key=_symbol_day) == sorted(bars.collect(), key=_symbol_day)
+
+
+def _symbol_day(r):
+    return (r["symbol"], r["ts"])
+
+
+def test_pipeline_fits_saves_and_reloads(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from trendcast.operators.wide import fit_pipeline
+
+    rng = np.random.default_rng(2)
+    rows = [(k, "b", *rng.normal(size=6).tolist(), int(rng.integers(0, 2))) for k in range(30)]
+    cols = ", ".join(f"`{i}` double" for i in range(6))
+    wide = spark.createDataFrame(rows, f"id int, basket string, {cols}, result int")
+    model = fit_pipeline(wide, width=6)
+    before = [r["prediction"] for r in model.transform(wide).orderBy("id").collect()]
+    path = str(tmp_path / "pipeline")
+    model.write().overwrite().save(path)
+    again = PipelineModel.load(path)
+    after = [r["prediction"] for r in again.transform(wide).orderBy("id").collect()]
+    assert before == after

@@ -10,10 +10,8 @@ storage a model is a metadata file and its weights as Parquet, in the
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +49,21 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         spark = self.sparkSession
-        meta = {"format": FORMAT, "baskets": sorted(self.model.nets)}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+        extra = {"format": FORMAT, "baskets": sorted(self.model.nets)}
+        DefaultParamsWriter.saveMetadata(self.model, path, spark, extraMetadata=extra)
         self.model.weights(spark).write.parquet(f"{path}/weights")
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> DirectionNetworkModel:
         spark = self.sparkSession
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
+        meta = DefaultParamsReader.loadMetadata(path, spark)
         if meta.get("format") != FORMAT:
             raise ValueError(f"{path} does not hold a direction network")
         rows = spark.read.parquet(f"{path}/weights").collect()
-        return DirectionNetworkModel(nn.nets_from_rows(rows))
+        model = DirectionNetworkModel(nn.nets_from_rows(rows))
+        model._resetUid(meta["uid"])
+        return model
 
 
 class DirectionNetworkClassifier(Estimator):

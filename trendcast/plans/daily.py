@@ -16,6 +16,7 @@ from trendcast.operators import daily, series
 from trendcast.session import run_dir
 from trendcast.sources.bar_store import append_bars, read_bars, write_bars
 from trendcast.sources.tables import read_table
+from trendcast.sources.vendor_csv import read_vendor_files, write_vendor_files
 
 
 def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,3 +237,13 @@ def incremental_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(table).select(
         "basket", "as_of_ts", "label_ts", "stamp_ts", "features", "result", "price"
     )
+
+
+def bars_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily bars as one vendor-format CSV per symbol, read the
+    files back line by line and ingest them again: the stored history in the
+    original file layout, and a check that the layout loses nothing."""
+    out = run_dir(spark, "bars_csv_roundtrip")
+    write_vendor_files(stored_bars(spark, tables_dir), f"{out}/files")
+    lines = daily.parse_daily_lines(read_vendor_files(spark, f"{out}/files"))
+    return daily.bars_from_lines(lines).select(*daily.BAR_COLUMNS)

@@ -36,6 +36,9 @@ bars AS (
 
 INGEST_DAILY_HISTORY = "WITH " + BARS + "SELECT * FROM bars"
 
+# Written as vendor CSV files and read back, the bars come out unchanged.
+BARS_CSV_ROUNDTRIP = INGEST_DAILY_HISTORY
+
 DAILY_LOAD_REPORT = "WITH " + BARS + r""",
 body AS (SELECT * FROM qlines WHERE NOT is_header),
 per_day AS (SELECT symbol, ts, count(*) AS k FROM body WHERE is_bar GROUP BY symbol, ts),

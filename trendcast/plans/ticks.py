@@ -6,9 +6,12 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from trendcast.operators import baskets as bk
 from trendcast.operators import ticks as tk
+from trendcast.operators.wide import WIDTH
+from trendcast.operators.wide import export_examples_wide as write_wide
 from trendcast.plans.daily import baskets, stored_bars
 from trendcast.session import run_dir
 from trendcast.sources.tables import read_table
@@ -68,9 +71,35 @@ def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.distinct_trades(raw_ticks(spark, tables_dir))
 
 
-def intraday_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def intraday_position_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.position_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir))
 
 
+def intraday_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-mode minute examples, also exported per basket in the wide layout."""
+    out = run_dir(spark, "intraday_examples")
+    intraday_position_examples(spark, tables_dir).write.parquet(f"{out}/examples")
+    examples = spark.read.parquet(f"{out}/examples")
+    write_wide(examples, f"{out}/wide")
+    return examples
+
+
+def export_examples_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute examples in the 152-column layout the original model was fed
+    (time as text, features "0".."149", result), written as headerless CSV
+    per basket; returns the exported rows read back with their basket."""
+    out = run_dir(spark, "export_examples_wide")
+    write_wide(intraday_position_examples(spark, tables_dir), f"{out}/wide")
+    return read_wide(spark, f"{out}/wide")
+
+
+def read_wide(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
+    fields = [T.StructField("timestamp", T.StringType())]
+    fields += [T.StructField(str(i), T.DoubleType()) for i in range(width)]
+    fields += [T.StructField("result", T.IntegerType()), T.StructField("basket", T.StringType())]
+    df = spark.read.schema(T.StructType(fields)).csv(path)
+    return df.select("basket", "timestamp", *[str(i) for i in range(width)], "result")
+
+
 def intraday_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir))

@@ -102,3 +102,14 @@ bars AS (SELECT symbol, date_trunc('minute', ts) AS ts, last(price ORDER BY ts,
 
 INTRADAY_EXAMPLES = "WITH " + MINUTE_SERIES + SERIES + POSITION_ROWS + "SELECT * FROM examples"
 INTRADAY_ASOF_EXAMPLES = "WITH " + MINUTE_SERIES + SERIES + ASOF_ROWS + "SELECT * FROM asof_ex"
+
+# The 152-column layout: time as text, one column per feature, the label.
+EXPORT_EXAMPLES_WIDE = (
+    "WITH "
+    + MINUTE_SERIES
+    + SERIES
+    + POSITION_ROWS
+    + "SELECT basket, strftime(stamp_ts, '%Y-%m-%d %H:%M:%S') AS timestamp, "
+    + ", ".join(f'features[{i + 1}] AS "{i}"' for i in range(150))
+    + ", result FROM examples"
+)
