@@ -5,7 +5,7 @@ the members' trailing close windows side by side and label them with the
 target's next move. Two alignments are offered:
 
 * position: members are lined up by recency rank (0 = newest), without
-  comparing times, the way the original forecaster did it;
+  comparing times (the classic layout, kept for compatibility);
 * as of: at each target bar time, every member contributes its latest bars
   at or before that time, so a gap never leaks a later value.
 

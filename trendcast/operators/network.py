@@ -37,7 +37,7 @@ HIDDEN = (256, 256)
 N_CLASSES = 2
 MAX_BASKETS_PER_PASS = 64
 
-# Adam settings of the original trainer, and the usual epsilon.
+# Default Adam settings of the direction trainer, and the usual epsilon.
 LEARNING_RATE = 0.001
 BETA1 = 0.9
 BETA2 = 0.999

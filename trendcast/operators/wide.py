@@ -1,6 +1,6 @@
 """The wide example layout and the Spark ML pipeline around the network.
 
-The original trainer fed its model a 152-column table: the example time as
+The direction model takes a 152-column table: the example time as
 text, one column per feature named ``"0"`` .. ``"149"``, and the label.
 :func:`examples_wide` produces that layout from array-valued examples and
 :class:`WideToFeatures` turns it back into a feature array inside a

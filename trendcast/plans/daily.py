@@ -242,7 +242,7 @@ def incremental_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame
 def bars_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the daily bars as one vendor-format CSV per symbol, read the
     files back line by line and ingest them again: the stored history in the
-    original file layout, and a check that the layout loses nothing."""
+    vendor's file layout, and a check that the layout loses nothing."""
     out = run_dir(spark, "bars_csv_roundtrip")
     write_vendor_files(stored_bars(spark, tables_dir), f"{out}/files")
     lines = daily.parse_daily_lines(read_vendor_files(spark, f"{out}/files"))

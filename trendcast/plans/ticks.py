@@ -85,7 +85,7 @@ def intraday_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_examples_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute examples in the 152-column layout the original model was fed
+    """Minute examples in the 152-column layout the direction model takes
     (time as text, features "0".."149", result), written as headerless CSV
     per basket; returns the exported rows read back with their basket."""
     out = run_dir(spark, "export_examples_wide")
