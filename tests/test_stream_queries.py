@@ -86,7 +86,7 @@ def test_clean_ticks_stream_survives_restart(spark, sf01):
         if i in (1, 3):
             stream = spark.readStream.schema(part.schema).parquet(os.path.join(source, "*"))
             streams.run(sticks.start_clean_ticks(spark, stream, out, cp))
-    got = spark.read.parquet(os.path.join(out, "trades")).drop("batch_id")
+    got = spark.read.parquet(os.path.join(out, "trades")).drop("batch_id", "recv_day")
     want = ticks.clean_trades(spark, sf01).drop("n_copies")
     cols, g = spark_rows(got)
     _, w = spark_rows(want.select(*cols))

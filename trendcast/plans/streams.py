@@ -48,7 +48,7 @@ def _bars(spark: SparkSession, trades: str, every: str, delay: str, out: str, na
 
 def stream_clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_clean_ticks")
-    return spark.read.parquet(_clean(spark, tables_dir, out)).drop("batch_id")
+    return spark.read.parquet(_clean(spark, tables_dir, out)).drop("batch_id", "recv_day")
 
 
 def stream_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

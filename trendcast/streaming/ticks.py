@@ -20,8 +20,9 @@ def start_clean_ticks(
     Per micro-batch: invalid rows are quarantined with their reason; each
     trade's earliest-received valid row in the batch is emitted unless the
     trade was already emitted by an earlier batch received within
-    ``DEDUP_MEMORY`` (older trade ids are forgotten). Batches write their
-    own partitions, so a replayed batch rewrites the same files.
+    ``DEDUP_MEMORY`` (older trade ids are forgotten). The trades table is
+    partitioned by receive day and batch, so that look-back reads only the
+    last day or two, and a replayed batch rewrites its own files.
     """
     trades_path = f"{out}/trades"
     quarantine_path = f"{out}/quarantine"
@@ -36,12 +37,15 @@ def start_clean_ticks(
         if earlier is not None:
             low = batch.agg(F.min("recv_ts")).first()[0]
             if low is not None:
+                since = F.lit(low) - F.expr(f"INTERVAL {DEDUP_MEMORY}")
                 seen = earlier.where(
-                    (F.col("batch_id") < batch_id)
-                    & (F.col("recv_ts") >= F.lit(low) - F.expr(f"INTERVAL {DEDUP_MEMORY}"))
+                    (F.col("recv_day") >= F.to_date(since))
+                    & (F.col("batch_id") < batch_id)
+                    & (F.col("recv_ts") >= since)
                 ).select("trade_id")
                 candidates = candidates.join(seen, "trade_id", "left_anti")
-        write_batch_partition(candidates, trades_path, batch_id)
+        candidates = candidates.withColumn("recv_day", F.to_date("recv_ts"))
+        write_batch_partition(candidates, trades_path, batch_id, extra_partitions=["recv_day"])
         batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -95,7 +99,7 @@ def start_bars(
 def read_clean_trades_stream(spark: SparkSession, trades_path: str) -> DataFrame:
     """The clean trades table as a file stream, in the order batches landed."""
     schema = spark.read.parquet(trades_path).schema
-    return spark.readStream.schema(schema).parquet(trades_path).drop("batch_id")
+    return spark.readStream.schema(schema).parquet(trades_path).drop("batch_id", "recv_day")
 
 
 def start_tick_quality(
@@ -135,8 +139,12 @@ def start_tick_quality(
             )
         )
         write_batch_partition(partial, partials_path, batch_id, extra_partitions=["day"])
-        touched = partial.select("symbol", "day").distinct()
-        everything = session.read.parquet(partials_path).where(F.col("batch_id") <= batch_id)
+        mine = session.read.parquet(partials_path).where(F.col("batch_id") == batch_id)
+        touched = mine.select("symbol", "day").distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        everything = session.read.parquet(partials_path).where(
+            F.col("day").isin(days) & (F.col("batch_id") <= batch_id)
+        )
         report = report_from_partials(everything.join(touched, ["symbol", "day"], "left_semi"))
         write_batch_partition(report, report_path, batch_id)
 
