@@ -137,46 +137,44 @@ def _asof_carry(
 ) -> DataFrame:
     """Carry every member's latest bar values to each target bar time.
 
-    One pass over the member bars: each bar emits itself, and a target bar
-    also emits one anchor record per position of its basket. A running
-    ``last(..., ignorenulls)`` over ``(basket, pos)`` ordered by time (bars
-    before anchors on ties) then gives each anchor the latest bar at or
-    before it. This is a linear as-of join: one sort per member series, no
-    pairing of anchors with bars, and the series is read once.
+    Member bars are unioned with anchor rows (each target bar repeated for
+    every position of its basket); a running ``last(..., ignorenulls)`` over
+    ``(basket, pos)`` ordered by time, bars before anchors on ties, gives
+    each anchor the latest bar at or before it. This is a linear as-of join:
+    one sort per member series and no pairing of anchors with bars. Both
+    sides are plain projections, so everything stays in generated code; pass
+    ``feats`` built on a materialised bar table when the bars are costly to
+    recompute (see :func:`trendcast.plans.ticks.minute_closes`).
 
     Returns ``(basket, pos, as_of_ts, _latest, _target)`` for anchor rows,
     where ``_target`` holds the target bar's ``target_cols`` and the
     basket's member count ``n_members``.
     """
     mem = members(baskets)
-    positions = mem.groupBy("basket").agg(F.sort_array(F.collect_list("pos")).alias("_positions"))
-    rows = mem.join(positions, "basket").join(feats, "symbol")
+    counts = mem.groupBy("basket").agg(F.count("*").alias("n_members"))
+    rows = mem.join(feats, "symbol")
     bar = F.struct(F.col("ts").alias("bar_ts"), *[F.col(c) for c in value_cols])
-    target = F.struct(*[F.col(c) for c in (target_cols or [])], F.size("_positions").alias("n_members"))
-    types = rows.select(bar.alias("b"), target.alias("t")).schema
+    target = F.struct(*[F.col(c) for c in (target_cols or [])], F.col("n_members"))
+    types = rows.join(counts, "basket").select(bar.alias("b"), target.alias("t")).schema
     bar_type, target_type = types["b"].dataType, types["t"].dataType
-
-    def record(pos, anchor: int, bar_value, target_value):
-        return F.struct(pos.alias("pos"), F.lit(anchor).alias("_anchor"), bar_value.alias("_bar"), target_value.alias("_target"))
-
-    own = F.array(record(F.col("pos"), 0, bar, F.lit(None).cast(target_type)))
-    own_type = rows.select(own.alias("o")).schema["o"].dataType
-    anchors = F.when(
-        F.col("is_target"),
-        F.transform("_positions", lambda p: record(p, 1, F.lit(None).cast(bar_type), target)),
-    ).otherwise(F.array().cast(own_type))
-    return _carry_records(rows, own, anchors)
-
-
-def _carry_records(rows: DataFrame, own, anchors) -> DataFrame:
-    recs = rows.select("basket", "ts", F.explode(F.concat(own, anchors)).alias("x")).select("basket", "ts", "x.*")
+    bars = rows.select(
+        "basket", "pos", "ts", F.lit(0).alias("_anchor"), bar.alias("_bar"), F.lit(None).cast(target_type).alias("_target")
+    )
+    anchors = (
+        rows.where("is_target")
+        .join(counts, "basket")
+        .select("basket", "ts", target.alias("_target"))
+        .join(mem.select("basket", "pos"), "basket")
+        .select("basket", "pos", "ts", F.lit(1).alias("_anchor"), F.lit(None).cast(bar_type).alias("_bar"), "_target")
+    )
     w = (
         Window.partitionBy("basket", "pos")
         .orderBy("ts", "_anchor")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        recs.withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
+        bars.unionByName(anchors)
+        .withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
         .where("_anchor = 1")
         .select("basket", "pos", F.col("ts").alias("as_of_ts"), "_latest", "_target")
     )

@@ -13,7 +13,7 @@ from trendcast.operators import ticks as tk
 from trendcast.operators.wide import WIDTH
 from trendcast.operators.wide import export_examples_wide as write_wide
 from trendcast.plans.daily import baskets, stored_bars
-from trendcast.session import run_dir
+from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources.tables import read_table
 
 MINUTE = "1 minute"
@@ -30,8 +30,14 @@ def clean_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's one-minute bar series, as the basket operators read it."""
-    return tk.time_bars(clean_trades(spark, tables_dir), MINUTE).select("symbol", "ts", "close")
+    """Each symbol's one-minute bar series, as the basket operators read it.
+
+    The series is checkpointed into the shared folder: the basket operators
+    read it from several branches, and recomputing it would clean and
+    shuffle every trade again for each one.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    return tk.time_bars(clean_trades(spark, tables_dir), MINUTE).select("symbol", "ts", "close").checkpoint(eager=True)
 
 
 def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
