@@ -283,3 +283,14 @@ def test_pipeline_fits_saves_and_reloads(spark, tmp_path):
     again = PipelineModel.load(path)
     after = [r["prediction"] for r in again.transform(wide).orderBy("id").collect()]
     assert before == after
+
+
+def test_one_hot_labels_and_vectors(spark):
+    from pyspark.ml.linalg import DenseVector
+
+    from trendcast.operators.wide import one_hot_labels, vector_features
+
+    df = spark.createDataFrame([([1.0, 2.0], 0), ([3.0, 4.0], 1), ([5.0, 6.0], None)], "features array<double>, result int")
+    rows = vector_features(one_hot_labels(df)).collect()
+    assert [r["labels"] for r in rows] == [[1.0, 0.0], [0.0, 1.0], None]
+    assert rows[1]["features_vector"] == DenseVector([3.0, 4.0])

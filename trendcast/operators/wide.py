@@ -66,3 +66,20 @@ class WideToFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 def fit_pipeline(wide: DataFrame, width: int = WIDTH, seed: int = 7) -> PipelineModel:
     """Fit packing and the network as one unit on a wide table with ``basket``."""
     return Pipeline(stages=[WideToFeatures(width), DirectionNetworkClassifier(seed=seed)]).fit(wide)
+
+
+def one_hot_labels(examples: DataFrame, label: str = "result") -> DataFrame:
+    """Adds ``labels``: class 0 (falls) as [1, 0], class 1 (rises or flat)
+    as [0, 1], null when the label is unknown. Two classes always, whatever
+    classes a particular table happens to contain."""
+    y = F.col(label)
+    one_hot = F.when(y.isNotNull(), F.array((F.lit(1) - y).cast("double"), y.cast("double")))
+    return examples.withColumn("labels", one_hot)
+
+
+def vector_features(examples: DataFrame, column: str = "features", output: str = "features_vector") -> DataFrame:
+    """Adds the feature array as a Spark ML dense vector, for ML stages that
+    expect ``VectorUDT`` input."""
+    from pyspark.ml.functions import array_to_vector
+
+    return examples.withColumn(output, array_to_vector(F.col(column)))
