@@ -61,11 +61,19 @@ def _write(records: DataFrame, path: str) -> None:
 
 
 def append_new(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Append the records whose (basket, parsed date) the store lacks."""
+    """Append the records whose (basket, parsed date) the store lacks.
+
+    Only the stored partitions of the baskets being appended are read.
+    """
     stored = read_feed(spark, path)
     fresh = records.withColumn("_ts", parse_feed_time(F.col("date")))
     if stored is not None:
-        have = stored.select("basket", parse_feed_time(F.col("date")).alias("_ts")).distinct()
+        names = [r["basket"] for r in records.select("basket").distinct().collect()]
+        have = (
+            stored.where(F.col("basket").isin(names))
+            .select("basket", parse_feed_time(F.col("date")).alias("_ts"))
+            .distinct()
+        )
         fresh = fresh.join(have, ["basket", "_ts"], "left_anti")
     _write(_with_ids(fresh.drop("_ts")), path)
 

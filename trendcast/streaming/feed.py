@@ -42,6 +42,9 @@ def start_feed(
 ) -> StreamingQuery:
     """Maintain ``out/records``, ``out/prices``, ``out/hit_rate`` and ``out/board``.
 
+    The records table is partitioned by basket and day, so a micro-batch
+    rewrites only the days its posts touch.
+
     Each batch's changed records are first logged under ``out/changes``
     (one partition per batch), and the tables are updated from that log.
     """
@@ -58,11 +61,11 @@ def start_feed(
         updates = session.read.parquet(f"{changes_path}/batch_id={int(batch_id)}")
         if updates.isEmpty():
             return
-        upsert(session, updates, records_path, RECORD_KEYS, "basket", batch_id)
+        upsert(session, updates.withColumn("day", F.to_date("ts")), records_path, RECORD_KEYS, ["basket", "day"], batch_id)
         prices = updates.where(F.col("basket") == price_basket).select("ts", "price", F.to_date("ts").alias("day"))
         if not prices.isEmpty():
             upsert(session, prices, prices_path, ["ts"], "day", batch_id)
-        records = session.read.parquet(records_path)
+        records = session.read.parquet(records_path).drop("day")
         touched = updates.select("basket").distinct()
         rates = fd.hit_rate(records.join(touched, "basket", "left_semi"))
         upsert(session, rates, hit_path, ["basket"], "basket", batch_id)

@@ -41,22 +41,23 @@ def upsert(
     updates: DataFrame,
     path: str,
     keys: list[str],
-    partition_col: str,
+    partition_cols: str | list[str],
     batch_id: int,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` on ``keys``.
 
-    Only partitions (values of ``partition_col``) that receive updates are
+    Only partitions (values of ``partition_cols``) that receive updates are
     read and rewritten. The merged partitions are staged under a batch
     folder first, because Spark cannot overwrite a path it is reading.
     """
+    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     staged = f"{path}__staging/batch_id={int(batch_id)}"
     current = read_or_none(spark, path, updates.schema)
     merged = updates
     if current is not None:
-        touched = updates.select(partition_col).distinct()
+        touched = updates.select(*parts).distinct()
         kept = (
-            current.join(touched, partition_col, "left_semi")
+            current.join(touched, parts, "left_semi")
             .join(updates.select(*keys), keys, "left_anti")
             .select(*updates.columns)
         )
@@ -64,10 +65,10 @@ def upsert(
     merged.write.mode("overwrite").parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition(partition_col)
+        .repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
