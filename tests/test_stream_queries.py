@@ -96,3 +96,23 @@ def test_clean_ticks_stream_survives_restart(spark, sf01):
 def test_table_stream_reader_reads_whole_table(spark, sf01):
     stream = read_table_stream(spark, sf01, "feed_posts")
     assert stream.isStreaming
+
+
+def t(h: int, m: int, s: int) -> dt.datetime:
+    return dt.datetime(2025, 1, 2, h, m, s)
+
+
+def test_minute_bars_drop_only_ticks_of_closed_minutes(spark):
+    """Two deliveries of made-up trades; the second holds late ones."""
+    work = tempfile.mkdtemp(prefix="late-")
+    src, out, cp = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "cp")
+    schema = "trade_id bigint, symbol string, ts timestamp_ntz, price double, qty bigint"
+    first = [(1, "A", t(10, 0, 0), 1.0, 1), (2, "A", t(10, 30, 15), 2.0, 1)]
+    # The watermark is now 10:20:15: the 10:19 minute has closed, 10:20 has not.
+    second = [(3, "A", t(10, 20, 5), 3.0, 1), (4, "A", t(10, 19, 30), 4.0, 1), (5, "A", t(10, 45, 0), 5.0, 1)]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        stream = spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+        streams.run(sticks.start_bars(spark, stream, "1 minute", "10 minutes", out, cp))
+    got = sorted((r["ts"].strftime("%H:%M"), r["n_trades"]) for r in sticks.read_bars_table(spark, out).collect())
+    assert got == [("10:00", 1), ("10:20", 1), ("10:30", 1)]

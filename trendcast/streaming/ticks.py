@@ -61,20 +61,22 @@ def start_bars(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Roll clean trades into bars of ``every``, appending each bar once
-    the watermark (latest bucket end minus ``delay``) passes its end. The
-    bar table is partitioned by day, so later readers prune by time.
-
-    The watermark is set on the bucket end, so a trade is dropped as late
-    exactly when its bucket has already closed.
+    """Roll clean trades into bars of ``every``, appending each bar once.
+
+    The watermark is the latest trade time minus ``delay``. A bar is
+    emitted when the watermark passes its end, and a trade counts as late
+    (and is dropped) only when its bucket had already ended before the
+    watermark, Spark's rule for windowed aggregates. Watermarks need a
+    zoned timestamp, so the event time is the trade time read in the
+    session zone; run streams with a UTC session so that day buckets start
+    at 00:00. The bar table is partitioned by day for later readers.
     """
-    bucket = F.window("ts", every)
-    keyed = clean_trades.select(
-        "symbol", "trade_id", "ts", "price", "qty", bucket.end.cast("timestamp").alias("bucket_end"),
-        bucket.start.alias("start"),
-    ).withWatermark("bucket_end", delay)
+    event = F.col("ts").cast("timestamp")
+    keyed = clean_trades.select("symbol", "trade_id", "ts", "price", "qty", event.alias("event_ts")).withWatermark(
+        "event_ts", delay
+    )
     order = F.struct("ts", "trade_id")
-    bars = keyed.groupBy("symbol", "bucket_end", "start").agg(
+    bars = keyed.groupBy("symbol", F.window("event_ts", every).alias("bucket")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -82,9 +84,9 @@ def start_bars(
         F.sum("qty").alias("volume"),
         F.count("*").alias("n_trades"),
     )
+    start = F.col("bucket.start").cast("timestamp_ntz")
     out_cols = bars.select(
-        "symbol", F.col("start").alias("ts"), "open", "high", "low", "close", "volume", "n_trades",
-        F.to_date("start").alias("day"),
+        "symbol", start.alias("ts"), "open", "high", "low", "close", "volume", "n_trades", F.to_date(start).alias("day")
     )
     writer = (
         out_cols.writeStream.outputMode("append")
