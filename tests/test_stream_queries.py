@@ -116,3 +116,52 @@ def test_minute_bars_drop_only_ticks_of_closed_minutes(spark):
         streams.run(sticks.start_bars(spark, stream, "1 minute", "10 minutes", out, cp))
     got = sorted((r["ts"].strftime("%H:%M"), r["n_trades"]) for r in sticks.read_bars_table(spark, out).collect())
     assert got == [("10:00", 1), ("10:20", 1), ("10:30", 1)]
+
+
+def _parts(df, order_cols, n):
+    """``df`` cut into ``n`` consecutive parts in the order of ``order_cols`` (arrival order)."""
+    ranked = df.withColumn("_part", F.ntile(n).over(Window.orderBy(*order_cols)))
+    return [ranked.where(F.col("_part") == i).drop("_part") for i in range(1, n + 1)]
+
+
+def test_feed_stream_over_several_batches_with_restart(spark, sf01, duck01):
+    from trendcast.plans import daily as dplans
+    from trendcast.streaming import feed as sfeed
+
+    work = tempfile.mkdtemp(prefix="feed-stream-")
+    src = os.path.join(work, "in")
+    posts = spark.read.parquet(os.path.join(sf01, "feed_posts.parquet"))
+    out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
+    baskets = dplans.baskets(spark, sf01)
+    parts = _parts(posts, ["posted_at", "push_id"], 4)
+    for run_no in range(2):
+        # Two files arrive per run; the second run restarts from the checkpoint.
+        for i in (2 * run_no, 2 * run_no + 1):
+            parts[i].coalesce(1).write.parquet(os.path.join(src, f"part{i:02d}"))
+        stream = spark.readStream.schema(posts.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+        streams.run(sfeed.start_feed(spark, stream, baskets, out, cp))
+    assert_same(sfeed.read_records(spark, out), duck01, feed_sql.FEED_RECORDS, label="records")
+    assert_same(sfeed.read_board(spark, out), duck01, feed_sql.DIRECTION_BOARD, label="board")
+    assert_same(sfeed.read_hit_rate(spark, out), duck01, feed_sql.FEED_HIT_RATE, label="hit rate")
+
+
+def test_daily_refresh_stream_delivery_by_delivery(spark, sf01, duck01):
+    from trendcast.plans import daily as dplans
+    from trendcast.sources.bar_store import read_bars, write_bars
+    from trendcast.streaming import daily as sdaily
+
+    work = tempfile.mkdtemp(prefix="refresh-stream-")
+    src = os.path.join(work, "in")
+    updates = spark.read.parquet(os.path.join(sf01, "daily_updates.parquet"))
+    times = [r[0] for r in updates.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    # One file per delivery time, named in arrival order.
+    for i, when in enumerate(times):
+        updates.where(F.col("fetched_at") == F.lit(when)).coalesce(1).write.parquet(os.path.join(src, f"d{i:04d}"))
+    out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
+    write_bars(dplans.stored_bars(spark, sf01), os.path.join(out, "bars"))
+    stream = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 7).parquet(os.path.join(src, "*"))
+    streams.run(sdaily.start_daily_refresh(spark, stream, out, cp))
+    # A restart with nothing new changes nothing.
+    stream = spark.readStream.schema(updates.schema).parquet(os.path.join(src, "*"))
+    streams.run(sdaily.start_daily_refresh(spark, stream, out, cp))
+    assert_same(read_bars(spark, os.path.join(out, "bars")), duck01, daily_sql.REFRESH_DAILY_HISTORY, label="refresh")
