@@ -165,3 +165,33 @@ def test_daily_refresh_stream_delivery_by_delivery(spark, sf01, duck01):
     stream = spark.readStream.schema(updates.schema).parquet(os.path.join(src, "*"))
     streams.run(sdaily.start_daily_refresh(spark, stream, out, cp))
     assert_same(read_bars(spark, os.path.join(out, "bars")), duck01, daily_sql.REFRESH_DAILY_HISTORY, label="refresh")
+
+
+def test_prediction_chain_survives_restart(spark, sf01):
+    from trendcast.plans import daily as dplans
+    from trendcast.streaming import examples as sexamples
+
+    work = tempfile.mkdtemp(prefix="chain-")
+    src = os.path.join(work, "in")
+    raw = spark.read.parquet(os.path.join(sf01, "ticks.parquet"))
+    parts = _parts(raw, ["ts", "trade_id", "recv_ts"], 2)
+    baskets = dplans.baskets(spark, sf01)
+    weights = model.net_weights(spark, sf01)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        ticks_stream = spark.readStream.schema(raw.schema).parquet(os.path.join(src, "*"))
+        streams.run(sticks.start_clean_ticks(spark, ticks_stream, os.path.join(work, "clean"), os.path.join(work, "cp1")))
+        trades = sticks.read_clean_trades_stream(spark, os.path.join(work, "clean", "trades"))
+        bars_path = os.path.join(work, "bars")
+        streams.run(sticks.start_bars(spark, trades, "1 minute", "10 minutes", bars_path, os.path.join(work, "cp2")))
+        bar_stream = spark.readStream.schema(spark.read.parquet(bars_path).schema).parquet(bars_path)
+        streams.run(
+            sexamples.start_examples(
+                spark, bar_stream, baskets, bars_path, os.path.join(work, "pred"), os.path.join(work, "cp3"), weights
+            )
+        )
+    got = spark.read.parquet(os.path.join(work, "pred")).drop("batch_id")
+    limit = _max_valid_ts(spark, sf01) - dt.timedelta(minutes=10)
+    final = F.col("as_of_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(limit)
+    want = model.score_asof_examples(spark, sf01).select("basket", "as_of_ts", "close", "predict")
+    _subset_check(got, want, want.where(final))
