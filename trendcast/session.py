@@ -43,10 +43,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``trendcast`` importable in the Python workers of this application.
 
-    Stages that run Python on the executors (``mapInPandas`` and friends)
-    unpickle functions of this package there. When the package was not
-    shipped with the job (``--py-files``), it is zipped once per application
-    into the shared folder and added with ``addPyFile``.
+    Stages that run Python on the executors (``mapInPandas``) unpickle
+    functions of this package there. Cluster deployments ship the package
+    with the job (``--py-files`` or the executors' environment). When the
+    shared folder is a local file system, as on a single machine, the
+    package is zipped into it once per application and added with
+    ``addPyFile``; otherwise nothing is done here.
     """
     import os
     import zipfile
@@ -55,9 +57,15 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
+    _SHIPPED.add(app)
     target_dir = f"{shared_dir(spark)}/trendcast/pyfiles/{app}"
-    local_dir = target_dir[len("file:") :] if target_dir.startswith("file:") else target_dir
+    if target_dir.startswith("file:"):
+        local_dir = target_dir[len("file:") :]
+    elif "://" in target_dir:
+        return
+    else:
+        local_dir = target_dir
+    root = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "trendcast.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -67,4 +75,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
