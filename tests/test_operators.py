@@ -294,3 +294,21 @@ def test_one_hot_labels_and_vectors(spark):
     rows = vector_features(one_hot_labels(df)).collect()
     assert [r["labels"] for r in rows] == [[1.0, 0.0], [0.0, 1.0], None]
     assert rows[1]["features_vector"] == DenseVector([3.0, 4.0])
+
+
+def test_numbering_across_day_buckets(spark):
+    from trendcast.operators.sequence import number_in_order
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for basket, n in [("a", 50), ("b", 7)]:
+        offsets = sorted(rng.choice(60 * 24 * 6, size=n, replace=False))
+        rows += [(basket, D(2024, 3, 1) + dt.timedelta(minutes=int(m))) for m in offsets]
+    df = spark.createDataFrame(rows, "basket string, ts timestamp_ntz")
+    got = number_in_order(df, "basket", F.col("ts"), F.to_date("ts")).collect()
+    for basket in ("a", "b"):
+        mine = sorted((r["ts"], r["seq"]) for r in got if r["basket"] == basket)
+        assert [s for _, s in mine] == list(range(1, len(mine) + 1))
+    newest_first = number_in_order(df, "basket", -F.unix_micros(F.col("ts").cast("timestamp")), -F.datediff(F.to_date("ts"), F.lit("2000-01-01")))
+    b_rows = sorted((r["ts"], r["seq"]) for r in newest_first.collect() if r["basket"] == "b")
+    assert [s for _, s in b_rows] == list(range(7, 0, -1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendcast.functions.directions import UNKNOWN_NEWEST, clock_label, direction_word
 from trendcast.functions.parsing import format_time, parse_feed_time
+from trendcast.operators.sequence import number_in_order
 
 MASTER = "tech"
 BOARD_SLOTS = 7
@@ -42,9 +43,10 @@ def current_records(posts: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def chronological(records: DataFrame) -> DataFrame:
-    """Number each basket's records 1, 2, ... oldest first."""
-    w = Window.partitionBy("basket").orderBy("ts")
-    return records.select("basket", "ts", F.row_number().over(w).alias("seq"), "predict", "result", "price")
+    """Number each basket's records 1, 2, ... oldest first (per-day buckets,
+    so a basket's whole feed never sits in one task)."""
+    numbered = number_in_order(records, "basket", F.col("ts"), F.to_date("ts"))
+    return numbered.select("basket", "ts", "seq", "predict", "result", "price")
 
 
 def latest(records: DataFrame, n: int = BOARD_SLOTS) -> DataFrame:

@@ -6,7 +6,7 @@ are saved below the session's shared folder, one path per basket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import format_time
@@ -14,6 +14,7 @@ from trendcast.operators import baskets as bk
 from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
 from trendcast.operators import network as nn
+from trendcast.operators.sequence import number_in_order
 from trendcast.plans.daily import baskets, training_examples
 from trendcast.plans.feed import feed_records
 from trendcast.plans.ticks import intraday_examples, minute_closes
@@ -95,20 +96,23 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_records(scored: DataFrame) -> DataFrame:
     """Feed records of scored position-mode examples, numbered in publishing
-    order: from each basket's largest ``r`` (oldest) to ``r = 1``."""
-    w = Window.partitionBy("basket").orderBy(F.col("r").desc())
-    return scored.select(
+    order: from each basket's largest ``r`` (oldest) to ``r = 1``. The
+    anchor time rises as ``r`` falls, so its day buckets the numbering."""
+    numbered = number_in_order(scored, "basket", -F.col("r"), F.to_date("as_of_ts"))
+    return numbered.select(
         "basket",
         format_time(F.col("stamp_ts")).alias("date"),
         F.col("predicted").alias("predict"),
         "result",
         "price",
-        F.row_number().over(w).alias("seq"),
+        "seq",
     )
 
 
 def _intraday_records(spark: SparkSession, tables_dir: str, model: clf.DirectionNetworkModel) -> DataFrame:
-    scored = clf.score(model, intraday_examples(spark, tables_dir), ["basket", "r", "stamp_ts", "result", "price"])
+    scored = clf.score(
+        model, intraday_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "stamp_ts", "result", "price"]
+    )
     return publish_records(scored)
 
 
