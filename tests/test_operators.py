@@ -312,3 +312,18 @@ def test_numbering_across_day_buckets(spark):
     newest_first = number_in_order(df, "basket", -F.unix_micros(F.col("ts").cast("timestamp")), -F.datediff(F.to_date("ts"), F.lit("2000-01-01")))
     b_rows = sorted((r["ts"], r["seq"]) for r in newest_first.collect() if r["basket"] == "b")
     assert [s for _, s in b_rows] == list(range(7, 0, -1))
+
+
+def test_select_basket_orders_and_rejects_unknown(spark):
+    b = spark.createDataFrame([("x", 1, "B", True), ("x", 0, "A", False)], "basket string, pos int, symbol string, is_target boolean")
+    assert [r["symbol"] for r in bk.select_basket(b, "x").collect()] == ["A", "B"]
+    with pytest.raises(ValueError, match="unknown basket"):
+        bk.select_basket(b, "nope")
+
+
+def test_cli_runs_a_job(spark, sf001, tmp_path):
+    from trendcast import cli
+
+    out = str(tmp_path / "out")
+    cli.main(["common_length", "--tables", sf001, "--out", out])
+    assert spark.read.parquet(out).count() > 0

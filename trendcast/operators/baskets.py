@@ -32,6 +32,20 @@ def members(baskets: DataFrame) -> DataFrame:
     return baskets.select(*MEMBER_COLUMNS).dropDuplicates(["basket", "pos"])
 
 
+def select_basket(baskets: DataFrame, name: str) -> DataFrame:
+    """One basket's members in position order; an unknown name raises."""
+    chosen = members(baskets).where(F.col("basket") == name)
+    if chosen.isEmpty():
+        raise ValueError(f"unknown basket {name!r}")
+    return chosen.orderBy("pos")
+
+
+def target_series(bars: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each basket's target bars: ``(basket, symbol, ts, close)``."""
+    targets = members(baskets).where("is_target").select("basket", "symbol")
+    return targets.join(bars.select("symbol", "ts", "close"), "symbol")
+
+
 def bar_counts(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.count("*").alias("n"))
 

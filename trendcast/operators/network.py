@@ -100,9 +100,37 @@ def basket_passes(weights: DataFrame, max_per_pass: int = MAX_BASKETS_PER_PASS)
 
 
 def load_nets(weights: DataFrame, baskets: list[str]) -> dict[str, Net]:
-    """Collect the weights of the given baskets (a bounded, model-sized set)."""
-    rows = weights.where(F.col("basket").isin(baskets)).select("basket", "layer", "unit", "w", "b").collect()
-    return nets_from_rows(rows)
+    """Collect the weights of the given baskets (a bounded, model-sized set).
+
+    The rows travel as Arrow and become one matrix per layer with a single
+    reshape, instead of one Python object per weight.
+    """
+    table = weights.where(F.col("basket").isin(baskets)).select("basket", "layer", "unit", "w", "b").toArrow()
+    return nets_from_arrow(table)
+
+
+def nets_from_arrow(table) -> dict[str, Net]:
+    pdf = table.select(["basket", "layer", "unit", "b"]).to_pandas()
+    w = table.column("w").combine_chunks()
+    lengths = w.value_lengths().to_numpy(zero_copy_only=False)
+    flat = w.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    pdf["_start"], pdf["_len"] = starts, lengths
+    nets: dict[str, Net] = {}
+    for basket, rows in pdf.groupby("basket", sort=True):
+        net = []
+        for layer, lrows in rows.groupby("layer", sort=True):
+            lrows = lrows.sort_values("unit")
+            n = len(lrows)
+            if lrows["unit"].tolist() != list(range(n)):
+                raise ValueError(f"basket {basket} layer {layer} has missing units")
+            width = int(lrows["_len"].iloc[0])
+            if (lrows["_len"] != width).any():
+                raise ValueError(f"basket {basket} layer {layer} has rows of different widths")
+            W = np.stack([flat[a : a + width] for a in lrows["_start"].to_numpy()])
+            net.append((W, lrows["b"].to_numpy(dtype=np.float64)))
+        nets[str(basket)] = net
+    return nets
 
 
 def glorot_net(rng: np.random.Generator, n_inputs: int, hidden=HIDDEN, n_out: int = N_CLASSES) -> Net:
