@@ -1,6 +1,8 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files trendcast.zip -m trendcast.cli JOB --tables DIR --out DIR
+    spark-submit --py-files trendcast.zip trendcast/cli.py JOB --tables DIR --out DIR
+
+(or ``python -m trendcast.cli`` where PySpark and the package are installed).
 
 ``JOB`` is the name of any function in :mod:`trendcast.plans` (for example
 ``training_examples`` or ``stream_feed_records``). The session must name a
