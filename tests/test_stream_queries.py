@@ -195,3 +195,27 @@ def test_prediction_chain_survives_restart(spark, sf01):
     final = F.col("as_of_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(limit)
     want = model.score_asof_examples(spark, sf01).select("basket", "as_of_ts", "close", "predict")
     _subset_check(got, want, want.where(final))
+
+
+def test_continuous_pipeline_matches_batch(spark, sf001):
+    from trendcast.plans import daily as dplans
+    from trendcast.streaming.pipeline import start_prediction_pipeline
+
+    root = tempfile.mkdtemp(prefix="pipeline-")
+    raw = read_table_stream(spark, sf001, "ticks")
+    queries = start_prediction_pipeline(
+        spark, raw, dplans.baskets(spark, sf001), model.net_weights(spark, sf001), root, {"processingTime": "1 second"}
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = spark.read.parquet(os.path.join(root, "predictions")).drop("batch_id")
+    limit = _max_valid_ts(spark, sf001) - dt.timedelta(minutes=10)
+    final = F.col("as_of_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(limit)
+    want = model.score_asof_examples(spark, sf001).select("basket", "as_of_ts", "close", "predict")
+    _subset_check(got, want, want.where(final))

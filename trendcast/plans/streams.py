@@ -104,8 +104,7 @@ def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions:
     out = run_dir(spark, job)
     ship_package(spark)
     bars = _bars(spark, _clean(spark, tables_dir, out), "1 minute", MINUTE_DELAY, out, "minute_bars")
-    schema = spark.read.parquet(bars).schema
-    bar_stream = spark.readStream.schema(schema).parquet(bars)
+    bar_stream = sticks.read_bars_stream(spark, bars)
     weights = net_weights(spark, tables_dir) if with_predictions else None
     run(
         sexamples.start_examples(

@@ -85,3 +85,12 @@ def replace_table(df: DataFrame, path: str, batch_id: int) -> None:
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{path}/version={int(versions):012d}")
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it is missing, so a
+    file stream can start on a table before its first file lands."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)

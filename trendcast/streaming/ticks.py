@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import ticks as tk
@@ -11,6 +12,37 @@ from trendcast.streaming.sinks import read_or_none, write_batch_partition
 
 DEDUP_MEMORY = "1 hour"
 
+# Layout of the clean trades table written by start_clean_ticks (the last
+# two fields are its partition folders).
+CLEAN_TRADES_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("qty", T.LongType()),
+        T.StructField("venue", T.StringType()),
+        T.StructField("recv_ts", T.TimestampNTZType()),
+        T.StructField("recv_day", T.DateType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+
+# Layout of the bar tables written by start_bars (``day`` is the partition folder).
+BAR_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("n_trades", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 
 def start_clean_ticks(
     spark: SparkSession, raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
@@ -100,8 +132,12 @@ def start_bars(
 
 def read_clean_trades_stream(spark: SparkSession, trades_path: str) -> DataFrame:
     """The clean trades table as a file stream, in the order batches landed."""
-    schema = spark.read.parquet(trades_path).schema
-    return spark.readStream.schema(schema).parquet(trades_path).drop("batch_id", "recv_day")
+    return spark.readStream.schema(CLEAN_TRADES_SCHEMA).parquet(trades_path).drop("batch_id", "recv_day")
+
+
+def read_bars_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A bar table as a file stream, bars in the order they became final."""
+    return spark.readStream.schema(BAR_TABLE_SCHEMA).parquet(path)
 
 
 def start_tick_quality(
