@@ -55,30 +55,37 @@ def quarantined_ticks(ticks: DataFrame) -> DataFrame:
     return with_validity(ticks).where(F.col("reason").isNotNull())
 
 
-def clean_ticks(ticks: DataFrame) -> DataFrame:
+def clean_ticks(ticks: DataFrame, keep: tuple[str, ...] = ("symbol", "ts", "price", "qty", "venue", "recv_ts")) -> DataFrame:
     """One valid row per trade: its earliest-received valid copy.
 
     ``n_copies`` counts every received row of the trade, valid or not.
     Copies that share ``recv_ts`` are identical, so the choice is exact.
+    ``keep`` names the trade columns to carry; jobs that need fewer (bar
+    roll-ups need symbol, time, price and size) pass them, and the scan
+    then reads only those columns plus the id, receipt time and validity.
     """
     t = with_validity(ticks)
-    row = F.struct(
-        normal_symbol(F.col("symbol")).alias("symbol"),
-        F.col("ts"),
-        F.col("price"),
-        F.col("qty"),
-        F.col("venue"),
-        F.col("recv_ts"),
-    )
+    fields = {
+        "symbol": normal_symbol(F.col("symbol")).alias("symbol"),
+        "ts": F.col("ts"),
+        "price": F.col("price"),
+        "qty": F.col("qty"),
+        "venue": F.col("venue"),
+        "recv_ts": F.col("recv_ts"),
+    }
+    row = F.struct(*[fields[c] for c in keep])
     order = F.when(F.col("reason").isNull(), F.col("recv_ts"))
     return (
         t.groupBy("trade_id")
         .agg(F.min_by(row, order).alias("c"), F.count("*").alias("n_copies"))
         .where(F.col("c").isNotNull())
-        .select("trade_id", "c.symbol", "c.ts", "c.price", "c.qty", "c.venue", "c.recv_ts", "n_copies")
+        .select("trade_id", *[f"c.{c}" for c in keep], "n_copies")
     )
 
 
+BAR_INPUT = ("symbol", "ts", "price", "qty")
+
+
 def quality_report(ticks: DataFrame) -> DataFrame:
     """Per normalised symbol and day of ``ts``: how dirty the received rows are."""
     minute_of_day = F.hour("ts") * 60 + F.minute("ts")

@@ -29,6 +29,11 @@ def clean_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.clean_ticks(raw_ticks(spark, tables_dir))
 
 
+def bar_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trades with only the columns bars are made of."""
+    return tk.clean_ticks(raw_ticks(spark, tables_dir), keep=tk.BAR_INPUT)
+
+
 def minute_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's one-minute bar series, as the basket operators read it.
 
@@ -37,7 +42,7 @@ def minute_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle every trade again for each one.
     """
     ensure_rdd_checkpoint_dir(spark)
-    return tk.time_bars(clean_trades(spark, tables_dir), MINUTE).select("symbol", "ts", "close").checkpoint(eager=True)
+    return tk.time_bars(bar_trades(spark, tables_dir), MINUTE).select("symbol", "ts", "close").checkpoint(eager=True)
 
 
 def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,15 +59,15 @@ def tick_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_bars_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.time_bars(clean_trades(spark, tables_dir), DAY)
+    return tk.time_bars(bar_trades(spark, tables_dir), DAY)
 
 
 def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.time_bars(clean_trades(spark, tables_dir), MINUTE)
+    return tk.time_bars(bar_trades(spark, tables_dir), MINUTE)
 
 
 def six_hour_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.time_bars(clean_trades(spark, tables_dir), SIX_HOURS)
+    return tk.time_bars(bar_trades(spark, tables_dir), SIX_HOURS)
 
 
 def daily_close_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def daily_close_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.price_quantiles(clean_trades(spark, tables_dir))
+    return tk.price_quantiles(tk.clean_ticks(raw_ticks(spark, tables_dir), keep=("symbol", "ts", "price")))
 
 
 def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
