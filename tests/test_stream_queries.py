@@ -219,3 +219,15 @@ def test_continuous_pipeline_matches_batch(spark, sf001):
     final = F.col("as_of_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(limit)
     want = model.score_asof_examples(spark, sf001).select("basket", "as_of_ts", "close", "predict")
     _subset_check(got, want, want.where(final))
+
+
+def test_tick_quality_stream_across_batches_and_restarts(spark, sf01, duck01):
+    work = tempfile.mkdtemp(prefix="quality-")
+    src, out, cp = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "cp")
+    raw = spark.read.parquet(os.path.join(sf01, "ticks.parquet"))
+    for i, part in enumerate(_parts(raw, ["recv_ts", "trade_id"], 3)):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        stream = spark.readStream.schema(raw.schema).parquet(os.path.join(src, "*"))
+        for query in sticks.start_tick_quality(spark, stream, out, cp):
+            streams.run(query)
+    assert_same(sticks.current_quality_report(spark, out), duck01, ticks_sql.TICK_QUALITY_REPORT, label="quality")

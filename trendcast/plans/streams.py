@@ -65,7 +65,8 @@ def stream_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_tick_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_tick_quality")
-    run(sticks.start_tick_quality(spark, read_table_stream(spark, tables_dir, "ticks"), out, f"{out}/_cp"))
+    for query in sticks.start_tick_quality(spark, read_table_stream(spark, tables_dir, "ticks"), out, f"{out}/_cp"):
+        run(query)
     return sticks.current_quality_report(spark, out)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import ticks as tk
-from trendcast.streaming.sinks import read_or_none, write_batch_partition
+from trendcast.streaming.sinks import read_or_none, upsert, write_batch_partition
 
 DEDUP_MEMORY = "1 hour"
 
@@ -142,86 +142,94 @@ def read_bars_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def start_tick_quality(
     spark: SparkSession, raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep the per-symbol, per-day quality report current.
+) -> list[StreamingQuery]:
+    """Keep the per-symbol, per-day quality report current; no row is late.
 
-    Each batch stores its partial counts per (symbol, day, trade_id, raw
-    symbol) in its own partitions; the report for the days the batch
-    touched is then recomputed from all partials (distinct counts need the
-    keys) and written as that batch's report version. No row is late.
-    """
-    partials_path = f"{out}/partials"
-    report_path = f"{out}/report"
+    Two stateful queries, both in update mode:
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        minute_of_day = F.hour("ts") * 60 + F.minute("ts")
-        partial = (
-            batch.select(
-                tk.normal_symbol(F.col("symbol")).alias("symbol"),
-                F.to_date("ts").alias("day"),
-                "trade_id",
-                F.col("symbol").alias("raw_symbol"),
-                (tk.price_missing(F.col("price")) | (F.col("price") <= 0)).alias("bad_price"),
-                (F.col("qty").isNull() | (F.col("qty") <= 0)).alias("bad_qty"),
-                (F.col("recv_ts") > F.col("ts") + F.expr(f"INTERVAL {tk.LATE_AFTER_SECONDS} SECONDS")).alias("late"),
-                ((minute_of_day < tk.SESSION_OPEN_MINUTE) | (minute_of_day >= tk.SESSION_CLOSE_MINUTE)).alias("off"),
-            )
-            .groupBy("symbol", "day", "trade_id", "raw_symbol")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if("bad_price").alias("n_bad_price"),
-                F.count_if("bad_qty").alias("n_bad_qty"),
-                F.count_if("late").alias("n_late"),
-                F.count_if("off").alias("n_off_hours"),
-            )
-        )
-        write_batch_partition(partial, partials_path, batch_id, extra_partitions=["day"])
-        mine = session.read.parquet(partials_path).where(F.col("batch_id") == batch_id)
-        touched = mine.select("symbol", "day").distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        everything = session.read.parquet(partials_path).where(
-            F.col("day").isin(days) & (F.col("batch_id") <= batch_id)
-        )
-        report = report_from_partials(everything.join(touched, ["symbol", "day"], "left_semi"))
-        write_batch_partition(report, report_path, batch_id)
-
-    writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    * additive counts (rows, bad prices and sizes, late and off-hours rows)
+      aggregated per (symbol, day) into ``out/counts``;
+    * distinct trade ids and raw spellings, de-duplicated in Spark's state
+      store and counted per (symbol, day) into ``out/distinct``.
 
+    Each micro-batch upserts only the (symbol, day) rows it changed, into
+    tables partitioned by day, so the work per batch follows the batch and
+    not the history. :func:`current_quality_report` joins the two tables.
+    Large deployments should use the RocksDB state store provider.
+    """
+    every = trigger or {"availableNow": True}
+    minute_of_day = F.hour("ts") * 60 + F.minute("ts")
+    keyed = raw.select(
+        tk.normal_symbol(F.col("symbol")).alias("symbol"),
+        F.to_date("ts").alias("day"),
+        F.col("symbol").alias("raw_symbol"),
+        "trade_id",
+        (tk.price_missing(F.col("price")) | (F.col("price") <= 0)).alias("bad_price"),
+        (F.col("qty").isNull() | (F.col("qty") <= 0)).alias("bad_qty"),
+        (F.col("recv_ts") > F.col("ts") + F.expr(f"INTERVAL {tk.LATE_AFTER_SECONDS} SECONDS")).alias("late"),
+        ((minute_of_day < tk.SESSION_OPEN_MINUTE) | (minute_of_day >= tk.SESSION_CLOSE_MINUTE)).alias("off"),
+    )
+    counts = keyed.groupBy("symbol", "day").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("bad_price").alias("n_bad_price"),
+        F.count_if("bad_qty").alias("n_bad_qty"),
+        F.count_if("late").alias("n_late"),
+        F.count_if("off").alias("n_off_hours"),
+    )
+    kinds = keyed.select(
+        "symbol",
+        "day",
+        F.explode(
+            F.array(
+                F.struct(F.lit("trade").alias("kind"), F.col("trade_id").cast("string").alias("key")),
+                F.struct(F.lit("spelling").alias("kind"), F.col("raw_symbol").alias("key")),
+            )
+        ).alias("k"),
+    ).select("symbol", "day", "k.kind", "k.key")
+    distinct = (
+        kinds.dropDuplicates(["symbol", "day", "kind", "key"])
+        .groupBy("symbol", "day")
+        .agg(F.count_if(F.col("kind") == "trade").alias("n_trades"), F.count_if(F.col("kind") == "spelling").alias("n_spellings"))
+    )
 
-def report_from_partials(partials: DataFrame) -> DataFrame:
-    return (
-        partials.groupBy("symbol", "day")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("trade_id").alias("n_trades"),
-            F.sum("n_bad_price").alias("n_bad_price"),
-            F.sum("n_bad_qty").alias("n_bad_qty"),
-            F.sum("n_late").alias("n_late"),
-            F.sum("n_off_hours").alias("n_off_hours"),
-            F.count_distinct("raw_symbol").alias("n_spellings"),
-        )
-        .select(
-            "symbol",
-            "day",
-            "n_rows",
-            "n_trades",
-            (F.col("n_rows") - F.col("n_trades")).alias("n_repeats"),
-            "n_bad_price",
-            "n_bad_qty",
-            "n_late",
-            "n_off_hours",
-            "n_spellings",
+    def upserter(path: str):
+        def process(updates: DataFrame, batch_id: int) -> None:
+            session = updates.sparkSession
+            log = f"{path}__changes"
+            write_batch_partition(updates, log, batch_id)
+            changed = session.read.parquet(f"{log}/batch_id={int(batch_id)}")
+            if not changed.isEmpty():
+                upsert(session, changed, path, ["symbol", "day"], "day", batch_id)
+
+        return process
+
+    queries = []
+    for name, frame in (("counts", counts), ("distinct", distinct)):
+        writer = (
+            frame.writeStream.outputMode("update")
+            .foreachBatch(upserter(f"{out}/{name}"))
+            .option("checkpointLocation", f"{checkpoint}/{name}")
         )
-    )
+        queries.append(writer.trigger(**every).start())
+    return queries
 
 
 def current_quality_report(spark: SparkSession, out: str) -> DataFrame:
-    """Latest report row per (symbol, day) across the batch versions."""
-    rows = spark.read.parquet(f"{out}/report")
-    latest = rows.groupBy("symbol", "day").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["symbol", "day", "batch_id"]).drop("batch_id")
+    """The report as the two maintained tables stand."""
+    counts = spark.read.parquet(f"{out}/counts")
+    distinct = spark.read.parquet(f"{out}/distinct")
+    return counts.join(distinct, ["symbol", "day"]).select(
+        "symbol",
+        "day",
+        "n_rows",
+        "n_trades",
+        (F.col("n_rows") - F.col("n_trades")).alias("n_repeats"),
+        "n_bad_price",
+        "n_bad_qty",
+        "n_late",
+        "n_off_hours",
+        "n_spellings",
+    )
 
 
 def read_bars_table(spark: SparkSession, path: str) -> DataFrame:
