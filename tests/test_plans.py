@@ -58,3 +58,23 @@ def test_chronological_numbering_has_no_basket_wide_window(spark, sf001):
     numbering = [line for line in text.splitlines() if "Window [" in line and "row_number()" in line]
     assert numbering
     assert all("_bucket" in _window_partition_specs(line)[0] for line in numbering)
+
+
+@pytest.mark.parametrize(
+    "name,build",
+    [
+        ("minute_bars", lambda s, d: ticks.minute_bars(s, d)),
+        ("daily_bars_from_ticks", lambda s, d: ticks.daily_bars_from_ticks(s, d)),
+        ("tick_quality_report", lambda s, d: ticks.tick_quality_report(s, d)),
+        ("approx_price_quantiles", lambda s, d: ticks.approx_price_quantiles(s, d)),
+    ],
+)
+def test_trade_rollups_combine_before_the_shuffle(spark, sf001, name, build):
+    """A symbol with a third of all trades must reach the reducers as partial
+    aggregates, never as raw trades: every exchange keyed by symbol sits above
+    a partial aggregate."""
+    lines = plan_text(build(spark, sf001)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(symbol" in line:
+            below = "\n".join(lines[i + 1 : i + 4])
+            assert "partial_" in below or "Aggregate" in below, f"{name}: raw rows shuffled by symbol"
