@@ -327,3 +327,28 @@ def test_cli_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["common_length", "--tables", sf001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_vendor_scan_by_symbol_and_basket_feed(spark, tmp_path):
+    from trendcast.sources.feed_store import append_new, read_basket_feed
+    from trendcast.sources.vendor_csv import read_vendor_files, write_vendor_files
+
+    bars = spark.createDataFrame(
+        [("X", day(1), 1.0, 1.0, 1.0, 1.0, 1), ("Y", day(1), 2.0, 2.0, 2.0, 2.0, 2)],
+        "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume bigint",
+    )
+    files = str(tmp_path / "files")
+    write_vendor_files(bars, files)
+    only_y = read_vendor_files(spark, files, symbols=["Y", "Z"])
+    assert {r["file_name"] for r in only_y.collect()} == {"Y.csv"}
+    closes = daily.close_series(daily.parse_daily_lines(only_y)).collect()
+    assert [(r["symbol"], r["close"]) for r in closes] == [("Y", 2.0)]
+
+    store = str(tmp_path / "feed")
+    records = spark.createDataFrame(
+        [("tech", "2024-01-02 09:30:00", 1, 1, 10.0, 1), ("etf", "2024-01-02 09:30:00", 0, 1, 5.0, 1)],
+        "basket string, date string, predict int, result int, price double, seq int",
+    )
+    append_new(spark, records, store)
+    tech = read_basket_feed(spark, store, "tech").collect()
+    assert [(r["basket"], r["price"]) for r in tech] == [("tech", 10.0)]

@@ -72,6 +72,11 @@ def bars_from_lines(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     )
 
 
+def close_series(lines: DataFrame) -> DataFrame:
+    """``(symbol, ts, close)`` per symbol and day: the only value examples use."""
+    return bars_from_lines(lines).select("symbol", "ts", "close")
+
+
 def daily_bars(raw: DataFrame) -> DataFrame:
     """The typed bars table of a set of stored files."""
     return bars_from_lines(parse_daily_lines(raw)).select(*BAR_COLUMNS)

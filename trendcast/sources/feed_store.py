@@ -37,6 +37,15 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_basket_feed(spark: SparkSession, path: str, basket: str) -> DataFrame:
+    """All posts of one basket; the basket is a partition folder, so only its
+    files are read."""
+    stored = read_feed(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return stored.where(F.col("basket") == basket)
+
+
 def _with_ids(records: DataFrame) -> DataFrame:
     """Time-ordered push ids: the posting time, then the publishing order."""
     posted = F.localtimestamp()

@@ -16,16 +16,22 @@ FIELDS = ["timestamp", "open", "high", "low", "close", "volume"]
 HEADER_LINE = ",".join(FIELDS)
 
 
-def read_vendor_files(spark: SparkSession, path: str) -> DataFrame:
+def read_vendor_files(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
     """Raw lines ``(file_name, line_no, fetched_at, timestamp .. volume)``.
 
     ``path`` is a folder (or glob) of ``<SYMBOL>.csv`` files, or the
     ``symbol=<SYMBOL>/`` layout written by :func:`write_vendor_files`;
-    ``fetched_at`` is the file's modification time.
+    ``fetched_at`` is the file's modification time. ``symbols`` limits the
+    read to those symbols' files (a missing file is simply absent).
     """
     files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
     symbol_dir = F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1)
-    name = F.when(symbol_dir != "", F.concat(symbol_dir, F.lit(".csv"))).otherwise(F.col("_metadata.file_name"))
+    file_symbol = F.when(symbol_dir != "", symbol_dir).otherwise(
+        F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
+    )
+    if symbols is not None:
+        files = files.where(file_symbol.isin(list(symbols)))
+    name = F.concat(file_symbol, F.lit(".csv"))
     lines = files.select(
         name.alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
