@@ -62,8 +62,8 @@ def common_length(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK)
 
 
 def _lengths_from_series(baskets: DataFrame, feats: DataFrame) -> DataFrame:
-    """Per basket ``m`` from the series' own bar counts ``n`` (already
-    partitioned by symbol, so no second scan or shuffle of the bars)."""
+    """Per basket ``m`` from the series' bar counts ``n``. Spark prunes this
+    branch down to the symbol and time columns of the bars."""
     counts = feats.groupBy("symbol").agg(F.max("n").alias("n"))
     mem = members(baskets).join(counts, "symbol", "left")
     return mem.groupBy("basket").agg(F.min(F.coalesce("n", F.lit(0).cast("bigint"))).alias("m"))
@@ -110,7 +110,7 @@ def _position_groups(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBA
     )
     return rows.groupBy("basket", "r").agg(
         F.sort_array(F.collect_list(F.struct("pos", "window"))).alias("blocks"),
-        F.max_by(target, F.col("is_target")).alias("t"),
+        F.max(F.when(F.col("is_target"), target)).alias("t"),
         F.max(F.when(F.col("pos") == 0, F.col("stamp_ts"))).alias("stamp_ts"),
     )
 
