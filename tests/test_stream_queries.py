@@ -231,3 +231,21 @@ def test_tick_quality_stream_across_batches_and_restarts(spark, sf01, duck01):
         for query in sticks.start_tick_quality(spark, stream, out, cp):
             streams.run(query)
     assert_same(sticks.current_quality_report(spark, out), duck01, ticks_sql.TICK_QUALITY_REPORT, label="quality")
+
+
+def test_streams_on_empty_input_give_empty_tables(spark, tmp_path):
+    """A folder of tables with no usable rows: every stream finishes and its
+    table reads as empty, with its columns."""
+    base = str(tmp_path / "tables")
+    os.makedirs(base)
+    ticks_schema = "trade_id bigint, symbol string, venue string, ts timestamp_ntz, recv_ts timestamp_ntz, price double, qty bigint"
+    spark.createDataFrame([], ticks_schema).write.parquet(os.path.join(base, "ticks.parquet"))
+    posts_schema = "push_id string, basket string, date string, predict int, result int, price double, posted_at timestamp_ntz"
+    spark.createDataFrame([], posts_schema).write.parquet(os.path.join(base, "feed_posts.parquet"))
+    spark.createDataFrame([("tech", 0, "A", True)], "basket string, pos int, symbol string, is_target boolean").write.parquet(
+        os.path.join(base, "baskets.parquet")
+    )
+    for job in (streams.stream_clean_ticks, streams.stream_minute_bars, streams.stream_tick_quality,
+                streams.stream_feed_records, streams.stream_board, streams.stream_hit_rate, streams.stream_examples):
+        df = job(spark, base)
+        assert df.count() == 0 and len(df.columns) > 0

@@ -22,6 +22,7 @@ from trendcast.streaming import daily as sdaily
 from trendcast.streaming import examples as sexamples
 from trendcast.streaming import feed as sfeed
 from trendcast.streaming import ticks as sticks
+from trendcast.streaming.sinks import ensure_folder, read_or_empty
 
 MINUTE_DELAY = "10 minutes"
 DAY_DELAY = "1 day"
@@ -41,6 +42,7 @@ def _clean(spark: SparkSession, tables_dir: str, out: str) -> str:
 
 
 def _bars(spark: SparkSession, trades: str, every: str, delay: str, out: str, name: str) -> str:
+    ensure_folder(spark, trades)
     stream = sticks.read_clean_trades_stream(spark, trades)
     run(sticks.start_bars(spark, stream, every, delay, f"{out}/{name}", f"{out}/_cp/{name}"))
     return f"{out}/{name}"
@@ -48,7 +50,7 @@ def _bars(spark: SparkSession, trades: str, every: str, delay: str, out: str, na
 
 def stream_clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_clean_ticks")
-    return spark.read.parquet(_clean(spark, tables_dir, out)).drop("batch_id", "recv_day")
+    return sticks.read_clean_trades_table(spark, _clean(spark, tables_dir, out))
 
 
 def stream_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +107,7 @@ def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions:
     out = run_dir(spark, job)
     ship_package(spark)
     bars = _bars(spark, _clean(spark, tables_dir, out), "1 minute", MINUTE_DELAY, out, "minute_bars")
+    ensure_folder(spark, bars)
     bar_stream = sticks.read_bars_stream(spark, bars)
     weights = net_weights(spark, tables_dir) if with_predictions else None
     run(
@@ -112,7 +115,8 @@ def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions:
             spark, bar_stream, baskets(spark, tables_dir), bars, f"{out}/examples", f"{out}/_cp/examples", weights
         )
     )
-    return spark.read.parquet(f"{out}/examples").drop("batch_id")
+    schema = sexamples.PREDICTIONS_SCHEMA if with_predictions else sexamples.EXAMPLES_SCHEMA
+    return read_or_empty(spark, f"{out}/examples", schema).drop("batch_id")
 
 
 def stream_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

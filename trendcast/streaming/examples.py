@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import baskets as bk
@@ -20,6 +21,26 @@ from trendcast.operators import network as nn
 from trendcast.operators.series import LOOKBACK
 from trendcast.streaming.sinks import write_batch_partition
 
+# Layouts of the tables start_examples appends to (batch_id is the partition folder).
+EXAMPLES_SCHEMA = T.StructType(
+    [
+        T.StructField("basket", T.StringType()),
+        T.StructField("as_of_ts", T.TimestampNTZType()),
+        T.StructField("stamp_ts", T.TimestampNTZType()),
+        T.StructField("features", T.ArrayType(T.DoubleType())),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("basket", T.StringType()),
+        T.StructField("as_of_ts", T.TimestampNTZType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("predict", T.IntegerType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+
 
 def bars_context(
     spark: SparkSession, bars_path: str, symbols: list[str], low: dt.datetime, high: dt.datetime, need: int

@@ -11,11 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.functions.parsing import format_time
 from trendcast.operators import feed as fd
-from trendcast.streaming.sinks import read_latest_version, replace_table, upsert, write_batch_partition
+from trendcast.streaming.sinks import (
+    read_latest_version,
+    read_or_empty,
+    read_or_none,
+    replace_table,
+    upsert,
+    write_batch_partition,
+)
 
 RECORD_KEYS = ["basket", "ts"]
 
@@ -58,8 +66,8 @@ def start_feed(
     def process(updates: DataFrame, batch_id: int) -> None:
         session = updates.sparkSession
         write_batch_partition(updates, changes_path, batch_id)
-        updates = session.read.parquet(f"{changes_path}/batch_id={int(batch_id)}")
-        if updates.isEmpty():
+        updates = read_or_none(session, f"{changes_path}/batch_id={int(batch_id)}")
+        if updates is None or updates.isEmpty():
             return
         upsert(session, updates.withColumn("day", F.to_date("ts")), records_path, RECORD_KEYS, ["basket", "day"], batch_id)
         prices = updates.where(F.col("basket") == price_basket).select("ts", "price", F.to_date("ts").alias("day"))
@@ -80,17 +88,46 @@ def start_feed(
     return query.trigger(**(trigger or {"availableNow": True})).start()
 
 
+RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("basket", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("predict", T.IntegerType()),
+        T.StructField("result", T.IntegerType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("n_posts", T.LongType()),
+    ]
+)
+PRICES_SCHEMA = T.StructType([T.StructField("ts", T.TimestampNTZType()), T.StructField("price", T.DoubleType())])
+HIT_SCHEMA = T.StructType(
+    [
+        T.StructField("basket", T.StringType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("hits", T.LongType()),
+        T.StructField("hit_rate", T.DoubleType()),
+    ]
+)
+BOARD_SCHEMA = T.StructType(
+    [T.StructField("basket", T.StringType()), T.StructField("line", T.StringType())]
+    + [T.StructField(f"c{i}", T.StringType()) for i in range(1, 8)]
+)
+
+
 def read_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/records").select(*fd.RECORD_COLUMNS)
+    return read_or_empty(spark, f"{out}/records", RECORDS_SCHEMA).select(*fd.RECORD_COLUMNS)
 
 
 def read_prices(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/prices").select("ts", "price")
+    return read_or_empty(spark, f"{out}/prices", PRICES_SCHEMA).select("ts", "price")
 
 
 def read_hit_rate(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/hit_rate").select("basket", "n_records", "n", "hits", "hit_rate")
+    return read_or_empty(spark, f"{out}/hit_rate", HIT_SCHEMA).select("basket", "n_records", "n", "hits", "hit_rate")
 
 
 def read_board(spark: SparkSession, out: str) -> DataFrame:
+    if read_or_none(spark, f"{out}/board") is None:
+        return spark.createDataFrame([], BOARD_SCHEMA)
     return read_latest_version(spark, f"{out}/board").select("basket", "line", *[f"c{i}" for i in range(1, 8)])

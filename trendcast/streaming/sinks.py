@@ -20,6 +20,12 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty table of ``schema`` before its first write."""
+    found = read_or_none(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
     """Write ``df`` as the partitions of ``batch_id`` under ``path``.
 

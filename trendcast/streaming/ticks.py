@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import ticks as tk
-from trendcast.streaming.sinks import read_or_none, upsert, write_batch_partition
+from trendcast.streaming.sinks import read_or_empty, read_or_none, upsert, write_batch_partition
 
 DEDUP_MEMORY = "1 hour"
 
@@ -197,8 +197,8 @@ def start_tick_quality(
             session = updates.sparkSession
             log = f"{path}__changes"
             write_batch_partition(updates, log, batch_id)
-            changed = session.read.parquet(f"{log}/batch_id={int(batch_id)}")
-            if not changed.isEmpty():
+            changed = read_or_none(session, f"{log}/batch_id={int(batch_id)}")
+            if changed is not None and not changed.isEmpty():
                 upsert(session, changed, path, ["symbol", "day"], "day", batch_id)
 
         return process
@@ -214,10 +214,31 @@ def start_tick_quality(
     return queries
 
 
+QUALITY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_bad_price", T.LongType()),
+        T.StructField("n_bad_qty", T.LongType()),
+        T.StructField("n_late", T.LongType()),
+        T.StructField("n_off_hours", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+QUALITY_DISTINCT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("n_trades", T.LongType()),
+        T.StructField("n_spellings", T.LongType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
+
 def current_quality_report(spark: SparkSession, out: str) -> DataFrame:
     """The report as the two maintained tables stand."""
-    counts = spark.read.parquet(f"{out}/counts")
-    distinct = spark.read.parquet(f"{out}/distinct")
+    counts = read_or_empty(spark, f"{out}/counts", QUALITY_COUNTS_SCHEMA)
+    distinct = read_or_empty(spark, f"{out}/distinct", QUALITY_DISTINCT_SCHEMA)
     return counts.join(distinct, ["symbol", "day"]).select(
         "symbol",
         "day",
@@ -232,5 +253,9 @@ def current_quality_report(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def read_clean_trades_table(spark: SparkSession, trades_path: str) -> DataFrame:
+    return read_or_empty(spark, trades_path, CLEAN_TRADES_SCHEMA).drop("batch_id", "recv_day")
+
+
 def read_bars_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*tk.BAR_COLUMNS)
+    return read_or_empty(spark, path, BAR_TABLE_SCHEMA).select(*tk.BAR_COLUMNS)
