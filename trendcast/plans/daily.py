@@ -20,22 +20,27 @@ from trendcast.sources.vendor_csv import read_vendor_files, write_vendor_files
 
 
 def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines of the stored vendor files."""
     return daily.parse_daily_lines(read_table(spark, tables_dir, "daily_quotes"))
 
 
 def update_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines of the new download run."""
     return daily.parse_daily_lines(read_table(spark, tables_dir, "daily_updates"))
 
 
 def stored_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bar per symbol and day of the stored vendor files."""
     return daily.bars_from_lines(stored_lines(spark, tables_dir)).select(*daily.BAR_COLUMNS)
 
 
 def refreshed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars after merging the new download run into the stored history."""
     return daily.refresh_history(stored_bars(spark, tables_dir), update_lines(spark, tables_dir))
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The basket definitions."""
     return read_table(spark, tables_dir, "baskets")
 
 
@@ -49,12 +54,14 @@ def ingest_stored_files(spark: SparkSession, raw: DataFrame, baskets_df: DataFra
 
 
 def ingest_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored vendor files into the bars table (by symbol), with quarantine and load report beside it."""
     out = run_dir(spark, "ingest_daily_history")
     path = ingest_stored_files(spark, read_table(spark, tables_dir, "daily_quotes"), baskets(spark, tables_dir), out)
     return read_bars(spark, path)
 
 
 def daily_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol with a file or in a basket: line counts, bad and repeated lines, span and load status."""
     return daily.load_report(stored_lines(spark, tables_dir), baskets(spark, tables_dir))
 
 
@@ -84,30 +91,37 @@ def refresh_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol-days found on several bar lines of one stored file, and whether their closes disagree."""
     return daily.day_conflicts(stored_lines(spark, tables_dir))
 
 
 def daily_direction_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored bar with its next bar and whether the close rises (flat counts as up) or falls."""
     return series.direction_labels(stored_bars(spark, tables_dir))
 
 
 def recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored bar numbered from the newest (r = 0), with the symbol's bar count."""
     return series.recency_rank(stored_bars(spark, tables_dir))
 
 
 def trailing_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored bar with its last ten closes, newest first, once ten exist."""
     return series.trailing_closes(stored_bars(spark, tables_dir))
 
 
 def common_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per basket: its shortest member history and the position-mode anchors it allows."""
     return bk.common_length(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
 def truncate_to_common(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member's newest m bars, m being its basket's common length."""
     return bk.truncate_to_common(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
 def basket_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per basket: whether stored history yields training examples, and which members block it."""
     b = baskets(spark, tables_dir)
     lines = stored_lines(spark, tables_dir)
     bars = daily.bars_from_lines(lines).select(*daily.BAR_COLUMNS)
@@ -139,14 +153,17 @@ def basket_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members lined up by recency rank, without comparing their times."""
     return bk.align_by_position(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
 def align_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members lined up at each target bar time by their latest bar at or before it."""
     return bk.align_as_of(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
 def basket_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 150-value feature vector of each position-mode anchor, nulls kept in place."""
     return bk.basket_features(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
@@ -156,10 +173,12 @@ def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-of examples at every target bar time of the stored daily history."""
     return bk.asof_examples(baskets(spark, tables_dir), stored_bars(spark, tables_dir))
 
 
 def label_counts(examples: DataFrame, mode: str) -> DataFrame:
+    """Example counts and label balance per basket for one alignment mode."""
     return examples.groupBy("basket").agg(
         F.lit(mode).alias("mode"),
         F.count("*").alias("n"),
@@ -172,6 +191,7 @@ def label_counts(examples: DataFrame, mode: str) -> DataFrame:
 
 
 def example_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Example counts and label balance per basket in both alignment modes."""
     b = baskets(spark, tables_dir)
     bars = stored_bars(spark, tables_dir)
     return label_counts(bk.position_examples(b, bars), "position").unionByName(
@@ -199,6 +219,7 @@ def position_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refreshed_training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-mode examples whose members' bars are not from the anchor's time."""
     return bk.position_examples(baskets(spark, tables_dir), refreshed_bars(spark, tables_dir))
 
 

@@ -26,10 +26,12 @@ DEFAULT_SEED = 7
 
 
 def net_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored networks, one row per basket, layer and unit."""
     return read_table(spark, tables_dir, "net_weights").dropDuplicates(["basket", "layer", "unit"])
 
 
 def example_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two class scores of each daily training example under its basket's stored network."""
     return nn.logits_column(training_examples(spark, tables_dir), net_weights(spark, tables_dir), ["basket", "r"])
 
 
@@ -38,23 +40,28 @@ def _scored(examples: DataFrame, weights: DataFrame, keep: list[str]) -> DataFra
 
 
 def score_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted direction of each daily training example beside its actual label."""
     s = _scored(training_examples(spark, tables_dir), net_weights(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 
 
 def basket_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each basket's mean softmax cross-entropy over its daily training examples."""
     return nn.mean_loss(training_examples(spark, tables_dir), net_weights(spark, tables_dir))
 
 
 def loss_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact gradient of each basket's mean loss with respect to every weight and bias."""
     return nn.loss_gradient(training_examples(spark, tables_dir), net_weights(spark, tables_dir))
 
 
 def adam_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty full-batch Adam steps from the stored weights, with the final weights and loss."""
     return nn.adam_in_passes(training_examples(spark, tables_dir), net_weights(spark, tables_dir))
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, basket: str = "tech", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train one basket's network from seeded weights; returns its weights."""
     examples = training_examples(spark, tables_dir).where(F.col("basket") == basket)
     model = clf.DirectionNetworkClassifier(seed=seed).fit(examples)
     return model.weights(spark)
@@ -75,6 +82,7 @@ def _train_and_save(spark: SparkSession, tables_dir: str, out: str, seed: int =
 
 
 def train_basket_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save one network per basket with examples; returns the reloaded weights."""
     out = run_dir(spark, "train_basket_models")
     paths = _train_and_save(spark, tables_dir, out)
     return clf.load_per_basket(paths).weights(spark)
@@ -89,6 +97,7 @@ def _saved_model_from_table(spark: SparkSession, tables_dir: str, job: str) -> c
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save each stored network as a model, reload it, and score the daily examples with it."""
     model = _saved_model_from_table(spark, tables_dir, "model_save_load")
     s = clf.score(model, training_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
@@ -147,12 +156,14 @@ def feed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions for every intraday as-of anchor, including the newest with no outcome yet."""
     examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)
     s = _scored(examples, net_weights(spark, tables_dir), ["basket", "as_of_ts", "close", "result", "price"])
     return s.select("basket", "as_of_ts", "close", F.col("predicted").alias("predict"), "result", "price")
 
 
 def train_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train per-basket networks on daily history, save them, and score the intraday examples with the saved models."""
     out = run_dir(spark, "train_then_score")
     paths = _train_and_save(spark, tables_dir, out)
     model = clf.load_per_basket(paths)

@@ -49,23 +49,27 @@ def _bars(spark: SparkSession, trades: str, every: str, delay: str, out: str, na
 
 
 def stream_clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades cleaned as they arrive: one row per trade, bad rows quarantined."""
     out = run_dir(spark, "stream_clean_ticks")
     return sticks.read_clean_trades_table(spark, _clean(spark, tables_dir, out))
 
 
 def stream_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute bars appended once final under a 10-minute watermark."""
     out = run_dir(spark, "stream_minute_bars")
     path = _bars(spark, _clean(spark, tables_dir, out), "1 minute", MINUTE_DELAY, out, "minute_bars")
     return sticks.read_bars_table(spark, path)
 
 
 def stream_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars appended once final under a one-day watermark."""
     out = run_dir(spark, "stream_daily_bars")
     path = _bars(spark, _clean(spark, tables_dir, out), "1 day", DAY_DELAY, out, "daily_bars")
     return sticks.read_bars_table(spark, path)
 
 
 def stream_tick_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-symbol, per-day tick quality report kept current as ticks arrive."""
     out = run_dir(spark, "stream_tick_quality")
     for query in sticks.start_tick_quality(spark, read_table_stream(spark, tables_dir, "ticks"), out, f"{out}/_cp"):
         run(query)
@@ -80,22 +84,27 @@ def _feed(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 def stream_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current feed table, re-posts overwriting earlier posts, kept as posts arrive."""
     return sfeed.read_records(spark, _feed(spark, tables_dir, "stream_feed_records"))
 
 
 def stream_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price chart of the master basket kept current as posts arrive."""
     return sfeed.read_prices(spark, _feed(spark, tables_dir, "stream_price_series"))
 
 
 def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every basket's seven-slot board, replaced once per micro-batch."""
     return sfeed.read_board(spark, _feed(spark, tables_dir, "stream_board"))
 
 
 def stream_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each basket's running hit rate, re-posts counted once."""
     return sfeed.read_hit_rate(spark, _feed(spark, tables_dir, "stream_hit_rate"))
 
 
 def stream_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor deliveries applied as they land: a usable delivery replaces its symbol's bars."""
     out = run_dir(spark, "stream_daily_refresh")
     write_bars(stored_bars(spark, tables_dir), f"{out}/bars")
     deliveries = read_table_stream(spark, tables_dir, "daily_updates")
@@ -120,8 +129,10 @@ def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions:
 
 
 def stream_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday as-of examples appended as their anchor minutes become final."""
     return _examples(spark, tables_dir, "stream_examples", with_predictions=False)
 
 
 def stream_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A prediction per basket for each target minute bar once it is final."""
     return _examples(spark, tables_dir, "stream_predictions", with_predictions=True)

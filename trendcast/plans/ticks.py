@@ -22,10 +22,12 @@ DAY = "1 day"
 
 
 def raw_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades as received."""
     return read_table(spark, tables_dir, "ticks")
 
 
 def clean_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid row per trade, all columns."""
     return tk.clean_ticks(raw_ticks(spark, tables_dir))
 
 
@@ -55,34 +57,42 @@ def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day: repeats, bad prices and sizes, late and off-hours rows."""
     return tk.quality_report(raw_ticks(spark, tables_dir))
 
 
 def daily_bars_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily OHLCV bars rolled up from the clean trades."""
     return tk.time_bars(bar_trades(spark, tables_dir), DAY)
 
 
 def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute OHLCV bars rolled up from the clean trades."""
     return tk.time_bars(bar_trades(spark, tables_dir), MINUTE)
 
 
 def six_hour_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-hour OHLCV bars (from 00:00, 06:00, 12:00, 18:00) rolled up from the clean trades."""
     return tk.time_bars(bar_trades(spark, tables_dir), SIX_HOURS)
 
 
 def daily_close_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor daily closes beside closes rolled up from trades, per symbol and day."""
     return tk.close_reconciliation(stored_bars(spark, tables_dir), daily_bars_from_ticks(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily median, 90th and 99th percentile trade prices, each within 1%."""
     return tk.price_quantiles(tk.clean_ticks(raw_ticks(spark, tables_dir), keep=("symbol", "ts", "price")))
 
 
 def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trades per symbol and day from raw ticks, within 3%, with exact row counts."""
     return tk.distinct_trades(raw_ticks(spark, tables_dir))
 
 
 def intraday_position_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-mode examples over the one-minute bars."""
     return bk.position_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir))
 
 
@@ -105,6 +115,7 @@ def export_examples_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_wide(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
+    """A wide export read back, with the basket from its folder."""
     fields = [T.StructField("timestamp", T.StringType())]
     fields += [T.StructField(str(i), T.DoubleType()) for i in range(width)]
     fields += [T.StructField("result", T.IntegerType()), T.StructField("basket", T.StringType())]
@@ -113,4 +124,5 @@ def read_wide(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
 
 
 def intraday_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-of examples at every target minute over the one-minute bars."""
     return bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir))
