@@ -21,6 +21,7 @@ MODULES = (daily, ticks, feed, model, streams)
 
 
 def find_job(name: str):
+    """The job function of that name in trendcast.plans."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -29,6 +30,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("--tables", required=True, help="folder holding one Parquet table per input")

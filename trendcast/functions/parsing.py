@@ -20,6 +20,7 @@ def strip_text(c: Column) -> Column:
 
 
 def to_ntz(c: Column) -> Column:
+    """The same wall-clock time as a zone-free timestamp."""
     return c.cast("timestamp_ntz")
 
 

@@ -29,6 +29,7 @@ MEMBER_COLUMNS = ["basket", "pos", "symbol", "is_target"]
 
 
 def members(baskets: DataFrame) -> DataFrame:
+    """Basket members, one row per basket and position."""
     return baskets.select(*MEMBER_COLUMNS).dropDuplicates(["basket", "pos"])
 
 
@@ -47,6 +48,7 @@ def target_series(bars: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def bar_counts(bars: DataFrame) -> DataFrame:
+    """Number of bars per symbol."""
     return bars.groupBy("symbol").agg(F.count("*").alias("n"))
 
 

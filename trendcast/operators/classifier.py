@@ -90,6 +90,7 @@ def save_per_basket(model: DirectionNetworkModel, root: str) -> dict[str, str]:
 
 
 def load_per_basket(paths: dict[str, str]) -> DirectionNetworkModel:
+    """One model holding the networks saved at the given per-basket paths."""
     nets: dict[str, nn.Net] = {}
     for path in paths.values():
         nets.update(DirectionNetworkModel.load(path).nets)
@@ -121,4 +122,5 @@ def score(model: DirectionNetworkModel, examples: DataFrame, keep: list[str]) ->
 
 
 def only_baskets(df: DataFrame, names) -> DataFrame:
+    """Rows of the named baskets."""
     return df.where(F.col("basket").isin(list(names)))

@@ -28,6 +28,7 @@ def parsed_posts(posts: DataFrame) -> DataFrame:
 
 
 def basket_names(baskets: DataFrame) -> DataFrame:
+    """The distinct basket names, the valid feed paths."""
     return baskets.select("basket").distinct()
 
 
@@ -98,10 +99,12 @@ def board(aligned: DataFrame, n: int = BOARD_SLOTS) -> DataFrame:
 
 
 def price_points(records: DataFrame, basket: str = MASTER) -> DataFrame:
+    """One basket's records as chart points (time, price)."""
     return records.where(F.col("basket") == basket).select("ts", "price")
 
 
 def directions(records: DataFrame) -> DataFrame:
+    """Every record with its clock label and its directions in words."""
     return records.select(
         "basket",
         "ts",
@@ -112,6 +115,7 @@ def directions(records: DataFrame) -> DataFrame:
 
 
 def hit_rate(records: DataFrame) -> DataFrame:
+    """Per basket: records, scored records, hits and the hit rate."""
     scored = F.col("predict").isNotNull() & F.col("result").isNotNull()
     return records.groupBy("basket").agg(
         F.count("*").alias("n_records"),
@@ -121,6 +125,7 @@ def hit_rate(records: DataFrame) -> DataFrame:
 
 
 def repost_audit(posts: DataFrame) -> DataFrame:
+    """Per basket and parsed time posted twice or more: post counts, distinct predictions and posting span."""
     return (
         parsed_posts(posts)
         .groupBy("basket", "ts")

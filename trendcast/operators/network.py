@@ -81,6 +81,7 @@ def nets_from_rows(rows) -> dict[str, Net]:
 
 
 def rows_from_nets(nets: dict[str, Net]) -> list[tuple]:
+    """Weight rows (basket, layer, unit, w, b) of in-memory networks."""
     out = []
     for basket, net in nets.items():
         for layer, (W, b) in enumerate(net):
@@ -90,6 +91,7 @@ def rows_from_nets(nets: dict[str, Net]) -> list[tuple]:
 
 
 def weights_frame(spark: SparkSession, nets: dict[str, Net]) -> DataFrame:
+    """In-memory networks as a weights DataFrame."""
     return spark.createDataFrame(rows_from_nets(nets), WEIGHT_SCHEMA)
 
 
@@ -110,6 +112,7 @@ def load_nets(weights: DataFrame, baskets: list[str]) -> dict[str, Net]:
 
 
 def nets_from_arrow(table) -> dict[str, Net]:
+    """Matrices per basket from an Arrow table of weight rows."""
     pdf = table.select(["basket", "layer", "unit", "b"]).to_pandas()
     w = table.column("w").combine_chunks()
     lengths = w.value_lengths().to_numpy(zero_copy_only=False)
@@ -144,6 +147,7 @@ def glorot_net(rng: np.random.Generator, n_inputs: int, hidden=HIDDEN, n_out: in
 
 
 def basket_rng(seed: int, basket: str) -> np.random.Generator:
+    """A random generator seeded by the seed and the basket name."""
     return np.random.default_rng([seed, zlib.crc32(basket.encode("utf-8"))])
 
 
@@ -255,6 +259,7 @@ def row_loss(logits: str = "logits", label: str = "result"):
 
 
 def mean_loss(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per basket with weights: example count and mean cross-entropy."""
     scored = logits_column(examples, weights, ["basket", "result"])
     return scored.groupBy("basket").agg(F.count("*").alias("n"), F.avg(row_loss()).alias("loss"))
 

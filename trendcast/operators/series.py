@@ -15,11 +15,13 @@ LOOKBACK = 10
 
 
 def by_time(key: str | list[str] = "symbol") -> Window:
+    """Per key, ordered by time."""
     keys = [key] if isinstance(key, str) else key
     return Window.partitionBy(*keys).orderBy("ts")
 
 
 def whole_series(key: str | list[str] = "symbol") -> Window:
+    """Per key, the key's whole series as the frame."""
     return by_time(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

@@ -31,6 +31,7 @@ def normal_symbol(c: Column) -> Column:
 
 
 def price_missing(price: Column) -> Column:
+    """Price null or NaN."""
     return price.isNull() | F.isnan(price)
 
 
@@ -47,6 +48,7 @@ def invalid_reason(price: Column, qty: Column) -> Column:
 
 
 def with_validity(ticks: DataFrame) -> DataFrame:
+    """Ticks with the reason they are unusable, null when valid."""
     return ticks.withColumn("reason", invalid_reason(F.col("price"), F.col("qty")))
 
 

@@ -24,6 +24,7 @@ LINES = r"""
 
 
 def lines_cte(table: str = "daily_quotes", name: str = "qlines") -> str:
+    """CTEs typing the lines of one raw vendor table under the given name."""
     return LINES.replace("{table}", table).replace("{name}", name)
 
 

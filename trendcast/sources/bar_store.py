@@ -38,12 +38,15 @@ def write_bars(bars: DataFrame, path: str) -> None:
 
 
 def append_bars(bars: DataFrame, path: str) -> None:
+    """Add bars of symbols not yet in the table."""
     bars.select(*BAR_COLUMNS).repartition("symbol").write.mode("append").partitionBy("symbol").parquet(path)
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bars."""
     return spark.read.schema(BARS_SCHEMA).parquet(path).select(*BAR_COLUMNS)
 
 
 def stored_symbols(spark: SparkSession, path: str) -> DataFrame:
+    """Symbols present in the stored bars."""
     return read_bars(spark, path).select("symbol").distinct()

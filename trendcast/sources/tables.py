@@ -16,6 +16,7 @@ TABLE_COLUMNS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where an input table lives under the tables folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -116,18 +116,22 @@ BOARD_SCHEMA = T.StructType(
 
 
 def read_records(spark: SparkSession, out: str) -> DataFrame:
+    """The current feed table."""
     return read_or_empty(spark, f"{out}/records", RECORDS_SCHEMA).select(*fd.RECORD_COLUMNS)
 
 
 def read_prices(spark: SparkSession, out: str) -> DataFrame:
+    """The master basket's price chart."""
     return read_or_empty(spark, f"{out}/prices", PRICES_SCHEMA).select("ts", "price")
 
 
 def read_hit_rate(spark: SparkSession, out: str) -> DataFrame:
+    """Running hit rates per basket."""
     return read_or_empty(spark, f"{out}/hit_rate", HIT_SCHEMA).select("basket", "n_records", "n", "hits", "hit_rate")
 
 
 def read_board(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete board."""
     if read_or_none(spark, f"{out}/board") is None:
         return spark.createDataFrame([], BOARD_SCHEMA)
     return read_latest_version(spark, f"{out}/board").select("basket", "line", *[f"c{i}" for i in range(1, 8)])

@@ -89,6 +89,7 @@ def replace_table(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table published by replace_table."""
     versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{path}/version={int(versions):012d}")
 

@@ -254,8 +254,10 @@ def current_quality_report(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_clean_trades_table(spark: SparkSession, trades_path: str) -> DataFrame:
+    """The clean trades table as a batch DataFrame."""
     return read_or_empty(spark, trades_path, CLEAN_TRADES_SCHEMA).drop("batch_id", "recv_day")
 
 
 def read_bars_table(spark: SparkSession, path: str) -> DataFrame:
+    """A bar table as a batch DataFrame."""
     return read_or_empty(spark, path, BAR_TABLE_SCHEMA).select(*tk.BAR_COLUMNS)
