@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+import struct
+import unicodedata
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,9 @@ from trendcast.session import ship_package
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
 END_ID = 1
-_CACHED_WORDS = 300_000
+# Words, and parts of words, that a worker process remembers: some 250 MB.
+_CACHED_WORDS = 400_000
+_CACHED_PARTS = 1_000_000
 _PACKED_TOKENS = 1 << 20
 
 
@@ -27,26 +33,63 @@ class WordTokenizer:
     """Token ids of texts, each word tokenized once while it stays cached.
 
     Right for tokenizers that never join characters over ASCII white space and
-    drop the white space itself.
+    drop the white space itself. Invented, rare and inflected words make most
+    distinct ones, so the words themselves are split by the tokenizer's own
+    pattern, and each part goes to its model once. That holds for files with the
+    steps in ``_KNOWN_STEPS``; for others, and for words with unprintable
+    characters, the whole tokenizer runs.
     """
 
-    def __init__(self, json: str):
+    _KNOWN_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+
+    def __init__(self, definition: str):
+        import regex
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.tokenizer, self.ids = Tokenizer.from_str(json), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        steps = json.loads(definition)
+        steps = [*(steps["normalizer"] or {}).get("normalizers", []), *(steps["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        known = [step["type"] for step in steps] == self._KNOWN_STEPS
+        self.pattern = regex.compile(steps[3]["pattern"]["Regex"]) if known else None
+        self.special = [str(t) for t in self.tokenizer.get_added_tokens_decoder().values()] if known else []
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         words = [text.split() for text in texts]
-        if len(self.ids) > _CACHED_WORDS:
-            self.ids.clear()
-        new = list(set().union(*words) - self.ids.keys())
-        for k in range(0, len(new), 1000):
-            part = new[k : k + 1000]
-            for word, own in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.ids[word] = np.array(own.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, own)) for own in words]
+        if len(self.words) > _CACHED_WORDS:
+            self.words.clear()
+        if len(self.parts) > _CACHED_PARTS:
+            self.parts.clear()
+        new = list(set().union(*words) - self.words.keys())
+        # One call lowers all words; unlike str.lower, the tokenizer knows no final sigma.
+        lowered = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("\u03a3", "\u03c3").lower().split("\n")
+        for word, low in zip(new, lowered):
+            if self.pattern and low.isprintable() and not (b"<|" in word and any(s.encode() in word for s in self.special)):
+                self.words[word] = b"".join([self.parts.get(part) or self._part(part) for part in self.pattern.findall(low)])
+            else:
+                self.words[word] = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        return [b"".join(map(self.words.__getitem__, own)) for own in words]
+
+    def _part(self, part: str) -> bytes:
+        symbols = part if part.isascii() else self.byte_level.pre_tokenize_str(part)[0][0]
+        self.parts[part] = ids = _packed([token.id for token in self.model.tokenize(symbols)])
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this worker process; its cache serves one task after another."""
+    return WordTokenizer(definition)
 
 
 class Packer:
@@ -146,7 +189,7 @@ def pack_documents(
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(tokenizer_json.value), Packer(tiers)
+        tokenizer, packer = _tokenizer(tokenizer_json.value), Packer(tiers)
         base = TaskContext.get().partitionId() << 32
         waiting: dict[int, tuple[object, bytes]] = {}
         n_docs = n_sequences = n_groups = tokens = 0
@@ -182,7 +225,7 @@ def pack_documents(
             names = batch.column(0).to_pylist()
             for block in blocks(batch.column(1), 1 << 20):
                 for i, ids in enumerate(tokenizer.encode([block.text(i) for i in range(len(block))])):
-                    ids += np.array(END_ID, "<u4").tobytes()
+                    ids += _packed([END_ID])
                     waiting[n_docs] = names[block.first + i], ids
                     ready.extend(packer.add(n_docs, len(ids) // 4))
                     n_docs, tokens = n_docs + 1, tokens + len(ids) // 4
