@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcast.llm import decontamination, lines, packing, simhash, toxicity
+from trendcast.llm import decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
 from trendcast.sources.tables import read_table
 
 
@@ -62,3 +62,43 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels.where(~held_out()))
     scored = toxicity.score_toxicity(docs, model, "score", keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many words an earlier document already holds, and a digest of the rest."""
+    found = passages.remove_repeated_passages(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the measures of the quality rules, the rules that it fails, and the verdict."""
+    judged = quality.apply_rules(quality.measure(read_table(spark, tables, "documents")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules", "n_lines", "n_stop_words", "n_capitals")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: where likely credentials stand, and how many of each base kind."""
+    found = secrets.find_secrets(read_table(spark, tables, "documents"))
+    kinds = [kind for kind, _ in secrets.BASE_KINDS]
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of_kind = lambda kind: F.filter("spans", lambda x: x["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda x: x["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def license_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: which licenses its text names, where, and how surely."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, keep=["doc_id"])
+    base, more = "licenses.base", "licenses.detections"
+    return found.select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.col(f"{base}.first_word")).cast("long").alias("first_word"),
+        F.array_max(F.col(f"{base}.first_word")).cast("long").alias("last_word"),
+        _joined(F.array_distinct(f"{base}.label")).alias("base_labels"),
+        _joined(F.array_distinct(F.concat(f"{base}.label", f"{more}.label"))).alias("labels"),
+        F.coalesce(F.array_max(F.concat(f"{base}.score", f"{more}.score")), F.lit(0.0)).alias("score"),
+    )
