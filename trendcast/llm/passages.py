@@ -14,8 +14,9 @@ from trendcast.llm.texts import NOT_SPACE, Words, blocks, gram_hashes, map_texts
 from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 WINDOW = 50
-# Words of the phrase that anchors a window, and bits of the filter of repeated phrases.
-ANCHOR = 10
+# Words of the phrase that anchors a window: long enough that a common sentence
+# anchors none. Bits of the filter of shared phrases.
+ANCHOR = 25
 FILTER_BITS = 27
 _RESULT = StructType().add("n_words", LongType()).add("n_removed", LongType()).add("text", StringType())
 
