@@ -90,7 +90,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, filter_bits: int = F
                     yield pa.RecordBatch.from_arrays([ids, pa.array(starts.astype(np.int32)), pa.array(hashes[starts].view(np.int64))], names=["doc_id", "start", "hash"])
 
     windows = source.mapInArrow(suffixes, f"doc_id {id_type}, start int, hash bigint")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
     later = windows.join(first, "hash").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
