@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 DAY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -27,22 +28,20 @@ def to_ntz(c: Column) -> Column:
 def parse_day(c: Column) -> Column:
     """``yyyy-MM-dd`` (after trimming) as a day at 00:00, else null."""
     t = strip_text(c)
-    return F.when(t.rlike(DAY_PATTERN), to_ntz(F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
+    return F.when(t.rlike(DAY_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_feed_time(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (meaning 00:00:00), else null."""
     t = strip_text(c)
-    return (
-        F.when(t.rlike(DAY_TIME_PATTERN), to_ntz(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(t.rlike(DAY_PATTERN), to_ntz(F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
-    )
+    return F.when(t.rlike(DAY_TIME_PATTERN) | t.rlike(DAY_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_double(c: Column) -> Column:
     """A trimmed decimal number; empty, 'n/a', 'NaN', 'null', infinite or unreadable give null."""
-    v = strip_text(c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    t = strip_text(c)
+    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def parse_bigint(c: Column) -> Column:

@@ -107,20 +107,5 @@ def model_from_weights(weights: DataFrame) -> DirectionNetworkModel:
 
 def score(model: DirectionNetworkModel, examples: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``logits`` and ``predicted`` for examples of modelled baskets."""
-    names = sorted(model.nets)
-    step = nn.MAX_BASKETS_PER_PASS
-    parts = [
-        nn.logits_with_nets(examples, {b: model.nets[b] for b in names[i : i + step]}, keep)
-        for i in range(0, len(names), step)
-    ]
-    if not parts:
-        raise ValueError("the model holds no basket networks")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("predicted", nn.predicted_class())
-
-
-def only_baskets(df: DataFrame, names) -> DataFrame:
-    """Rows of the named baskets."""
-    return df.where(F.col("basket").isin(list(names)))
+    weights = model.weights(examples.sparkSession)
+    return nn.logits_column(examples, weights, keep).withColumn("predicted", nn.predicted_class())

@@ -7,13 +7,12 @@ the layer matrix, in input order, and ``b`` its bias.
 
 How the work is spread:
 
-* Examples never leave the executors. Scoring and gradients run in
-  ``mapInPandas`` over Arrow batches with NumPy matrix products, one batch
-  of rows at a time, so cost grows with the examples and not per row.
-* Weights are model-sized (about 0.84 MB per basket). They are collected
-  once per step and broadcast, after checking how many baskets a pass
-  carries; beyond ``MAX_BASKETS_PER_PASS`` the baskets are split into
-  several passes, each reading only its baskets' examples.
+* Examples never leave the executors. For scoring, slices of a basket's
+  examples are co-grouped with its weights and go through NumPy matrix
+  products as Arrow tables.
+* In training, weights are model-sized (about 0.84 MB per basket). They are
+  broadcast once per step for up to ``MAX_BASKETS_PER_PASS`` baskets; more are
+  trained in several passes over the same stored examples.
 * A gradient is summed per partition and basket on the executors, and the
   partial sums are added per ``(basket, layer, unit)`` with array
   arithmetic inside Spark, so the driver receives one model-sized gradient
@@ -24,17 +23,25 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 HIDDEN = (256, 256)
 N_CLASSES = 2
+# Parts that a basket's examples are dealt into for scoring.
+SLICES = 8
+# Groups of partitions whose gradients are added first.
+GRADIENT_GROUPS = 64
+# Baskets that are trained together: their weights are broadcast each step.
 MAX_BASKETS_PER_PASS = 64
 
 # Default Adam settings of the direction trainer, and the usual epsilon.
@@ -197,52 +204,34 @@ def _features_matrix(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_numpy()])
 
 
-def logits_with_nets(examples: DataFrame, nets: dict[str, Net], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``logits`` for the examples of the baskets in ``nets``.
+def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], slices: int = SLICES) -> DataFrame:
+    """``keep`` columns plus ``logits`` for every example whose basket has weights.
 
-    ``nets`` must already be a bounded set (see :func:`basket_passes`); it
-    is broadcast once to the executors.
+    Each basket's examples are dealt into ``slices``, and each slice meets its
+    basket's weights in one task. So the examples are built once, however many
+    baskets there are, and no network passes through the driver.
     """
-    spark = examples.sparkSession
-    ship_package(spark)
+    ship_package(examples.sparkSession)
     out_schema = T.StructType(
         [examples.schema[c] for c in keep] + [T.StructField("logits", T.ArrayType(T.DoubleType()))]
     )
-    bc = spark.sparkContext.broadcast(nets)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = []
-            for basket, rows in pdf.groupby("basket", sort=False):
-                logits, _, _ = forward(table[basket], _features_matrix(rows["features"]))
-                part = rows[keep].copy()
-                part["logits"] = list(logits)
-                parts.append(part)
-            yield pd.concat(parts, ignore_index=True)
-
     cols = list(dict.fromkeys([*keep, "basket", "features"]))
-    return examples.where(F.col("basket").isin(list(nets))).select(*cols).mapInPandas(score, out_schema)
-
+    dealt = examples.select(*cols, F.pmod(F.xxhash64("features"), F.lit(slices)).cast("int").alias("_slice"))
+    nets = weights.select("basket", "layer", "unit", "w", "b", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"))
 
-def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``logits`` for every example whose basket has weights.
+    def score(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
+        if rows.num_rows == 0 or net_rows.num_rows == 0:
+            return pa.Table.from_pylist([], schema=arrow_schema)
+        (net,) = nets_from_arrow(net_rows).values()
+        features = rows.column("features").combine_chunks()
+        X = features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(features), -1)
+        logits, _, _ = forward(net, X)
+        ends = pa.array(np.arange(0, logits.size + 1, N_CLASSES, dtype=np.int32))
+        column = pa.ListArray.from_arrays(ends, pa.array(logits.ravel()))
+        return pa.table([*(rows.column(c) for c in keep), column], names=[*keep, "logits"])
 
-    Baskets are scored in groups of at most ``MAX_BASKETS_PER_PASS`` so the
-    broadcast weights stay bounded however many baskets there are.
-    """
-    parts = [logits_with_nets(examples, load_nets(weights, group), keep) for group in basket_passes(weights)]
-    if not parts:
-        schema = T.StructType(
-            [examples.schema[c] for c in keep] + [T.StructField("logits", T.ArrayType(T.DoubleType()))]
-        )
-        return examples.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    arrow_schema = to_arrow_schema(out_schema)
+    return dealt.groupBy("basket", "_slice").cogroup(nets.groupBy("basket", "_slice")).applyInArrow(score, out_schema)
 
 
 def predicted_class(logits: str = "logits"):
@@ -310,9 +299,10 @@ def gradient_frame(examples: DataFrame, nets_bc) -> DataFrame:
     """Mean-loss gradient rows ``(basket, layer, unit, gw, gb, n, loss)``."""
     ship_package(examples.sparkSession)
     partial = examples.select("basket", "features", "result").mapInPandas(_partition_gradients(nets_bc), _GRAD_SCHEMA)
-    summed = partial.groupBy("basket", "layer", "unit").agg(
-        _sum_arrays("gw").alias("gw"), F.sum("gb").alias("gb"), F.sum("n").alias("n"), F.sum("loss").alias("loss")
-    )
+    sums = [_sum_arrays("gw").alias("gw"), F.sum("gb").alias("gb"), F.sum("n").alias("n"), F.sum("loss").alias("loss")]
+    # Two levels, so that no task gathers the arrays of all partitions.
+    groups = partial.withColumn("_group", F.spark_partition_id() % GRADIENT_GROUPS)
+    summed = groups.groupBy("basket", "layer", "unit", "_group").agg(*sums).groupBy("basket", "layer", "unit").agg(*sums)
     return summed.select(
         "basket",
         "layer",
@@ -331,10 +321,9 @@ def loss_gradient(examples: DataFrame, weights: DataFrame) -> DataFrame:
     for group in basket_passes(weights):
         nets = spark.sparkContext.broadcast(load_nets(weights, group))
         out.append(gradient_frame(examples.where(F.col("basket").isin(group)), nets).select("basket", "layer", "unit", "gw", "gb"))
-    result = out[0]
-    for r in out[1:]:
-        result = result.unionByName(r)
-    return result
+    if not out:
+        return spark.createDataFrame([], "basket string, layer int, unit int, gw array<double>, gb double")
+    return reduce(DataFrame.unionByName, out)
 
 
 def _grads_to_arrays(rows, nets: dict[str, Net]) -> tuple[dict[str, list], dict[str, float]]:
@@ -349,10 +338,10 @@ def _grads_to_arrays(rows, nets: dict[str, Net]) -> tuple[dict[str, list], dict[
 
 
 def cache_examples(examples: DataFrame) -> DataFrame:
-    """Cut the examples' lineage into the shared checkpoint folder and keep
-    them cached, since every optimiser step reads them again."""
+    """Write the examples to the shared checkpoint folder once, since every
+    optimiser step reads them again."""
     ensure_rdd_checkpoint_dir(examples.sparkSession)
-    return examples.select("basket", "features", "result").checkpoint(eager=True).persist()
+    return examples.select("basket", "features", "result").checkpoint(eager=True)
 
 
 def adam(
@@ -370,7 +359,7 @@ def adam(
     baskets in ``start``. Only parameters and gradients meet on the driver.
     """
     spark = examples.sparkSession
-    data = cache_examples(examples.where(F.col("basket").isin(list(start))))
+    data = examples.where(F.col("basket").isin(list(start))).persist()
     nets = {b: [(W.copy(), bb.copy()) for W, bb in net] for b, net in start.items()}
     m = {b: [(np.zeros_like(W), np.zeros_like(bb)) for W, bb in net] for b, net in nets.items()}
     v = {b: [(np.zeros_like(W), np.zeros_like(bb)) for W, bb in net] for b, net in nets.items()}
@@ -393,10 +382,7 @@ def adam(
                         p -= lr * mhat / (np.sqrt(vhat) + eps)
                     new.append((W, bb))
                 nets[b] = new
-        bc = spark.sparkContext.broadcast(nets)
-        rows = gradient_frame(data, bc).where("layer = 0 AND unit = 0").select("basket", "loss").collect()
-        bc.unpersist()
-        losses = {r["basket"]: r["loss"] for r in rows}
+        losses = {r["basket"]: r["loss"] for r in mean_loss(data, weights_frame(spark, nets)).collect()}
     finally:
         data.unpersist()
     return nets, losses
@@ -405,6 +391,7 @@ def adam(
 def adam_in_passes(examples: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
     """Adam from stored weights for every basket with weights and examples."""
     spark = examples.sparkSession
+    examples = cache_examples(examples)
     present = {r["basket"] for r in examples.select("basket").distinct().collect()}
     rows = []
     for group in basket_passes(weights):
@@ -427,6 +414,7 @@ def train(
 ) -> dict[str, Net]:
     """Train one network per basket present in ``examples`` from seeded
     Glorot-uniform weights; baskets share each pass over the data."""
+    examples = cache_examples(examples)
     info = examples.groupBy("basket").agg(F.count("*").alias("n"), F.max(F.size("features")).alias("width")).collect()
     if not info:
         raise ValueError("no training examples: cannot fit a direction network on an empty table")

@@ -217,27 +217,14 @@ def _bucket_centre(k: Column, gamma: float) -> Column:
     return F.lit(2.0) * F.pow(F.lit(gamma), k) / F.lit(gamma + 1.0)
 
 
-def distinct_trades(ticks: DataFrame, rsd: float = 0.007, exact_below: int = 2000) -> DataFrame:
+def distinct_trades(ticks: DataFrame, lg_k: int = 16) -> DataFrame:
     """Distinct trade ids per normalised symbol and day, estimated within 3%.
 
-    Large groups use HyperLogLog++ (mergeable, fixed memory per group); at
-    ``rsd`` 0.7% a 3% miss is more than five standard errors. HyperLogLog's
-    register collisions make tiny counts coarse (one collision among 30
-    trades is a 3% miss), so groups of at most ``exact_below`` rows are
-    counted exactly; their work is bounded by that size.
+    One HyperLogLog sketch per group, merged map-side, in a single scan. With
+    2**16 registers its standard error is 0.4%, and small groups are as good as
+    exact; memory per group is fixed however many trades it has.
     """
-    keyed = ticks.select(
-        normal_symbol(F.col("symbol")).alias("symbol"), F.to_date("ts").alias("day"), "trade_id"
-    )
-    sizes = keyed.groupBy("symbol", "day").agg(
-        F.approx_count_distinct("trade_id", rsd).alias("estimate"), F.count("*").alias("n_rows")
-    )
-    small = sizes.where(F.col("n_rows") <= exact_below).select("symbol", "day")
-    exact = (
-        keyed.join(small, ["symbol", "day"], "left_semi")
-        .groupBy("symbol", "day")
-        .agg(F.count_distinct("trade_id").alias("exact"))
-    )
-    return sizes.join(exact, ["symbol", "day"], "left").select(
-        "symbol", "day", F.coalesce("exact", "estimate").alias("n_trades"), "n_rows"
+    keyed = ticks.select(normal_symbol(F.col("symbol")).alias("symbol"), F.to_date("ts").alias("day"), "trade_id")
+    return keyed.groupBy("symbol", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_k)).alias("n_trades"), F.count("*").alias("n_rows")
     )

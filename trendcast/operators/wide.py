@@ -36,7 +36,7 @@ def export_examples_wide(examples: DataFrame, path: str, width: int = WIDTH) ->
     """Write each basket's wide examples as headerless CSV under ``basket=<name>/``."""
     (
         examples_wide(examples, width)
-        .repartition("basket")
+        .repartition("basket", F.substring("timestamp", 1, 10))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("basket")

@@ -219,7 +219,7 @@ def position_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refreshed_training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position-mode examples whose members' bars are not from the anchor's time."""
+    """Position-mode training examples after a new download run is merged into the stored history."""
     return bk.position_examples(baskets(spark, tables_dir), refreshed_bars(spark, tables_dir))
 
 
@@ -241,21 +241,22 @@ def incremental_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame
     b = baskets(spark, tables_dir)
     out = run_dir(spark, "incremental_asof_examples")
     table = f"{out}/examples"
-    bk.asof_examples(b, stored_bars(spark, tables_dir)).write.partitionBy("basket").parquet(table)
-    stored = spark.read.parquet(table)
+    first = bk.asof_examples(b, stored_bars(spark, tables_dir))
+    first.write.partitionBy("basket").parquet(table)
+    stored = spark.read.schema(first.schema).parquet(table)  # without it, basket "001" would be read as 1
     fresh = bk.asof_examples(b, refreshed_bars(spark, tables_dir))
     merged = upsert_asof_examples(stored, fresh)
     staged = f"{out}/staged"
     merged.write.mode("overwrite").parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition("basket")
+        .repartition("basket", F.year("as_of_ts"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("basket")
         .parquet(table)
     )
-    return spark.read.parquet(table).select(
+    return spark.read.schema(first.schema).parquet(table).select(
         "basket", "as_of_ts", "label_ts", "stamp_ts", "features", "result", "price"
     )
 

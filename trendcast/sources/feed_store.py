@@ -47,12 +47,15 @@ def read_basket_feed(spark: SparkSession, path: str, basket: str) -> DataFrame:
 
 
 def _with_ids(records: DataFrame) -> DataFrame:
-    """Time-ordered push ids: the posting time, then the publishing order."""
+    """Push ids in time order: the posting time, then the publishing order.
+
+    Basket and record time make them unique, since a store holds a record once.
+    """
     posted = F.localtimestamp()
     order = F.col("seq") if "seq" in records.columns else F.lit(0)
     return records.withColumn("posted_at", posted).withColumn(
         "push_id",
-        F.concat(F.date_format("posted_at", "yyyyMMddHHmmssSSSSSS"), F.lit("-"), F.lpad(order.cast("string"), 9, "0")),
+        F.concat(F.date_format("posted_at", "yyyyMMddHHmmssSSSSSS"), F.lit("-"), F.lpad(order.cast("string"), 9, "0"), F.lit("-"), F.col("basket"), F.lit("-"), F.regexp_replace("date", r"\D", "")),
     )
 
 
@@ -60,7 +63,7 @@ def _write(records: DataFrame, path: str) -> None:
     cols = ["push_id", "date", "predict", "result", "price", "posted_at", "basket"]
     order = ["basket", "seq"] if "seq" in records.columns else ["basket", "date"]
     (
-        records.repartition("basket")
+        records.repartition("basket", F.substring("date", 1, 10))  # no basket's history in one task
         .sortWithinPartitions(*order)
         .select(*cols)
         .write.mode("append")
