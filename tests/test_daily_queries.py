@@ -14,6 +14,8 @@ CASES = [
     ("refresh_daily_history", daily.refresh_daily_history, daily_sql.REFRESH_DAILY_HISTORY),
     ("daily_conflicts", daily.daily_conflicts, daily_sql.DAILY_CONFLICTS),
     ("daily_direction_labels", daily.daily_direction_labels, daily_sql.DAILY_DIRECTION_LABELS),
+    ("select_basket", daily.select_basket, daily_sql.SELECT_BASKET),
+    ("target_series", daily.target_series, daily_sql.TARGET_SERIES),
     ("recency_rank", daily.recency_rank, daily_sql.RECENCY_RANK),
     ("trailing_closes", daily.trailing_closes, daily_sql.TRAILING_CLOSES),
     ("common_length", daily.common_length, daily_sql.COMMON_LENGTH),

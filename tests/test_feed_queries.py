@@ -16,6 +16,7 @@ CASES = [
     ("price_series", feed.price_series, feed_sql.PRICE_SERIES),
     ("feed_directions", feed.feed_directions, feed_sql.FEED_DIRECTIONS),
     ("feed_hit_rate", feed.feed_hit_rate, feed_sql.FEED_HIT_RATE),
+    ("feed_daily_hit_rate", feed.feed_daily_hit_rate, feed_sql.FEED_DAILY_HIT_RATE),
     ("feed_repost_audit", feed.feed_repost_audit, feed_sql.FEED_REPOST_AUDIT),
 ]
 

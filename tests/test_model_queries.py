@@ -17,6 +17,7 @@ CASES = [
     ("model_save_load", model.model_save_load, model_sql.MODEL_SAVE_LOAD),
     ("score_and_publish", model.score_and_publish, model_sql.SCORE_AND_PUBLISH),
     ("feed_append", model.feed_append, model_sql.FEED_APPEND),
+    ("basket_vote", model.basket_vote, model_sql.BASKET_VOTE),
     ("score_asof_examples", model.score_asof_examples, model_sql.SCORE_ASOF_EXAMPLES),
 ]
 
@@ -114,3 +115,38 @@ def test_adam_steps_equal_numpy(spark, sf01):
         assert abs(r["b"] - b[r["unit"]]) <= 1e-6 * max(1.0, abs(b[r["unit"]]))
         net = want[r["basket"]]
         assert abs(r["loss"] - _mean_loss(net, *data[r["basket"]])) < 1e-9 * max(1.0, r["loss"])
+
+
+def test_trained_models_are_saved_and_used_later(spark, sf001, tmp_path):
+    """Equal seeds give equal weights of the right shape; scoring needs only the store."""
+    store = str(tmp_path)
+    first = {(r.basket, r.layer, r.unit): r for r in model.train_basket_models(spark, sf001, store).collect()}
+    again = model.train_basket_models(spark, sf001, store).collect()
+    assert first and len(first) == len(again)
+    for r in again:
+        assert len(r.w) == (150 if r.layer == 0 else 256) and np.isfinite(r.w).all()
+        np.testing.assert_allclose(r.w, first[r.basket, r.layer, r.unit].w, rtol=1e-6, atol=1e-9)
+    scored = model.score_with_saved_models(spark, sf001, store)
+    assert scored.count() > 0 and {r.predicted for r in scored.select("predicted").distinct().collect()} <= {0, 1}
+
+
+def test_publishing_twice_to_one_store_adds_nothing(spark, sf001, tmp_path):
+    store = str(tmp_path)
+    n = model.score_and_publish(spark, sf001, store).count()
+    model.score_and_publish(spark, sf001, store)
+    feed = spark.read.json(f"{store}/feed")
+    assert feed.count() == n == feed.select("push_id").distinct().count()
+
+
+def test_many_baskets_share_one_build_of_the_examples(spark):
+    rng = np.random.default_rng(1)
+    nets = {f"b{k:03}": _tiny_net(rng) for k in range(70)}
+    rows = [(b, k, rng.normal(size=6).tolist()) for b in nets for k in range(3)]
+    examples = spark.createDataFrame(rows, "basket string, r int, features array<double>")
+    scored = nn.logits_column(examples, nn.weights_frame(spark, nets), ["basket", "r"])
+    got = {(r.basket, r.r): r.logits for r in scored.collect()}
+    assert len(got) == len(rows)
+    for basket, k, features in rows:
+        np.testing.assert_allclose(got[basket, k], nn.forward(nets[basket], np.array([features]))[0][0])
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(features") == 1
+    assert nn.loss_gradient(examples.withColumn("result", examples.r % 2), nn.weights_frame(spark, {})).count() == 0

@@ -352,3 +352,22 @@ def test_vendor_scan_by_symbol_and_basket_feed(spark, tmp_path):
     append_new(spark, records, store)
     tech = read_basket_feed(spark, store, "tech").collect()
     assert [(r["basket"], r["price"]) for r in tech] == [("tech", 10.0)]
+
+
+def test_numbers_and_times_are_read_exactly(spark):
+    """Java number suffixes are no numbers, and a clock change loses no time."""
+    from pyspark.sql import functions as F
+
+    from trendcast.functions.parsing import parse_double, parse_feed_time
+
+    texts = [" 10.5 ", "-1e3", ".5", "10.5d", "7f", "0x1p3", "NaN", "", "n/a", "1e999"]
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in table.select(parse_double(F.col("t"))).collect()] == [10.5, -1000.0, 0.5] + [None] * 7
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.createDataFrame([("2025-03-09 02:30:00",), ("2025-02-30",), ("2025-03-09",)], "t string")
+        got = [str(r[0]) for r in times.select(parse_feed_time(F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2025-03-09 02:30:00", "None", "2025-03-09 00:00:00"]

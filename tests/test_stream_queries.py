@@ -93,6 +93,30 @@ def test_clean_ticks_stream_survives_restart(spark, sf01):
     assert g == w
 
 
+def test_replayed_batch_is_not_counted_twice(spark):
+    """The cleaning stream stops after writing a batch but before committing it; the trades are made up."""
+    work = tempfile.mkdtemp(prefix="replay-")
+    src, out, bars = (os.path.join(work, name) for name in ("in", "out", "bars"))
+    schema = "trade_id bigint, symbol string, venue string, ts timestamp_ntz, recv_ts timestamp_ntz, price double, qty bigint"
+    rows = [(1, "A", "X", t(10, 0, 0), t(10, 0, 1), 1.0, 5), (2, "A", "X", t(10, 0, 9), t(10, 0, 10), 2.0, 7), (3, "A", "X", t(12, 0, 0), t(12, 0, 0), 3.0, 1)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, "part0"))
+
+    def run():
+        raw = spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+        streams.run(sticks.start_clean_ticks(spark, raw, out, os.path.join(work, "cp1")))
+        clean = spark.readStream.schema(schema).parquet(os.path.join(out, "trades"))
+        streams.run(sticks.start_bars(spark, clean, "1 minute", "10 minutes", bars, os.path.join(work, "cp2")))
+        return sorted(os.path.relpath(os.path.join(d, f), out) for d, _, files in os.walk(os.path.join(out, "trades")) for f in files if f.endswith(".parquet"))
+
+    files = run()
+    commits = os.path.join(work, "cp1", "commits")
+    for name in os.listdir(commits):
+        if name.strip(".").split(".")[0] == "0":
+            os.remove(os.path.join(commits, name))
+    assert run() == files and files
+    assert [(r.ts.hour, r.volume) for r in sticks.read_bars_table(spark, bars).collect()] == [(10, 12)]
+
+
 def test_table_stream_reader_reads_whole_table(spark, sf01):
     stream = read_table_stream(spark, sf01, "feed_posts")
     assert stream.isStreaming

@@ -50,3 +50,15 @@ def test_distinct_trades_within_three_percent(spark, sf01, duck01):
     for key, exact in w.items():
         assert g[key]["n_rows"] == exact["n_rows"]
         assert abs(g[key]["n_trades"] - exact["n_trades"]) <= 0.03 * exact["n_trades"], key
+
+
+def test_distinct_trades_of_a_large_group(spark):
+    """100,000 made-up trades, a third of them delivered twice."""
+    from pyspark.sql import functions as F
+
+    from trendcast.operators.ticks import distinct_trades
+
+    ids = spark.range(100_000).select(F.col("id").alias("trade_id"))
+    rows = ids.union(ids.where("trade_id % 3 = 0")).selectExpr("trade_id", "' abc' as symbol", "timestamp_ntz'2025-12-01 10:00:00' as ts")
+    (got,) = distinct_trades(rows).collect()
+    assert got.symbol == "ABC" and got.n_rows == 133_334 and abs(got.n_trades - 100_000) < 3_000

@@ -144,3 +144,12 @@ def new_records(scored: DataFrame, existing: DataFrame) -> DataFrame:
     """Scored records whose (basket, parsed date) the feed does not hold yet."""
     keyed = scored.withColumn("ts", parse_feed_time(F.col("date")))
     return keyed.join(existing.select("basket", "ts"), ["basket", "ts"], "left_anti").drop("ts")
+
+
+def daily_hit_rate(records: DataFrame) -> DataFrame:
+    """Records, judged records and matches per basket and calendar day."""
+    known = F.col("predict").isNotNull() & F.col("result").isNotNull()
+    days = records.groupBy("basket", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n_records"), F.count_if(known).alias("n"), F.count_if(F.col("predict") == F.col("result")).alias("hits")
+    )
+    return days.withColumn("hit_rate", F.try_divide("hits", "n"))

@@ -269,3 +269,15 @@ def bars_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_vendor_files(stored_bars(spark, tables_dir), f"{out}/files")
     lines = daily.parse_daily_lines(read_vendor_files(spark, f"{out}/files"))
     return daily.bars_from_lines(lines).select(*daily.BAR_COLUMNS)
+
+
+def select_basket(spark: SparkSession, tables_dir: str, basket: str = "tech") -> DataFrame:
+    """One basket's members, in basket order, with their stored daily closes."""
+    bars = stored_bars(spark, tables_dir).select("symbol", "ts", "close")
+    chosen = bk.select_basket(baskets(spark, tables_dir), basket)
+    return chosen.join(bars, "symbol").select("pos", "symbol", "is_target", "ts", "close")
+
+
+def target_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each basket's series to forecast: the stored daily closes of its target."""
+    return bk.target_series(stored_bars(spark, tables_dir), baskets(spark, tables_dir)).select("basket", "symbol", "ts", "close")

@@ -278,3 +278,13 @@ UNION ALL
 SELECT n.* FROM n_asof_ex n LEFT JOIN cut USING (basket) WHERE cut.c IS NULL OR n.as_of_ts >= cut.c
 """
 )
+
+SELECT_BASKET = f"""
+SELECT pos, symbol, is_target, ts, close
+FROM (SELECT DISTINCT pos, symbol, is_target FROM baskets WHERE basket = 'tech') JOIN ({INGEST_DAILY_HISTORY}) USING (symbol)
+"""
+
+TARGET_SERIES = f"""
+SELECT basket, symbol, ts, close
+FROM (SELECT DISTINCT basket, symbol FROM baskets WHERE is_target) JOIN ({INGEST_DAILY_HISTORY}) USING (symbol)
+"""

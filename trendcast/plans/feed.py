@@ -60,3 +60,8 @@ def feed_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_repost_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records posted more than once, and whether the re-posts changed the prediction."""
     return fd.repost_audit(posts(spark, tables_dir))
+
+
+def feed_daily_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per basket and day: how often the published prediction matched, to see a model drift."""
+    return fd.daily_hit_rate(feed_records(spark, tables_dir))

@@ -90,3 +90,11 @@ SELECT basket, ts, count(*) AS n_posts, count(DISTINCT predict) AS n_predicts, c
        min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at
 FROM valid_posts GROUP BY basket, ts HAVING count(*) >= 2
 """
+
+FEED_DAILY_HIT_RATE = f"""
+SELECT basket, CAST(ts AS DATE) AS day, count(*) AS n_records,
+       count(*) FILTER (predict IS NOT NULL AND result IS NOT NULL) AS n,
+       count(*) FILTER (predict = result) AS hits,
+       count(*) FILTER (predict = result) / nullif(count(*) FILTER (predict IS NOT NULL AND result IS NOT NULL), 0) AS hit_rate
+FROM ({FEED_RECORDS}) GROUP BY basket, day
+"""

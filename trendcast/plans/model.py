@@ -17,8 +17,8 @@ from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
 from trendcast.plans.daily import baskets, training_examples
 from trendcast.plans.feed import feed_records
-from trendcast.plans.ticks import intraday_examples, minute_closes
-from trendcast.session import run_dir
+from trendcast.plans.ticks import intraday_position_examples, minute_closes
+from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources import feed_store
 from trendcast.sources.tables import read_table
 
@@ -81,13 +81,26 @@ def _train_and_save(spark: SparkSession, tables_dir: str, out: str, seed: int =
     return paths
 
 
-def train_basket_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save one network per basket with examples; returns the reloaded weights."""
-    out = run_dir(spark, "train_basket_models")
+def train_basket_models(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Train and save one network per basket with examples; returns the reloaded weights.
+
+    Models go to ``store/models/<basket>``, over earlier ones, for
+    :func:`score_with_saved_models` to use later.
+    """
+    out = run_dir(spark, "train_basket_models", store)
     paths = _train_and_save(spark, tables_dir, out)
     return clf.load_per_basket(paths).weights(spark)
 
 
+def score_with_saved_models(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Score the intraday examples with the models that an earlier run saved in ``store``."""
+    names = [r.basket for r in baskets(spark, tables_dir).select("basket").distinct().collect()]
+    skipped = {r.basket for r in spark.read.parquet(f"{store}/skipped").collect()}
+    model = clf.load_per_basket({b: f"{store}/models/{b}" for b in names if b not in skipped})
+    s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
+    return s.select("basket", "r", "as_of_ts", "predicted", "result")
+
+
 def _saved_model_from_table(spark: SparkSession, tables_dir: str, job: str) -> clf.DirectionNetworkModel:
     """Save each basket's stored weights as a model, overwriting, and load it back."""
     out = run_dir(spark, job)
@@ -103,12 +116,16 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 
 
+def publishing_order(examples: DataFrame) -> DataFrame:
+    """Position-mode examples numbered as they are published (``seq``): from
+    each basket's largest ``r`` (oldest) to ``r = 1``. The anchor time rises as
+    ``r`` falls, so its day buckets the numbering."""
+    return number_in_order(examples, "basket", -F.col("r"), F.to_date("as_of_ts"))
+
+
 def publish_records(scored: DataFrame) -> DataFrame:
-    """Feed records of scored position-mode examples, numbered in publishing
-    order: from each basket's largest ``r`` (oldest) to ``r = 1``. The
-    anchor time rises as ``r`` falls, so its day buckets the numbering."""
-    numbered = number_in_order(scored, "basket", -F.col("r"), F.to_date("as_of_ts"))
-    return numbered.select(
+    """Feed records of scored and numbered examples."""
+    return scored.select(
         "basket",
         format_time(F.col("stamp_ts")).alias("date"),
         F.col("predicted").alias("predict"),
@@ -119,22 +136,23 @@ def publish_records(scored: DataFrame) -> DataFrame:
 
 
 def _intraday_records(spark: SparkSession, tables_dir: str, model: clf.DirectionNetworkModel) -> DataFrame:
-    scored = clf.score(
-        model, intraday_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "stamp_ts", "result", "price"]
-    )
-    return publish_records(scored)
+    """Records of the intraday examples, which are stored once and numbered before
+    they are scored, so neither they nor the predictions are computed twice."""
+    ensure_rdd_checkpoint_dir(spark)
+    examples = publishing_order(intraday_position_examples(spark, tables_dir).checkpoint())
+    return publish_records(clf.score(model, examples, ["basket", "seq", "stamp_ts", "result", "price"]))
 
 
-def score_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_and_publish(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Score intraday examples with each basket's saved model and append the
-    records to the feed store, oldest first, skipping records it holds."""
+    records to the feed in ``store``, oldest first, skipping records it holds."""
     out = run_dir(spark, "score_and_publish")
     model = _saved_model_from_table(spark, tables_dir, "score_and_publish_models")
     records = _intraday_records(spark, tables_dir, model)
     staged = f"{out}/records"
     records.write.parquet(staged)
     records = spark.read.parquet(staged)
-    feed_store.append_new(spark, records, f"{out}/feed")
+    feed_store.append_new(spark, records, f"{run_dir(spark, 'score_and_publish', store)}/feed")
     return records
 
 
@@ -155,6 +173,18 @@ def feed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fresh
 
 
+def basket_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One majority forecast per target and minute from all baskets that forecast it; a tie is a fall."""
+    targets = bk.members(baskets(spark, tables_dir)).where("is_target").select("basket", F.col("symbol").alias("target"))
+    votes = score_asof_examples(spark, tables_dir).join(targets, "basket").groupBy("target", "as_of_ts").agg(
+        F.count("*").alias("n_baskets"),
+        F.count_if(F.col("predict") == 1).alias("n_up"),
+        *[F.max(c).alias(c) for c in ("close", "result", "price")],
+    )
+    vote = (2 * F.col("n_up") > F.col("n_baskets")).cast("int")
+    return votes.select("target", "as_of_ts", "n_baskets", "n_up", vote.alias("vote"), "close", "result", "price")
+
+
 def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for every intraday as-of anchor, including the newest with no outcome yet."""
     examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)
@@ -167,6 +197,6 @@ def train_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "train_then_score")
     paths = _train_and_save(spark, tables_dir, out)
     model = clf.load_per_basket(paths)
-    s = clf.score(model, intraday_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
+    s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 

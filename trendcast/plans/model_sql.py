@@ -63,3 +63,13 @@ SCORE_ASOF_EXAMPLES = ASOF_SCORED + r"""
 SELECT s.basket, s.as_of_ts, a.close, s.predicted AS predict, s.result, s.price
 FROM scored s JOIN anchors a USING (basket, as_of_ts)
 """
+
+BASKET_VOTE = f"""
+WITH scored AS ({SCORE_ASOF_EXAMPLES}),
+targets AS (SELECT DISTINCT basket, symbol AS target FROM baskets WHERE is_target)
+SELECT target, as_of_ts, count(*) AS n_baskets, count(*) FILTER (predict = 1) AS n_up,
+       CAST(2 * count(*) FILTER (predict = 1) > count(*) AS INT) AS vote,
+       max(close) AS close, max(result) AS result, max(price) AS price
+FROM scored JOIN targets USING (basket)
+GROUP BY target, as_of_ts
+"""

@@ -25,9 +25,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/trendcast/{job}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, store: str | None = None) -> str:
+    """Where ``job`` keeps its tables and models.
+
+    That is ``store`` if given, so that a later run finds them again, or else a
+    fresh folder for one run below the shared folder.
+    """
+    return store.rstrip("/") if store else f"{shared_dir(spark)}/trendcast/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
@@ -59,12 +63,10 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(app)
     target_dir = f"{shared_dir(spark)}/trendcast/pyfiles/{app}"
-    if target_dir.startswith("file:"):
-        local_dir = target_dir[len("file:") :]
-    elif "://" in target_dir:
+    path = sc._jvm.org.apache.hadoop.fs.Path(target_dir)
+    if path.getFileSystem(sc._jsc.hadoopConfiguration()).getUri().getScheme() != "file":
         return
-    else:
-        local_dir = target_dir
+    local_dir = path.toUri().getPath()
     root = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "trendcast.zip")

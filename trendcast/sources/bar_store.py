@@ -45,8 +45,3 @@ def append_bars(bars: DataFrame, path: str) -> None:
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """The stored bars."""
     return spark.read.schema(BARS_SCHEMA).parquet(path).select(*BAR_COLUMNS)
-
-
-def stored_symbols(spark: SparkSession, path: str) -> DataFrame:
-    """Symbols present in the stored bars."""
-    return read_bars(spark, path).select("symbol").distinct()

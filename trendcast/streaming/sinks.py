@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,26 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partiti
     )
 
 
+def publish_batch_once(df: DataFrame, path: str, batch_id: int, partition_cols: list[str]) -> None:
+    """Add ``df`` to the table at ``path`` unless ``batch_id`` is there already.
+
+    The rows are written beside the table and appear in it by one rename. So a
+    batch that is replayed after a stop, whether it had been written or not,
+    shows streams that read the table one set of files.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={int(batch_id)}")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    staged = f"{path}__staging/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_cols).parquet(staged)
+    files.mkdirs(target.getParent())
+    if not files.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"batch {batch_id} could not be moved to {target}")
+
+
 def upsert(
     spark: SparkSession,
     updates: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import ticks as tk
-from trendcast.streaming.sinks import read_or_empty, read_or_none, upsert, write_batch_partition
+from trendcast.streaming.sinks import publish_batch_once, read_or_empty, read_or_none, upsert, write_batch_partition
 
 DEDUP_MEMORY = "1 hour"
 
@@ -53,8 +53,8 @@ def start_clean_ticks(
     trade's earliest-received valid row in the batch is emitted unless the
     trade was already emitted by an earlier batch received within
     ``DEDUP_MEMORY`` (older trade ids are forgotten). The trades table is
-    partitioned by receive day and batch, so that look-back reads only the
-    last day or two, and a replayed batch rewrites its own files.
+    partitioned by batch and receive day, so that look-back reads only the
+    last day or two. A replayed batch that is already there adds no files.
     """
     trades_path = f"{out}/trades"
     quarantine_path = f"{out}/quarantine"
@@ -77,7 +77,7 @@ def start_clean_ticks(
                 ).select("trade_id")
                 candidates = candidates.join(seen, "trade_id", "left_anti")
         candidates = candidates.withColumn("recv_day", F.to_date("recv_ts"))
-        write_batch_partition(candidates, trades_path, batch_id, extra_partitions=["recv_day"])
+        publish_batch_once(candidates, trades_path, batch_id, ["recv_day"])
         batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
