@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from trendcast.session import ship_package
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _TEXT = "__text"
 
 # Word characters of each byte: letters, digits and everything beyond ASCII.
@@ -108,7 +108,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for each range, modulo 2**64."""
-    n = 1 << max(20, int(len(values)).bit_length())
+    n = 1 << max(16, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, n)[: len(values)], out=sums[1:])
     return (sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts]
