@@ -150,3 +150,11 @@ def test_many_baskets_share_one_build_of_the_examples(spark):
         np.testing.assert_allclose(got[basket, k], nn.forward(nets[basket], np.array([features]))[0][0])
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(features") == 1
     assert nn.loss_gradient(examples.withColumn("result", examples.r % 2), nn.weights_frame(spark, {})).count() == 0
+
+
+def test_reloaded_pipelines_predict_the_same(spark, sf001):
+    rows = model.train_pipeline_wide(spark, sf001).collect()
+    assert rows and len({(r.basket, r.timestamp) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.predicted == r.predicted_before and len(r.features) == 150
+        assert r.labels == [1.0 - r.result, float(r.result)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import format_time
-from trendcast.operators.classifier import DirectionNetworkClassifier
+from trendcast.operators.classifier import DirectionNetworkClassifier, DirectionNetworkModel
 
 WIDTH = 150
 
@@ -63,9 +63,32 @@ class WideToFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         )
 
 
+class LabelsFromResult(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Codes ``result`` as ``labels`` (see :func:`one_hot_labels`)."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return one_hot_labels(dataset)
+
+
 def fit_pipeline(wide: DataFrame, width: int = WIDTH, seed: int = 7) -> PipelineModel:
-    """Fit packing and the network as one unit on a wide table with ``basket``."""
-    return Pipeline(stages=[WideToFeatures(width), DirectionNetworkClassifier(seed=seed)]).fit(wide)
+    """Fit packing, label coding and the network as one unit on a wide table with ``basket``."""
+    return Pipeline(stages=[WideToFeatures(width), LabelsFromResult(), DirectionNetworkClassifier(seed=seed)]).fit(wide)
+
+
+def save_pipelines(fitted: PipelineModel, root: str) -> dict[str, str]:
+    """Save each basket's whole pipeline at ``root/<basket>``, overwriting; return the paths."""
+    *stages, model = fitted.stages
+    paths = {basket: f"{root}/{basket}" for basket in sorted(model.nets)}
+    for basket, path in paths.items():
+        PipelineModel([*stages, DirectionNetworkModel({basket: model.nets[basket]})]).write().overwrite().save(path)
+    return paths
+
+
+def load_pipelines(paths: dict[str, str]) -> PipelineModel:
+    """The pipelines saved at the given paths, joined so that they score all baskets in one pass."""
+    loaded = [PipelineModel.load(path).stages for path in paths.values()]
+    nets = {basket: net for stages in loaded for basket, net in stages[-1].nets.items()}
+    return PipelineModel([*loaded[0][:-1], DirectionNetworkModel(nets)])
 
 
 def one_hot_labels(examples: DataFrame, label: str = "result") -> DataFrame:

@@ -6,6 +6,7 @@ are saved below the session's shared folder, one path per basket.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
 from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
+from trendcast.operators.wide import examples_wide, fit_pipeline, load_pipelines, save_pipelines
 from trendcast.plans.daily import baskets, training_examples
 from trendcast.plans.feed import feed_records
 from trendcast.plans.ticks import intraday_position_examples, minute_closes
@@ -101,6 +103,19 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str, store: str) ->
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 
 
+def train_pipeline_wide(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fit one pipeline per basket on its wide minute examples, save it, and score with the reloaded one."""
+    ensure_rdd_checkpoint_dir(spark)
+    table = examples_wide(intraday_position_examples(spark, tables_dir)).checkpoint()
+    fitted = fit_pipeline(table, seed=DEFAULT_SEED)
+    reloaded = load_pipelines(save_pipelines(fitted, f"{run_dir(spark, 'train_pipeline_wide', store)}/pipelines"))
+    before = fitted.transform(table).select("basket", "timestamp", F.col("prediction").alias("predicted_before"))
+    pack, *rest = reloaded.stages
+    packed = pack.transform(table).withColumn("inputs", F.col("features"))
+    after = PipelineModel(rest).transform(packed).select("basket", "timestamp", F.col("inputs").alias("features"), "labels", F.col("prediction").alias("predicted"), "result")
+    return after.join(before, ["basket", "timestamp"]).select("basket", "timestamp", "features", "labels", "predicted_before", "predicted", "result")
+
+
 def _saved_model_from_table(spark: SparkSession, tables_dir: str, job: str) -> clf.DirectionNetworkModel:
     """Save each basket's stored weights as a model, overwriting, and load it back."""
     out = run_dir(spark, job)
