@@ -77,11 +77,6 @@ def close_series(lines: DataFrame) -> DataFrame:
     return bars_from_lines(lines).select("symbol", "ts", "close")
 
 
-def daily_bars(raw: DataFrame) -> DataFrame:
-    """The typed bars table of a set of stored files."""
-    return bars_from_lines(parse_daily_lines(raw)).select(*BAR_COLUMNS)
-
-
 def load_report(lines: DataFrame, baskets: DataFrame) -> DataFrame:
     """Per symbol with a file or in a basket: how its file loaded.
 
