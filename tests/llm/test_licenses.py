@@ -34,3 +34,9 @@ def test_longer_and_surer_statements_win():
     assert found("under the GNU Lesser General Public License v2.1 or the BSD 3-Clause license") == [("lgpl-2.1", 2, 9), ("bsd-3-clause", 11, 15)]
     assert found("Licensed under CC BY-NC 4.0.") == [("cc-by-nc-4.0", 0, 7)]
     assert found("All rights reserved. A permit licence, an emitted license.") == [("proprietary", 0, 3)]
+
+
+def test_each_text_is_searched_alone(spark):
+    """A keyword across the border of two texts hides none in the second."""
+    docs = spark.createDataFrame([(1, "elasti"), (2, "CC0 license")], "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id: [d.label for d in r.licenses.detections] for r in find_licenses(docs).collect()} == {1: [], 2: ["cc0"]}

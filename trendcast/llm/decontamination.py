@@ -153,17 +153,19 @@ def benchmark_hits(
     kept = docs.columns if keep is None else keep
     docs = docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text]) if c != result])
     spark = docs.sparkSession
-    parts = list(_phrase_blocks(benchmark, item, text, phrase_block_chars))
-    for i, part in enumerate(parts):
+    parts = _phrase_blocks(benchmark, item, text, phrase_block_chars)
+    part, first = next(parts), True
+    while part is not None:  # the driver holds two blocks at a time
         shared = spark.sparkContext.broadcast(Phrases(part, window))
+        part = next(parts, None)
 
-        def find(batch: pa.RecordBatch, texts: pa.Array, shared=shared, again=i > 0) -> pa.Array:
+        def find(batch: pa.RecordBatch, texts: pa.Array, shared=shared, again=not first) -> pa.Array:
             earlier = batch.column(result).to_pylist() if again else [None] * len(texts)
             return pa.array(list(_hits(shared.value, earlier, texts)), _ARROW_HITS)
 
-        last = i == len(parts) - 1
-        columns = [c for c in kept if c != result] if last else [c for c in docs.columns if c != result]
-        docs = map_texts(docs, text, result, _SPARK_HITS, find, [*columns, *([result] if i else [])])
+        columns = [c for c in (kept if part is None else docs.columns) if c != result]
+        docs = map_texts(docs, text, result, _SPARK_HITS, find, [*columns, *([] if first else [result])])
+        first = False
     return docs
 
 

@@ -179,15 +179,13 @@ def find_licenses(docs: DataFrame, result: str = "licenses", keep: list[str] | N
             words = Words(block, ALPHANUMERIC)
             low = lower[block.data]
             n_words += words.counts().tolist()
-            spaced = np.where(ALPHANUMERIC[low], low, 32).astype(np.uint8)
-            searched = {int(np.searchsorted(block.offsets, m.start(), "right")) - 1 for m in keywords.finditer(low.tobytes())}
-            for i in range(len(block)):
-                if i not in searched:
+            spaced = np.where(ALPHANUMERIC[low], low, 32).astype(np.uint8).tobytes()
+            for start, end in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
+                if not keywords.search(spaced, start, end):
                     base.append([])
                     found.append([])
                     continue
-                line = " " + " ".join(spaced[block.offsets[i] : block.offsets[i + 1]].tobytes().decode().split(" ")) + " "
-                line = re.sub(" +", " ", line)
+                line = re.sub(" +", " ", f" {spaced[start:end].decode()} ")
                 base.append([{"first_word": a, "end_word": b, "label": label, "score": 0.7} for a, b, label in _base(line)])
                 found.append([{"first_word": a, "end_word": b, "label": label, "score": s} for a, b, label, s in detect(line)])
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(base, _ARROW_DETECTIONS), pa.array(found, _ARROW_DETECTIONS)], names=["n_words", "base", "detections"])

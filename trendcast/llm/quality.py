@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendcast.llm.columns import let
+
 SPACE = r"[\x20\x09-\x0D]+"
 STOP_WORDS = {
     "en": "the of and to in is that for it with as was on are by this be or an",
@@ -34,11 +36,6 @@ RULES = [
 ]
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, where and when it is needed."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(hashes: Column) -> Column:
     """Words inside three-word windows that occur more than once, from the windows' hashes."""
 
@@ -53,7 +50,7 @@ def _repeated_words(hashes: Column) -> Column:
         return F.aggregate(starts, nothing, step, lambda done: done["n"])
 
     ordered = F.sort_array(F.transform(hashes, lambda hash, i: F.struct(hash.alias("hash"), i.alias("at"))))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered(_let(ordered, positions)))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered(let(ordered, positions)))
 
 
 def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

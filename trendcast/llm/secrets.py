@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendcast.llm.columns import let
 from trendcast.session import ensure_rdd_checkpoint_dir
 
 # Kind and pattern. The base kinds are reported wherever they match.
@@ -25,11 +26,6 @@ ENCODINGS = [
 FALSE_DISCOVERY = 0.01
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, where and when it is needed."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _matches(text: Column, pattern: str) -> Column:
     """Start, end (in characters) and text of every match, from the gaps between them."""
     nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -44,7 +40,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
         return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add, lambda done: done["found"])
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(placed(found)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(placed(found)))
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -87,7 +83,7 @@ def randomness(token: Column, alphabet: str) -> Column:
         # Three squared normal deviations, brought back to one by their cube root.
         return _normal_tail((F.pow(total / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
 
-    return _let(F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c)), battery)
+    return let(F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c)), battery)
 
 
 def _candidates(text: Column) -> Column:
