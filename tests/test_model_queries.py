@@ -8,7 +8,8 @@ import pytest
 
 from tests.compare import assert_same
 from trendcast.operators import network as nn
-from trendcast.plans import daily, model, model_sql
+from trendcast.operators.backtest import walk_forward
+from trendcast.plans import daily, daily_sql, model, model_sql
 
 CASES = [
     ("example_logits", model.example_logits, model_sql.EXAMPLE_LOGITS),
@@ -19,6 +20,7 @@ CASES = [
     ("feed_append", model.feed_append, model_sql.FEED_APPEND),
     ("basket_vote", model.basket_vote, model_sql.BASKET_VOTE),
     ("score_asof_examples", model.score_asof_examples, model_sql.SCORE_ASOF_EXAMPLES),
+    ("forecast_new_days", model.forecast_new_days, model_sql.FORECAST_NEW_DAYS),
 ]
 
 
@@ -158,3 +160,42 @@ def test_reloaded_pipelines_predict_the_same(spark, sf001):
     for r in rows:
         assert r.predicted == r.predicted_before and len(r.features) == 150
         assert r.labels == [1.0 - r.result, float(r.result)]
+
+
+def test_forecasting_twice_adds_nothing(spark, sf001, tmp_path):
+    """The second run takes the models that training saved, and the store of the first."""
+    models, store = str(tmp_path / "trained"), str(tmp_path / "store")
+    model.train_basket_models(spark, sf001, models)
+    n = model.forecast_new_days(spark, sf001, f"{models}/models", store).count()
+    model.forecast_new_days(spark, sf001, f"{models}/models", store)
+    assert spark.read.parquet(f"{store}/forecasts").count() == n > 0
+
+
+def test_walk_forward_counts_match_sql(spark, sf01, duck01):
+    tested = model.walk_forward_backtest(spark, sf01).cache()
+    assert_same(tested.drop("hits", "hit_rate"), duck01, daily_sql.WALK_FORWARD_COUNTS)
+    assert tested.where("hits between 0 and n_test and hit_rate = hits / n_test").count() == tested.count() > 0
+
+
+def test_walk_forward_learns_only_from_the_past(spark):
+    """Made-up days whose first feature tells the result until June, when the rule turns round."""
+    rng = np.random.default_rng(4)
+    days = np.arange("2025-01-01", "2025-07-01", dtype="datetime64[D]").tolist()
+    X = rng.normal(size=(len(days), 6))
+    rises = [bool(x[0] > 0) != (day.month == 6) for day, x in zip(days, X)]
+    rows = [("b", str(day), str(later), x.tolist(), int(up)) for day, later, x, up in zip(days, days[1:] + days[-1:], X, rises)]
+    examples = spark.createDataFrame(rows, "basket string, as_of_ts string, label_ts string, features array<double>, result int")
+    examples = examples.selectExpr("basket", "cast(as_of_ts as timestamp_ntz) as_of_ts", "cast(label_ts as timestamp_ntz) label_ts", "features", "result")
+    rates = {r.month.month: r.hit_rate for r in walk_forward(examples, steps=200, hidden=(16, 16)).collect()}
+    assert sorted(rates) == [2, 3, 4, 5, 6]
+    assert min(rates[4], rates[5]) > 0.8 and rates[6] < 0.2
+
+
+def test_training_in_one_process_equals_training_on_the_cluster(spark):
+    rng = np.random.default_rng(2)
+    X, y = rng.normal(size=(40, 6)), rng.integers(0, 2, 40)
+    examples = spark.createDataFrame([("b", x.tolist(), int(k)) for x, k in zip(X, y)], "basket string, features array<double>, result int")
+    (net,) = nn.train(examples, seed=3, hidden=(5, 4)).values()
+    for (W, b), (V, c) in zip(net, nn.fit_in_process(X, y, nn.basket_rng(3, "b"), hidden=(5, 4))):
+        np.testing.assert_allclose(W, V)
+        np.testing.assert_allclose(b, c, atol=1e-12)

@@ -12,6 +12,7 @@ CASES = [
     ("tick_quality_report", ticks.tick_quality_report, ticks_sql.TICK_QUALITY_REPORT),
     ("daily_bars_from_ticks", ticks.daily_bars_from_ticks, ticks_sql.DAILY_BARS_FROM_TICKS),
     ("minute_bars", ticks.minute_bars, ticks_sql.MINUTE_BARS),
+    ("correct_minute_bars", ticks.correct_minute_bars, ticks_sql.CORRECT_MINUTE_BARS),
     ("six_hour_bars", ticks.six_hour_bars, ticks_sql.SIX_HOUR_BARS),
     ("daily_close_reconciliation", ticks.daily_close_reconciliation, ticks_sql.DAILY_CLOSE_RECONCILIATION),
     ("intraday_examples", ticks.intraday_examples, ticks_sql.INTRADAY_EXAMPLES),
@@ -62,3 +63,9 @@ def test_distinct_trades_of_a_large_group(spark):
     rows = ids.union(ids.where("trade_id % 3 = 0")).selectExpr("trade_id", "' abc' as symbol", "timestamp_ntz'2025-12-01 10:00:00' as ts")
     (got,) = distinct_trades(rows).collect()
     assert got.symbol == "ABC" and got.n_rows == 133_334 and abs(got.n_trades - 100_000) < 3_000
+
+
+def test_corrected_store_equals_all_bars(spark, sf01, duck01, tmp_path):
+    for _ in range(2):
+        ticks.correct_minute_bars(spark, sf01, str(tmp_path))
+        assert_same(spark.read.parquet(f"{tmp_path}/minute_bars").drop("day"), duck01, ticks_sql.MINUTE_BARS)

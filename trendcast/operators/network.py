@@ -197,6 +197,35 @@ def gradient_sums(net: Net, X: np.ndarray, y: np.ndarray) -> tuple[list[tuple[np
     return grads, float(loss.sum())
 
 
+def zeros_like(net: Net) -> Net:
+    """A zero for every weight and bias."""
+    return [(np.zeros_like(W), np.zeros_like(b)) for W, b in net]
+
+
+def adam_step(
+    net: Net, grads: Net, m: Net, v: Net, t: int,
+    lr: float = LEARNING_RATE, beta1: float = BETA1, beta2: float = BETA2, eps: float = EPSILON,
+) -> None:
+    """Step ``t`` (from 1) of Adam: changes ``net`` and its running moments in place."""
+    for layer in zip(net, grads, m, v):
+        for p, g, mm, vv in zip(*layer):
+            mm *= beta1
+            mm += (1 - beta1) * g
+            vv *= beta2
+            vv += (1 - beta2) * g * g
+            p -= lr * (mm / (1 - beta1**t)) / (np.sqrt(vv / (1 - beta2**t)) + eps)
+
+
+def fit_in_process(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, steps: int = STEPS, hidden=HIDDEN) -> Net:
+    """Train a network as :func:`train` does, on examples that are all at hand."""
+    net = glorot_net(rng, X.shape[1], hidden)
+    m, v = zeros_like(net), zeros_like(net)
+    for t in range(1, steps + 1):
+        sums, _ = gradient_sums(net, X, y)
+        adam_step(net, [(gW / len(y), gb / len(y)) for gW, gb in sums], m, v, t)
+    return net
+
+
 # ---------------------------------------------------------------- Spark jobs
 
 
@@ -361,8 +390,7 @@ def adam(
     spark = examples.sparkSession
     data = examples.where(F.col("basket").isin(list(start))).persist()
     nets = {b: [(W.copy(), bb.copy()) for W, bb in net] for b, net in start.items()}
-    m = {b: [(np.zeros_like(W), np.zeros_like(bb)) for W, bb in net] for b, net in nets.items()}
-    v = {b: [(np.zeros_like(W), np.zeros_like(bb)) for W, bb in net] for b, net in nets.items()}
+    m, v = ({b: zeros_like(net) for b, net in nets.items()} for _ in range(2))
     try:
         for t in range(1, steps + 1):
             bc = spark.sparkContext.broadcast(nets)
@@ -370,18 +398,7 @@ def adam(
             bc.unpersist()
             grads, _ = _grads_to_arrays(rows, nets)
             for b in nets:
-                new = []
-                for (W, bb), (gW, gb), (mW, mb), (vW, vb) in zip(nets[b], grads[b], m[b], v[b]):
-                    for p, g, mm, vv in ((W, gW, mW, vW), (bb, gb, mb, vb)):
-                        mm *= beta1
-                        mm += (1 - beta1) * g
-                        vv *= beta2
-                        vv += (1 - beta2) * g * g
-                        mhat = mm / (1 - beta1**t)
-                        vhat = vv / (1 - beta2**t)
-                        p -= lr * mhat / (np.sqrt(vhat) + eps)
-                    new.append((W, bb))
-                nets[b] = new
+                adam_step(nets[b], grads[b], m[b], v[b], t, lr, beta1, beta2, eps)
         losses = {r["basket"]: r["loss"] for r in mean_loss(data, weights_frame(spark, nets)).collect()}
     finally:
         data.unpersist()

@@ -143,19 +143,38 @@ def time_bars(trades: DataFrame, every: str) -> DataFrame:
     Open and close are the prices of the first and last trade by
     ``(ts, trade_id)``; empty buckets have no row.
     """
+    return trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(*_bar_values()).select(*BAR_COLUMNS)
+
+
+def _bar_values() -> list[Column]:
     order = F.struct("ts", "trade_id")
-    return (
-        trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts"))
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum("qty").alias("volume"),
-            F.count("*").alias("n_trades"),
-        )
-        .select(*BAR_COLUMNS)
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("qty").alias("volume"),
+        F.count("*").alias("n_trades"),
+    ]
+
+
+def is_late(every: str, delay: str) -> Column:
+    """Whether a trade came more than ``delay`` after its bucket's end, too late for a live bar."""
+    return F.col("recv_ts") > F.window("ts", every).end + F.expr(f"INTERVAL {delay}")
+
+
+def corrected_bars(trades: DataFrame, every: str, delay: str) -> DataFrame:
+    """The bars that late trades change or add, as they are with all trades.
+
+    ``n_late`` counts a bar's late trades. ``live_close`` is the close without
+    them, null if there are no others.
+    """
+    flagged = trades.withColumn("late", is_late(every, delay))
+    on_time = F.when(~F.col("late"), F.struct("ts", "trade_id"))
+    bars = flagged.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(
+        *_bar_values(), F.count_if("late").alias("n_late"), F.max_by("price", on_time).alias("live_close")
     )
+    return bars.where("n_late > 0").select(*BAR_COLUMNS, "n_late", "live_close")
 
 
 def close_reconciliation(vendor_bars: DataFrame, tick_bars: DataFrame) -> DataFrame:

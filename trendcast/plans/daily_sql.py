@@ -266,18 +266,28 @@ def _asof_over(bars_source: str, name: str) -> str:
     return body
 
 
-INCREMENTAL_ASOF_EXAMPLES = (
-    "WITH "
-    + REFRESHED_BARS
-    + _asof_over("bars", "s")
-    + _asof_over("refreshed", "n")
-    + r""",
+# As-of examples before (s_asof_ex) and after (n_asof_ex) a new download run.
+BEFORE_AND_AFTER_RUN = REFRESHED_BARS + _asof_over("bars", "s") + _asof_over("refreshed", "n") + r""",
 cut AS (SELECT basket, max(as_of_ts) AS c FROM s_asof_ex GROUP BY basket)
+"""
+
+INCREMENTAL_ASOF_EXAMPLES = "WITH " + BEFORE_AND_AFTER_RUN + r"""
 SELECT s.* FROM s_asof_ex s JOIN cut USING (basket) WHERE s.as_of_ts < cut.c
 UNION ALL
 SELECT n.* FROM n_asof_ex n LEFT JOIN cut USING (basket) WHERE cut.c IS NULL OR n.as_of_ts >= cut.c
 """
+
+# All of a month-by-month test but what the trained networks hit.
+WALK_FORWARD_COUNTS = f"""
+WITH ex AS (SELECT * FROM ({ASOF_EXAMPLES}) WHERE result IS NOT NULL),
+months AS (SELECT DISTINCT basket, date_trunc('month', as_of_ts) AS month FROM ex),
+train AS (
+  SELECT basket, month, count(*) AS n_train, CAST(2 * sum(result) > count(*) AS INT) AS common
+  FROM months JOIN ex USING (basket) WHERE label_ts < month GROUP BY basket, month
 )
+SELECT basket, month, n_train, count(*) AS n_test, sum(result)::BIGINT AS n_up, count(*) FILTER (result = common) AS base_hits
+FROM train JOIN ex USING (basket) WHERE date_trunc('month', as_of_ts) = month GROUP BY basket, month, n_train
+"""
 
 SELECT_BASKET = f"""
 SELECT pos, symbol, is_target, ts, close

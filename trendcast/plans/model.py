@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import format_time
 from trendcast.operators import baskets as bk
+from trendcast.operators import backtest
 from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
 from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.wide import examples_wide, fit_pipeline, load_pipelines, save_pipelines
-from trendcast.plans.daily import baskets, training_examples
+from trendcast.plans.daily import asof_examples, baskets, refreshed_bars, training_examples
 from trendcast.plans.feed import feed_records
 from trendcast.plans.ticks import intraday_position_examples, minute_closes
 from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources import feed_store
 from trendcast.sources.tables import read_table
+from trendcast.streaming.sinks import read_or_empty, read_or_none
 
 DEFAULT_SEED = 7
 
@@ -207,6 +209,36 @@ def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("basket", "as_of_ts", "close", F.col("predicted").alias("predict"), "result", "price")
 
 
+def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None = None, store: str | None = None) -> DataFrame:
+    """Forecast the trading days that a new download run adds, up to the unknown next one.
+
+    ``models`` is the folder in which an earlier run saved one model per basket;
+    without it, the stored networks are saved as such models first. Forecasts are
+    appended to ``store/forecasts``, unless they are there already.
+    """
+    out = run_dir(spark, "forecast_new_days")
+    if models is None:
+        models = f"{out}/models"
+        clf.save_per_basket(clf.model_from_weights(net_weights(spark, tables_dir)), models)
+    known = asof_examples(spark, tables_dir).groupBy("basket").agg(F.max("as_of_ts").alias("last_ts"))
+    examples = bk.asof_examples(baskets(spark, tables_dir), refreshed_bars(spark, tables_dir), keep_close=True)
+    new = examples.join(known, "basket", "left").where("last_ts is null or as_of_ts > last_ts")
+    weights = read_or_empty(spark, f"{models}/*/weights", nn.WEIGHT_SCHEMA)  # read on the executors
+    scored = _scored(new, weights, ["basket", "as_of_ts", "close", "result", "price"])
+    scored.select("basket", "as_of_ts", "close", F.col("predicted").alias("predict"), "result", "price").write.parquet(f"{out}/new")
+    forecasts = spark.read.parquet(f"{out}/new")
+    table = f"{run_dir(spark, 'forecast_new_days', store)}/forecasts"
+    stored = read_or_none(spark, table)
+    missing = forecasts if stored is None else forecasts.join(stored, ["basket", "as_of_ts"], "left_anti")
+    missing.write.mode("append").parquet(table)
+    return forecasts
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how well each basket's network forecasts days after those it was trained on."""
+    return backtest.walk_forward(asof_examples(spark, tables_dir), seed=DEFAULT_SEED)
+
+
 def train_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train per-basket networks on daily history, save them, and score the intraday examples with the saved models."""
     out = run_dir(spark, "train_then_score")

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for scoring with stored network weights."""
 
-from trendcast.plans.daily_sql import ASOF_ROWS, BARS, POSITION_ROWS, SERIES
+from trendcast.plans.daily_sql import ASOF_ROWS, BARS, BEFORE_AND_AFTER_RUN, POSITION_ROWS, SERIES
 from trendcast.plans.feed_sql import POSTS
 from trendcast.plans.ticks_sql import MINUTE_SERIES
 
@@ -64,6 +64,12 @@ SELECT s.basket, s.as_of_ts, a.close, s.predicted AS predict, s.result, s.price
 FROM scored s JOIN anchors a USING (basket, as_of_ts)
 """
 
+FORECAST_NEW_DAYS = "WITH " + BEFORE_AND_AFTER_RUN + NETWORK.replace("{examples}", "n_asof_ex").replace("{key}", "as_of_ts") + r"""
+SELECT s.basket, s.as_of_ts, a.close, s.predicted AS predict, s.result, s.price
+FROM scored s JOIN n_anchors a USING (basket, as_of_ts) LEFT JOIN cut USING (basket)
+WHERE cut.c IS NULL OR s.as_of_ts > cut.c
+"""
+
 BASKET_VOTE = f"""
 WITH scored AS ({SCORE_ASOF_EXAMPLES}),
 targets AS (SELECT DISTINCT basket, symbol AS target FROM baskets WHERE is_target)

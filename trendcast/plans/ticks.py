@@ -6,6 +6,7 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendcast.operators import baskets as bk
@@ -15,8 +16,10 @@ from trendcast.operators.wide import export_examples_wide as write_wide
 from trendcast.plans.daily import baskets, stored_bars
 from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources.tables import read_table
+from trendcast.streaming.sinks import read_or_none, upsert
 
 MINUTE = "1 minute"
+LIVE_DELAY = "10 minutes"
 SIX_HOURS = "6 hours"
 DAY = "1 day"
 
@@ -71,6 +74,26 @@ def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.time_bars(bar_trades(spark, tables_dir), MINUTE)
 
 
+def correct_minute_bars(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Put right the stored minute bars that trades came too late for; returns those bars.
+
+    The live bars are in ``store/minute_bars``. If there are none yet, they are
+    first built from the trades that came in time. Only days with a corrected
+    bar are rewritten, and a second run leaves the same table.
+    """
+    out = run_dir(spark, "correct_minute_bars")
+    table = f"{run_dir(spark, 'correct_minute_bars', store)}/minute_bars"
+    trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=(*tk.BAR_INPUT, "recv_ts"))
+    day = F.to_date("ts").alias("day")
+    if read_or_none(spark, table) is None:
+        live = tk.time_bars(trades.where(~tk.is_late(MINUTE, LIVE_DELAY)), MINUTE)
+        live.select("*", day).write.partitionBy("day").parquet(table)
+    tk.corrected_bars(trades, MINUTE, LIVE_DELAY).write.parquet(f"{out}/corrected")
+    corrected = spark.read.parquet(f"{out}/corrected")
+    upsert(spark, corrected.select(*tk.BAR_COLUMNS, day), table, ["symbol", "ts"], "day", batch_id=0)
+    return corrected
+
+
 def six_hour_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-hour OHLCV bars (from 00:00, 06:00, 12:00, 18:00) rolled up from the clean trades."""
     return tk.time_bars(bar_trades(spark, tables_dir), SIX_HOURS)

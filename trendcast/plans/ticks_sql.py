@@ -53,6 +53,14 @@ SIX_HOUR_BUCKET = "time_bucket(INTERVAL 6 HOUR, ts, TIMESTAMP '2000-01-01 00:00:
 DAY_BUCKET = "date_trunc('day', ts)"
 
 MINUTE_BARS = "WITH " + CLEAN + bars_body(MINUTE_BUCKET)
+CORRECT_MINUTE_BARS = "WITH " + CLEAN + f""",
+corrected AS ({bars_body(MINUTE_BUCKET)}),
+late AS (
+  SELECT symbol, bucket AS ts, count(*) FILTER (late) AS n_late, last(price ORDER BY ts, trade_id) FILTER (NOT late) AS live_close
+  FROM (SELECT *, {MINUTE_BUCKET} AS bucket, recv_ts > {MINUTE_BUCKET} + INTERVAL 11 MINUTE AS late FROM clean) GROUP BY symbol, bucket
+)
+SELECT * FROM corrected JOIN late USING (symbol, ts) WHERE n_late > 0
+"""
 SIX_HOUR_BARS = "WITH " + CLEAN + bars_body(SIX_HOUR_BUCKET)
 DAILY_BARS_FROM_TICKS = "WITH " + CLEAN + bars_body(DAY_BUCKET)
 
