@@ -162,12 +162,12 @@ def test_reloaded_pipelines_predict_the_same(spark, sf001):
         assert r.labels == [1.0 - r.result, float(r.result)]
 
 
-def test_forecasting_twice_adds_nothing(spark, sf001, tmp_path):
+def test_forecasting_twice_adds_nothing(spark, sf01, tmp_path):
     """The second run takes the models that training saved, and the store of the first."""
     models, store = str(tmp_path / "trained"), str(tmp_path / "store")
-    model.train_basket_models(spark, sf001, models)
-    n = model.forecast_new_days(spark, sf001, f"{models}/models", store).count()
-    model.forecast_new_days(spark, sf001, f"{models}/models", store)
+    model.train_basket_models(spark, sf01, models)
+    n = model.forecast_new_days(spark, sf01, f"{models}/models", store).count()
+    model.forecast_new_days(spark, sf01, f"{models}/models", store)
     assert spark.read.parquet(f"{store}/forecasts").count() == n > 0
 
 

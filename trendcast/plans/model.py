@@ -220,10 +220,12 @@ def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None =
     if models is None:
         models = f"{out}/models"
         clf.save_per_basket(clf.model_from_weights(net_weights(spark, tables_dir)), models)
+        weights = read_or_empty(spark, f"{models}/*/weights", nn.WEIGHT_SCHEMA)
+    else:
+        weights = spark.read.schema(nn.WEIGHT_SCHEMA).parquet(f"{models}/*/weights")
     known = asof_examples(spark, tables_dir).groupBy("basket").agg(F.max("as_of_ts").alias("last_ts"))
     examples = bk.asof_examples(baskets(spark, tables_dir), refreshed_bars(spark, tables_dir), keep_close=True)
     new = examples.join(known, "basket", "left").where("last_ts is null or as_of_ts > last_ts")
-    weights = read_or_empty(spark, f"{models}/*/weights", nn.WEIGHT_SCHEMA)  # read on the executors
     scored = _scored(new, weights, ["basket", "as_of_ts", "close", "result", "price"])
     scored.select("basket", "as_of_ts", "close", F.col("predicted").alias("predict"), "result", "price").write.parquet(f"{out}/new")
     forecasts = spark.read.parquet(f"{out}/new")
