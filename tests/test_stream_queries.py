@@ -211,7 +211,7 @@ def test_prediction_chain_survives_restart(spark, sf01):
         bar_stream = spark.readStream.schema(spark.read.parquet(bars_path).schema).parquet(bars_path)
         streams.run(
             sexamples.start_examples(
-                spark, bar_stream, baskets, bars_path, os.path.join(work, "pred"), os.path.join(work, "cp3"), weights
+                spark, bar_stream, baskets, os.path.join(work, "pred"), os.path.join(work, "cp3"), weights
             )
         )
     got = spark.read.parquet(os.path.join(work, "pred")).drop("batch_id")

@@ -85,32 +85,23 @@ def load_report(lines: DataFrame, baskets: DataFrame) -> DataFrame:
     ``n_bars`` distinct days, the span, ``status`` (missing, failed, ok) and
     the number of baskets listing the symbol.
     """
-    body = lines.where(~F.col("is_header"))
-    per_day = (
-        body.where("is_bar")
-        .groupBy("symbol", "ts")
-        .agg(F.count("*").alias("k"), F.min_by(F.col("close"), F.col("line_no")).alias("kept_close"))
+    body, good = ~F.col("is_header"), F.col("is_bar") & F.col("close").isNotNull()
+    days = lines.groupBy("symbol", "ts").agg(  # lines that are no bars have no day
+        F.count_if(body).alias("n_lines"),
+        F.count_if(body & ~good).alias("n_bad"),
+        F.count_if(good).alias("n_good"),
+        F.count_if("is_bar").alias("k"),
     )
-    days = per_day.groupBy("symbol").agg(
-        F.count("*").alias("n_bars"),
-        F.sum(F.col("k") - 1).alias("n_repeat"),
+    files = days.groupBy("symbol").agg(
+        *[F.sum(c).alias(c) for c in ("n_lines", "n_bad", "n_good")],
+        F.count("ts").alias("n_bars"),
+        F.sum(F.when(F.col("k") > 0, F.col("k") - 1)).alias("n_repeat"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        F.lit(True).alias("has_file"),
     )
-    counts = body.groupBy("symbol").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(~F.col("is_bar") | F.col("close").isNull()).alias("n_bad"),
-        F.count_if(F.col("is_bar") & F.col("close").isNotNull()).alias("n_good"),
-    )
-    files = lines.select("symbol").distinct()
     listed = baskets.groupBy("symbol").agg(F.countDistinct("basket").alias("in_baskets"))
-    symbols = files.unionByName(listed.select("symbol")).distinct()
-    out = (
-        symbols.join(files.withColumn("has_file", F.lit(True)), "symbol", "left")
-        .join(counts, "symbol", "left")
-        .join(days, "symbol", "left")
-        .join(listed, "symbol", "left")
-    )
+    out = files.join(listed, "symbol", "full")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "symbol",

@@ -76,31 +76,31 @@ def stream_tick_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sticks.current_quality_report(spark, out)
 
 
-def _feed(spark: SparkSession, tables_dir: str, job: str) -> str:
+def _feed(spark: SparkSession, tables_dir: str, job: str, view: str) -> str:
     out = run_dir(spark, job)
     posts = read_table_stream(spark, tables_dir, "feed_posts")
-    run(sfeed.start_feed(spark, posts, baskets(spark, tables_dir), out, f"{out}/_cp"))
+    run(sfeed.start_feed(spark, posts, baskets(spark, tables_dir), out, f"{out}/_cp", views=[view]))
     return out
 
 
 def stream_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current feed table, re-posts overwriting earlier posts, kept as posts arrive."""
-    return sfeed.read_records(spark, _feed(spark, tables_dir, "stream_feed_records"))
+    return sfeed.read_records(spark, _feed(spark, tables_dir, "stream_feed_records", "records"))
 
 
 def stream_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price chart of the master basket kept current as posts arrive."""
-    return sfeed.read_prices(spark, _feed(spark, tables_dir, "stream_price_series"))
+    return sfeed.read_prices(spark, _feed(spark, tables_dir, "stream_price_series", "prices"))
 
 
 def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every basket's seven-slot board, replaced once per micro-batch."""
-    return sfeed.read_board(spark, _feed(spark, tables_dir, "stream_board"))
+    return sfeed.read_board(spark, _feed(spark, tables_dir, "stream_board", "board"))
 
 
 def stream_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each basket's running hit rate, re-posts counted once."""
-    return sfeed.read_hit_rate(spark, _feed(spark, tables_dir, "stream_hit_rate"))
+    return sfeed.read_hit_rate(spark, _feed(spark, tables_dir, "stream_hit_rate", "hit_rate"))
 
 
 def stream_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions:
     weights = net_weights(spark, tables_dir) if with_predictions else None
     run(
         sexamples.start_examples(
-            spark, bar_stream, baskets(spark, tables_dir), bars, f"{out}/examples", f"{out}/_cp/examples", weights
+            spark, bar_stream, baskets(spark, tables_dir), f"{out}/examples", f"{out}/_cp/examples", weights
         )
     )
     schema = sexamples.PREDICTIONS_SCHEMA if with_predictions else sexamples.EXAMPLES_SCHEMA

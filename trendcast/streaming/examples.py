@@ -1,17 +1,15 @@
 """Intraday as-of examples and predictions as minute bars become final.
 
-Reads the final minute bars (written by the bar stream, partitioned by day)
-as a file stream. Each new target bar is an anchor; its features need every
-member's latest bars at or before it, which are final by then because the
-watermark is shared. The bar context is loaded from recent days only,
-widening the range until every member has enough bars or history runs out.
+Reads the final minute bars (written by the bar stream) as a file stream. Each
+new target bar is an anchor; its features need every member's latest bars at or
+before it. Bars become final in the order of time, so these are among the new
+bars and the last few of each symbol before them. The latter are kept in a small
+table that every batch renews; no batch reads older bars.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendcast.operators import baskets as bk
 from trendcast.operators import network as nn
 from trendcast.operators.series import LOOKBACK
-from trendcast.streaming.sinks import write_batch_partition
+from trendcast.streaming.sinks import read_latest_version, replace_table, write_batch_partition
 
 # Layouts of the tables start_examples appends to (batch_id is the partition folder).
 EXAMPLES_SCHEMA = T.StructType(
@@ -42,61 +40,44 @@ PREDICTIONS_SCHEMA = T.StructType(
 )
 
 
-def bars_context(
-    spark: SparkSession, bars_path: str, symbols: list[str], low: dt.datetime, high: dt.datetime, need: int
-) -> DataFrame:
-    """Bars with ts <= ``high`` from enough recent days that each symbol has
-    ``need`` bars at or before ``low`` (or all of its history)."""
-    table = spark.read.parquet(bars_path).where(F.col("symbol").isin(symbols))
-    first_day = table.agg(F.min("day")).first()[0]
-    days = 1
-    while True:
-        start = low.date() - dt.timedelta(days=days)
-        ctx = table.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(high.date())) & (F.col("ts") <= F.lit(high)))
-        counts = {r["symbol"]: r["n"] for r in ctx.where(F.col("ts") <= F.lit(low)).groupBy("symbol").agg(F.count("*").alias("n")).collect()}
-        if first_day is None or start <= first_day or all(counts.get(s, 0) >= need for s in symbols):
-            return ctx.select("symbol", "ts", "close")
-        days *= 2
-
-
-def new_examples(spark: SparkSession, new_bars: DataFrame, baskets: DataFrame, bars_path: str, keep_close: bool) -> DataFrame | None:
-    """As-of examples anchored at the target bars among ``new_bars``."""
-    mem = bk.members(baskets)
-    targets = mem.where("is_target").select("basket", "symbol")
-    anchors = new_bars.join(targets, "symbol").select("basket", F.col("ts").alias("as_of_ts")).persist()
-    span = anchors.agg(F.min("as_of_ts"), F.max("as_of_ts")).first()
-    if span[0] is None:
-        anchors.unpersist()
-        return None
-    symbols = sorted({r["symbol"] for r in mem.select("symbol").distinct().collect()})
-    ctx = bars_context(spark, bars_path, symbols, span[0], span[1], LOOKBACK + 1)
-    ex = bk.asof_examples(baskets, ctx, keep_close=keep_close)
-    return ex.join(anchors, ["basket", "as_of_ts"], "left_semi")
+def newest_bars(bars: DataFrame, n: int = LOOKBACK + 1) -> DataFrame:
+    """The ``n`` newest bars of each symbol."""
+    newest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("ts").desc()))
+    return bars.select("*", newest.alias("_k")).where(F.col("_k") <= n).drop("_k")
 
 
 def start_examples(
     spark: SparkSession,
     bar_stream: DataFrame,
     baskets: DataFrame,
-    bars_path: str,
     out: str,
     checkpoint: str,
     weights: DataFrame | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append examples (or, given ``weights``, predictions) to ``out``."""
+    """Append examples (or, given ``weights``, predictions) to ``out``.
+
+    The newest bars of each member are kept beside it, in ``out__newest_bars``.
+    """
+    members = bk.members(baskets)
+    targets = members.where("is_target").select("basket", "symbol")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        ex = new_examples(session, batch, baskets, bars_path, keep_close=weights is not None)
-        if ex is None:
-            return
-        if weights is None:
-            rows = ex.select("basket", "as_of_ts", "stamp_ts", "features")
-        else:
-            scored = nn.logits_column(ex, weights, ["basket", "as_of_ts", "close"])
-            rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
-        write_batch_partition(rows, out, batch_id)
+        new = batch.join(members, "symbol", "left_semi").select("symbol", "ts", "close")
+        earlier = read_latest_version(batch.sparkSession, f"{out}__newest_bars", before=batch_id)
+        bars = (new if earlier is None else new.unionByName(earlier)).persist()
+        try:
+            replace_table(newest_bars(bars), f"{out}__newest_bars", batch_id)
+            anchors = new.join(targets, "symbol").select("basket", F.col("ts").alias("as_of_ts"))
+            examples = bk.asof_examples(baskets, bars, keep_close=weights is not None).join(anchors, ["basket", "as_of_ts"], "left_semi")
+            if weights is None:
+                rows = examples.select("basket", "as_of_ts", "stamp_ts", "features")
+            else:
+                scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close"])
+                rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
+            write_batch_partition(rows, out, batch_id)
+        finally:
+            bars.unpersist()
 
     writer = bar_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -2,13 +2,16 @@
 
 Spark's streaming aggregation keeps, in its checkpointed state store, the
 winning post and the post count of every (basket, time); in update mode
-each micro-batch hands the changed records to ``foreachBatch``, which
-merges them into the feed table (partitioned by basket, only touched
-baskets rewritten) and refreshes the price series, hit rates and board.
+each micro-batch hands the changed records to ``foreachBatch``. It merges them
+into the tables that are asked for: the feed itself and the daily hit rates
+(only touched days are read and rewritten), the price series, and the newest
+records of each basket, from which the board is laid out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,8 @@ from trendcast.streaming.sinks import (
 )
 
 RECORD_KEYS = ["basket", "ts"]
+SLOT_COLUMNS = ["basket", "ts", "predict", "result", "price"]
+VIEWS = ("records", "prices", "hit_rate", "board")
 
 
 def current_record_updates(posts: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -47,20 +52,18 @@ def start_feed(
     checkpoint: str,
     price_basket: str = fd.MASTER,
     trigger: dict | None = None,
+    views: Iterable[str] = VIEWS,
 ) -> StreamingQuery:
-    """Maintain ``out/records``, ``out/prices``, ``out/hit_rate`` and ``out/board``.
+    """Maintain the ``views`` below ``out``: records, prices, hit_rate and board.
 
     The records table is partitioned by basket and day, so a micro-batch
-    rewrites only the days its posts touch.
+    rewrites only the days its posts touch. Hit rates are counted from it.
 
     Each batch's changed records are first logged under ``out/changes``
     (one partition per batch), and the tables are updated from that log.
     """
     records_path = f"{out}/records"
     prices_path = f"{out}/prices"
-    hit_path = f"{out}/hit_rate"
-    board_path = f"{out}/board"
-
     changes_path = f"{out}/changes"
 
     def process(updates: DataFrame, batch_id: int) -> None:
@@ -69,15 +72,26 @@ def start_feed(
         updates = read_or_none(session, f"{changes_path}/batch_id={int(batch_id)}")
         if updates is None or updates.isEmpty():
             return
-        upsert(session, updates.withColumn("day", F.to_date("ts")), records_path, RECORD_KEYS, ["basket", "day"], batch_id)
-        prices = updates.where(F.col("basket") == price_basket).select("ts", "price", F.to_date("ts").alias("day"))
-        if not prices.isEmpty():
-            upsert(session, prices, prices_path, ["ts"], "day", batch_id)
-        records = session.read.parquet(records_path).drop("day")
-        touched = updates.select("basket").distinct()
-        rates = fd.hit_rate(records.join(touched, "basket", "left_semi"))
-        upsert(session, rates, hit_path, ["basket"], "basket", batch_id)
-        replace_table(fd.board(fd.align_with_master(fd.latest(records))), board_path, batch_id)
+        days = updates.withColumn("day", F.to_date("ts"))
+        if "records" in views or "hit_rate" in views:
+            upsert(session, days, records_path, RECORD_KEYS, ["basket", "day"], batch_id)
+        if "hit_rate" in views:
+            touched = days.select("basket", "day").distinct()
+            records = session.read.schema(days.schema).parquet(records_path)
+            counts = fd.daily_hit_rate(records.join(touched, ["basket", "day"], "left_semi"))
+            upsert(session, counts, f"{out}/hit_rate", ["basket", "day"], "basket", batch_id)
+        if "prices" in views:
+            prices = days.where(F.col("basket") == price_basket).select("ts", "price", "day")
+            if not prices.isEmpty():
+                upsert(session, prices, prices_path, ["ts"], "day", batch_id)
+        if "board" in views:
+            newest = updates.select(*SLOT_COLUMNS)
+            earlier = read_latest_version(session, f"{out}/newest", before=batch_id)
+            if earlier is not None:
+                newest = newest.unionByName(earlier.select(*SLOT_COLUMNS).join(newest, RECORD_KEYS, "left_anti"))
+            replace_table(fd.latest(newest), f"{out}/newest", batch_id)
+            newest = read_latest_version(session, f"{out}/newest")
+            replace_table(fd.board(fd.align_with_master(newest)), f"{out}/board", batch_id)
 
     query = (
         current_record_updates(posts, baskets)
@@ -103,10 +117,10 @@ PRICES_SCHEMA = T.StructType([T.StructField("ts", T.TimestampNTZType()), T.Struc
 HIT_SCHEMA = T.StructType(
     [
         T.StructField("basket", T.StringType()),
+        T.StructField("day", T.DateType()),
         T.StructField("n_records", T.LongType()),
         T.StructField("n", T.LongType()),
         T.StructField("hits", T.LongType()),
-        T.StructField("hit_rate", T.DoubleType()),
     ]
 )
 BOARD_SCHEMA = T.StructType(
@@ -127,11 +141,12 @@ def read_prices(spark: SparkSession, out: str) -> DataFrame:
 
 def read_hit_rate(spark: SparkSession, out: str) -> DataFrame:
     """Running hit rates per basket."""
-    return read_or_empty(spark, f"{out}/hit_rate", HIT_SCHEMA).select("basket", "n_records", "n", "hits", "hit_rate")
+    days = read_or_empty(spark, f"{out}/hit_rate", HIT_SCHEMA)
+    totals = days.groupBy("basket").agg(*[F.sum(c).alias(c) for c in ("n_records", "n", "hits")])
+    return totals.withColumn("hit_rate", F.try_divide("hits", "n"))
 
 
 def read_board(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete board."""
-    if read_or_none(spark, f"{out}/board") is None:
-        return spark.createDataFrame([], BOARD_SCHEMA)
-    return read_latest_version(spark, f"{out}/board").select("basket", "line", *[f"c{i}" for i in range(1, 8)])
+    board = read_latest_version(spark, f"{out}/board")
+    return spark.createDataFrame([], BOARD_SCHEMA) if board is None else board

@@ -47,7 +47,7 @@ def start_prediction_pipeline(
     )
     out = f"{root}/predictions" if weights is not None else f"{root}/examples"
     last = sexamples.start_examples(
-        spark, sticks.read_bars_stream(spark, f"{root}/minute_bars"), baskets, f"{root}/minute_bars", out,
+        spark, sticks.read_bars_stream(spark, f"{root}/minute_bars"), baskets, out,
         f"{cp}/examples", weights, every,
     )
     return [clean, bars, last]

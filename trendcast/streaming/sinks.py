@@ -110,10 +110,22 @@ def replace_table(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/version={int(batch_id):012d}")
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table published by replace_table."""
-    versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path}/version={int(versions):012d}")
+def read_latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table published by replace_table, or None.
+
+    ``before`` asks for a version of an earlier batch than this one, so that a
+    replayed batch starts from what it saw the first time. Only folder names are
+    listed, so old versions cost no reads.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    for name in sorted((n for n in names if n.startswith("version=")), reverse=True):
+        earlier = before is None or int(name.removeprefix("version=")) < before
+        if earlier and files.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
+            return spark.read.parquet(f"{path}/{name}")
+    return None
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
