@@ -273,3 +273,38 @@ def test_streams_on_empty_input_give_empty_tables(spark, tmp_path):
                 streams.stream_feed_records, streams.stream_board, streams.stream_hit_rate, streams.stream_examples):
         df = job(spark, base)
         assert df.count() == 0 and len(df.columns) > 0
+
+
+def _published(spark, tables):
+    """Numbered records of all predictions with a known outcome, and the time of the bar that gave it."""
+    scored = model.score_asof_examples(spark, tables)
+    w = Window.partitionBy("basket").orderBy("as_of_ts")
+    numbered = scored.select("*", F.row_number().over(w).alias("seq"), F.lead("as_of_ts").over(w).alias("next_ts"))
+    date = F.date_format("as_of_ts", "yyyy-MM-dd HH:mm:ss").alias("date")
+    return numbered.where("result is not null").select("basket", date, "predict", "result", "price", "seq", "next_ts")
+
+
+def test_published_records_have_final_outcomes(spark, sf01):
+    final = F.col("next_ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(_max_valid_ts(spark, sf01) - dt.timedelta(minutes=10))
+    want = _published(spark, sf01)
+    _subset_check(streams.stream_feed_append(spark, sf01), want.drop("next_ts"), want.where(final).drop("next_ts"))
+
+
+def test_publishing_goes_on_after_a_stop(spark, sf01, tmp_path):
+    """Bars come in three lots with a stop between them; a basket's last prediction waits for the next lot."""
+    from trendcast.plans import daily as dplans
+    from trendcast.streaming import examples as sexamples
+
+    bars = ticks.minute_bars(spark, sf01).withColumn("day", F.to_date("ts")).cache()
+    lots = [bars.where("ts < '2025-12-09 11:17:00'"), bars.where("ts >= '2025-12-09 11:17:00' and ts < '2025-12-09 11:19:00'"), bars.where("ts >= '2025-12-09 11:19:00'")]
+    for i, lot in enumerate(lots):
+        lot.write.parquet(f"{tmp_path}/bars/{i}")
+        stream = spark.readStream.schema(bars.schema).parquet(f"{tmp_path}/bars/*")
+        streams.run(sexamples.start_examples(
+            spark, stream, dplans.baskets(spark, sf01), f"{tmp_path}/feed", f"{tmp_path}/cp", model.net_weights(spark, sf01), with_outcome=True
+        ))
+    want = {tuple(r) for r in _published(spark, sf01).drop("next_ts").collect()}
+    got = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/feed").drop("batch_id").collect()]
+    assert len(got) == len(want) and set(got) == want
+    newest = spark.read.parquet(f"{tmp_path}/feed__newest_bars/version={2:012d}")
+    assert newest.groupBy("symbol").count().where("count > 11").isEmpty()

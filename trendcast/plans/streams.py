@@ -11,6 +11,7 @@ their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.plans.daily import baskets, stored_bars
@@ -112,27 +113,32 @@ def stream_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bars(spark, f"{out}/bars")
 
 
-def _examples(spark: SparkSession, tables_dir: str, job: str, with_predictions: bool) -> DataFrame:
+def _examples(spark: SparkSession, tables_dir: str, job: str, schema: T.StructType) -> DataFrame:
     out = run_dir(spark, job)
     ship_package(spark)
     bars = _bars(spark, _clean(spark, tables_dir, out), "1 minute", MINUTE_DELAY, out, "minute_bars")
     ensure_folder(spark, bars)
     bar_stream = sticks.read_bars_stream(spark, bars)
-    weights = net_weights(spark, tables_dir) if with_predictions else None
+    weights = None if schema is sexamples.EXAMPLES_SCHEMA else net_weights(spark, tables_dir)
     run(
         sexamples.start_examples(
-            spark, bar_stream, baskets(spark, tables_dir), f"{out}/examples", f"{out}/_cp/examples", weights
+            spark, bar_stream, baskets(spark, tables_dir), f"{out}/examples", f"{out}/_cp/examples", weights,
+            with_outcome=schema is sexamples.RECORDS_SCHEMA,
         )
     )
-    schema = sexamples.PREDICTIONS_SCHEMA if with_predictions else sexamples.EXAMPLES_SCHEMA
     return read_or_empty(spark, f"{out}/examples", schema).drop("batch_id")
 
 
 def stream_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intraday as-of examples appended as their anchor minutes become final."""
-    return _examples(spark, tables_dir, "stream_examples", with_predictions=False)
+    return _examples(spark, tables_dir, "stream_examples", sexamples.EXAMPLES_SCHEMA)
 
 
 def stream_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A prediction per basket for each target minute bar once it is final."""
-    return _examples(spark, tables_dir, "stream_predictions", with_predictions=True)
+    return _examples(spark, tables_dir, "stream_predictions", sexamples.PREDICTIONS_SCHEMA)
+
+
+def stream_feed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feed records, each appended once its outcome is final."""
+    return _examples(spark, tables_dir, "stream_feed_append", sexamples.RECORDS_SCHEMA)

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import baskets as bk
+from trendcast.functions.parsing import format_time
 from trendcast.operators import network as nn
-from trendcast.operators.series import LOOKBACK
+from trendcast.operators.sequence import number_in_order
+from trendcast.operators.series import LOOKBACK, direction
 from trendcast.streaming.sinks import read_latest_version, replace_table, write_batch_partition
 
 # Layouts of the tables start_examples appends to (batch_id is the partition folder).
@@ -40,12 +42,55 @@ PREDICTIONS_SCHEMA = T.StructType(
 )
 
 
+RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("basket", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("predict", T.IntegerType()),
+        T.StructField("result", T.IntegerType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("seq", T.IntegerType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+
+
 def newest_bars(bars: DataFrame, n: int = LOOKBACK + 1) -> DataFrame:
     """The ``n`` newest bars of each symbol."""
     newest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("ts").desc()))
     return bars.select("*", newest.alias("_k")).where(F.col("_k") <= n).drop("_k")
 
 
+def complete_records(predictions: DataFrame, target_bars: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Feed records of the predictions whose outcome is known by now.
+
+    A basket's newest prediction waits in the table at ``path`` until its
+    target's next bar comes with a later batch. Every prediction becomes a
+    record in the end, so it gets its number (``seq``) when it is made.
+    """
+    session = predictions.sparkSession
+    predictions = predictions.persist()  # numbering reads them twice
+    numbered = number_in_order(predictions, "basket", F.col("as_of_ts"), F.to_date("as_of_ts"))
+    earlier = read_latest_version(session, path, before=batch_id)
+    if earlier is not None:
+        waiting = earlier.where("price is null").drop("price")
+        last = waiting.select("basket", F.col("seq").alias("_last"))
+        numbered = numbered.join(last, "basket", "left").withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0))).drop("_last")
+        numbered = numbered.unionByName(waiting)
+    next_close = F.lead("close").over(Window.partitionBy("basket").orderBy("ts"))
+    outcomes = target_bars.select("basket", F.col("ts").alias("as_of_ts"), next_close.alias("price"))
+    replace_table(numbered.join(outcomes, ["basket", "as_of_ts"]), path, batch_id)
+    predictions.unpersist()
+    return read_latest_version(session, path).where("price is not null").select(
+        "basket",
+        format_time(F.col("as_of_ts")).alias("date"),
+        "predict",
+        direction(F.col("close"), F.col("price")).alias("result"),
+        "price",
+        F.col("seq").cast("int").alias("seq"),
+    )
+
+
 def start_examples(
     spark: SparkSession,
     bar_stream: DataFrame,
@@ -54,9 +99,13 @@ def start_examples(
     checkpoint: str,
     weights: DataFrame | None = None,
     trigger: dict | None = None,
+    with_outcome: bool = False,
 ) -> StreamingQuery:
     """Append examples (or, given ``weights``, predictions) to ``out``.
 
+    ``with_outcome`` holds each prediction back until its outcome is known, and
+    appends it as a complete feed record.
+
     The newest bars of each member are kept beside it, in ``out__newest_bars``.
     """
     members = bk.members(baskets)
@@ -75,6 +124,8 @@ def start_examples(
             else:
                 scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close"])
                 rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
+            if with_outcome:
+                rows = complete_records(rows, bars.join(targets, "symbol"), f"{out}__waiting", batch_id)
             write_batch_partition(rows, out, batch_id)
         finally:
             bars.unpersist()
