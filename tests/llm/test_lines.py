@@ -37,12 +37,21 @@ def test_texts_lose_only_later_copies(spark):
         (5, ""),
         (None, "first line\nsecond line"),
         (6, "first line\nanother"),
+        (7, "first line\nsecond line\n \n"),
+        (8, "again\nand again\nagain\nand again\nagain\nand again"),
     ]
     got = delete_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
-    want = [rows[0], (2, "a much longer text of its own that stays"), *rows[3:]]
+    want = [rows[0], (2, "a much longer text of its own that stays"), (3, "x"), *rows[3:7], (8, "again\nand again")]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+def test_every_line_run_stays_somewhere(spark):
+    docs = [(i, text) for i, text in corpus() if i is not None and text]
+    runs = lambda texts: {line for text in texts for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")}
+    left = delete_repeated_lines(frame(spark, docs)).collect()
+    assert runs(r.text for r in left) == runs(text for _, text in docs)
+
+
 def test_columns_stay_and_no_rows(spark):
     docs = frame(spark, corpus(n=4))
     assert delete_repeated_lines(docs).schema == docs.schema

@@ -53,12 +53,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeated"))
 
 
-def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_lines: int = MIN_LINES, min_kept: float = 0.5) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
     """Delete the later copies of repeated line runs from all texts.
 
     Returns the rows and columns of ``docs`` with the lines from
-    ``repeated_lines`` cut out of ``text``. A document that would keep less than
-    ``min_kept`` of its characters is itself a later copy, and goes whole.
+    ``repeated_lines`` cut out of ``text``. A document with no other words is a
+    later copy as a whole, and its row goes too. The first copy of each run
+    always stays, so no text is lost from the corpus.
 
     The rest stays as it is: null and empty texts, and rows without an id. Rows
     that share an id are cut alike. Extra columns may have any name but
@@ -73,7 +74,7 @@ def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             if lines:
                 gone = set(lines)
                 rest = "\n".join(line for k, line in enumerate(kept[i].split("\n")) if k not in gone)
-                kept[i] = rest if len(rest) >= min_kept * len(kept[i]) else None
+                kept[i] = rest if rest.strip(" \t\n\v\f\r") else None
         return pa.array(kept, pa.string())
 
     result = map_texts(marked, text, "__kept", StringType(), cut)
