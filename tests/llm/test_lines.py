@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.llm.rows import corpus, frame
 from trendcast.llm.lines import delete_repeated_lines, repeated_lines
 
 
-def plain(docs, size):
+def plain(docs, size, words=8):
     seen, gone = set(), {}
     for doc, text in sorted((d for d in docs if d[0] is not None and d[1] is not None), key=lambda d: d[0]):
         lines = [(k, line) for k, line in enumerate(text.split("\n")) if line.strip(" \t\n\x0b\x0c\r")]
@@ -17,6 +19,11 @@ def plain(docs, size):
             if run in seen:
                 gone.setdefault(doc, set()).update(at for at, _ in lines[k : k + size])
             seen.add(run)
+        for at, line in lines:
+            if sum(any(c.isalnum() for c in word) for word in re.findall(r"\S+", line, re.ASCII)) >= words:
+                if line in seen:
+                    gone.setdefault(doc, set()).add(at)
+                seen.add(line)
     return {doc: sorted(lines) for doc, lines in gone.items()}
 
 
@@ -45,6 +52,23 @@ def test_texts_lose_only_later_copies(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
+def test_single_long_lines_lose_later_copies(spark):
+    long, unspaced = "one line of eight words between other neighbours", "今日は天気がとても良いので公園へ行きました"
+    rows = [
+        (1, f"a\n{long}\nb"),
+        (2, f"c\n{long}\nd\n{long}"),
+        (3, long),
+        (4, "only seven words stand in this line"),
+        (5, "only seven words stand in this line"),
+        (6, unspaced),
+        (7, f"e\n{unspaced}"),
+        (8, "| - | - | - | - | - |"),
+        (9, "| - | - | - | - | - |"),
+    ]
+    got = delete_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, got)) == [rows[0], (2, "c\nd"), *rows[3:6], (7, "e"), *rows[7:]]
+
+
 def test_every_line_run_stays_somewhere(spark):
     docs = [(i, text) for i, text in corpus() if i is not None and text]
     runs = lambda texts: {line for text in texts for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")}
