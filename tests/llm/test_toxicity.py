@@ -29,6 +29,26 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean([a == b for a, b in tested]) > 0.98
 
 
+def test_rare_language_in_a_large_sample(spark):
+    """Made-up rude words: some common, some only in the five toxic documents of a rare language."""
+    chance = random.Random(5)
+    common, own = ["zonkbag", "grumfel", "plarshy", "dwizzen", "snorvik", "blatchy"], ["vlurken", "quimzel", "troshba", "yexwold"]
+    rows = []
+    for i in range(1600):
+        rare, toxic = i % 40 == 1, i % 8 == 0 or i % 320 == 1
+        words = sentence(chance, 60).split()
+        if rare:
+            words = ["xe" + w for w in words]
+        if toxic:
+            words += own if rare else chance.sample(common, 3)
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = train_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    fresh = ["xe" + w for w in sentence(chance, 60).split()]
+    tested = spark.createDataFrame([(1, " ".join(fresh)), (2, " ".join([*fresh, *own]))], "doc_id int, text string")
+    assert {r.doc_id: r.toxicity >= 0.5 for r in score_toxicity(tested, model).collect()} == {1: False, 2: True}
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "c")], "doc_id int, text string")
     none = spark.createDataFrame([(None, 1), (7, 1), (1, None)], "doc_id int, toxic int")

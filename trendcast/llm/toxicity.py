@@ -23,6 +23,10 @@ from trendcast.session import ensure_rdd_checkpoint_dir
 # Labelled documents that training reads at most, and features that it keeps.
 MAX_TRAINING = 10_000
 MAX_FEATURES = 2_000
+# How surprising a marker's share of toxic documents must be, for samples of any
+# size: a language may have few toxic documents in a large one. Some markers
+# pass by chance, and the linear classifier gives them little weight.
+MIN_SURPRISE = 6
 # Bytes of a word's beginning that are looked at; 99 is the whole word.
 BEGINNINGS = (4, 5, 6, 8, 99)
 PATTERNS = ("shouting", "exclaiming", "cluttered")
@@ -106,7 +110,7 @@ def _features(sample: DataFrame, limit: int) -> np.ndarray:
     share = F.least(F.col("toxic") / F.col("n"), F.lit(1 - 1e-9))
     # How unlikely the share of toxic documents would be by chance, as a logarithm.
     surprise = F.col("n") * (share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base)))
-    strong = counts.where((share > 0.5) & (surprise > 16 if n > 1000 else surprise > 6)).orderBy(surprise.desc(), "feature").limit(limit)
+    strong = counts.where((share > 0.5) & (surprise > MIN_SURPRISE)).orderBy(surprise.desc(), "feature").limit(limit)
     return np.array([r[0] for r in strong.select("feature").collect()], np.int64).view(np.uint64)
 
 
