@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tests.llm.rows import sentence
-from trendcast.llm.toxicity import label_model, score_toxicity, train_toxicity
+from trendcast.llm.toxicity import _sample, label_model, score_toxicity, train_toxicity
 
 
 def test_held_out_documents_are_told_apart(spark):
@@ -49,6 +49,16 @@ def test_rare_language_in_a_large_sample(spark):
     assert {r.doc_id: r.toxicity >= 0.5 for r in score_toxicity(tested, model).collect()} == {1: False, 2: True}
 
 
+def test_only_copies_with_one_label_are_reduced(spark):
+    chance = random.Random(6)
+    notice = sentence(chance, 20)
+    rows = [(i, f"{sentence(chance, 30)} {notice} {sentence(chance, 30)}", 0) for i in range(60)]
+    rows += [(100 + i, rows[i][1], i % 2) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, label int").repartition(3)
+    left = _sample(table.drop("label"), table.drop("text"), 1000).collect()
+    assert sorted(r.doc_id for r in left) == [*range(60), *range(101, 120, 2)]
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "c")], "doc_id int, text string")
     none = spark.createDataFrame([(None, 1), (7, 1), (1, None)], "doc_id int, toxic int")

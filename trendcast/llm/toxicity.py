@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -72,22 +72,27 @@ def _lowered(texts: pa.Array):
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` labelled documents, near copies reduced to one."""
+    """Up to ``limit`` labelled documents, near copies with the same label reduced to the smallest id."""
 
     def sign(_: pa.RecordBatch, texts: pa.Array) -> pa.Array:
-        """The smallest hash of five words in a row: near copies mostly share it."""
+        """The smallest hash of five words in a row, in each of 16 orders: similar texts share most."""
         signs = []
         for block in blocks(texts):
             words = Words(block, NOT_SPACE)
             hashes = words.hashes(lower=True)
             for i in range(len(block)):
                 own = hashes[words.of_text[i] : words.of_text[i + 1]]
-                signs.append(int(gram_hashes(own, min(5, len(own))).min().view(np.int64)) if len(own) else 0)
-        return pa.array(signs, pa.int64())
+                grams = gram_hashes(own, min(5, len(own))) if len(own) else np.zeros(1, np.uint64)
+                signs.append(np.array([mix(grams ^ np.uint64(order)).min() for order in range(16)]).view(np.int64))
+        return pa.array(signs, pa.list_(pa.int64()))
 
     chosen = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return map_texts(docs.join(F.broadcast(chosen), "doc_id"), "text", "sign", LongType(), sign).dropDuplicates(["sign"]).select("doc_id", "text", "label")
+    signed = map_texts(docs.join(F.broadcast(chosen), "doc_id"), "text", "sign", ArrayType(LongType()), sign)
+    group = Window.partitionBy(F.col("sign")[0], "label").orderBy("doc_id", "text")
+    signed = signed.select("*", F.first("sign").over(group).alias("first"), F.row_number().over(group).alias("place"))
+    shared = F.size(F.filter(F.zip_with("sign", "first", lambda a, b: a == b), lambda same: same))
+    return signed.where((F.col("place") == 1) | (shared < 8)).select("doc_id", "text", "label")
 
 
 def _features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -190,7 +195,7 @@ def fit_linear(rows: list[np.ndarray], patterns: np.ndarray, target: np.ndarray,
 def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_training: int = MAX_TRAINING, max_features: int = MAX_FEATURES) -> Model:
     """Train on the labelled documents, at most ``max_training`` of them.
 
-    Near copies in the sample count once. Documents without a label, and labels
+    Near copies with the same label count once in the sample. Documents without a label, and labels
     without a document or value, are left out; without labels of both kinds,
     every score is the share of toxic labels (0 if there are none). Only the
     sample's features reach the driver, so its memory is bounded.
