@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendcast.llm import decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
+from trendcast.llm import clustering, decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
 from trendcast.sources.tables import read_table
 
 
@@ -102,3 +102,17 @@ def license_statements(spark: SparkSession, tables: str) -> DataFrame:
         _joined(F.array_distinct(F.concat(f"{base}.label", f"{more}.label"))).alias("labels"),
         F.coalesce(F.array_max(F.concat(f"{base}.score", f"{more}.score")), F.lit(0.0)).alias("score"),
     )
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding: its cluster, its squared distance to the centroid, and the spread of the clusters."""
+    assigned, clusters = clustering.cluster_vectors(read_table(spark, tables, "embeddings"))
+    digests = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.try_sum("inertia").over(Window.partitionBy(F.lit(0))).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(digests), "cluster").select(  # 16 rows
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
