@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendcast.llm import clustering, decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
+from trendcast.llm import archives, clustering, decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
+from trendcast.session import run_dir
 from trendcast.sources.tables import read_table
 
 
@@ -116,3 +117,18 @@ def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return assigned.join(F.broadcast(digests), "cluster").select(  # 16 rows
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def page_captures(spark: SparkSession, tables: str) -> DataFrame:
+    """Per web page: what its record says once all pages are in archives, in the order of their merged index."""
+    folder, pages = run_dir(spark, "page_captures"), read_table(spark, tables, "pages")
+    captures = archives.archive_pages(pages, folder)
+    id_type = pages.schema["page_id"].dataType
+    return archives.read_captures(spark, folder, captures, with_payload=False).select(
+        F.when(F.col("record") != "", F.col("record")).cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+        "capture_order",
+    )
