@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendcast.llm import archives, clustering, decontamination, licenses, lines, packing, passages, quality, secrets, simhash, toxicity
+from trendcast.llm import archives, clustering, decontamination, licenses, lines, packing, passages, phrases, quality, secrets, simhash, toxicity
 from trendcast.session import run_dir
 from trendcast.sources.tables import read_table
 
@@ -132,3 +132,10 @@ def page_captures(spark: SparkSession, tables: str) -> DataFrame:
         F.col("refers_to").cast(id_type).alias("refers_to"),
         "capture_order",
     )
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per language: the phrases whose words belong together most, with the counts behind their scores."""
+    found = phrases.mine_phrases(read_table(spark, tables, "documents"))
+    names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", *[F.col(c).alias(name) for c, name in names.items()], "score")
