@@ -21,7 +21,7 @@ from trendcast.llm.texts import Words, blocks, mix
 from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 # Shards have half to one and a half times this much text, unless a task has less.
-SHARD_BYTES = 1 << 25
+SHARD_BYTES = 1 << 24
 # Bits of the filter of phrases found in the first pass, for each of them and at most.
 BITS_PER_PHRASE = 16
 MAX_FILTER_BITS = 29
@@ -41,7 +41,7 @@ class Part:
         words = Words(block, _IS_WORD)
         text = words.text_of_word()
         breaks = np.cumsum(_IS_BREAK[block.data])
-        self.data, self.starts, self.ends = _LOWER[block.data], words.starts, words.ends
+        self.data, self.starts, self.ends = _LOWER[block.data], words.starts.astype(np.int32), words.ends.astype(np.int32)
         self.language = codes[text]
         self.hashes = mix(words.hashes(lower=True) ^ seeds[self.language])
         self.joined = np.zeros(len(words), bool)
@@ -52,7 +52,7 @@ class Shard:
     """Parts put together."""
 
     def __init__(self, parts: list[Part]):
-        before = np.cumsum([0, *(len(p.data) for p in parts)])
+        before = np.cumsum([0, *(len(p.data) for p in parts)], dtype=np.int32)
         self.data = np.concatenate([p.data for p in parts])
         self.starts = np.concatenate([p.starts + b for p, b in zip(parts, before)])
         self.ends = np.concatenate([p.ends + b for p, b in zip(parts, before)])
@@ -76,13 +76,21 @@ class Shard:
 
     def texts(self, places: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words at ``places``, their words joined by one space."""
-        starts, ends = self.starts[places], self.ends[places + size - 1]
+        starts, ends = self.starts[places].astype(np.int64), self.ends[places + size - 1]
         offsets = np.concatenate([[0], np.cumsum(ends - starts)])
         data = self.data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
         found = pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
         return pc.replace_substring_regex(found, "[ \t]+", " ")
 
 
+def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal hashes stand together, and where each group starts in it, with the end."""
+    order = hashes.argsort(kind="stable")
+    ordered = hashes[order]
+    edges = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+    return order, np.concatenate([[0], edges, [len(order)]]) if len(order) else np.zeros(1, np.int64)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int) -> Iterator[Shard]:
     """Cut the texts of a task into shards, none of them much smaller than the others."""
     names = pa.array(languages)
@@ -94,8 +102,7 @@ def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int)
             parts.append(Part(block, codes[block.first : block.first + len(block)], seeds))
             if sum(len(p.data) for p in parts) >= 1.5 * size:
                 full = 1 + int(np.searchsorted(np.cumsum([len(p.data) for p in parts]), size))
-                yield Shard(parts[:full])
-                parts = parts[full:]
+                yield Shard([parts.pop(0) for _ in range(full)])  # parts are freed before the shard is used
     if parts:
         yield Shard(parts)
 
@@ -142,10 +149,13 @@ def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, lo
             found = []
 
             def keep(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                names, first, same, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                order, edges = _groups(hashes)
+                first, counts = order[edges[:-1]], np.diff(edges)
                 often = counts >= least[shard.language[places[first]]]
-                found.append(names[often])
-                return often[same]
+                found.append(hashes[first[often]])
+                chosen = np.empty(len(hashes), bool)
+                chosen[order] = np.repeat(often, counts)
+                return chosen
 
             shard.phrases(longest, keep)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["phrase"])
@@ -161,8 +171,8 @@ def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, lo
             def keep(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
                 at = hashes >> shift
                 known = (seen[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-                _, first, counts = np.unique(hashes[known], return_index=True, return_counts=True)
-                found.append((places[known][first], counts))
+                order, edges = _groups(hashes[known])
+                found.append((places[known][order[edges[:-1]]], np.diff(edges)))
                 return known
 
             shard.phrases(longest, keep)
