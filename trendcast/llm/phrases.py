@@ -1,9 +1,10 @@
 """Find phrases whose words stand together more often than chance would have it.
 
-Phrases are counted in two passes. In the first, every shard (some tens of
-megabytes of text) is mined by itself, and asks of a phrase only the shard's share of
-the wanted count. A phrase that is frequent overall is so in at least one shard.
-The second pass counts the phrases that any shard found, exactly and everywhere.
+Every shard (some megabytes of text) is first mined by itself, and asks of a phrase
+only the shard's share of the wanted count. A phrase that is frequent overall is so
+in at least one shard. A second pass counts the phrases that any shard found,
+exactly and everywhere. Shards look only at phrases whose pairs of words are frequent
+overall, which a pass before has counted.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 # Shards have half to one and a half times this much text, unless a task has less.
 SHARD_BYTES = 1 << 24
-# Bits of the filter of phrases found in the first pass, for each of them and at most.
-BITS_PER_PHRASE = 16
+# Bits of a filter of phrases, for each of them and at most.
+BITS_PER_PHRASE = 256
 MAX_FILTER_BITS = 29
 UNKNOWN = "und"
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -58,15 +59,20 @@ class Shard:
         self.ends = np.concatenate([p.ends + b for p, b in zip(parts, before)])
         self.language, self.hashes, self.joined = (np.concatenate([getattr(p, name) for p in parts]) for name in ("language", "hashes", "joined"))
 
-    def phrases(self, longest: int, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
-        """Call ``keep`` with the places and hashes of all phrases of one word, of two, and so on.
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of all phrases of two words."""
+        places = np.flatnonzero(self.joined)
+        return places, mix(self.hashes[places] * _NEXT + self.hashes[places + 1])
+
+    def phrases(self, longest: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
+        """Call ``keep`` with the length, places and hashes of all phrases of one word, of two, and so on.
 
         It says which to keep. Longer phrases are made only of phrases that were kept.
         """
         places, hashes = np.arange(len(self.hashes)), self.hashes
         kept = np.zeros(len(places) + 1, bool)
         for size in range(1, longest + 1):
-            chosen = keep(places, hashes)
+            chosen = keep(size, places, hashes)
             places, hashes = places[chosen], hashes[chosen]
             kept[:] = False
             kept[places] = True
@@ -134,21 +140,48 @@ def _filter(found: DataFrame) -> np.ndarray:
     return table
 
 
+def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set in a filter."""
+    at = hashes >> np.uint64(65 - (len(table) * 64).bit_length())
+    return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
 def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, longest: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(``lang``, ``phrase``, ``count``) of every phrase that occurs ``min_count`` times or more.
 
+    Single words are returned only if they stand in a longer frequent phrase.
     ``docs`` has the columns ``lang`` and ``text``, and ``totals`` the words of each language.
     """
     spark = docs.sparkSession
     languages = sorted(totals)
 
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, languages, shard_bytes):
+            _, hashes = shard.pairs()
+            order, edges = _groups(hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[order[edges[:-1]]].view(np.int64)), pa.array(np.diff(edges).astype(np.int32))], names=["phrase", "count"])
+
+    pairs = docs.mapInArrow(pair, "phrase bigint, count int").groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    frequent = spark.sparkContext.broadcast(_filter(pairs.select("phrase").checkpoint()))
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, languages, shard_bytes):
             own = np.bincount(shard.language, minlength=len(languages)).tolist()
             least = np.array([-(-min_count * n // max(1, totals[name])) for n, name in zip(own, languages)])
             found = []
 
-            def keep(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+                if size == 1:  # the words of frequent pairs
+                    pairs, names = shard.pairs()
+                    pairs = pairs[_known(frequent.value, names)]
+                    chosen = np.zeros(len(places), bool)
+                    chosen[pairs] = chosen[pairs + 1] = True
+                    found.append(np.unique(hashes[chosen]))
+                    return chosen
+                if size == 2:
+                    chosen = _known(frequent.value, hashes)
+                    found.append(np.unique(hashes[chosen]))
+                    return chosen
                 order, edges = _groups(hashes)
                 first, counts = order[edges[:-1]], np.diff(edges)
                 often = counts >= least[shard.language[places[first]]]
@@ -163,14 +196,12 @@ def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, lo
     table = spark.sparkContext.broadcast(_filter(docs.mapInArrow(mine, "phrase bigint").distinct().checkpoint()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, names = table.value, pa.array(languages)
-        shift = np.uint64(64 - (len(seen) * 64).bit_length() + 1)
+        names = pa.array(languages)
         for shard in _shards(batches, languages, shard_bytes):
             found = []
 
-            def keep(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                at = hashes >> shift
-                known = (seen[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+            def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+                known = _known(table.value, hashes)
                 order, edges = _groups(hashes[known])
                 found.append((places[known][order[edges[:-1]]], np.diff(edges)))
                 return known
@@ -215,9 +246,9 @@ def mine_phrases(
     language, and ``score``.
 
     No language or phrase is a burden on one task, since each shard sends one
-    count for a phrase. The first pass saves work as long as ``min_count`` times a
-    shard's share of all words is more than one; on a larger corpus it lets every
-    phrase through, and the second counts them all. Words and phrases are told
+    count for a phrase. Mining by shards saves work as long as ``min_count`` times a
+    shard's share of all words is more than one; on a larger corpus it lets all
+    phrases of frequent pairs through, and the last pass counts them. Words and phrases are told
     apart by 64-bit hashes within a shard, and by their text across shards. Every
     task knows all languages, so these should be few.
 
