@@ -3,8 +3,8 @@
 Every shard (some megabytes of text) is first mined by itself, and asks of a phrase
 only the shard's share of the wanted count. A phrase that is frequent overall is so
 in at least one shard. A second pass counts the phrases that any shard found,
-exactly and everywhere. Shards look only at phrases whose pairs of words are frequent
-overall, which a pass before has counted.
+exactly and everywhere. Shards look only at phrases whose words and pairs of words are
+frequent overall, which a pass before has counted.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from trendcast.llm.texts import Words, blocks, mix
 from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 # Shards have half to one and a half times this much text, unless a task has less.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 3 << 23
+# The last pass holds the text beside the hashes, so it takes smaller pieces.
+COUNT_BYTES = 1 << 23
 # Bits of a filter of phrases, for each of them and at most.
 BITS_PER_PHRASE = 256
 MAX_FILTER_BITS = 29
@@ -36,13 +38,17 @@ _EXACT = "decimal(38,0)"
 
 
 class Part:
-    """The words of a block of texts: hashes that differ by language, and which word the next one follows directly."""
+    """The words of a block of texts: hashes that differ by language, and which word the next one follows directly.
 
-    def __init__(self, block, codes: np.ndarray, seeds: np.ndarray):
+    ``data``, ``starts`` and ``ends`` are empty unless the text is wanted too.
+    """
+
+    def __init__(self, block, codes: np.ndarray, seeds: np.ndarray, with_text: bool):
         words = Words(block, _IS_WORD)
         text = words.text_of_word()
         breaks = np.cumsum(_IS_BREAK[block.data])
-        self.data, self.starts, self.ends = _LOWER[block.data], words.starts.astype(np.int32), words.ends.astype(np.int32)
+        self.size, kept = len(block.data), slice(None if with_text else 0)
+        self.data, self.starts, self.ends = _LOWER[block.data[kept]], words.starts[kept].astype(np.int32), words.ends[kept].astype(np.int32)
         self.language = codes[text]
         self.hashes = mix(words.hashes(lower=True) ^ seeds[self.language])
         self.joined = np.zeros(len(words), bool)
@@ -59,11 +65,6 @@ class Shard:
         self.ends = np.concatenate([p.ends + b for p, b in zip(parts, before)])
         self.language, self.hashes, self.joined = (np.concatenate([getattr(p, name) for p in parts]) for name in ("language", "hashes", "joined"))
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of all phrases of two words."""
-        places = np.flatnonzero(self.joined)
-        return places, mix(self.hashes[places] * _NEXT + self.hashes[places + 1])
-
     def phrases(self, longest: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
         """Call ``keep`` with the length, places and hashes of all phrases of one word, of two, and so on.
 
@@ -97,7 +98,7 @@ def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[0], edges, [len(order)]]) if len(order) else np.zeros(1, np.int64)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int, with_text: bool = False) -> Iterator[Shard]:
     """Cut the texts of a task into shards, none of them much smaller than the others."""
     names = pa.array(languages)
     seeds = np.array([int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "little") for name in languages], np.uint64)
@@ -105,9 +106,9 @@ def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int)
     for batch in batches:
         codes = pc.index_in(batch.column(0), names).to_numpy(zero_copy_only=False)
         for block in blocks(batch.column(1)):
-            parts.append(Part(block, codes[block.first : block.first + len(block)], seeds))
-            if sum(len(p.data) for p in parts) >= 1.5 * size:
-                full = 1 + int(np.searchsorted(np.cumsum([len(p.data) for p in parts]), size))
+            parts.append(Part(block, codes[block.first : block.first + len(block)], seeds, with_text))
+            if sum(p.size for p in parts) >= 1.5 * size:
+                full = 1 + int(np.searchsorted(np.cumsum([p.size for p in parts]), size))
                 yield Shard([parts.pop(0) for _ in range(full)])  # parts are freed before the shard is used
     if parts:
         yield Shard(parts)
@@ -149,39 +150,36 @@ def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, longest: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(``lang``, ``phrase``, ``count``) of every phrase that occurs ``min_count`` times or more.
 
-    Single words are returned only if they stand in a longer frequent phrase.
     ``docs`` has the columns ``lang`` and ``text``, and ``totals`` the words of each language.
     """
     spark = docs.sparkSession
     languages = sorted(totals)
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, languages, shard_bytes):
-            _, hashes = shard.pairs()
-            order, edges = _groups(hashes)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[order[edges[:-1]]].view(np.int64)), pa.array(np.diff(edges).astype(np.int32))], names=["phrase", "count"])
+            found = []
+
+            def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+                order, edges = _groups(hashes)
+                found.append(pa.RecordBatch.from_arrays([pa.array(hashes[order[edges[:-1]]].view(np.int64)), pa.array(np.diff(edges).astype(np.int32))], names=["phrase", "count"]))
+                return np.ones(len(places), bool)
+
+            shard.phrases(2, keep)
+            yield from found
 
-    pairs = docs.mapInArrow(pair, "phrase bigint, count int").groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    frequent = spark.sparkContext.broadcast(_filter(pairs.select("phrase").checkpoint()))
+    counted = docs.mapInArrow(short, "phrase bigint, count int").groupBy("phrase").agg(F.sum("count").alias("count"))
+    parts = counted.where(F.col("count") >= min_count).select("phrase").checkpoint()
+    frequent = spark.sparkContext.broadcast(_filter(parts))
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, languages, shard_bytes):
             own = np.bincount(shard.language, minlength=len(languages)).tolist()
             least = np.array([-(-min_count * n // max(1, totals[name])) for n, name in zip(own, languages)])
-            found = []
+            found = [np.empty(0, np.uint64)]
 
             def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                if size == 1:  # the words of frequent pairs
-                    pairs, names = shard.pairs()
-                    pairs = pairs[_known(frequent.value, names)]
-                    chosen = np.zeros(len(places), bool)
-                    chosen[pairs] = chosen[pairs + 1] = True
-                    found.append(np.unique(hashes[chosen]))
-                    return chosen
-                if size == 2:
-                    chosen = _known(frequent.value, hashes)
-                    found.append(np.unique(hashes[chosen]))
-                    return chosen
+                if size < 3:
+                    return _known(frequent.value, hashes)
                 order, edges = _groups(hashes)
                 first, counts = order[edges[:-1]], np.diff(edges)
                 often = counts >= least[shard.language[places[first]]]
@@ -193,11 +191,11 @@ def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, lo
             shard.phrases(longest, keep)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["phrase"])
 
-    table = spark.sparkContext.broadcast(_filter(docs.mapInArrow(mine, "phrase bigint").distinct().checkpoint()))
+    table = spark.sparkContext.broadcast(_filter(docs.mapInArrow(mine, "phrase bigint").distinct().unionByName(parts).checkpoint()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(languages)
-        for shard in _shards(batches, languages, shard_bytes):
+        for shard in _shards(batches, languages, min(shard_bytes, COUNT_BYTES), with_text=True):
             found = []
 
             def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
