@@ -154,6 +154,37 @@ def test_many_baskets_share_one_build_of_the_examples(spark):
     assert nn.loss_gradient(examples.withColumn("result", examples.r % 2), nn.weights_frame(spark, {})).count() == 0
 
 
+def test_training_in_several_slices_without_weights_on_the_driver(spark, monkeypatch):
+    """Slices of 10 rows give the steps of one batch, for each basket by itself."""
+    monkeypatch.setattr(nn, "ROWS_PER_SLICE", 10)
+    rng = np.random.default_rng(5)
+    data = {b: (rng.normal(size=(n, 6)), rng.integers(0, 2, n)) for b, n in (("a", 3), ("b", 95))}
+    nets = {b: _tiny_net(rng) for b in (*data, "no examples")}
+    rows = [(b, x.tolist(), int(k)) for b, (X, y) in data.items() for x, k in zip(X, y)] + [("no weights", [0.0] * 6, 1)]
+    examples = spark.createDataFrame(rows, "basket string, features array<double>, result int")
+    _, slices = nn.deal(examples)
+    assert {r.basket: r.slices for r in slices.collect()} == {"a": 1, "b": 10, "no weights": 1}
+    got = nn.adam_steps(examples, nn.weights_frame(spark, nets), steps=4).collect()
+    want = {b: _numpy_adam(nets[b], *data[b], steps=4) for b in data}
+    assert len(got) == 2 * 11
+    for r in got:
+        W, b = want[r.basket][r.layer]
+        np.testing.assert_allclose([*r.w, r.b], [*W[r.unit], b[r.unit]], rtol=1e-9)
+        assert abs(r.loss - _mean_loss(want[r.basket], *data[r.basket])) < 1e-12
+
+
+def test_baskets_without_examples_are_reported(spark, sf001, tmp_path):
+    """No daily file is usable here, so nothing can be trained; that is no failure."""
+    for name in ("baskets", "daily_quotes"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.where("line_no < 0") if name == "daily_quotes" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert model.train_basket_models(spark, str(tmp_path), f"{tmp_path}/store").count() == 0
+    skipped = {r.basket for r in spark.read.parquet(f"{tmp_path}/store/skipped").collect()}
+    assert skipped == {r.basket for r in spark.read.parquet(f"{tmp_path}/baskets.parquet").select("basket").distinct().collect()}
+    with pytest.raises(ValueError, match="no training examples"):
+        model.train_classifier(spark, str(tmp_path))
+
+
 def test_reloaded_pipelines_predict_the_same(spark, sf001):
     rows = model.train_pipeline_wide(spark, sf001).collect()
     assert rows and len({(r.basket, r.timestamp) for r in rows}) == len(rows)
@@ -195,7 +226,7 @@ def test_training_in_one_process_equals_training_on_the_cluster(spark):
     rng = np.random.default_rng(2)
     X, y = rng.normal(size=(40, 6)), rng.integers(0, 2, 40)
     examples = spark.createDataFrame([("b", x.tolist(), int(k)) for x, k in zip(X, y)], "basket string, features array<double>, result int")
-    (net,) = nn.train(examples, seed=3, hidden=(5, 4)).values()
+    (net,) = nn.nets_from_rows(nn.train(examples, seed=3, hidden=(5, 4)).collect()).values()
     for (W, b), (V, c) in zip(net, nn.fit_in_process(X, y, nn.basket_rng(3, "b"), hidden=(5, 4))):
         np.testing.assert_allclose(W, V)
         np.testing.assert_allclose(b, c, atol=1e-12)

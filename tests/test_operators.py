@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendcast.operators import baskets as bk
 from trendcast.operators import daily, feed, ticks
 from trendcast.operators import network as nn
+from trendcast.operators.classifier import DirectionNetworkClassifier
 
 D = dt.datetime
 
@@ -239,12 +240,11 @@ def test_training_is_seeded_and_fails_without_examples(spark):
     rng = np.random.default_rng(0)
     rows = [("b", rng.normal(size=6).tolist(), int(rng.integers(0, 2))) for _ in range(40)]
     ex = spark.createDataFrame(rows, "basket string, features array<double>, result int")
-    a = nn.train(ex, seed=5, steps=3, hidden=(4, 3))
-    b = nn.train(ex, seed=5, steps=3, hidden=(4, 3))
+    a, b = (nn.nets_from_rows(nn.train(ex, seed=5, steps=3, hidden=(4, 3)).collect()) for _ in range(2))
     for (wa, ba), (wb, bb) in zip(a["b"], b["b"]):
         np.testing.assert_allclose(wa, wb, rtol=1e-12)
     with pytest.raises(ValueError, match="no training examples"):
-        nn.train(ex.where("false"))
+        DirectionNetworkClassifier().fit(ex.where("false"))
 
 
 def test_vendor_csv_round_trip(spark, tmp_path):

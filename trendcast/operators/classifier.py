@@ -21,14 +21,15 @@ FORMAT = "trendcast.direction-network/1"
 
 
 class DirectionNetworkModel(Model, MLReadable, MLWritable):
-    """Per-basket networks; ``transform`` adds ``logits`` and ``prediction``."""
+    """Per-basket networks; ``transform`` adds ``logits`` and ``prediction``.
 
-    def __init__(self, nets: dict[str, nn.Net] | None = None):
-        super().__init__()
-        self.nets = nets or {}
+    ``weights`` is a table like any other: that of a loaded model is read from
+    where it was saved whenever the model is used.
+    """
 
-    def weights(self, spark: SparkSession) -> DataFrame:
-        return nn.weights_frame(spark, self.nets)
+    def __init__(self, weights: DataFrame | None = None):
+        super().__init__()
+        self.weights = weights
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = [c for c in dataset.columns if c != "features"]
@@ -49,9 +50,9 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         spark = self.sparkSession
-        extra = {"format": FORMAT, "baskets": sorted(self.model.nets)}
+        extra = {"format": FORMAT}
         DefaultParamsWriter.saveMetadata(self.model, path, spark, extraMetadata=extra)
-        self.model.weights(spark).write.parquet(f"{path}/weights")
+        self.model.weights.write.parquet(f"{path}/weights")
 
 
 class _ModelReader(MLReader):
@@ -60,8 +61,7 @@ class _ModelReader(MLReader):
         meta = DefaultParamsReader.loadMetadata(path, spark)
         if meta.get("format") != FORMAT:
             raise ValueError(f"{path} does not hold a direction network")
-        rows = spark.read.parquet(f"{path}/weights").collect()
-        model = DirectionNetworkModel(nn.nets_from_rows(rows))
+        model = DirectionNetworkModel(read_weights(spark, [path]))
         model._resetUid(meta["uid"])
         return model
 
@@ -76,36 +76,39 @@ class DirectionNetworkClassifier(Estimator):
         self.hidden = tuple(hidden)
 
     def _fit(self, dataset: DataFrame) -> DirectionNetworkModel:
-        return DirectionNetworkModel(nn.train(dataset, seed=self.seed, steps=self.steps, hidden=self.hidden))
+        weights = nn.train(dataset, seed=self.seed, steps=self.steps, hidden=self.hidden)
+        if weights.isEmpty():
+            raise ValueError("no training examples: cannot fit a direction network on an empty table")
+        return DirectionNetworkModel(weights)
+
+
+def read_weights(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The weights of all models saved at ``paths``."""
+    if not paths:
+        return spark.createDataFrame([], nn.WEIGHT_SCHEMA)
+    return spark.read.schema(nn.WEIGHT_SCHEMA).parquet(*[f"{path}/weights" for path in paths])
+
+
+def per_basket(model: DirectionNetworkModel) -> dict[str, DirectionNetworkModel]:
+    """A model of its own for each basket."""
+    names = sorted(r.basket for r in model.weights.select("basket").distinct().collect())
+    return {name: DirectionNetworkModel(model.weights.where(F.col("basket") == name)) for name in names}
 
 
 def save_per_basket(model: DirectionNetworkModel, root: str) -> dict[str, str]:
     """Save one model per basket at ``root/<basket>``, overwriting; return the paths."""
     paths = {}
-    for basket, net in sorted(model.nets.items()):
-        path = f"{root}/{basket}"
-        DirectionNetworkModel({basket: net}).write().overwrite().save(path)
-        paths[basket] = path
+    for basket, own in per_basket(model).items():
+        paths[basket] = f"{root}/{basket}"
+        own.write().overwrite().save(paths[basket])
     return paths
 
 
-def load_per_basket(paths: dict[str, str]) -> DirectionNetworkModel:
+def load_per_basket(spark: SparkSession, paths: dict[str, str]) -> DirectionNetworkModel:
     """One model holding the networks saved at the given per-basket paths."""
-    nets: dict[str, nn.Net] = {}
-    for path in paths.values():
-        nets.update(DirectionNetworkModel.load(path).nets)
-    return DirectionNetworkModel(nets)
-
-
-def model_from_weights(weights: DataFrame) -> DirectionNetworkModel:
-    """A model from a weights table (collected per bounded group of baskets)."""
-    nets: dict[str, nn.Net] = {}
-    for group in nn.basket_passes(weights):
-        nets.update(nn.load_nets(weights, group))
-    return DirectionNetworkModel(nets)
+    return DirectionNetworkModel(read_weights(spark, list(paths.values())))
 
 
 def score(model: DirectionNetworkModel, examples: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``logits`` and ``predicted`` for examples of modelled baskets."""
-    weights = model.weights(examples.sparkSession)
-    return nn.logits_column(examples, weights, keep).withColumn("predicted", nn.predicted_class())
+    return nn.logits_column(examples, model.weights, keep).withColumn("predicted", nn.predicted_class())

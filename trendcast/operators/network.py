@@ -10,23 +10,19 @@ How the work is spread:
 * Examples never leave the executors. For scoring, slices of a basket's
   examples are co-grouped with its weights and go through NumPy matrix
   products as Arrow tables.
-* In training, weights are model-sized (about 0.84 MB per basket). They are
-  broadcast once per step for up to ``MAX_BASKETS_PER_PASS`` baskets; more are
-  trained in several passes over the same stored examples.
-* A gradient is summed per partition and basket on the executors, and the
-  partial sums are added per ``(basket, layer, unit)`` with array
-  arithmetic inside Spark, so the driver receives one model-sized gradient
-  per basket per step, never rows of data.
+* In training, examples are dealt once into slices of bounded size. Each step
+  sums the gradient of every slice and adds the sums per ``(basket, layer,
+  unit)``. These meet the weights and the optimiser's moments, which are a table
+  with the same keys, in a join. All baskets train together, and the driver
+  sees neither weights nor gradients.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +35,8 @@ HIDDEN = (256, 256)
 N_CLASSES = 2
 # Parts that a basket's examples are dealt into for scoring.
 SLICES = 8
-# Groups of partitions whose gradients are added first.
-GRADIENT_GROUPS = 64
-# Baskets that are trained together: their weights are broadcast each step.
-MAX_BASKETS_PER_PASS = 64
+# Examples that one task holds in training.
+ROWS_PER_SLICE = 8192
 
 # Default Adam settings of the direction trainer, and the usual epsilon.
 LEARNING_RATE = 0.001
@@ -102,22 +96,6 @@ def weights_frame(spark: SparkSession, nets: dict[str, Net]) -> DataFrame:
     return spark.createDataFrame(rows_from_nets(nets), WEIGHT_SCHEMA)
 
 
-def basket_passes(weights: DataFrame, max_per_pass: int = MAX_BASKETS_PER_PASS) -> list[list[str]]:
-    """Baskets that have weights, split into groups small enough to broadcast."""
-    names = sorted(r["basket"] for r in weights.select("basket").distinct().collect())
-    return [names[i : i + max_per_pass] for i in range(0, len(names), max_per_pass)]
-
-
-def load_nets(weights: DataFrame, baskets: list[str]) -> dict[str, Net]:
-    """Collect the weights of the given baskets (a bounded, model-sized set).
-
-    The rows travel as Arrow and become one matrix per layer with a single
-    reshape, instead of one Python object per weight.
-    """
-    table = weights.where(F.col("basket").isin(baskets)).select("basket", "layer", "unit", "w", "b").toArrow()
-    return nets_from_arrow(table)
-
-
 def nets_from_arrow(table) -> dict[str, Net]:
     """Matrices per basket from an Arrow table of weight rows."""
     pdf = table.select(["basket", "layer", "unit", "b"]).to_pandas()
@@ -229,10 +207,6 @@ def fit_in_process(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, steps
 # ---------------------------------------------------------------- Spark jobs
 
 
-def _features_matrix(col: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_numpy()])
-
-
 def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], slices: int = SLICES) -> DataFrame:
     """``keep`` columns plus ``logits`` for every example whose basket has weights.
 
@@ -252,9 +226,7 @@ def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], slic
         if rows.num_rows == 0 or net_rows.num_rows == 0:
             return pa.Table.from_pylist([], schema=arrow_schema)
         (net,) = nets_from_arrow(net_rows).values()
-        features = rows.column("features").combine_chunks()
-        X = features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(features), -1)
-        logits, _, _ = forward(net, X)
+        logits, _, _ = forward(net, _matrix(rows.column("features")))
         ends = pa.array(np.arange(0, logits.size + 1, N_CLASSES, dtype=np.int32))
         column = pa.ListArray.from_arrays(ends, pa.array(logits.ravel()))
         return pa.table([*(rows.column(c) for c in keep), column], names=[*keep, "logits"])
@@ -282,41 +254,66 @@ def mean_loss(examples: DataFrame, weights: DataFrame) -> DataFrame:
     return scored.groupBy("basket").agg(F.count("*").alias("n"), F.avg(row_loss()).alias("loss"))
 
 
-_GRAD_SCHEMA = T.StructType(
-    [
-        T.StructField("basket", T.StringType()),
-        T.StructField("layer", T.IntegerType()),
-        T.StructField("unit", T.IntegerType()),
-        T.StructField("gw", T.ArrayType(T.DoubleType())),
-        T.StructField("gb", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("loss", T.DoubleType()),
-    ]
+_UNIT = ["basket", "layer", "unit"]
+_SUMS = pa.schema(
+    [("basket", pa.string()), ("layer", pa.int32()), ("unit", pa.int32())]
+    + [("g", pa.list_(pa.float64())), ("n", pa.int64()), ("loss", pa.float64())]
 )
 
 
-def _partition_gradients(nets):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = nets.value
-        acc: dict[str, list] = {}
-        for pdf in batches:
-            for basket, rows in pdf.groupby("basket", sort=False):
-                X = _features_matrix(rows["features"])
-                y = rows["result"].to_numpy(dtype=np.int64)
-                grads, loss = gradient_sums(table[basket], X, y)
-                if basket in acc:
-                    old, n, total = acc[basket]
-                    acc[basket] = ([(a + c, b + d) for (a, b), (c, d) in zip(old, grads)], n + len(y), total + loss)
-                else:
-                    acc[basket] = (grads, len(y), loss)
-        for basket, (grads, n, loss) in acc.items():
-            recs = []
-            for layer, (gW, gb) in enumerate(grads):
-                for j in range(gW.shape[0]):
-                    recs.append((basket, layer, j, gW[j], float(gb[j]), n, loss))
-            yield pd.DataFrame.from_records(recs, columns=["basket", "layer", "unit", "gw", "gb", "n", "loss"])
-
-    return run
+def deal(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training examples in slices of about ``ROWS_PER_SLICE``, and the slices of each basket.
+
+    The examples are stored once, below the shared folder, since every step reads
+    them again.
+    """
+    ensure_rdd_checkpoint_dir(examples.sparkSession)
+    stored = examples.select("basket", "features", "result").checkpoint()
+    slices = stored.groupBy("basket").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int").alias("slices"), F.max(F.size("features")).alias("width")).checkpoint()
+    numbered = stored.withColumn("_row", F.monotonically_increasing_id()).join(slices, "basket")
+    dealt = numbered.select("basket", "features", "result", F.pmod("_row", "slices").cast("int").alias("_slice"))
+    return dealt.repartition("basket", "_slice"), slices
+
+
+def _with_bias(weights: DataFrame) -> DataFrame:
+    """``p``: a unit's weights followed by its bias."""
+    return weights.select(*_UNIT, F.concat("w", F.array("b")).alias("p"))
+
+
+def _without_bias(units: DataFrame, column: str, w: str = "w", b: str = "b") -> DataFrame:
+    """The weights and the bias of ``column`` in columns of their own."""
+    return units.withColumn(w, F.slice(column, F.lit(1), F.size(column) - 1)).withColumn(b, F.element_at(column, -1)).drop(column)
+
+
+def gradients(dealt: DataFrame, slices: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per unit of each basket with examples and weights: the gradient of the mean
+    loss (``g``, the bias last), the number of examples ``n``, and the mean ``loss``."""
+    ship_package(dealt.sparkSession)
+    copies = weights.join(slices, "basket").select(*_UNIT, "w", "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("_slice"))
+
+    def add(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
+        if rows.num_rows == 0 or net_rows.num_rows == 0:
+            return _SUMS.empty_table()
+        ((basket, net),) = nets_from_arrow(net_rows).items()
+        grads, loss = gradient_sums(net, _matrix(rows.column("features")), rows.column("result").to_numpy().astype(np.int64))
+        full = [np.column_stack([gW, gb]) for gW, gb in grads]
+        units = [len(g) for g in full]
+        ends = np.cumsum([0, *(g.shape[1] for g in full for _ in g)], dtype=np.int32)
+        g = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([g.ravel() for g in full])))
+        total = len(g)
+        layer = np.repeat(np.arange(len(units), dtype=np.int32), units)
+        unit = np.concatenate([np.arange(n, dtype=np.int32) for n in units])
+        return pa.table([pa.array([basket] * total), pa.array(layer), pa.array(unit), g, pa.array(np.full(total, rows.num_rows)), pa.array(np.full(total, loss))], schema=_SUMS)
+
+    keys = ["basket", "_slice"]
+    parts = dealt.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(add, "basket string, layer int, unit int, g array<double>, n bigint, loss double")
+    summed = parts.groupBy(*_UNIT).agg(_sum_arrays("g").alias("g"), F.sum("n").alias("n"), F.sum("loss").alias("loss"))
+    return summed.select(*_UNIT, F.transform("g", lambda v: v / F.col("n")).alias("g"), "n", (F.col("loss") / F.col("n")).alias("loss"))
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    features = features.combine_chunks()
+    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(features), -1)
 
 
 def _sum_arrays(col: str):
@@ -324,123 +321,66 @@ def _sum_arrays(col: str):
     return F.aggregate(F.slice(lst, 2, F.greatest(F.size(lst) - 1, F.lit(0))), lst[0], lambda a, x: F.zip_with(a, x, lambda p, q: p + q))
 
 
-def gradient_frame(examples: DataFrame, nets_bc) -> DataFrame:
-    """Mean-loss gradient rows ``(basket, layer, unit, gw, gb, n, loss)``."""
-    ship_package(examples.sparkSession)
-    partial = examples.select("basket", "features", "result").mapInPandas(_partition_gradients(nets_bc), _GRAD_SCHEMA)
-    sums = [_sum_arrays("gw").alias("gw"), F.sum("gb").alias("gb"), F.sum("n").alias("n"), F.sum("loss").alias("loss")]
-    # Two levels, so that no task gathers the arrays of all partitions.
-    groups = partial.withColumn("_group", F.spark_partition_id() % GRADIENT_GROUPS)
-    summed = groups.groupBy("basket", "layer", "unit", "_group").agg(*sums).groupBy("basket", "layer", "unit").agg(*sums)
-    return summed.select(
-        "basket",
-        "layer",
-        "unit",
-        F.transform("gw", lambda v: v / F.col("n")).alias("gw"),
-        (F.col("gb") / F.col("n")).alias("gb"),
-        "n",
-        (F.col("loss") / F.col("n")).alias("loss"),
-    )
-
-
 def loss_gradient(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """Exact gradient of each basket's mean cross-entropy at ``weights``."""
-    spark = examples.sparkSession
-    out = []
-    for group in basket_passes(weights):
-        nets = spark.sparkContext.broadcast(load_nets(weights, group))
-        out.append(gradient_frame(examples.where(F.col("basket").isin(group)), nets).select("basket", "layer", "unit", "gw", "gb"))
-    if not out:
-        return spark.createDataFrame([], "basket string, layer int, unit int, gw array<double>, gb double")
-    return reduce(DataFrame.unionByName, out)
+    return _without_bias(gradients(*deal(examples), weights), "g", "gw", "gb").select(*_UNIT, "gw", "gb")
 
 
-def _grads_to_arrays(rows, nets: dict[str, Net]) -> tuple[dict[str, list], dict[str, float]]:
-    grads: dict[str, list] = {b: [(np.zeros_like(W), np.zeros_like(bb)) for W, bb in net] for b, net in nets.items()}
-    losses: dict[str, float] = {}
-    for r in rows:
-        gW, gb = grads[r["basket"]][r["layer"]]
-        gW[r["unit"]] = np.asarray(r["gw"])
-        gb[r["unit"]] = r["gb"]
-        losses[r["basket"]] = r["loss"]
-    return grads, losses
+def adam(dealt: DataFrame, slices: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Full-batch Adam from ``weights``, for every basket with weights and examples.
 
-
-def cache_examples(examples: DataFrame) -> DataFrame:
-    """Write the examples to the shared checkpoint folder once, since every
-    optimiser step reads them again."""
-    ensure_rdd_checkpoint_dir(examples.sparkSession)
-    return examples.select("basket", "features", "result").checkpoint(eager=True)
-
-
-def adam(
-    examples: DataFrame,
-    start: dict[str, Net],
-    steps: int = STEPS,
-    lr: float = LEARNING_RATE,
-    beta1: float = BETA1,
-    beta2: float = BETA2,
-    eps: float = EPSILON,
-) -> tuple[dict[str, Net], dict[str, float]]:
-    """Full-batch Adam from ``start``; returns the final nets and mean losses.
-
-    Each step is one distributed pass over the (cached) examples of the
-    baskets in ``start``. Only parameters and gradients meet on the driver.
+    Weights and moments are one table, which each step replaces. It is written
+    below the shared folder, so a lost executor repeats one step at most.
     """
-    spark = examples.sparkSession
-    data = examples.where(F.col("basket").isin(list(start))).persist()
-    nets = {b: [(W.copy(), bb.copy()) for W, bb in net] for b, net in start.items()}
-    m, v = ({b: zeros_like(net) for b, net in nets.items()} for _ in range(2))
+    ship_package(dealt.sparkSession)
+    zeros = F.transform("p", lambda _: F.lit(0.0))
+    state = _with_bias(weights).select("*", zeros.alias("m"), zeros.alias("v"))
+
+    def update(t: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                p, m, v, g = (batch.column(c).flatten().to_numpy(zero_copy_only=False).copy() for c in ("p", "m", "v", "g"))
+                adam_step([(p,)], [(g,)], [(m,)], [(v,)], t)
+                ends = pa.array(np.cumsum([0, *batch.column("p").value_lengths().to_pylist()], dtype=np.int32))
+                changed = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (p, m, v)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _UNIT), *changed], names=[*_UNIT, "p", "m", "v"])
+
+        return run
+
+    data = dealt.persist()
     try:
         for t in range(1, steps + 1):
-            bc = spark.sparkContext.broadcast(nets)
-            rows = gradient_frame(data, bc).collect()
-            bc.unpersist()
-            grads, _ = _grads_to_arrays(rows, nets)
-            for b in nets:
-                adam_step(nets[b], grads[b], m[b], v[b], t, lr, beta1, beta2, eps)
-        losses = {r["basket"]: r["loss"] for r in mean_loss(data, weights_frame(spark, nets)).collect()}
+            found = gradients(data, slices, _without_bias(state.drop("m", "v"), "p")).select(*_UNIT, "g")
+            state = state.hint("merge").join(found, _UNIT).mapInArrow(update(t), state.schema).checkpoint()
     finally:
         data.unpersist()
-    return nets, losses
-
-
-def adam_in_passes(examples: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Adam from stored weights for every basket with weights and examples."""
-    spark = examples.sparkSession
-    examples = cache_examples(examples)
-    present = {r["basket"] for r in examples.select("basket").distinct().collect()}
-    rows = []
-    for group in basket_passes(weights):
-        group = [b for b in group if b in present]
-        if not group:
-            continue
-        nets, losses = adam(examples, load_nets(weights, group), steps)
-        for rec in rows_from_nets(nets):
-            rows.append((*rec, losses[rec[0]]))
-    schema = T.StructType(list(WEIGHT_SCHEMA.fields) + [T.StructField("loss", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
-
-
-def train(
-    examples: DataFrame,
-    seed: int = 7,
-    steps: int = STEPS,
-    hidden=HIDDEN,
-    max_per_pass: int = MAX_BASKETS_PER_PASS,
-) -> dict[str, Net]:
-    """Train one network per basket present in ``examples`` from seeded
-    Glorot-uniform weights; baskets share each pass over the data."""
-    examples = cache_examples(examples)
-    info = examples.groupBy("basket").agg(F.count("*").alias("n"), F.max(F.size("features")).alias("width")).collect()
-    if not info:
-        raise ValueError("no training examples: cannot fit a direction network on an empty table")
-    sizes = {r["basket"]: int(r["width"]) for r in info}
-    names = sorted(sizes)
-    trained: dict[str, Net] = {}
-    for i in range(0, len(names), max_per_pass):
-        group = names[i : i + max_per_pass]
-        start = {b: glorot_net(basket_rng(seed, b), sizes[b], hidden) for b in group}
-        nets, _ = adam(examples, start, steps)
-        trained.update(nets)
-    return trained
+    return _without_bias(state.drop("m", "v"), "p").select(*WEIGHT_SCHEMA.names)
+
+
+def adam_steps(examples: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
+    """The weights after ``steps`` of Adam, with each basket's mean loss at them."""
+    dealt, slices = deal(examples)
+    final = adam(dealt, slices, weights, steps)
+    return final.join(gradients(dealt, slices, final).select(*_UNIT, "loss"), _UNIT)
+
+
+def seeded_weights(widths: DataFrame, seed: int, hidden=HIDDEN) -> DataFrame:
+    """Glorot-uniform weights for every ``basket`` and its input ``width``."""
+    ship_package(widths.sparkSession)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for basket, width in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = rows_from_nets({basket: glorot_net(basket_rng(seed, basket), width, hidden)})
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    schema = to_arrow_schema(WEIGHT_SCHEMA)
+    return widths.select("basket", "width").mapInArrow(draw, WEIGHT_SCHEMA)
+
+
+def train(examples: DataFrame, seed: int = 7, steps: int = STEPS, hidden=HIDDEN) -> DataFrame:
+    """Weights of one network per basket in ``examples``, trained from seeded
+    Glorot-uniform ones. Without examples there are none."""
+    dealt, slices = deal(examples)
+    start = seeded_weights(slices, seed, hidden)
+    return start if slices.isEmpty() else adam(dealt, slices, start, steps)

@@ -9,6 +9,8 @@ text, one column per feature named ``"0"`` .. ``"149"``, and the label.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.param.shared import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import format_time
-from trendcast.operators.classifier import DirectionNetworkClassifier, DirectionNetworkModel
+from trendcast.operators.classifier import DirectionNetworkClassifier, DirectionNetworkModel, per_basket
 
 WIDTH = 150
 
@@ -78,17 +80,18 @@ def fit_pipeline(wide: DataFrame, width: int = WIDTH, seed: int = 7) -> Pipeline
 def save_pipelines(fitted: PipelineModel, root: str) -> dict[str, str]:
     """Save each basket's whole pipeline at ``root/<basket>``, overwriting; return the paths."""
     *stages, model = fitted.stages
-    paths = {basket: f"{root}/{basket}" for basket in sorted(model.nets)}
-    for basket, path in paths.items():
-        PipelineModel([*stages, DirectionNetworkModel({basket: model.nets[basket]})]).write().overwrite().save(path)
+    paths = {}
+    for basket, own in per_basket(model).items():
+        paths[basket] = f"{root}/{basket}"
+        PipelineModel([*stages, own]).write().overwrite().save(paths[basket])
     return paths
 
 
 def load_pipelines(paths: dict[str, str]) -> PipelineModel:
     """The pipelines saved at the given paths, joined so that they score all baskets in one pass."""
     loaded = [PipelineModel.load(path).stages for path in paths.values()]
-    nets = {basket: net for stages in loaded for basket, net in stages[-1].nets.items()}
-    return PipelineModel([*loaded[0][:-1], DirectionNetworkModel(nets)])
+    weights = reduce(DataFrame.unionByName, [stages[-1].weights for stages in loaded])
+    return PipelineModel([*loaded[0][:-1], DirectionNetworkModel(weights)])
 
 
 def one_hot_labels(examples: DataFrame, label: str = "result") -> DataFrame:

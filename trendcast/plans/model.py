@@ -17,10 +17,10 @@ from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
 from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
-from trendcast.operators.wide import examples_wide, fit_pipeline, load_pipelines, save_pipelines
+from trendcast.operators.wide import export_examples_wide, fit_pipeline, load_pipelines, save_pipelines
 from trendcast.plans.daily import asof_examples, baskets, refreshed_bars, training_examples
 from trendcast.plans.feed import feed_records
-from trendcast.plans.ticks import intraday_position_examples, minute_closes
+from trendcast.plans.ticks import intraday_position_examples, minute_closes, read_wide
 from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources import feed_store
 from trendcast.sources.tables import read_table
@@ -61,22 +61,20 @@ def loss_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def adam_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty full-batch Adam steps from the stored weights, with the final weights and loss."""
-    return nn.adam_in_passes(training_examples(spark, tables_dir), net_weights(spark, tables_dir))
+    return nn.adam_steps(training_examples(spark, tables_dir), net_weights(spark, tables_dir))
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, basket: str = "tech", seed: int = DEFAULT_SEED) -> DataFrame:
     """Train one basket's network from seeded weights; returns its weights."""
     examples = training_examples(spark, tables_dir).where(F.col("basket") == basket)
-    model = clf.DirectionNetworkClassifier(seed=seed).fit(examples)
-    return model.weights(spark)
+    return clf.DirectionNetworkClassifier(seed=seed).fit(examples).weights
 
 
 def _train_and_save(spark: SparkSession, tables_dir: str, out: str, seed: int = DEFAULT_SEED) -> dict[str, str]:
     """Train a model per basket with examples, save each, and record the
     baskets skipped for lack of examples beside the models."""
     examples = training_examples(spark, tables_dir)
-    model = clf.DirectionNetworkClassifier(seed=seed).fit(examples)
-    paths = clf.save_per_basket(model, f"{out}/models")
+    paths = clf.save_per_basket(clf.DirectionNetworkModel(nn.train(examples, seed)), f"{out}/models")
     all_baskets = baskets(spark, tables_dir).select("basket").distinct()
     trained = spark.createDataFrame([(b,) for b in paths], "basket string")
     all_baskets.join(trained, "basket", "left_anti").withColumn(
@@ -93,24 +91,25 @@ def train_basket_models(spark: SparkSession, tables_dir: str, store: str | None
     """
     out = run_dir(spark, "train_basket_models", store)
     paths = _train_and_save(spark, tables_dir, out)
-    return clf.load_per_basket(paths).weights(spark)
+    return clf.read_weights(spark, list(paths.values()))
 
 
 def score_with_saved_models(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """Score the intraday examples with the models that an earlier run saved in ``store``."""
     names = [r.basket for r in baskets(spark, tables_dir).select("basket").distinct().collect()]
     skipped = {r.basket for r in spark.read.parquet(f"{store}/skipped").collect()}
-    model = clf.load_per_basket({b: f"{store}/models/{b}" for b in names if b not in skipped})
+    model = clf.load_per_basket(spark, {b: f"{store}/models/{b}" for b in names if b not in skipped})
     s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 
 
 def train_pipeline_wide(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Fit one pipeline per basket on its wide minute examples, save it, and score with the reloaded one."""
-    ensure_rdd_checkpoint_dir(spark)
-    table = examples_wide(intraday_position_examples(spark, tables_dir)).checkpoint()
+    out = run_dir(spark, "train_pipeline_wide", store)
+    export_examples_wide(intraday_position_examples(spark, tables_dir), f"{out}/wide")
+    table = read_wide(spark, f"{out}/wide")
     fitted = fit_pipeline(table, seed=DEFAULT_SEED)
-    reloaded = load_pipelines(save_pipelines(fitted, f"{run_dir(spark, 'train_pipeline_wide', store)}/pipelines"))
+    reloaded = load_pipelines(save_pipelines(fitted, f"{out}/pipelines"))
     before = fitted.transform(table).select("basket", "timestamp", F.col("prediction").alias("predicted_before"))
     pack, *rest = reloaded.stages
     packed = pack.transform(table).withColumn("inputs", F.col("features"))
@@ -121,9 +120,9 @@ def train_pipeline_wide(spark: SparkSession, tables_dir: str, store: str | None
 def _saved_model_from_table(spark: SparkSession, tables_dir: str, job: str) -> clf.DirectionNetworkModel:
     """Save each basket's stored weights as a model, overwriting, and load it back."""
     out = run_dir(spark, job)
-    model = clf.model_from_weights(net_weights(spark, tables_dir))
+    model = clf.DirectionNetworkModel(net_weights(spark, tables_dir))
     paths = clf.save_per_basket(model, f"{out}/models")
-    return clf.load_per_basket(paths)
+    return clf.load_per_basket(spark, paths)
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +218,7 @@ def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None =
     out = run_dir(spark, "forecast_new_days")
     if models is None:
         models = f"{out}/models"
-        clf.save_per_basket(clf.model_from_weights(net_weights(spark, tables_dir)), models)
+        clf.save_per_basket(clf.DirectionNetworkModel(net_weights(spark, tables_dir)), models)
         weights = read_or_empty(spark, f"{models}/*/weights", nn.WEIGHT_SCHEMA)
     else:
         weights = spark.read.schema(nn.WEIGHT_SCHEMA).parquet(f"{models}/*/weights")
@@ -245,7 +244,7 @@ def train_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train per-basket networks on daily history, save them, and score the intraday examples with the saved models."""
     out = run_dir(spark, "train_then_score")
     paths = _train_and_save(spark, tables_dir, out)
-    model = clf.load_per_basket(paths)
+    model = clf.load_per_basket(spark, paths)
     s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
     return s.select("basket", "r", "as_of_ts", "predicted", "result")
 
