@@ -308,3 +308,25 @@ def test_publishing_goes_on_after_a_stop(spark, sf01, tmp_path):
     assert len(got) == len(want) and set(got) == want
     newest = spark.read.parquet(f"{tmp_path}/feed__newest_bars/version={2:012d}")
     assert newest.groupBy("symbol").count().where("count > 11").isEmpty()
+
+
+def test_stop_between_writing_and_committing_repeats_no_prediction(spark, sf001, tmp_path):
+    """The batch is in the table but its commit is lost, as when the driver dies in between."""
+    from trendcast.plans import daily as dplans
+
+    trades = ticks.clean_trades(spark, sf001).drop("n_copies")
+    arrived, root = f"{tmp_path}/arrived", f"{tmp_path}/out"
+    for lot in ("ts < '2025-12-15'", "ts >= '2025-12-15'"):
+        trades.where(lot).coalesce(1).write.mode("append").parquet(arrived)
+        seen = []
+        for _ in range(2):
+            stream = spark.readStream.schema(trades.schema).parquet(arrived)
+            rows = streams.predict_arrived(spark, stream, dplans.baskets(spark, sf001), model.net_weights(spark, sf001), root).collect()
+            seen.append((sorted(rows), set((tmp_path / "out/predictions").rglob("*.parquet"))))
+            commits = tmp_path / "out/_cp/predictions/commits"
+            last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+            if len(seen) == 1:
+                for name in (f"{last}", f".{last}.crc"):
+                    (commits / name).unlink()
+        assert seen[0] == seen[1]
+        assert len({(r.basket, r.as_of_ts) for r in rows}) == len(rows) > 0

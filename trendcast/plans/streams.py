@@ -113,6 +113,21 @@ def stream_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bars(spark, f"{out}/bars")
 
 
+def predict_arrived(spark: SparkSession, trades: DataFrame, basket_members: DataFrame, weights: DataFrame, root: str) -> DataFrame:
+    """Publish the predictions that have become final since the last call, then stop.
+
+    ``trades`` is a stream of clean trades. Its position, the open minutes and the
+    newest bars are kept below ``root``, so a scheduler can call this whenever
+    trades have arrived, also after a failure at any point, and every prediction
+    is published once. Returns all predictions so far.
+    """
+    ship_package(spark)
+    run(sticks.start_bars(spark, trades, "1 minute", MINUTE_DELAY, f"{root}/minute_bars", f"{root}/_cp/minute_bars"))
+    bars = sticks.read_bars_stream(spark, f"{root}/minute_bars")
+    run(sexamples.start_examples(spark, bars, basket_members, f"{root}/predictions", f"{root}/_cp/predictions", weights))
+    return read_or_empty(spark, f"{root}/predictions", sexamples.PREDICTIONS_SCHEMA).drop("batch_id")
+
+
 def _examples(spark: SparkSession, tables_dir: str, job: str, schema: T.StructType) -> DataFrame:
     out = run_dir(spark, job)
     ship_package(spark)

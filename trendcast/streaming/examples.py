@@ -19,7 +19,7 @@ from trendcast.functions.parsing import format_time
 from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.series import LOOKBACK, direction
-from trendcast.streaming.sinks import read_latest_version, replace_table, write_batch_partition
+from trendcast.streaming.sinks import publish_batch_once, read_latest_version, replace_table
 
 # Layouts of the tables start_examples appends to (batch_id is the partition folder).
 EXAMPLES_SCHEMA = T.StructType(
@@ -106,6 +106,9 @@ def start_examples(
     ``with_outcome`` holds each prediction back until its outcome is known, and
     appends it as a complete feed record.
 
+    Files of ``out`` are added and never changed. A batch that is replayed after a
+    stop adds none, so streams that read the table see every row once.
+
     The newest bars of each member are kept beside it, in ``out__newest_bars``.
     """
     members = bk.members(baskets)
@@ -126,7 +129,7 @@ def start_examples(
                 rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
             if with_outcome:
                 rows = complete_records(rows, bars.join(targets, "symbol"), f"{out}__waiting", batch_id)
-            write_batch_partition(rows, out, batch_id)
+            publish_batch_once(rows, out, batch_id, [])
         finally:
             bars.unpersist()
 
