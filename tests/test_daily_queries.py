@@ -29,6 +29,7 @@ CASES = [
     ("example_label_counts", daily.example_label_counts, daily_sql.EXAMPLE_LABEL_COUNTS),
     ("position_gap_audit", daily.position_gap_audit, daily_sql.POSITION_GAP_AUDIT),
     ("refreshed_training_examples", daily.refreshed_training_examples, daily_sql.REFRESHED_TRAINING_EXAMPLES),
+    ("daily_store_changes", daily.daily_store_changes, daily_sql.DAILY_STORE_CHANGES),
     ("incremental_asof_examples", daily.incremental_asof_examples, daily_sql.INCREMENTAL_ASOF_EXAMPLES),
 ]
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -14,6 +16,7 @@ from trendcast.plans import feed as fplans
 from trendcast.plans import model as mplans
 from trendcast.sources import feed_store
 from trendcast.sources.bar_store import append_bars, read_bars, write_bars
+from trendcast.streaming.sinks import publish_batch_once
 
 
 def _rows(df):
@@ -24,7 +27,7 @@ def test_feed_append_twice_adds_nothing(spark, sf01):
     store = os.path.join(tempfile.mkdtemp(prefix="feed-"), "feed")
     existing = fplans.feed_records(spark, sf01)
     feed_store.seed(spark, existing, store)
-    model = mplans.clf.model_from_weights(mplans.net_weights(spark, sf01))
+    model = mplans.clf.DirectionNetworkModel(mplans.net_weights(spark, sf01))
     records = mplans._intraday_records(spark, sf01, model).persist()
     feed_store.append_new(spark, records, store)
     once = feed_store.read_feed(spark, store).count()
@@ -68,3 +71,37 @@ def test_incremental_upsert_rerun_is_unchanged(spark, sf01):
     older = stored.join(cut, "basket").where("as_of_ts < c").drop("c")
     kept = once.join(older.select("basket", "as_of_ts"), ["basket", "as_of_ts"], "left_semi")
     assert _rows(kept) == _rows(older)
+
+
+@pytest.mark.parametrize("job,table", [
+    (dplans.ingest_daily_history, "bars"),
+    (dplans.ingest_missing_symbols, "bars"),
+    (dplans.refresh_daily_history, "bars"),
+    (dplans.incremental_asof_examples, "examples"),
+    (dplans.daily_store_changes, "changes"),
+])
+def test_second_run_on_one_store_leaves_the_same_table(spark, sf001, tmp_path, job, table):
+    first = job(spark, sf001, str(tmp_path)).count()
+    once = _rows(spark.read.parquet(f"{tmp_path}/{table}"))
+    again = job(spark, sf001, str(tmp_path)).count()
+    assert _rows(spark.read.parquet(f"{tmp_path}/{table}")) == once and first > 0
+    assert again == (0 if job is dplans.ingest_missing_symbols else first)
+
+
+def test_stopped_download_run_is_finished_and_old_one_ignored(spark, tmp_path):
+    bars = lambda rows: spark.createDataFrame(rows, "symbol string, day string, close double").selectExpr(
+        "symbol", "cast(day as timestamp_ntz) ts", "close open", "close high", "close low", "close", "1L volume"
+    )
+    runs = [bars([("A", "2024-01-01", 1.0), ("A", "2024-01-02", 2.0)]), bars([("A", "2024-01-02", 2.5), ("B", "2024-01-02", None), ("B", "2024-01-03", 3.0)])]
+    days = [dt.date(2024, 2, 1), dt.date(2024, 2, 2)]
+    store = str(tmp_path)
+    dplans.apply_run(spark, runs[0], store, days[0])
+    # The second run stops once its log is written, before any bar is.
+    publish_batch_once(daily.bar_changes(read_bars(spark, f"{store}/bars"), runs[1]), f"{store}/changes", 20240202, [])
+    for run, day in ((runs[1], days[1]), (runs[0], days[0])):
+        dplans.apply_run(spark, run, store, day)
+    assert _rows(read_bars(spark, f"{store}/bars")) == _rows(runs[1].select(*daily.BAR_COLUMNS))
+    log = spark.read.parquet(f"{store}/changes").where("batch_id = 20240202").collect()
+    assert sorted((r.symbol, r.ts.day, r.change, r.old_close or 0, r.new_close or 0) for r in log) == [
+        ("A", 1, "removed", 1.0, 0), ("A", 2, "revised", 2.0, 2.5), ("B", 2, "added", 0, 0), ("B", 3, "added", 0, 3.0)
+    ]

@@ -159,9 +159,9 @@ def refresh_history(stored: DataFrame, update_lines: DataFrame) -> DataFrame:
     return kept.select(*BAR_COLUMNS).unionByName(incoming)
 
 
-def refresh_summary(stored: DataFrame, update_lines: DataFrame) -> DataFrame:
+def refresh_summary(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per symbol of either side: 'replaced', 'new' or 'kept'."""
-    replaced = incoming_bars(update_lines).select("symbol").distinct().withColumn("incoming", F.lit(True))
+    replaced = incoming.select("symbol").distinct().withColumn("incoming", F.lit(True))
     had = stored.select("symbol").distinct().withColumn("stored", F.lit(True))
     return replaced.join(had, "symbol", "full").select(
         "symbol",
@@ -172,3 +172,32 @@ def refresh_summary(stored: DataFrame, update_lines: DataFrame) -> DataFrame:
 def missing_symbol_bars(stored: DataFrame, update_lines: DataFrame) -> DataFrame:
     """Bars of incoming symbols that have no usable stored history yet."""
     return incoming_bars(update_lines).join(usable_symbols(stored), "symbol", "left_anti")
+
+
+def run_bars(deliveries: DataFrame) -> DataFrame:
+    """The bars that each download run brings, with its ``run_date``.
+
+    A run is all deliveries of one date. Per symbol its latest one counts, of
+    several at the same time the one with the highest ``origin``, and only if it is
+    usable.
+    """
+    keys = ["symbol", "run_date"]
+    arrival = F.struct("fetched_at", "origin")
+    dated = deliveries.withColumn("run_date", F.to_date("fetched_at"))
+    newest = dated.withColumn("_newest", F.max(arrival).over(Window.partitionBy(*keys))).where(arrival == F.col("_newest"))
+    bars = bars_from_lines(newest, extra_keys=("run_date",))
+    return bars.join(bars.where("close is not null").select(*keys).distinct(), keys, "left_semi")
+
+
+def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The days that change when ``incoming`` replaces its symbols' stored bars."""
+    touched = stored.join(incoming.select("symbol").distinct(), "symbol", "left_semi")
+    old = touched.select("symbol", "ts", F.col("close").alias("old_close"), F.lit(True).alias("_old"))
+    new = incoming.select("symbol", "ts", F.col("close").alias("new_close"), F.lit(True).alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(~F.col("old_close").eqNullSafe(F.col("new_close")), "revised")
+    )
+    compared = old.join(new, ["symbol", "ts"], "full").withColumn("change", change)
+    return compared.where("change is not null").select("symbol", "ts", "change", "old_close", "new_close")

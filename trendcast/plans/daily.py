@@ -8,15 +8,22 @@ session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendcast.operators import baskets as bk
 from trendcast.operators import daily, series
 from trendcast.session import run_dir
-from trendcast.sources.bar_store import append_bars, read_bars, write_bars
+from trendcast.sources.bar_store import BARS_SCHEMA, read_bars, write_bars
 from trendcast.sources.tables import read_table
 from trendcast.sources.vendor_csv import read_vendor_files, write_vendor_files
+from trendcast.streaming.sinks import is_published, publish_batch_once, read_or_empty, read_or_none
+
+# Layout of the log of changed days; batch_id is the run's date as a number.
+CHANGES_SCHEMA = "symbol string, ts timestamp_ntz, change string, old_close double, new_close double, batch_id int"
 
 
 def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,9 +60,12 @@ def ingest_stored_files(spark: SparkSession, raw: DataFrame, baskets_df: DataFra
     return f"{out_dir}/bars"
 
 
-def ingest_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the stored vendor files into the bars table (by symbol), with quarantine and load report beside it."""
-    out = run_dir(spark, "ingest_daily_history")
+def ingest_daily_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the stored vendor files into the bars table (by symbol), with quarantine and load report beside it.
+
+    The table is in ``store/bars``, like that of the jobs below, which go on with it.
+    """
+    out = run_dir(spark, "ingest_daily_history", store)
     path = ingest_stored_files(spark, read_table(spark, tables_dir, "daily_quotes"), baskets(spark, tables_dir), out)
     return read_bars(spark, path)
 
@@ -65,29 +75,72 @@ def daily_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.load_report(stored_lines(spark, tables_dir), baskets(spark, tables_dir))
 
 
-def ingest_missing_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append new symbols' bars to a stored bars table; a second run adds nothing."""
+def _kept_bars(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The bars table at ``path``, which starts with the stored vendor files."""
+    if read_or_none(spark, path, BARS_SCHEMA) is None:
+        write_bars(stored_bars(spark, tables_dir), path)
+    return read_bars(spark, path)
+
+
+def ingest_missing_symbols(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Add the bars of symbols without usable history to the bars table; returns those bars.
+
+    A second run on the same ``store`` adds nothing.
+    """
     out = run_dir(spark, "ingest_missing_symbols")
-    store = f"{out}/bars"
-    write_bars(stored_bars(spark, tables_dir), store)
-    before = read_bars(spark, store)
-    new = daily.missing_symbol_bars(before, update_lines(spark, tables_dir))
-    new.write.mode("overwrite").parquet(f"{out}/appended")
-    appended = spark.read.parquet(f"{out}/appended")
-    append_bars(appended, store)
-    return appended.select(*daily.BAR_COLUMNS)
-
-
-def refresh_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite only replaced and new symbols' partitions of the stored bars."""
+    table = f"{run_dir(spark, 'ingest_missing_symbols', store)}/bars"
+    before = _kept_bars(spark, tables_dir, table)
+    daily.missing_symbol_bars(before, update_lines(spark, tables_dir)).write.parquet(f"{out}/added")
+    added = spark.read.schema(BARS_SCHEMA).parquet(f"{out}/added").select(*daily.BAR_COLUMNS)
+    write_bars(added, table)
+    return added
+
+
+def refresh_daily_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the bars of the symbols that a download run brings, and report what became of each symbol.
+
+    Only their partitions are rewritten, and a second run leaves the same table.
+    """
     out = run_dir(spark, "refresh_daily_history")
-    store = f"{out}/bars"
-    write_bars(stored_bars(spark, tables_dir), store)
-    upd = update_lines(spark, tables_dir)
-    current = read_bars(spark, store)
-    daily.refresh_summary(current, upd).write.mode("overwrite").parquet(f"{out}/summary")
-    write_bars(daily.incoming_bars(upd), store)
-    return read_bars(spark, store)
+    folder = run_dir(spark, "refresh_daily_history", store)
+    current = _kept_bars(spark, tables_dir, f"{folder}/bars")
+    daily.incoming_bars(update_lines(spark, tables_dir)).write.parquet(f"{out}/incoming")
+    incoming = spark.read.schema(BARS_SCHEMA).parquet(f"{out}/incoming")
+    daily.refresh_summary(current, incoming).write.mode("overwrite").parquet(f"{folder}/summary")
+    write_bars(incoming, f"{folder}/bars")
+    return read_bars(spark, f"{folder}/bars")
+
+
+def apply_run(spark: SparkSession, incoming: DataFrame, store: str, run_date: date) -> None:
+    """Put a download run's bars into ``store/bars`` and log the days it changed in ``store/changes``.
+
+    The log is written first and marked as applied last. So a run that was stopped
+    is finished when it is applied again, and one that was finished does nothing,
+    even if later runs have followed.
+    """
+    number = int(f"{run_date:%Y%m%d}")
+    if is_published(spark, f"{store}/applied", number):
+        return
+    stored = read_or_empty(spark, f"{store}/bars", BARS_SCHEMA)
+    publish_batch_once(daily.bar_changes(stored, incoming), f"{store}/changes", number, [])
+    write_bars(incoming, f"{store}/bars")
+    publish_batch_once(incoming.groupBy("symbol").count(), f"{store}/applied", number, [])
+
+
+def daily_store_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Apply every download run, by date, to one bars table; returns the days that each run added, revised or removed.
+
+    With a ``store``, runs that it has seen are not applied again.
+    """
+    out, folder = run_dir(spark, "daily_store_changes"), run_dir(spark, "daily_store_changes", store)
+    lines = [source(spark, tables_dir).withColumn("origin", F.lit(k)) for k, source in enumerate((stored_lines, update_lines))]
+    daily.run_bars(lines[0].unionByName(lines[1])).write.partitionBy("run_date").parquet(f"{out}/runs")
+    runs = spark.read.schema(T.StructType([*BARS_SCHEMA, T.StructField("run_date", T.DateType())])).parquet(f"{out}/runs")
+    for (run_date,) in runs.select("run_date").distinct().orderBy("run_date").collect():
+        apply_run(spark, runs.where(F.col("run_date") == run_date), folder, run_date)
+    changes = read_or_empty(spark, f"{folder}/changes", CHANGES_SCHEMA)
+    run_date = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd").alias("run_date")
+    return changes.select(run_date, "symbol", "ts", "change", "old_close", "new_close")
 
 
 def daily_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,29 +276,41 @@ def refreshed_training_examples(spark: SparkSession, tables_dir: str) -> DataFra
     return bk.position_examples(baskets(spark, tables_dir), refreshed_bars(spark, tables_dir))
 
 
-def upsert_asof_examples(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def newest_anchors(stored: DataFrame) -> DataFrame:
+    """Each basket's newest stored anchor, ``_cut``."""
+    return stored.groupBy("basket").agg(F.max("as_of_ts").alias("_cut"))
+
+
+def upsert_asof_examples(stored: DataFrame, fresh: DataFrame, cut: DataFrame | None = None) -> DataFrame:
     """Keep stored rows older than each basket's newest stored anchor; take the
-    fresh rows from that anchor on. Baskets absent from ``stored`` take all."""
-    cut = stored.groupBy("basket").agg(F.max("as_of_ts").alias("_cut"))
+    fresh rows from that anchor on. Baskets absent from ``stored`` take all.
+    ``cut`` gives the anchors if the table has changed since."""
+    cut = newest_anchors(stored) if cut is None else cut
     old = stored.join(cut, "basket").where(F.col("as_of_ts") < F.col("_cut")).drop("_cut")
     new = fresh.join(cut, "basket", "left").where(F.col("_cut").isNull() | (F.col("as_of_ts") >= F.col("_cut"))).drop("_cut")
     return old.unionByName(new)
 
 
-def incremental_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_asof_examples(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Upsert the stored as-of examples table with the examples of a new run.
 
-    The table is partitioned by basket; only baskets with changes are
-    rewritten, and rerunning the job leaves the same table.
+    The table is partitioned by basket. The newest anchors before a download run
+    are kept in ``cuts``, by the run's latest delivery, so that running the job
+    again for the same run leaves the same table.
     """
     b = baskets(spark, tables_dir)
     out = run_dir(spark, "incremental_asof_examples")
-    table = f"{out}/examples"
+    folder = run_dir(spark, "incremental_asof_examples", store)
+    table = f"{folder}/examples"
     first = bk.asof_examples(b, stored_bars(spark, tables_dir))
-    first.write.partitionBy("basket").parquet(table)
+    if read_or_none(spark, table, first.schema) is None:
+        first.write.partitionBy("basket").parquet(table)
     stored = spark.read.schema(first.schema).parquet(table)  # without it, basket "001" would be read as 1
     fresh = bk.asof_examples(b, refreshed_bars(spark, tables_dir))
-    merged = upsert_asof_examples(stored, fresh)
+    latest = read_table(spark, tables_dir, "daily_updates").agg(F.max("fetched_at").cast("timestamp").cast("bigint")).first()[0] or 0
+    publish_batch_once(newest_anchors(stored), f"{folder}/cuts", latest, [])
+    cut = spark.read.schema("basket string, _cut timestamp_ntz").parquet(f"{folder}/cuts/batch_id={latest}")
+    merged = upsert_asof_examples(stored, fresh, cut)
     staged = f"{out}/staged"
     merged.write.mode("overwrite").parquet(staged)
     (

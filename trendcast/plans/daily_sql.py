@@ -298,3 +298,22 @@ TARGET_SERIES = f"""
 SELECT basket, symbol, ts, close
 FROM (SELECT DISTINCT basket, symbol FROM baskets WHERE is_target) JOIN ({INGEST_DAILY_HISTORY}) USING (symbol)
 """
+
+# A run's bars replace those of the last run before that had usable bars of the symbol.
+DAILY_STORE_CHANGES = "WITH " + lines_cte() + "," + lines_cte("daily_updates", "ulines") + r""",
+deliveries AS (SELECT *, fetched_at::DATE AS run_date, 0 AS origin FROM qlines
+               UNION ALL SELECT *, fetched_at::DATE, 1 FROM ulines),
+newest AS (SELECT * FROM deliveries
+           QUALIFY rank() OVER (PARTITION BY symbol, run_date ORDER BY fetched_at DESC, origin DESC) = 1),
+brought AS (SELECT run_date, symbol, ts, close FROM newest WHERE is_bar
+            QUALIFY row_number() OVER (PARTITION BY run_date, symbol, ts ORDER BY line_no) = 1),
+usable AS (SELECT symbol, run_date, lag(run_date) OVER (PARTITION BY symbol ORDER BY run_date) AS before
+           FROM brought GROUP BY symbol, run_date HAVING count(close) > 0),
+n AS (SELECT u.run_date, b.symbol, b.ts, b.close FROM usable u JOIN brought b ON b.symbol = u.symbol AND b.run_date = u.run_date),
+o AS (SELECT u.run_date, b.symbol, b.ts, b.close FROM usable u JOIN brought b ON b.symbol = u.symbol AND b.run_date = u.before)
+SELECT coalesce(n.run_date, o.run_date) AS run_date, coalesce(n.symbol, o.symbol) AS symbol, coalesce(n.ts, o.ts) AS ts,
+       CASE WHEN o.symbol IS NULL THEN 'added' WHEN n.symbol IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       o.close AS old_close, n.close AS new_close
+FROM n FULL JOIN o ON n.run_date = o.run_date AND n.symbol = o.symbol AND n.ts = o.ts
+WHERE o.symbol IS NULL OR n.symbol IS NULL OR n.close IS DISTINCT FROM o.close
+"""

@@ -44,6 +44,18 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partiti
     )
 
 
+def _batch_path(spark: SparkSession, path: str, batch_id: int):
+    """The folder of a published batch, and its file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={int(batch_id)}")
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_published(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether :func:`publish_batch_once` has added ``batch_id``."""
+    target, files = _batch_path(spark, path, batch_id)
+    return files.exists(target)
+
+
 def publish_batch_once(df: DataFrame, path: str, batch_id: int, partition_cols: list[str]) -> None:
     """Add ``df`` to the table at ``path`` unless ``batch_id`` is there already.
 
@@ -52,15 +64,13 @@ def publish_batch_once(df: DataFrame, path: str, batch_id: int, partition_cols:
     shows streams that read the table one set of files.
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={int(batch_id)}")
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target, files = _batch_path(spark, path, batch_id)
     if files.exists(target):
         return
     staged = f"{path}__staging/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_cols).parquet(staged)
     files.mkdirs(target.getParent())
-    if not files.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+    if not files.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), target):
         raise OSError(f"batch {batch_id} could not be moved to {target}")
 
 
