@@ -23,7 +23,7 @@ from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 # Shards have half to one and a half times this much text, unless a task has less.
 SHARD_BYTES = 3 << 23
-# The last pass holds the text beside the hashes, so it takes smaller pieces.
+# Passes that only count, and so gain nothing from large shards, take smaller ones.
 COUNT_BYTES = 1 << 23
 # Bits of a filter of phrases, for each of them and at most.
 BITS_PER_PHRASE = 256
@@ -144,7 +144,9 @@ def _filter(found: DataFrame) -> np.ndarray:
 def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes have their bit set in a filter."""
     at = hashes >> np.uint64(65 - (len(table) * 64).bit_length())
-    return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    octets = table.astype("<u8", copy=False).view(np.uint8)[at >> np.uint64(3)]
+    at &= np.uint64(7)
+    return (octets >> at.astype(np.uint8)) & 1 == 1
 
 
 def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, longest: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -156,7 +158,7 @@ def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, lo
     languages = sorted(totals)
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, languages, shard_bytes):
+        for shard in _shards(batches, languages, min(shard_bytes, COUNT_BYTES)):
             found = []
 
             def keep(size: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
