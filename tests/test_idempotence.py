@@ -105,3 +105,24 @@ def test_stopped_download_run_is_finished_and_old_one_ignored(spark, tmp_path):
     assert sorted((r.symbol, r.ts.day, r.change, r.old_close or 0, r.new_close or 0) for r in log) == [
         ("A", 1, "removed", 1.0, 0), ("A", 2, "revised", 2.0, 2.5), ("B", 2, "added", 0, 0), ("B", 3, "added", 0, 3.0)
     ]
+
+
+def test_publishers_that_meet_store_each_record_once(spark, tmp_path, monkeypatch):
+    """While one publisher has its records ready, another commits some of them, and a third has stopped midway."""
+    feed = f"{tmp_path}/feed"
+    rows = [("b", f"2024-01-01 09:{m:02}:00", m % 2, 1, 1.5) for m in range(6)]
+    records = spark.createDataFrame(rows, "basket string, date string, predict int, result int, price double")
+    feed_store.seed(spark, records.limit(0).unionByName(spark.createDataFrame(rows[:1], records.schema)), feed)
+    feed_store._stage(records, feed)
+    commit, overtaken = feed_store._commit, []
+
+    def late(spark, staged, path, number):
+        if not overtaken:
+            overtaken.append(number)
+            feed_store.append_new(spark, spark.createDataFrame(rows[:4], records.schema), path)
+        return commit(spark, staged, path, number)
+
+    monkeypatch.setattr(feed_store, "_commit", late)
+    feed_store.append_new(spark, records, feed)
+    got = feed_store.read_feed(spark, feed).select(*records.columns).collect()
+    assert overtaken == [1] and sorted(map(tuple, got)) == rows

@@ -18,6 +18,7 @@ CASES = [
     ("model_save_load", model.model_save_load, model_sql.MODEL_SAVE_LOAD),
     ("score_and_publish", model.score_and_publish, model_sql.SCORE_AND_PUBLISH),
     ("feed_append", model.feed_append, model_sql.FEED_APPEND),
+    ("publish_concurrently", model.publish_concurrently, model_sql.PUBLISH_CONCURRENTLY),
     ("basket_vote", model.basket_vote, model_sql.BASKET_VOTE),
     ("score_asof_examples", model.score_asof_examples, model_sql.SCORE_ASOF_EXAMPLES),
     ("forecast_new_days", model.forecast_new_days, model_sql.FORECAST_NEW_DAYS),

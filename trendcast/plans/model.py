@@ -6,6 +6,8 @@ are saved below the session's shared folder, one path per basket.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +191,19 @@ def feed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fresh
 
 
+def publish_concurrently(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed after two publishers have appended the same new records at the same time."""
+    out = run_dir(spark, "publish_concurrently")
+    model = _saved_model_from_table(spark, tables_dir, "publish_concurrently_models")
+    _intraday_records(spark, tables_dir, model).write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    feed_store.seed(spark, feed_records(spark, tables_dir), f"{out}/feed")
+    with ThreadPoolExecutor(2) as publishers:
+        for done in [publishers.submit(feed_store.append_new, spark, records, f"{out}/feed") for _ in range(2)]:
+            done.result()
+    return feed_store.read_feed(spark, f"{out}/feed").select("basket", "date", "predict", "result", "price")
+
+
 def basket_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One majority forecast per target and minute from all baskets that forecast it; a tie is a fall."""
     targets = bk.members(baskets(spark, tables_dir)).where("is_target").select("basket", F.col("symbol").alias("target"))

@@ -51,6 +51,9 @@ WHERE (basket, strptime(date, '%Y-%m-%d %H:%M:%S')) NOT IN (SELECT (basket, ts)
 """
 )
 
+# Two publishers with the same records leave what one would.
+PUBLISH_CONCURRENTLY = FEED_APPEND + "UNION ALL SELECT basket, date, predict, result, price FROM feed"
+
 ASOF_SCORED = (
     "WITH "
     + MINUTE_SERIES
