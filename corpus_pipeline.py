@@ -8,7 +8,6 @@ the last return the columns of the input table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendcast.llm import decontamination, lines, packing, simhash, toxicity
 from trendcast.llm.queries import held_out, tokenizer_path
