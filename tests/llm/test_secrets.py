@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+import time
 
 from tests.llm.rows import corpus, frame
 from trendcast.llm.secrets import find_secrets
@@ -40,5 +41,32 @@ def test_random_tokens_are_told_from_text(spark):
     assert sum(got[1000 + k] == ["random"] for k in range(200)) < 10
 
 
+def test_names_in_code_are_no_secrets(spark):
+    names = [f"{verb}User{noun}ById{k:02}From{place}" for k in range(10) for verb in ("get", "delete") for noun in ("Account", "Order") for place in ("Database", "Cache")]
+    chance = random.Random(3)
+    keys = [base64.b64encode(chance.randbytes(30)).decode() for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(f"call {token} now" for token in names + keys)), "doc_id int, text string")
+    got = {r.doc_id: len(r.spans) for r in find_secrets(docs).collect()}
+    assert sum(got[k] for k in range(80)) == 0
+    assert sum(got[80 + k] for k in range(80)) > 70
+
+
+def test_text_with_many_matches(spark):
+    """50,000 made-up hashes and keys, some of them assigned: the time must not grow with their square."""
+    chance = random.Random(4)
+    keys = [base64.b64encode(chance.randbytes(24)).decode() for _ in range(10_000)]
+    text = " ".join(chance.choice(["", "token=", "x."]) + key for key in keys) + " " + " ".join(chance.randbytes(16).hex() for _ in range(40_000))
+    began = time.monotonic()
+    (row,) = find_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert time.monotonic() - began < 60
+    base = [tuple(s) for s in row.spans if s.kind != "random"]
+    assert base == plain(text) and len(base) > 40_000
+    taken = bytearray(len(text))
+    for start, end, _ in base:
+        taken[start:end] = b"x" * (end - start)
+    more = [s for s in row.spans if s.kind == "random"]
+    assert len(more) > 5_000 and not any(any(taken[s.start : s.end]) for s in more)
+
+
 def test_no_rows(spark):
     assert find_secrets(frame(spark, corpus(n=3)).limit(0)).count() == 0

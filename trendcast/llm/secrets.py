@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendcast.llm.columns import let
+from trendcast.llm.columns import let, running
 from trendcast.session import ensure_rdd_checkpoint_dir
 
 # Kind and pattern. The base kinds are reported wherever they match.
@@ -24,6 +24,10 @@ ENCODINGS = [
     ("base64", "^[A-Za-z0-9+/_-]+=*$", UPPER + LOWER + DIGITS + "+/"),
 ]
 FALSE_DISCOVERY = 0.01
+# Parts of names in program code, such as "get", "User" or "value", and the share of
+# a mixed token that they fill if it is a name. Random ones rarely reach half of it.
+NAME_PART = "[A-Z]?[a-z]{3,}"
+NAME_SHARE = 0.6
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -32,13 +36,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(found: Column) -> Column:
         pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
-
-        def add(done: Column, pair: Column) -> Column:
-            start = done["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
-
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add, lambda done: done["found"])
+        ends = running(F.transform(pairs, lambda x: F.length(x["gap"]) + F.length(x["value"])), F.lit(0), lambda a, b: a + b)
+        return F.zip_with(ends, found, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(placed(found)))
 
@@ -79,13 +78,37 @@ def randomness(token: Column, alphabet: str) -> Column:
         mean = (k + 1) / 2
         product = F.aggregate(next_to, F.lit(0.0), lambda sum, x: sum + (x["a"] - mean) * (x["b"] - mean))
         serial = product / ((k * k - 1) / 12) / F.sqrt(n - 1)
-        total = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2)) + runs * runs + serial * serial
+        total = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2)) + F.pow(runs, F.lit(2)) + F.pow(serial, F.lit(2))
         # Three squared normal deviations, brought back to one by their cube root.
-        return _normal_tail((F.pow(total / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5)
+        return let((F.pow(total / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5, _normal_tail)
 
     return let(F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c)), battery)
 
 
+def _is_name(token: Column) -> Column:
+    """Whether a token with upper-case letters or punctuation is made of word-like parts."""
+    letters = F.length(F.regexp_replace(token, "[^A-Za-z0-9]", ""))
+    rest = F.length(F.regexp_replace(F.regexp_replace(token, NAME_PART, ""), "[^A-Za-z0-9]", ""))
+    return ~token.rlike(ENCODINGS[2][1]) & (rest <= (1 - NAME_SHARE) * letters)
+
+
+def _free(found: Column, base: Column) -> Column:
+    """Those of ``found`` that overlap no base span. Both are sorted by start.
+
+    A span is free if all base spans that start before its end also end before its
+    start. One pass over both, ordered by those two positions, tells the latest such end.
+    """
+    ends = F.transform(base, lambda b: F.struct(b["start"].alias("at"), F.lit(1).alias("order"), b["end"].alias("end"), F.lit(None).cast("int").alias("k")))
+    asked = F.transform(found, lambda x, k: F.struct(x["end"].alias("at"), F.lit(0).alias("order"), F.lit(0).alias("end"), k.alias("k")))
+
+    def judged(events: Column) -> Column:
+        latest = running(F.transform(events, lambda e: e["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
+        answers = F.filter(F.zip_with(events, latest, lambda e, end: F.struct(e["k"].alias("k"), end.alias("end"))), lambda e: e["k"].isNotNull())
+        return F.filter(F.zip_with(found, answers, lambda x, e: F.when(e["end"] <= x["start"], x)), lambda x: x.isNotNull())
+
+    return F.when((F.size(base) == 0) | (F.size(found) == 0), found).otherwise(let(F.sort_array(F.concat(ends, asked)), judged))
+
+
 def _candidates(text: Column) -> Column:
     """Runs of encoding characters with the encoding they fit, and the chance from ``randomness``."""
 
@@ -99,7 +122,7 @@ def _candidates(text: Column) -> Column:
         band = F.least(F.floor(F.log2(F.length(token)) * 2), F.lit(24))
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), name.alias("encoding"), band.cast("int").alias("band"), chance.alias("chance"))
 
-    return F.transform(_matches(text, CANDIDATE), judged)
+    return F.transform(F.filter(_matches(text, CANDIDATE), lambda x: ~_is_name(x["value"])), judged)
 
 
 def _thresholds(candidates: DataFrame, false_discovery: float) -> dict[str, float]:
@@ -131,8 +154,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fa
     characters, and ``kind``. The base kinds are values assigned to names like
     "password" (``assign``), access key ids (``access``) and long hexadecimal runs
     (``hex``). Besides these, a run of encoding characters is a secret
-    (``random``) unless the randomness tests rule it out, and unless it overlaps a
-    base span.
+    (``random``) unless the randomness tests rule it out, it reads like a name in
+    program code, or it overlaps a base span.
 
     Null and empty texts have no spans; repeated rows get the same ones. Only
     spans are stored between the two steps, and no text is shuffled.
@@ -145,9 +168,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fa
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<string,double>")
 
     def secret(x: Column) -> Column:
-        random = x["chance"] > F.coalesce(limit[F.concat_ws(":", x["encoding"], x["band"])], F.lit(0.0))
-        return random & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+        return x["chance"] > F.coalesce(limit[F.concat_ws(":", x["encoding"], x["band"])], F.lit(0.0))
 
-    more = F.transform(F.filter("candidates", secret), lambda x: F.struct(x["start"].alias("start"), F.lit(len(BASE_KINDS)).alias("order"), x["end"].alias("end"), F.lit("random").alias("kind")))
+    more = F.transform(let(F.filter("candidates", secret), lambda found: _free(found, F.col("base"))), lambda x: F.struct(x["start"].alias("start"), F.lit(len(BASE_KINDS)).alias("order"), x["end"].alias("end"), F.lit("random").alias("kind")))
     spans = F.transform(F.sort_array(F.concat("base", more)), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
     return scanned.select("doc_id", spans.alias("spans"))
