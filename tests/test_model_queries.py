@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from trendcast.operators import network as nn
@@ -141,17 +142,49 @@ def test_publishing_twice_to_one_store_adds_nothing(spark, sf001, tmp_path):
     assert feed.count() == n == feed.select("push_id").distinct().count()
 
 
+def test_a_large_basket_is_scored_in_slices_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(nn, "ROWS_PER_SLICE", 50)
+    rng = np.random.default_rng(8)
+    nets = {b: _tiny_net(rng) for b in ("large", "small")}
+    data = [(b, k, rng.normal(size=6).tolist()) for b, n in (("large", 2000), ("small", 3)) for k in range(n)]
+    examples = spark.createDataFrame(data, "basket string, r int, features array<double>")
+    dealt, _ = nn.deal(examples, ["basket", "r", "features"])
+    sizes = [r["count"] for r in dealt.groupBy("basket", "_slice").count().collect()]
+    assert len(sizes) == 41 and max(sizes) <= 2 * nn.ROWS_PER_SLICE
+    got = {(r.basket, r.r): r.logits for r in nn.logits_column(examples, nn.weights_frame(spark, nets), ["basket", "r"]).collect()}
+    assert len(got) == len(data)
+    for basket, k, features in data:
+        np.testing.assert_allclose(got[basket, k], nn.forward(nets[basket], np.array([features]))[0][0])
+
+
+def test_dated_models(spark, sf01, duck01, tmp_path):
+    """Rows match SQL, and a second run on the same store scores with the same, unchanged versions."""
+    store = str(tmp_path)
+    first = model.score_with_dated_models(spark, sf01, store)
+    assert_same(first.drop("predict"), duck01, model_sql.DATED_MODEL_ROWS)
+    files = sorted((tmp_path / "versions").rglob("*.parquet"))
+    again = model.score_with_dated_models(spark, sf01, store)
+    assert set(first.collect()) == set(again.collect())
+    assert files == sorted((tmp_path / "versions").rglob("*.parquet")) and files
+
+
 def test_many_baskets_share_one_build_of_the_examples(spark):
     rng = np.random.default_rng(1)
     nets = {f"b{k:03}": _tiny_net(rng) for k in range(70)}
     rows = [(b, k, rng.normal(size=6).tolist()) for b in nets for k in range(3)]
     examples = spark.createDataFrame(rows, "basket string, r int, features array<double>")
-    scored = nn.logits_column(examples, nn.weights_frame(spark, nets), ["basket", "r"])
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def build(features):
+        built.add(1)
+        return features
+
+    scored = nn.logits_column(examples.withColumn("features", build("features")), nn.weights_frame(spark, nets), ["basket", "r"])
     got = {(r.basket, r.r): r.logits for r in scored.collect()}
-    assert len(got) == len(rows)
+    assert len(got) == len(rows) == built.value
     for basket, k, features in rows:
         np.testing.assert_allclose(got[basket, k], nn.forward(nets[basket], np.array([features]))[0][0])
-    assert scored._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(features") == 1
     assert nn.loss_gradient(examples.withColumn("result", examples.r % 2), nn.weights_frame(spark, {})).count() == 0
 
 

@@ -7,10 +7,10 @@ the layer matrix, in input order, and ``b`` its bias.
 
 How the work is spread:
 
-* Examples never leave the executors. For scoring, slices of a basket's
-  examples are co-grouped with its weights and go through NumPy matrix
-  products as Arrow tables.
-* In training, examples are dealt once into slices of bounded size. Each step
+* Examples never leave the executors. They are stored once and dealt into slices
+  of bounded size, so their number grows with the data. For scoring, each slice is
+  co-grouped with its weights and goes through NumPy matrix products as an Arrow table.
+* In training, each step
   sums the gradient of every slice and adds the sums per ``(basket, layer,
   unit)``. These meet the weights and the optimiser's moments, which are a table
   with the same keys, in a join. All baskets train together, and the driver
@@ -20,7 +20,7 @@ How the work is spread:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,7 @@ from trendcast.session import ensure_rdd_checkpoint_dir, ship_package
 
 HIDDEN = (256, 256)
 N_CLASSES = 2
-# Parts that a basket's examples are dealt into for scoring.
-SLICES = 8
-# Examples that one task holds in training.
+# Examples that one task holds in scoring and training.
 ROWS_PER_SLICE = 8192
 
 # Default Adam settings of the direction trainer, and the usual epsilon.
@@ -207,20 +205,19 @@ def fit_in_process(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, steps
 # ---------------------------------------------------------------- Spark jobs
 
 
-def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], slices: int = SLICES) -> DataFrame:
-    """``keep`` columns plus ``logits`` for every example whose basket has weights.
+def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys: tuple[str, ...] = ("basket",)) -> DataFrame:
+    """``keep`` columns plus ``logits`` for every example that has weights with its ``keys``.
 
-    Each basket's examples are dealt into ``slices``, and each slice meets its
-    basket's weights in one task. So the examples are built once, however many
-    baskets there are, and no network passes through the driver.
+    The examples of a key are dealt into slices of about ``ROWS_PER_SLICE``, and
+    each slice meets the key's weights in one task. So the examples are built once,
+    however many baskets there are, and no network passes through the driver.
     """
     ship_package(examples.sparkSession)
     out_schema = T.StructType(
         [examples.schema[c] for c in keep] + [T.StructField("logits", T.ArrayType(T.DoubleType()))]
     )
-    cols = list(dict.fromkeys([*keep, "basket", "features"]))
-    dealt = examples.select(*cols, F.pmod(F.xxhash64("features"), F.lit(slices)).cast("int").alias("_slice"))
-    nets = weights.select("basket", "layer", "unit", "w", "b", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"))
+    dealt, slices = deal(examples, list(dict.fromkeys([*keep, *keys, "features"])), keys)
+    nets = _for_slices(weights, slices, keys)
 
     def score(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
         if rows.num_rows == 0 or net_rows.num_rows == 0:
@@ -232,7 +229,7 @@ def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], slic
         return pa.table([*(rows.column(c) for c in keep), column], names=[*keep, "logits"])
 
     arrow_schema = to_arrow_schema(out_schema)
-    return dealt.groupBy("basket", "_slice").cogroup(nets.groupBy("basket", "_slice")).applyInArrow(score, out_schema)
+    return dealt.groupBy(*keys, "_slice").cogroup(nets.groupBy(*keys, "_slice")).applyInArrow(score, out_schema)
 
 
 def predicted_class(logits: str = "logits"):
@@ -261,18 +258,24 @@ _SUMS = pa.schema(
 )
 
 
-def deal(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training examples in slices of about ``ROWS_PER_SLICE``, and the slices of each basket.
+def deal(examples: DataFrame, columns: Sequence[str] = ("basket", "features", "result"), keys: Sequence[str] = ("basket",)) -> tuple[DataFrame, DataFrame]:
+    """Examples in slices of about ``ROWS_PER_SLICE``, and the slices of each key.
 
-    The examples are stored once, below the shared folder, since every step reads
-    them again.
+    The examples are stored once, below the shared folder, to be counted and then
+    read again.
     """
     ensure_rdd_checkpoint_dir(examples.sparkSession)
-    stored = examples.select("basket", "features", "result").checkpoint()
-    slices = stored.groupBy("basket").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int").alias("slices"), F.max(F.size("features")).alias("width")).checkpoint()
-    numbered = stored.withColumn("_row", F.monotonically_increasing_id()).join(slices, "basket")
-    dealt = numbered.select("basket", "features", "result", F.pmod("_row", "slices").cast("int").alias("_slice"))
-    return dealt.repartition("basket", "_slice"), slices
+    stored = examples.select(*columns).checkpoint()
+    slices = stored.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int").alias("slices"), F.max(F.size("features")).alias("width")).checkpoint()
+    numbered = stored.withColumn("_row", F.monotonically_increasing_id()).join(slices, list(keys))
+    dealt = numbered.select(*columns, F.pmod("_row", "slices").cast("int").alias("_slice"))
+    return dealt.repartition(*keys, "_slice"), slices
+
+
+def _for_slices(weights: DataFrame, slices: DataFrame, keys: Sequence[str] = ("basket",)) -> DataFrame:
+    """A copy of each key's weights for every slice of its examples."""
+    numbers = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("_slice")
+    return weights.join(slices, list(keys)).select(*keys, "layer", "unit", "w", "b", numbers)
 
 
 def _with_bias(weights: DataFrame) -> DataFrame:
@@ -289,7 +292,7 @@ def gradients(dealt: DataFrame, slices: DataFrame, weights: DataFrame) -> DataFr
     """Per unit of each basket with examples and weights: the gradient of the mean
     loss (``g``, the bias last), the number of examples ``n``, and the mean ``loss``."""
     ship_package(dealt.sparkSession)
-    copies = weights.join(slices, "basket").select(*_UNIT, "w", "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("_slice"))
+    copies = _for_slices(weights, slices)
 
     def add(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
         if rows.num_rows == 0 or net_rows.num_rows == 0:

@@ -17,6 +17,7 @@ from trendcast.operators import baskets as bk
 from trendcast.operators import backtest
 from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
+from trendcast.operators import model_versions as versions
 from trendcast.operators import network as nn
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.wide import export_examples_wide, fit_pipeline, load_pipelines, save_pipelines
@@ -250,6 +251,20 @@ def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None =
     return forecasts
 
 
+def score_with_dated_models(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Score the intraday examples with weekly networks, each saved before what it scores.
+
+    Versions are kept in ``store/versions``. A later run trains only those that are missing.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    path = f"{run_dir(spark, 'score_with_dated_models', store)}/versions"
+    examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)
+    examples = examples.select("basket", "as_of_ts", "close", "features", "result", "price").checkpoint()
+    versions.save_missing_versions(versions.weekly_dates(examples), asof_examples(spark, tables_dir), path, DEFAULT_SEED)
+    scored = versions.score_with_newest(examples, versions.read_versions(spark, path), ["basket", "as_of_ts", "close", "result", "price"])
+    return scored.select("basket", "as_of_ts", "saved_at", "n_train", "close", nn.predicted_class().alias("predict"), "result", "price")
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month by month, how well each basket's network forecasts days after those it was trained on."""
     return backtest.walk_forward(asof_examples(spark, tables_dir), seed=DEFAULT_SEED)

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for scoring with stored network weights."""
 
-from trendcast.plans.daily_sql import ASOF_ROWS, BARS, BEFORE_AND_AFTER_RUN, POSITION_ROWS, SERIES
+from trendcast.plans.daily_sql import ASOF_EXAMPLES, ASOF_ROWS, BARS, BEFORE_AND_AFTER_RUN, POSITION_ROWS, SERIES
 from trendcast.plans.feed_sql import POSTS
-from trendcast.plans.ticks_sql import MINUTE_SERIES
+from trendcast.plans.ticks_sql import INTRADAY_ASOF_EXAMPLES, MINUTE_SERIES
 
 # Dense layers as dot products of each example with each unit's weight row.
 NETWORK = r""",
@@ -82,3 +82,16 @@ SELECT target, as_of_ts, count(*) AS n_baskets, count(*) FILTER (predict = 1) AS
 FROM scored JOIN targets USING (basket)
 GROUP BY target, as_of_ts
 """
+
+# Everything but the predicted class, which depends on the training.
+DATED_MODEL_ROWS = f"""
+WITH scored AS (
+  SELECT e.*, date_trunc('week', as_of_ts)::TIMESTAMP AS saved_at, features[10 * pos + 1] AS close
+  FROM ({INTRADAY_ASOF_EXAMPLES}) e JOIN (SELECT DISTINCT basket, pos FROM baskets WHERE is_target) USING (basket)),
+learned AS (
+  SELECT v.basket, v.saved_at, count(*) AS n_train
+  FROM (SELECT DISTINCT basket, saved_at FROM scored) v JOIN ({ASOF_EXAMPLES}) t
+    ON t.basket = v.basket AND t.label_ts < v.saved_at AND t.result IS NOT NULL
+  GROUP BY v.basket, v.saved_at)
+SELECT basket, as_of_ts, saved_at, n_train, close, result, price FROM scored JOIN learned USING (basket, saved_at)
+"""
