@@ -17,6 +17,7 @@ CASES = [
     ("feed_directions", feed.feed_directions, feed_sql.FEED_DIRECTIONS),
     ("feed_hit_rate", feed.feed_hit_rate, feed_sql.FEED_HIT_RATE),
     ("feed_daily_hit_rate", feed.feed_daily_hit_rate, feed_sql.FEED_DAILY_HIT_RATE),
+    ("trade_on_predictions", feed.trade_on_predictions, feed_sql.TRADE_ON_PREDICTIONS),
     ("feed_repost_audit", feed.feed_repost_audit, feed_sql.FEED_REPOST_AUDIT),
 ]
 

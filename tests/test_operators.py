@@ -371,3 +371,16 @@ def test_numbers_and_times_are_read_exactly(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2025-03-09 02:30:00", "None", "2025-03-09 00:00:00"]
+
+
+def test_delivered_files_keep_every_line(spark, tmp_path):
+    """Made-up text with quotes, empty lines, Windows line ends and more parts than fields."""
+    from trendcast.sources.vendor_csv import delivered_lines
+
+    landed = tmp_path / "fetched_at=20250102T030405.000006" / "file_name=AB.csv"
+    landed.mkdir(parents=True)
+    (landed / "part-0.txt").write_bytes(b'timestamp,open\n"a,b", C ,,1,2,3,4\r\n\nlast\n\n')
+    rows = [tuple(r) for r in delivered_lines(spark.read, str(tmp_path)).orderBy("line_no").collect()]
+    assert {(r[0], str(r[1])) for r in rows} == {("AB.csv", "2025-01-02 03:04:05.000006")}
+    none = [None] * 5
+    assert [list(r[3:]) for r in rows] == [["timestamp", "open", *none[1:]], ['"a', 'b"', " C ", "", "1", "2"], ["", *none], ["last", *none], ["", *none]]

@@ -153,3 +153,45 @@ def daily_hit_rate(records: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"), F.count_if(known).alias("n"), F.count_if(F.col("predict") == F.col("result")).alias("hits")
     )
     return days.withColumn("hit_rate", F.try_divide("hits", "n"))
+
+
+def trading_days(records: DataFrame) -> DataFrame:
+    """Per basket and day: an account that holds the target from one record to the next when a rise is forecast.
+
+    ``value`` is the account, which starts at 1, and ``hold_value`` what always
+    holding would give. ``worst`` is the account's deepest fall so far below its
+    highest value. Records without a price above 0 are left out.
+
+    The account is followed within each day first, as a sum of logarithms, and the days
+    are then put in a row, so no basket's whole feed sits in one task.
+    """
+    held = F.coalesce(F.col("predict") == 1, F.lit(False))
+    priced = records.where("price > 0 and not isnan(price)").select("basket", "ts", F.to_date("ts").alias("day"), "price", held.alias("held"))
+    within = Window.partitionBy("basket", "day").orderBy("ts")
+    moves = priced.withColumn("move", F.when(F.col("held"), F.log(F.col("price") / F.lag("price").over(within))))
+    paths = moves.withColumn("path", F.sum(F.coalesce("move", F.lit(0.0))).over(within))
+    days = paths.withColumn("fall", F.col("path") - F.max("path").over(within)).groupBy("basket", "day").agg(
+        F.count("*").alias("n_records"),
+        F.count_if("held").alias("n_held"),
+        F.min_by(F.struct("price", "held"), "ts").alias("first"),
+        F.max_by(F.struct("price", "path"), "ts").alias("last"),
+        F.max("path").alias("high"),
+        F.min("path").alias("low"),
+        F.min("fall").alias("fall"),
+    )
+    so_far = Window.partitionBy("basket").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("basket").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    overnight = F.when(F.col("first.held"), F.log(F.col("first.price") / F.lag("last.price").over(Window.partitionBy("basket").orderBy("day"))))
+    joined = days.withColumn("overnight", F.coalesce(overnight, F.lit(0.0))).withColumn("end", F.sum(F.col("overnight") + F.col("last.path")).over(so_far))
+    placed = joined.withColumn("start", F.col("end") - F.col("last.path"))
+    top = F.greatest(F.lit(0.0), F.max(F.col("start") + F.col("high")).over(earlier))
+    falls = placed.withColumn("fall", F.least("fall", F.col("start") + F.col("low") - top))
+    return falls.select(
+        "basket",
+        "day",
+        "n_records",
+        "n_held",
+        F.exp("end").alias("value"),
+        (F.col("last.price") / F.first("first.price").over(so_far)).alias("hold_value"),
+        F.exp(F.min("fall").over(so_far)).alias("worst"),
+    )

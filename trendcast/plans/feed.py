@@ -65,3 +65,8 @@ def feed_repost_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_daily_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per basket and day: how often the published prediction matched, to see a model drift."""
     return fd.daily_hit_rate(feed_records(spark, tables_dir))
+
+
+def trade_on_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, what trading each basket's target on its published predictions would have brought."""
+    return fd.trading_days(feed_records(spark, tables_dir))

@@ -98,3 +98,18 @@ SELECT basket, CAST(ts AS DATE) AS day, count(*) AS n_records,
        count(*) FILTER (predict = result) / nullif(count(*) FILTER (predict IS NOT NULL AND result IS NOT NULL), 0) AS hit_rate
 FROM ({FEED_RECORDS}) GROUP BY basket, day
 """
+
+TRADE_ON_PREDICTIONS = f"""
+WITH moves AS (
+  SELECT basket, ts, coalesce(predict = 1, false) AS held,
+         coalesce(price / lag(price) OVER (PARTITION BY basket ORDER BY ts), 1) AS move
+  FROM ({FEED_RECORDS}) WHERE price > 0 AND NOT isnan(price)),
+accounts AS (
+  SELECT *, product(CASE WHEN held THEN move ELSE 1 END) OVER so_far AS value, product(move) OVER so_far AS hold_value
+  FROM moves WINDOW so_far AS (PARTITION BY basket ORDER BY ts)),
+falls AS (SELECT *, value / greatest(1, max(value) OVER (PARTITION BY basket ORDER BY ts)) AS fall FROM accounts),
+worsts AS (SELECT *, min(fall) OVER (PARTITION BY basket ORDER BY ts) AS worst FROM falls)
+SELECT basket, CAST(ts AS DATE) AS day, count(*) AS n_records, count(*) FILTER (held) AS n_held,
+       arg_max(value, ts) AS value, arg_max(hold_value, ts) AS hold_value, arg_max(worst, ts) AS worst
+FROM worsts GROUP BY basket, day
+"""

@@ -19,6 +19,7 @@ from trendcast.plans.model import net_weights
 from trendcast.session import run_dir, ship_package
 from trendcast.sources.bar_store import read_bars, write_bars
 from trendcast.sources.tables import read_table_stream
+from trendcast.sources.vendor_csv import delivered_lines
 from trendcast.streaming import daily as sdaily
 from trendcast.streaming import examples as sexamples
 from trendcast.streaming import feed as sfeed
@@ -113,6 +114,17 @@ def stream_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bars(spark, f"{out}/bars")
 
 
+def collect_delivered(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Add the lines of the vendor files that landed in ``folder`` since the last call, then stop.
+
+    The stream's position is kept below ``root``, so that a call after a stop at any point
+    goes on without losing or repeating a line. Returns all lines so far.
+    """
+    lines = delivered_lines(spark.readStream, folder)
+    run(lines.writeStream.option("checkpointLocation", f"{root}/_cp/lines").trigger(availableNow=True).start(f"{root}/lines", "parquet"))
+    return spark.read.schema(lines.schema).parquet(f"{root}/lines")
+
+
 def predict_arrived(spark: SparkSession, trades: DataFrame, basket_members: DataFrame, weights: DataFrame, root: str) -> DataFrame:
     """Publish the predictions that have become final since the last call, then stop.
 

@@ -9,8 +9,9 @@ what makes exact line numbers possible without a driver-side pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 FIELDS = ["timestamp", "open", "high", "low", "close", "volume"]
 HEADER_LINE = ",".join(FIELDS)
@@ -46,6 +47,26 @@ def read_vendor_files(spark: SparkSession, path: str, symbols: list[str] | None
     )
 
 
+def delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of the files delivered to ``folder``, with its file and 1-based number.
+
+    The same for a batch (``spark.read``) and a stream (``spark.readStream``). A delivery
+    lies in ``fetched_at=<yyyyMMddTHHmmss.SSSSSS>/file_name=<name>/``. A line is cut at
+    every comma and gives its first six parts: quotes mean nothing, an empty part is
+    empty text, and one that the line lacks is null.
+    """
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    fetched_at = F.to_timestamp_ntz(F.regexp_extract(path, "/fetched_at=([^/]+)/", 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
+    lines = files.select(
+        F.url_decode(F.regexp_extract(path, "/file_name=([^/]+)/", 1)).alias("file_name"),
+        fetched_at.alias("fetched_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)).alias("pos", "line"),
+    )
+    parts = F.split("line", ",", -1)
+    return lines.select("file_name", "fetched_at", (F.col("pos") + 1).alias("line_no"), *[F.get(parts, i).alias(f) for i, f in enumerate(FIELDS)])
+
+
 def write_vendor_files(bars: DataFrame, path: str) -> None:
     """Write each symbol's bars as one CSV file, newest first, replacing the
     written symbols' files (prices with four decimals, whole volumes)."""
