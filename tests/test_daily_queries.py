@@ -31,6 +31,7 @@ CASES = [
     ("refreshed_training_examples", daily.refreshed_training_examples, daily_sql.REFRESHED_TRAINING_EXAMPLES),
     ("daily_store_changes", daily.daily_store_changes, daily_sql.DAILY_STORE_CHANGES),
     ("incremental_asof_examples", daily.incremental_asof_examples, daily_sql.INCREMENTAL_ASOF_EXAMPLES),
+    ("suggest_basket", daily.suggest_basket, daily_sql.SUGGEST_BASKET),
 ]
 
 

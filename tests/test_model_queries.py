@@ -11,6 +11,7 @@ from tests.compare import assert_same
 from trendcast.operators import network as nn
 from trendcast.operators.backtest import walk_forward
 from trendcast.plans import daily, daily_sql, model, model_sql
+from trendcast.streaming.sinks import read_latest_version
 
 CASES = [
     ("example_logits", model.example_logits, model_sql.EXAMPLE_LOGITS),
@@ -23,6 +24,7 @@ CASES = [
     ("basket_vote", model.basket_vote, model_sql.BASKET_VOTE),
     ("score_asof_examples", model.score_asof_examples, model_sql.SCORE_ASOF_EXAMPLES),
     ("forecast_new_days", model.forecast_new_days, model_sql.FORECAST_NEW_DAYS),
+    ("correct_predictions", model.correct_predictions, model_sql.CORRECT_PREDICTIONS),
 ]
 
 
@@ -264,3 +266,38 @@ def test_training_in_one_process_equals_training_on_the_cluster(spark):
     for (W, b), (V, c) in zip(net, nn.fit_in_process(X, y, nn.basket_rng(3, "b"), hidden=(5, 4))):
         np.testing.assert_allclose(W, V)
         np.testing.assert_allclose(b, c, atol=1e-12)
+
+
+def test_corrected_predictions_equal_all_scored_anew(spark, sf01, duck01, tmp_path):
+    for _ in range(2):
+        model.correct_predictions(spark, sf01, str(tmp_path))
+        assert_same(spark.read.parquet(f"{tmp_path}/predictions").drop("day"), duck01, model_sql.SCORE_ASOF_EXAMPLES, digits=8)
+
+
+def test_models_are_replaced_only_by_better_ones(spark, sf01, duck01, tmp_path):
+    decisions = model.replace_model_if_better(spark, sf01, str(tmp_path))
+    assert_same(decisions.drop("new_loss", "replaced"), duck01, model_sql.REPLACEMENT_ROWS, digits=7)
+    replaced = {r.basket for r in decisions.collect() if r.old_loss is None or r.new_loss < r.old_loss}
+    assert replaced == {r.basket for r in decisions.where("replaced").collect()}
+    units = lambda table: {(r.basket, r.layer, r.unit): (r.w, r.b) for r in table.collect()}
+    old, new = units(model.net_weights(spark, sf01)), units(read_latest_version(spark, f"{tmp_path}/models"))
+    assert {k[0] for k in new} == {k[0] for k in old} | replaced
+    assert all((new[k] == old.get(k)) == (k[0] not in replaced) for k in new)
+    # The next run compares with what this one left in use.
+    again = {r.basket: r for r in model.replace_model_if_better(spark, sf01, str(tmp_path)).collect()}
+    for r in decisions.collect():
+        assert abs(again[r.basket].old_loss - (r.new_loss if r.replaced else r.old_loss)) < 1e-6
+
+
+def test_replacement_without_a_model_or_training_examples(spark):
+    """Made-up examples of three baskets: without a network in use, without training examples, without either."""
+    from trendcast.operators import replacement
+
+    rows = [(b, f"2025-01-{d:02d}", [float(d), 1.0], d % 2) for b, days in (("a", 5), ("b", 2), ("c", 1)) for d in range(1, days + 1)]
+    examples = spark.createDataFrame(rows, "basket string, as_of_ts string, features array<double>, result int")
+    examples = replacement.hold_out_newest(examples, 2)
+    net = lambda basket: nn.weights_frame(spark, {basket: _tiny_net(np.random.default_rng(1), (2, 3, 2))})
+    got = {r.basket: r for r in replacement.compare_models(examples, net("b"), net("a")).collect()}
+    assert [(r.n_train, r.n_test, r.old_loss is None, r.new_loss is None, r.replaced) for r in (got["a"], got["b"], got["c"])] == [
+        (3, 2, True, False, True), (0, 2, False, True, False), (0, 1, True, True, False)
+    ]

@@ -258,3 +258,14 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK,
         F.col("next_close").alias("price"),
     ]
     return out.where(ok).select(*cols, *(["close"] if keep_close else []))
+
+
+def changed_examples(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The examples of ``after`` that ``before`` lacks, or has with other features, result or price.
+
+    ``old_features`` are those of ``before``, null where it lacks the example.
+    """
+    known = ["features", "result", "price"]
+    old = before.select("basket", "as_of_ts", F.struct(*known).alias("old"))
+    joined = after.join(old, ["basket", "as_of_ts"], "left")
+    return joined.where(~F.struct(*known).eqNullSafe(F.col("old"))).select(*after.columns, F.col("old.features").alias("old_features"))

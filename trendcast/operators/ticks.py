@@ -177,6 +177,14 @@ def corrected_bars(trades: DataFrame, every: str, delay: str) -> DataFrame:
     return bars.where("n_late > 0").select(*BAR_COLUMNS, "n_late", "live_close")
 
 
+def live_and_final_closes(trades: DataFrame, every: str, delay: str) -> DataFrame:
+    """Each bar's ``close`` with all trades, and its ``live_close`` without the late ones (null if there are no others)."""
+    order = F.struct("ts", "trade_id")
+    return trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(
+        F.max_by("price", order).alias("close"), F.max_by("price", F.when(~is_late(every, delay), order)).alias("live_close")
+    )
+
+
 def close_reconciliation(vendor_bars: DataFrame, tick_bars: DataFrame) -> DataFrame:
     """Vendor closes beside closes rolled up from trades, per symbol and day."""
     v = vendor_bars.select("symbol", "ts", F.col("close").alias("vendor_close"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendcast.operators import baskets as bk
-from trendcast.operators import daily, series
+from trendcast.operators import daily, selection, series
 from trendcast.session import run_dir
 from trendcast.sources.bar_store import BARS_SCHEMA, read_bars, write_bars
 from trendcast.sources.tables import read_table
@@ -346,3 +346,8 @@ def select_basket(spark: SparkSession, tables_dir: str, basket: str = "tech") ->
 def target_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each basket's series to forecast: the stored daily closes of its target."""
     return bk.target_series(stored_bars(spark, tables_dir), baskets(spark, tables_dir)).select("basket", "symbol", "ts", "close")
+
+
+def suggest_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each basket target, the stored symbols whose daily moves best foretell its next one."""
+    return selection.foretelling_symbols(stored_bars(spark, tables_dir), baskets(spark, tables_dir).where("is_target"))

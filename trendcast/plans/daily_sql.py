@@ -317,3 +317,18 @@ SELECT coalesce(n.run_date, o.run_date) AS run_date, coalesce(n.symbol, o.symbol
 FROM n FULL JOIN o ON n.run_date = o.run_date AND n.symbol = o.symbol AND n.ts = o.ts
 WHERE o.symbol IS NULL OR n.symbol IS NULL OR n.close IS DISTINCT FROM o.close
 """
+
+SUGGEST_BASKET = "WITH " + BARS + r""",
+closes AS (SELECT symbol, ts, close, lag(close) OVER w AS before, lead(close) OVER w AS after
+           FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+moves AS (SELECT symbol, ts, CASE WHEN close != 0 AND before != 0 THEN close / before - 1 END AS move,
+                 CASE WHEN close != 0 AND after != 0 THEN after / close - 1 END AS next_move FROM closes),
+pairs AS (
+  SELECT t.symbol AS target, m.symbol, corr(m.move, t.next_move) AS corr, count(*) AS n_days
+  FROM moves t JOIN moves m ON m.ts = t.ts AND m.symbol != t.symbol
+  WHERE t.symbol IN (SELECT symbol FROM baskets WHERE is_target) AND t.next_move IS NOT NULL AND m.move IS NOT NULL
+  GROUP BY ALL
+  HAVING count(*) >= 30 AND min(m.move) < max(m.move) AND min(t.next_move) < max(t.next_move))
+SELECT target, row_number() OVER (PARTITION BY target ORDER BY abs(corr) DESC, symbol) AS rank, symbol, corr, n_days
+FROM pairs QUALIFY rank <= 14
+"""

@@ -6,6 +6,7 @@ are saved below the session's shared folder, one path per basket.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -19,15 +20,17 @@ from trendcast.operators import classifier as clf
 from trendcast.operators import feed as fd
 from trendcast.operators import model_versions as versions
 from trendcast.operators import network as nn
+from trendcast.operators import replacement
+from trendcast.operators import ticks as tk
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.wide import export_examples_wide, fit_pipeline, load_pipelines, save_pipelines
 from trendcast.plans.daily import asof_examples, baskets, refreshed_bars, training_examples
 from trendcast.plans.feed import feed_records
-from trendcast.plans.ticks import intraday_position_examples, minute_closes, read_wide
+from trendcast.plans.ticks import LIVE_DELAY, MINUTE, intraday_position_examples, minute_closes, raw_ticks, read_wide
 from trendcast.session import ensure_rdd_checkpoint_dir, run_dir
 from trendcast.sources import feed_store
 from trendcast.sources.tables import read_table
-from trendcast.streaming.sinks import read_or_empty, read_or_none
+from trendcast.streaming.sinks import read_latest_version, read_or_empty, read_or_none, replace_table, upsert
 
 DEFAULT_SEED = 7
 
@@ -217,6 +220,68 @@ def basket_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.select("target", "as_of_ts", "n_baskets", "n_up", vote.alias("vote"), "close", "result", "price")
 
 
+PREDICTION_COLUMNS = ["basket", "as_of_ts", "close", "predict", "result", "price"]
+
+
+def _predictions(examples: DataFrame, weights: DataFrame, *keep: str) -> DataFrame:
+    scored = _scored(examples, weights, ["basket", "as_of_ts", "close", "result", "price", *keep])
+    return scored.withColumnRenamed("predicted", "predict").select(*PREDICTION_COLUMNS, *keep)
+
+
+def correct_predictions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Score again the intraday examples that late trades have changed, and put the stored predictions right.
+
+    The live predictions are in ``store/predictions``. If there are none yet, they
+    are first made from the trades that came in time. Only examples that changed
+    are scored again, and a second run leaves the same table.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    out = run_dir(spark, "correct_predictions")
+    table = f"{run_dir(spark, 'correct_predictions', store)}/predictions"
+    weights, members = net_weights(spark, tables_dir), baskets(spark, tables_dir)
+    day = F.to_date("as_of_ts").alias("day")
+    trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=(*tk.BAR_INPUT, "recv_ts"))
+    closes = tk.live_and_final_closes(trades, MINUTE, LIVE_DELAY).checkpoint()
+    live_closes = closes.where("live_close is not null").select("symbol", "ts", F.col("live_close").alias("close"))
+    live = bk.asof_examples(members, live_closes, keep_close=True).checkpoint()
+    if read_or_none(spark, table) is None:
+        _predictions(live, weights).select("*", day).write.partitionBy("day").parquet(table)
+
+    final = bk.asof_examples(members, closes.select("symbol", "ts", "close"), keep_close=True)
+    changed = bk.changed_examples(live, final).checkpoint()
+    before = changed.where("old_features is not null").withColumn("features", F.col("old_features"))
+    versions_of = changed.withColumn("is_live", F.lit(False)).unionByName(before.withColumn("is_live", F.lit(True)))
+    both = _predictions(versions_of, weights, "is_live").checkpoint()
+    live_predict = both.where("is_live").select("basket", "as_of_ts", F.col("predict").alias("live_predict"))
+    now = both.where("not is_live").join(live_predict, ["basket", "as_of_ts"], "left")
+    differs = ~F.col("predict").eqNullSafe(F.col("live_predict"))
+    now.select("basket", "as_of_ts", "close", "live_predict", "predict", "result", "price", differs.alias("changed")).write.parquet(f"{out}/corrected")
+    corrected = spark.read.parquet(f"{out}/corrected")
+    upsert(spark, corrected.select(*PREDICTION_COLUMNS, day), table, ["basket", "as_of_ts"], "day", batch_id=0)
+    return corrected
+
+
+def replace_model_if_better(spark: SparkSession, tables_dir: str, store: str | None = None, n_test: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train each basket's network anew, and put it in use if it does better on the ``n_test`` newest examples.
+
+    The networks in use are the newest version of the table ``store/models``; the
+    stored ones if there is none yet. Each run adds a version, which readers see
+    once it is complete, and leaves earlier ones to go back to.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    models = f"{run_dir(spark, 'replace_model_if_better', store)}/models"
+    old = read_latest_version(spark, models)
+    old = net_weights(spark, tables_dir) if old is None else old
+    labelled = asof_examples(spark, tables_dir).where("result is not null")
+    examples = replacement.hold_out_newest(labelled, n_test).checkpoint()
+    new = nn.train(examples.where("not is_test"), seed)
+    out = run_dir(spark, "replace_model_if_better")
+    replacement.compare_models(examples, old, new).write.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    replace_table(replacement.models_after(decisions, old, new), models, time.time_ns() // 1_000_000)
+    return decisions
+
+
 def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for every intraday as-of anchor, including the newest with no outcome yet."""
     examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)

@@ -2,7 +2,7 @@
 
 from trendcast.plans.daily_sql import ASOF_EXAMPLES, ASOF_ROWS, BARS, BEFORE_AND_AFTER_RUN, POSITION_ROWS, SERIES
 from trendcast.plans.feed_sql import POSTS
-from trendcast.plans.ticks_sql import INTRADAY_ASOF_EXAMPLES, MINUTE_SERIES
+from trendcast.plans.ticks_sql import INTRADAY_ASOF_EXAMPLES, MINUTE_BUCKET, MINUTE_SERIES
 
 # Dense layers as dot products of each example with each unit's weight row.
 NETWORK = r""",
@@ -67,6 +67,18 @@ SELECT s.basket, s.as_of_ts, a.close, s.predicted AS predict, s.result, s.price
 FROM scored s JOIN anchors a USING (basket, as_of_ts)
 """
 
+# The same from the trades that came in time for live bars.
+LIVE_ASOF_SCORED = ASOF_SCORED.replace("FROM clean GROUP", f"FROM clean WHERE recv_ts <= {MINUTE_BUCKET} + INTERVAL 11 MINUTE GROUP")
+
+CORRECT_PREDICTIONS = f"""
+WITH live AS ({LIVE_ASOF_SCORED} SELECT * FROM scored),
+final AS ({ASOF_SCORED} SELECT s.*, a.close FROM scored s JOIN anchors a USING (basket, as_of_ts))
+SELECT f.basket, f.as_of_ts, f.close, l.predicted AS live_predict, f.predicted AS predict, f.result, f.price,
+       l.predicted IS DISTINCT FROM f.predicted AS changed
+FROM final f LEFT JOIN live l USING (basket, as_of_ts)
+WHERE l.basket IS NULL OR l.features != f.features OR l.result IS DISTINCT FROM f.result OR l.price IS DISTINCT FROM f.price
+"""
+
 FORECAST_NEW_DAYS = "WITH " + BEFORE_AND_AFTER_RUN + NETWORK.replace("{examples}", "n_asof_ex").replace("{key}", "as_of_ts") + r"""
 SELECT s.basket, s.as_of_ts, a.close, s.predicted AS predict, s.result, s.price
 FROM scored s JOIN n_anchors a USING (basket, as_of_ts) LEFT JOIN cut USING (basket)
@@ -95,3 +107,13 @@ learned AS (
   GROUP BY v.basket, v.saved_at)
 SELECT basket, as_of_ts, saved_at, n_train, close, result, price FROM scored JOIN learned USING (basket, saved_at)
 """
+
+# All but the new networks' loss, which depends on the training.
+REPLACEMENT_ROWS = "WITH " + BARS + SERIES + ASOF_ROWS + r""",
+placed AS (SELECT *, row_number() OVER (PARTITION BY basket ORDER BY as_of_ts DESC) > 20 AS learned FROM asof_ex WHERE result IS NOT NULL),
+test AS (SELECT * FROM placed WHERE NOT learned)""" + NETWORK.replace("{examples}", "test").replace("{key}", "as_of_ts") + r""",
+old AS (SELECT basket, avg(ln(exp(logits[1] - greatest(logits[1], logits[2])) + exp(logits[2] - greatest(logits[1], logits[2])))
+                           + greatest(logits[1], logits[2]) - logits[result + 1]) AS old_loss FROM scored GROUP BY basket)
+SELECT basket, count(*) FILTER (learned) AS n_train, count(*) FILTER (NOT learned) AS n_test, any_value(old_loss) AS old_loss
+FROM placed LEFT JOIN old USING (basket) GROUP BY basket
+"""
