@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from trendcast.llm.fm_index import FMIndex
 from trendcast.llm.texts import ALPHANUMERIC, Words, blocks, map_texts
+from trendcast.session import ensure_rdd_checkpoint_dir
 
 WINDOW = 13
 # Benchmark items go to the executors in blocks of about this many characters.
@@ -144,7 +145,8 @@ def benchmark_hits(
     A shard (a few megabytes of documents) gets an FM-index of its own, so no
     document is shuffled and a lost task repeats only its own shards. The
     benchmark is sent to the executors in blocks of ``phrase_block_chars``, one
-    pass each; spans of all passes are merged.
+    pass each; spans of all passes are merged. Each pass but the last is written out
+    before the next begins, so executors hold one block at a time.
 
     Null and empty texts have no words and no hits. An item without words hits
     nothing; one without an id marks words but is not listed. Repeated rows are
@@ -165,6 +167,10 @@ def benchmark_hits(
 
         columns = [c for c in (kept if part is None else docs.columns) if c != result]
         docs = map_texts(docs, text, result, _SPARK_HITS, find, [*columns, *([] if first else [result])])
+        if part is not None:
+            ensure_rdd_checkpoint_dir(spark)
+            docs = docs.checkpoint()
+            shared.unpersist()
         first = False
     return docs
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS_PER_ROW = 256
-
 
 def _rendered(role: Column, text: Column) -> tuple[Column, Column]:
     """Head and body of a turn between markers; text can't hold a marker of its own."""
@@ -14,7 +12,7 @@ def _rendered(role: Column, text: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("<|im_start|>"), plain(role), F.lit("\n")), F.concat(plain(text), F.lit("<|im_end|>\n"))
 
 
-def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+def format_preferences(turns: DataFrame) -> DataFrame:
     """Render chosen and rejected conversations as prompts with masked completions.
 
     ``turns`` holds ``pair_id``, ``chosen`` (true or false), ``turn``, ``role`` and
@@ -23,10 +21,8 @@ def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
     of pieces (``text``, ``train``), where ``train`` is true for what the assistant
     says and false for all that the model shouldn't learn.
 
-    Returns ``pair_id``, ``part`` (from 0), ``prompt``, ``chosen`` and ``rejected``. A
-    pair has one row for each ``turns_per_row`` turns, almost always one; joined
-    in the order of ``part``, they give the whole. So no conversation, however
-    long, meets in one task.
+    Returns one row per pair: ``pair_id``, ``prompt``, ``chosen`` and ``rejected``. So
+    both conversations of a pair must fit in a row of Spark's (2 GB).
 
     Turn numbers order the turns and may have gaps. Messages with the same
     number form one turn, sorted by role and text; repeated rows count once, and
@@ -37,24 +33,21 @@ def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
     source = turns.where("pair_id is not null and chosen is not null and turn is not null")
     said = lambda side: F.sort_array(F.collect_set(F.when(F.col("chosen") == side, message)))
     both = source.groupBy("pair_id", "turn").agg(said(True).alias("yes"), said(False).alias("no"))
-    # Past the last common turn; null if the conversations never differ.
-    split = both.groupBy("pair_id").agg(F.min(F.when(F.col("yes") != F.col("no"), F.col("turn"))).alias("split"))
-    placed = both.join(split, "pair_id").withColumn("part", F.floor(F.col("turn") / turns_per_row))
-
-    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    row = lambda side, when: F.sort_array(F.collect_list(F.when(when, F.struct("turn", F.col(side).alias("messages")))))
-    parts = placed.groupBy("pair_id", "part").agg(row("yes", shared).alias("prompt"), row("yes", ~shared).alias("chosen"), row("no", ~shared).alias("rejected"))
+    pairs = both.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("turn", "yes", "no"))).alias("turns"))
+    # Place of the first turn that differs; 0 if none does.
+    split = F.array_position(F.transform("turns", lambda t: t["yes"] != t["no"]), True)
+    placed = pairs.withColumn("shared", F.when(split == 0, F.size("turns")).otherwise(split - 1).cast("int"))
 
-    def rendered(part: str, piece) -> Column:
-        """Every message of a part, as ``piece`` makes it of its head, body and role."""
-        return F.transform(F.flatten(F.col(f"{part}.messages")), lambda m: piece(*_rendered(m["role"], m["text"]), m["role"]))
+    def rendered(part: Column, side: str, piece) -> Column:
+        """Every message of a side's turns, as ``piece`` makes it of its head, body and role."""
+        return F.transform(F.flatten(F.transform(part, lambda t: t[side])), lambda m: piece(*_rendered(m["role"], m["text"]), m["role"]))
 
     def masked(head: Column, body: Column, role: Column) -> Column:
         return F.array(F.struct(head.alias("text"), F.lit(False).alias("train")), F.struct(body.alias("text"), (role == "assistant").alias("train")))
 
-    return parts.select(
+    prompt, rest = F.slice("turns", F.lit(1), F.col("shared")), F.slice("turns", F.col("shared") + 1, F.size("turns"))
+    return placed.select(
         "pair_id",
-        F.col("part").cast("long").alias("part"),
-        F.array_join(rendered("prompt", lambda head, body, role: F.concat(head, body)), "").alias("prompt"),
-        *[F.flatten(rendered(side, masked)).alias(side) for side in ("chosen", "rejected")],
+        F.array_join(rendered(prompt, "yes", lambda head, body, role: F.concat(head, body)), "").alias("prompt"),
+        *[F.flatten(rendered(rest, side, masked)).alias(name) for side, name in (("yes", "chosen"), ("no", "rejected"))],
     )

@@ -20,9 +20,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 from trendcast.llm.texts import ALPHANUMERIC, NOT_SPACE, Block, Words, _ranges, blocks, gram_hashes, map_texts, mix
 from trendcast.session import ensure_rdd_checkpoint_dir
 
-# Labelled documents that training reads at most, and features that it keeps.
+# Labelled documents that training reads at most.
 MAX_TRAINING = 10_000
-MAX_FEATURES = 2_000
 # How surprising a marker's share of toxic documents must be, for samples of any
 # size: a language may have few toxic documents in a large one. Some markers
 # pass by chance, and the linear classifier gives them little weight.
@@ -95,8 +94,8 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return signed.where((F.col("place") == 1) | (shared < 8)).select("doc_id", "text", "label")
 
 
-def _features(sample: DataFrame, limit: int) -> np.ndarray:
-    """Hashes of word beginnings that mark toxic documents, the strongest first."""
+def _features(sample: DataFrame) -> np.ndarray:
+    """Sorted hashes of all word beginnings that mark toxic documents."""
 
     def distinct(_: pa.RecordBatch, texts: pa.Array) -> pa.Array:
         found = []
@@ -115,8 +114,8 @@ def _features(sample: DataFrame, limit: int) -> np.ndarray:
     share = F.least(F.col("toxic") / F.col("n"), F.lit(1 - 1e-9))
     # How unlikely the share of toxic documents would be by chance, as a logarithm.
     surprise = F.col("n") * (share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base)))
-    strong = counts.where((share > 0.5) & (surprise > MIN_SURPRISE)).orderBy(surprise.desc(), "feature").limit(limit)
-    return np.array([r[0] for r in strong.select("feature").collect()], np.int64).view(np.uint64)
+    strong = counts.where((share > 0.5) & (surprise > MIN_SURPRISE))
+    return np.sort(np.array([r[0] for r in strong.select("feature").collect()], np.int64).view(np.uint64))
 
 
 @dataclass
@@ -192,7 +191,7 @@ def fit_linear(rows: list[np.ndarray], patterns: np.ndarray, target: np.ndarray,
     return weights, float(bias)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_training: int = MAX_TRAINING, max_features: int = MAX_FEATURES) -> Model:
+def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_training: int = MAX_TRAINING) -> Model:
     """Train on the labelled documents, at most ``max_training`` of them.
 
     Near copies with the same label count once in the sample. Documents without a label, and labels
@@ -204,7 +203,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     labels = labels.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{label}`").cast("int").alias("label"))
     sample = _sample(docs, labels, max_training).checkpoint()
-    features = np.sort(_features(sample, max_features))
+    features = _features(sample)
     model = Model(features, np.zeros(len(features) + len(PATTERNS)), 0.0)
 
     def describe(_: pa.RecordBatch, texts: pa.Array) -> pa.Array:
