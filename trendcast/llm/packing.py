@@ -23,9 +23,9 @@ from trendcast.session import ship_package
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
 END_ID = 1
-# Words, and parts of words, that a worker process remembers: some 150 MB.
-_CACHED_WORDS = 200_000
-_CACHED_PARTS = 600_000
+# Words, and parts of words, that a worker process remembers: some 90 MB.
+_CACHED_WORDS = 100_000
+_CACHED_PARTS = 400_000
 _PACKED_TOKENS = 1 << 20
 
 
