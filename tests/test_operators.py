@@ -56,6 +56,15 @@ def test_asof_examples_worked_case(spark):
     assert rows[15]["price"] is None and rows[15]["label_ts"] is None
 
 
+def test_examples_do_not_depend_on_the_slices_they_are_built_in(spark):
+    """A member without bars for several slices still gives its latest values in each of them."""
+    bars = _bars(spark, {"A": {d: c for d, c in A_CLOSES.items() if d < 12}, "T": T_CLOSES})
+    members = _basket(spark, ["A", "T"], "T")
+    whole, *sliced = (set(map(str, bk.asof_examples(members, bars, slice_days=n).collect())) for n in (366, 1, 2))
+    assert whole and all(s == whole for s in sliced)
+    assert len(whole) == 5
+
+
 def test_gap_leaks_in_position_mode_only(spark):
     gap = {d: c for d, c in T_CLOSES.items() if d != 14}
     bars = _bars(spark, {"A": A_CLOSES, "T": gap})

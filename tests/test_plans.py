@@ -9,7 +9,7 @@ import pytest
 
 from trendcast.operators import baskets as bk
 from trendcast.operators import ticks as tk
-from trendcast.plans import daily, feed, ticks
+from trendcast.plans import daily, feed, model, ticks
 
 
 def plan_text(df) -> str:
@@ -78,3 +78,12 @@ def test_trade_rollups_combine_before_the_shuffle(spark, sf001, name, build):
         if "Exchange hashpartitioning(symbol" in line:
             below = "\n".join(lines[i + 1 : i + 4])
             assert "partial_" in below or "Aggregate" in below, f"{name}: raw rows shuffled by symbol"
+
+
+def test_predictions_move_bars_and_not_finished_examples(spark, sf001):
+    """Windows are lined up and scored where their slice of time is; the examples are never sent on."""
+    for job in (model.score_asof_examples, ticks.intraday_asof_examples):
+        text = plan_text(job(spark, sf001))
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+        assert any(re.match(r"basket#\d+, slice#\d+", k) for k in keys)
+        assert not any("as_of_ts" in k for k in keys), keys

@@ -20,12 +20,15 @@ so no group grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendcast.operators.series import LOOKBACK, direction, series_features
+from trendcast.operators.series import LOOKBACK, by_time, direction, series_features
 
 MEMBER_COLUMNS = ["basket", "pos", "symbol", "is_target"]
+# Days of a basket that one task lines up: a year of daily bars; minute bars take a week.
+SLICE_DAYS = 366
+MINUTE_SLICE_DAYS = 7
 
 
 def members(baskets: DataFrame) -> DataFrame:
@@ -148,60 +151,74 @@ def position_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKB
     )
 
 
+def _slice_of(ts: Column, days: int) -> Column:
+    """The number of the ``days`` long slice of time that holds ``ts``."""
+    return F.floor(F.unix_date(F.to_date(ts)) / days).cast("int")
+
+
+def asof_slices(baskets: DataFrame, bars: DataFrame, slice_days: int) -> DataFrame:
+    """The slices of each basket in which its target has bars, as ``basket`` and ``slice``."""
+    return target_series(bars, baskets).select("basket", _slice_of(F.col("ts"), slice_days).alias("slice")).distinct()
+
+
 def _asof_carry(
-    baskets: DataFrame, feats: DataFrame, value_cols: list[str], target_cols: list[str] | None = None
+    baskets: DataFrame, bars: DataFrame, feats: DataFrame, value_cols: list[str], target_cols: list[str] | None = None,
+    slice_days: int = SLICE_DAYS,
 ) -> DataFrame:
     """Carry every member's latest bar values to each target bar time.
 
-    Member bars are unioned with anchor rows (each target bar repeated for
-    every position of its basket); a running ``last(..., ignorenulls)`` over
-    ``(basket, pos)`` ordered by time, bars before anchors on ties, gives
-    each anchor the latest bar at or before it. This is a linear as-of join:
-    one sort per member series and no pairing of anchors with bars. Both
-    sides are plain projections, so everything stays in generated code; pass
-    ``feats`` built on a materialised bar table when the bars are costly to
-    recompute (see :func:`trendcast.plans.ticks.minute_closes`).
+    Each bar of ``feats`` holds from ``ts`` until ``next_ts``. It goes to every slice
+    of time in which it holds, so a basket's slice has all it needs in one
+    place: this is the only time that rows move. There the target's bars are
+    repeated as anchor rows for every position of the basket, and a running
+    ``last(..., ignorenulls)`` ordered by time, bars before anchors on ties,
+    gives each anchor the latest bar at or before it.
 
-    Returns ``(basket, pos, as_of_ts, _latest, _target)`` for anchor rows,
+    Returns ``(basket, slice, pos, as_of_ts, _latest, _target)`` for anchor rows,
     where ``_target`` holds the target bar's ``target_cols`` and the
     basket's member count ``n_members``.
     """
     mem = members(baskets)
-    counts = mem.groupBy("basket").agg(F.count("*").alias("n_members"))
-    rows = mem.join(feats, "symbol")
+    sizes = mem.groupBy("basket").agg(F.count("*").alias("n_members"), F.collect_list("pos").alias("_positions"))
+    spans = target_series(bars, baskets).groupBy("basket").agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
+    own = _slice_of(F.col("ts"), slice_days)
+    first = F.greatest(own, _slice_of(F.col("_from"), slice_days))
+    last = F.least(_slice_of(F.coalesce("next_ts", "_to"), slice_days), _slice_of(F.col("_to"), slice_days))
+    rows = (
+        mem.join(sizes, "basket")
+        .join(spans, "basket")
+        .join(feats, "symbol")
+        .withColumn("slice", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .repartition("basket", "slice")
+    )
+    itself = F.array(F.lit(None).cast(mem.schema["pos"].dataType))
+    anchors = F.when(F.col("is_target") & (F.col("slice") == own), F.concat(itself, "_positions")).otherwise(itself)
     bar = F.struct(F.col("ts").alias("bar_ts"), *[F.col(c) for c in value_cols])
     target = F.struct(*[F.col(c) for c in (target_cols or [])], F.col("n_members"))
-    types = rows.join(counts, "basket").select(bar.alias("b"), target.alias("t")).schema
-    bar_type, target_type = types["b"].dataType, types["t"].dataType
-    bars = rows.select(
-        "basket", "pos", "ts", F.lit(0).alias("_anchor"), bar.alias("_bar"), F.lit(None).cast(target_type).alias("_target")
-    )
-    anchors = (
-        rows.where("is_target")
-        .join(counts, "basket")
-        .select("basket", "ts", target.alias("_target"))
-        .join(mem.select("basket", "pos"), "basket")
-        .select("basket", "pos", "ts", F.lit(1).alias("_anchor"), F.lit(None).cast(bar_type).alias("_bar"), "_target")
-    )
+    is_anchor = F.col("_for").isNotNull()
     w = (
-        Window.partitionBy("basket", "pos")
+        Window.partitionBy("basket", "slice", "pos")
         .orderBy("ts", "_anchor")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        bars.unionByName(anchors)
+        rows.withColumn("_for", F.explode(anchors))
+        .select(
+            "basket", "slice", F.coalesce("_for", "pos").alias("pos"), "ts", is_anchor.alias("_anchor"),
+            F.when(~is_anchor, bar).alias("_bar"), F.when(is_anchor, target).alias("_target"),
+        )
         .withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
-        .where("_anchor = 1")
-        .select("basket", "pos", F.col("ts").alias("as_of_ts"), "_latest", "_target")
+        .where("_anchor")
+        .select("basket", "slice", "pos", F.col("ts").alias("as_of_ts"), "_latest", "_target")
     )
 
 
 def align_as_of(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     """Per basket and target bar time: each member's latest close and time."""
-    feats = bars.select("symbol", "ts", "close")
-    carried = _asof_carry(baskets, feats, ["close"])
+    feats = bars.select("symbol", "ts", "close", F.lead("ts").over(by_time()).alias("next_ts"))
+    carried = _asof_carry(baskets, bars, feats, ["close"])
     return (
-        carried.groupBy("basket", "as_of_ts")
+        carried.groupBy("basket", "slice", "as_of_ts")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "_latest"))).alias("m"))
         .select(
             "basket",
@@ -212,7 +229,10 @@ def align_as_of(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK, keep_close: bool = False) -> DataFrame:
+def asof_examples(
+    baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK, keep_close: bool = False,
+    slice_days: int = SLICE_DAYS, keep_slice: bool = False,
+) -> DataFrame:
     """As-of examples at every target bar time.
 
     Features are each member's ``lookback`` latest closes at or before the
@@ -221,16 +241,21 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK,
     bar, dropped when that next close is null); ``stamp_ts`` is the pos-0
     member's bar ``lookback`` bars before its latest one. ``keep_close``
     adds ``close``, the target's close at the anchor.
+
+    The examples of a basket are built in slices of ``slice_days`` days, which
+    bound what one task holds. ``keep_slice`` adds the number of an example's
+    ``slice``; see :func:`asof_slices`.
     """
     feats = series_features(bars, lookback)
-    carried = _asof_carry(baskets, feats, ["window", "stamp_ts"], ["close", "next_close", "next_ts"])
-    g = carried.groupBy("basket", "as_of_ts").agg(
+    carried = _asof_carry(baskets, bars, feats, ["window", "stamp_ts"], ["close", "next_close", "next_ts"], slice_days)
+    g = carried.groupBy("basket", "slice", "as_of_ts").agg(
         F.sort_array(F.collect_list(F.struct("pos", "_latest"))).alias("blocks"),
         F.max(F.when(F.col("pos") == 0, F.col("_latest.stamp_ts"))).alias("stamp_ts"),
         F.max("_target").alias("t"),
     )
     out = g.select(
         "basket",
+        "slice",
         "as_of_ts",
         F.col("t.n_members").alias("n_members"),
         F.col("t.next_ts").alias("label_ts"),
@@ -257,7 +282,7 @@ def asof_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK,
         direction(F.col("close"), F.col("next_close")).alias("result"),
         F.col("next_close").alias("price"),
     ]
-    return out.where(ok).select(*cols, *(["close"] if keep_close else []))
+    return out.where(ok).select(*cols, *(["close"] if keep_close else []), *(["slice"] if keep_slice else []))
 
 
 def changed_examples(before: DataFrame, after: DataFrame) -> DataFrame:

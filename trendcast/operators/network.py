@@ -205,31 +205,38 @@ def fit_in_process(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, steps
 # ---------------------------------------------------------------- Spark jobs
 
 
-def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys: tuple[str, ...] = ("basket",)) -> DataFrame:
+def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys: tuple[str, ...] = ("basket",), slices: DataFrame | None = None) -> DataFrame:
     """``keep`` columns plus ``logits`` for every example that has weights with its ``keys``.
 
     The examples of a key are dealt into slices of about ``ROWS_PER_SLICE``, and
     each slice meets the key's weights in one task. So the examples are built once,
     however many baskets there are, and no network passes through the driver.
+
+    Examples with a ``slice`` column are scored where they are, neither stored nor
+    moved. ``slices`` then lists the slices of each key (a few rows per key).
     """
     ship_package(examples.sparkSession)
     out_schema = T.StructType(
         [examples.schema[c] for c in keep] + [T.StructField("logits", T.ArrayType(T.DoubleType()))]
     )
-    dealt, slices = deal(examples, list(dict.fromkeys([*keep, *keys, "features"])), keys)
-    nets = _for_slices(weights, slices, keys)
+    if slices is None:
+        dealt, counts = deal(examples, list(dict.fromkeys([*keep, *keys, "features"])), keys)
+        nets, groups = _for_slices(weights, counts, keys), [*keys, "_slice"]
+    else:
+        dealt, nets, groups = examples, weights.join(F.broadcast(slices), list(keys)), [*keys, "slice"]
 
     def score(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
         if rows.num_rows == 0 or net_rows.num_rows == 0:
             return pa.Table.from_pylist([], schema=arrow_schema)
         (net,) = nets_from_arrow(net_rows).values()
-        logits, _, _ = forward(net, _matrix(rows.column("features")))
+        X = _matrix(rows.column("features"))
+        logits = np.concatenate([forward(net, X[i : i + ROWS_PER_SLICE])[0] for i in range(0, len(X), ROWS_PER_SLICE)])
         ends = pa.array(np.arange(0, logits.size + 1, N_CLASSES, dtype=np.int32))
         column = pa.ListArray.from_arrays(ends, pa.array(logits.ravel()))
         return pa.table([*(rows.column(c) for c in keep), column], names=[*keep, "logits"])
 
     arrow_schema = to_arrow_schema(out_schema)
-    return dealt.groupBy(*keys, "_slice").cogroup(nets.groupBy(*keys, "_slice")).applyInArrow(score, out_schema)
+    return dealt.groupBy(*groups).cogroup(nets.groupBy(*groups)).applyInArrow(score, out_schema)
 
 
 def predicted_class(logits: str = "logits"):
@@ -267,7 +274,7 @@ def deal(examples: DataFrame, columns: Sequence[str] = ("basket", "features", "r
     ensure_rdd_checkpoint_dir(examples.sparkSession)
     stored = examples.select(*columns).checkpoint()
     slices = stored.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).cast("int").alias("slices"), F.max(F.size("features")).alias("width")).checkpoint()
-    numbered = stored.withColumn("_row", F.monotonically_increasing_id()).join(slices, list(keys))
+    numbered = stored.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(slices), list(keys))
     dealt = numbered.select(*columns, F.pmod("_row", "slices").cast("int").alias("_slice"))
     return dealt.repartition(*keys, "_slice"), slices
 

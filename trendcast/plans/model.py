@@ -284,9 +284,15 @@ def replace_model_if_better(spark: SparkSession, tables_dir: str, store: str | N
 
 def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for every intraday as-of anchor, including the newest with no outcome yet."""
-    examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)
-    s = _scored(examples, net_weights(spark, tables_dir), ["basket", "as_of_ts", "close", "result", "price"])
-    return s.select("basket", "as_of_ts", "close", F.col("predicted").alias("predict"), "result", "price")
+    return _predictions_of(baskets(spark, tables_dir), minute_closes(spark, tables_dir), net_weights(spark, tables_dir))
+
+
+def _predictions_of(members: DataFrame, closes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The prediction at every as-of anchor of the minute ``closes``."""
+    examples = bk.asof_examples(members, closes, keep_close=True, slice_days=bk.MINUTE_SLICE_DAYS, keep_slice=True)
+    slices = bk.asof_slices(members, closes, bk.MINUTE_SLICE_DAYS)
+    scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close", "result", "price"], slices=slices)
+    return scored.withColumn("predict", nn.predicted_class()).select(*PREDICTION_COLUMNS)
 
 
 def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None = None, store: str | None = None) -> DataFrame:
