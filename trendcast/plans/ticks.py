@@ -148,4 +148,4 @@ def read_wide(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
 
 def intraday_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As-of examples at every target minute over the one-minute bars."""
-    return bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir))
+    return bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), slice_days=bk.MINUTE_SLICE_DAYS)
