@@ -10,7 +10,8 @@ How the work is spread:
 * Examples never leave the executors. They are stored once and dealt into slices
   of bounded size, so their number grows with the data. For scoring, each slice is
   co-grouped with its weights and goes through NumPy matrix products as an Arrow table.
-* In training, each step
+* In training, a basket whose examples fit one slice takes all its steps in
+  one task. For larger ones, each step
   sums the gradient of every slice and adds the sums per ``(basket, layer,
   unit)``. These meet the weights and the optimiser's moments, which are a table
   with the same keys, in a join. All baskets train together, and the driver
@@ -89,6 +90,12 @@ def rows_from_nets(nets: dict[str, Net]) -> list[tuple]:
     return out
 
 
+def _weights_table(nets: dict[str, Net]) -> pa.Table:
+    """In-memory networks as an Arrow table of weight rows."""
+    schema = to_arrow_schema(WEIGHT_SCHEMA)
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows_from_nets(nets)), schema)], schema=schema)
+
+
 def weights_frame(spark: SparkSession, nets: dict[str, Net]) -> DataFrame:
     """In-memory networks as a weights DataFrame."""
     return spark.createDataFrame(rows_from_nets(nets), WEIGHT_SCHEMA)
@@ -195,11 +202,16 @@ def adam_step(
 def fit_in_process(X: np.ndarray, y: np.ndarray, rng: np.random.Generator, steps: int = STEPS, hidden=HIDDEN) -> Net:
     """Train a network as :func:`train` does, on examples that are all at hand."""
     net = glorot_net(rng, X.shape[1], hidden)
+    descend(net, X, y, steps)
+    return net
+
+
+def descend(net: Net, X: np.ndarray, y: np.ndarray, steps: int) -> None:
+    """Take ``steps`` full-batch Adam steps, changing ``net`` in place."""
     m, v = zeros_like(net), zeros_like(net)
     for t in range(1, steps + 1):
         sums, _ = gradient_sums(net, X, y)
         adam_step(net, [(gW / len(y), gb / len(y)) for gW, gb in sums], m, v, t)
-    return net
 
 
 # ---------------------------------------------------------------- Spark jobs
@@ -336,8 +348,8 @@ def loss_gradient(examples: DataFrame, weights: DataFrame) -> DataFrame:
     return _without_bias(gradients(*deal(examples), weights), "g", "gw", "gb").select(*_UNIT, "gw", "gb")
 
 
-def adam(dealt: DataFrame, slices: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Full-batch Adam from ``weights``, for every basket with weights and examples.
+def _adam_over_slices(dealt: DataFrame, slices: DataFrame, weights: DataFrame, steps: int) -> DataFrame:
+    """:func:`adam` for baskets whose examples lie in several tasks.
 
     Weights and moments are one table, which each step replaces. It is written
     below the shared folder, so a lost executor repeats one step at most.
@@ -367,6 +379,30 @@ def adam(dealt: DataFrame, slices: DataFrame, weights: DataFrame, steps: int = S
     return _without_bias(state.drop("m", "v"), "p").select(*WEIGHT_SCHEMA.names)
 
 
+def adam(dealt: DataFrame, slices: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Full-batch Adam from ``weights``, for every basket with weights and examples.
+
+    A basket whose examples are one slice takes all its steps in the task that
+    holds them. Only larger ones exchange gradients and weights after each step.
+    """
+    ship_package(dealt.sparkSession)
+    small, large = (F.broadcast(slices.where(size)) for size in ("slices = 1", "slices > 1"))
+    of = lambda df, some: df.join(some.select("basket"), "basket", "left_semi")
+    schema = to_arrow_schema(WEIGHT_SCHEMA)
+
+    def fit(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
+        if rows.num_rows == 0 or net_rows.num_rows == 0:
+            return schema.empty_table()
+        ((basket, net),) = nets_from_arrow(net_rows).items()
+        descend(net, _matrix(rows.column("features")), rows.column("result").to_numpy().astype(np.int64), steps)
+        return _weights_table({basket: net})
+
+    trained = of(dealt, small).groupBy("basket").cogroup(of(weights, small).groupBy("basket")).applyInArrow(fit, WEIGHT_SCHEMA).checkpoint()
+    if slices.where("slices > 1").isEmpty():
+        return trained
+    return trained.unionByName(_adam_over_slices(of(dealt, large), slices, of(weights, large), steps))
+
+
 def adam_steps(examples: DataFrame, weights: DataFrame, steps: int = STEPS) -> DataFrame:
     """The weights after ``steps`` of Adam, with each basket's mean loss at them."""
     dealt, slices = deal(examples)
@@ -381,10 +417,8 @@ def seeded_weights(widths: DataFrame, seed: int, hidden=HIDDEN) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for basket, width in zip(*(c.to_pylist() for c in batch.columns)):
-                rows = rows_from_nets({basket: glorot_net(basket_rng(seed, basket), width, hidden)})
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                yield from _weights_table({basket: glorot_net(basket_rng(seed, basket), width, hidden)}).to_batches()
 
-    schema = to_arrow_schema(WEIGHT_SCHEMA)
     return widths.select("basket", "width").mapInArrow(draw, WEIGHT_SCHEMA)
 
 
