@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from trendcast.operators import classifier as clf
 from trendcast.operators import network as nn
+from trendcast.operators import wide
 from trendcast.operators.backtest import walk_forward
 from trendcast.plans import daily, daily_sql, model, model_sql
 from trendcast.streaming.sinks import read_latest_version
@@ -209,6 +212,37 @@ def test_training_in_several_slices_without_weights_on_the_driver(spark, monkeyp
         assert abs(r.loss - _mean_loss(want[r.basket], *data[r.basket])) < 1e-12
 
 
+def test_many_models_are_saved_from_one_computation_of_the_weights(spark, tmp_path):
+    """Pipelines saved that way are loaded in one scan."""
+    rng = np.random.default_rng(4)
+    nets = {f"b{k}": _tiny_net(rng) for k in range(12)}
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def compute(b):
+        computed.add(1)
+        return b
+
+    weights = nn.weights_frame(spark, nets)
+    n = weights.count()
+    fitted = clf.DirectionNetworkModel(weights.withColumn("b", compute("b")))
+    paths = clf.save_per_basket(fitted, str(tmp_path / "models"))
+    assert computed.value == n
+    assert paths == {b: f"{tmp_path}/models/{b}" for b in nets}
+    assert set(map(str, clf.load_per_basket(spark, paths).weights.collect())) == set(map(str, weights.collect()))
+
+    saved = wide.save_pipelines(PipelineModel([wide.WideToFeatures(6), wide.LabelsFromResult(), fitted]), str(tmp_path / "pipelines"))
+    reloaded = wide.load_pipelines(saved).stages[-1].weights
+    assert set(map(str, reloaded.collect())) == set(map(str, weights.collect()))
+    assert "Union" not in reloaded._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_small_basket_trains_without_exchanges_between_steps(spark, monkeypatch):
+    monkeypatch.setattr(nn, "gradients", None)
+    examples = spark.createDataFrame([("b", [float(k), 1.0], k % 2) for k in range(9)], "basket string, features array<double>, result int")
+    assert nn.train(examples, hidden=(5, 4)).count() == 5 + 4 + 2
+
+
 def test_baskets_without_examples_are_reported(spark, sf001, tmp_path):
     """No daily file is usable here, so nothing can be trained; that is no failure."""
     for name in ("baskets", "daily_quotes"):

@@ -10,14 +10,21 @@ storage a model is a metadata file and its weights as Parquet, in the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.operators import network as nn
+from trendcast.session import run_dir
+from trendcast.streaming.sinks import read_or_empty
 
 FORMAT = "trendcast.direction-network/1"
+# Models that are saved or loaded at the same time.
+MODELS_AT_ONCE = 16
 
 
 class DirectionNetworkModel(Model, MLReadable, MLWritable):
@@ -25,11 +32,13 @@ class DirectionNetworkModel(Model, MLReadable, MLWritable):
 
     ``weights`` is a table like any other: that of a loaded model is read from
     where it was saved whenever the model is used.
+    That place is ``path``, None for a model that was not loaded.
     """
 
-    def __init__(self, weights: DataFrame | None = None):
+    def __init__(self, weights: DataFrame | None = None, path: str | None = None):
         super().__init__()
         self.weights = weights
+        self.path = path
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = [c for c in dataset.columns if c != "features"]
@@ -61,7 +70,7 @@ class _ModelReader(MLReader):
         meta = DefaultParamsReader.loadMetadata(path, spark)
         if meta.get("format") != FORMAT:
             raise ValueError(f"{path} does not hold a direction network")
-        model = DirectionNetworkModel(read_weights(spark, [path]))
+        model = DirectionNetworkModel(read_weights(spark, [path]), path)
         model._resetUid(meta["uid"])
         return model
 
@@ -89,19 +98,35 @@ def read_weights(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(nn.WEIGHT_SCHEMA).parquet(*[f"{path}/weights" for path in paths])
 
 
-def per_basket(model: DirectionNetworkModel) -> dict[str, DirectionNetworkModel]:
-    """A model of its own for each basket."""
-    names = sorted(r.basket for r in model.weights.select("basket").distinct().collect())
-    return {name: DirectionNetworkModel(model.weights.where(F.col("basket") == name)) for name in names}
+def each_basket(model: DirectionNetworkModel, save: Callable[[str, DirectionNetworkModel], str]) -> dict[str, str]:
+    """Save a model of its own for each basket with ``save``, which returns the path; return the paths.
+
+    The weights are computed once and stored by basket, so each model reads only its
+    own. Several are saved at a time, since each is a few very short jobs.
+    """
+    spark = model.weights.sparkSession
+    stored = f"{run_dir(spark, 'weights_by_basket')}/weights"
+    model.weights.repartition("basket").write.partitionBy("basket").parquet(stored)
+    weights = read_or_empty(spark, stored, nn.WEIGHT_SCHEMA).select(*nn.WEIGHT_SCHEMA.names)
+    names = sorted(r.basket for r in weights.select("basket").distinct().collect())
+    own = lambda name: DirectionNetworkModel(weights.where(F.col("basket") == name))
+    return dict(zip(names, at_once(lambda name: save(name, own(name)), names)))
+
+
+def at_once(action: Callable, items: Iterable) -> list:
+    """``action`` of each item, several at a time, in the order of the items."""
+    with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+        return list(pool.map(action, items))
 
 
 def save_per_basket(model: DirectionNetworkModel, root: str) -> dict[str, str]:
     """Save one model per basket at ``root/<basket>``, overwriting; return the paths."""
-    paths = {}
-    for basket, own in per_basket(model).items():
-        paths[basket] = f"{root}/{basket}"
-        own.write().overwrite().save(paths[basket])
-    return paths
+
+    def save(basket: str, own: DirectionNetworkModel) -> str:
+        own.write().overwrite().save(f"{root}/{basket}")
+        return f"{root}/{basket}"
+
+    return each_basket(model, save)
 
 
 def load_per_basket(spark: SparkSession, paths: dict[str, str]) -> DirectionNetworkModel:

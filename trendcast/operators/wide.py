@@ -9,16 +9,14 @@ text, one column per feature named ``"0"`` .. ``"149"``, and the label.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.param.shared import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import format_time
-from trendcast.operators.classifier import DirectionNetworkClassifier, DirectionNetworkModel, per_basket
+from trendcast.operators.classifier import DirectionNetworkClassifier, DirectionNetworkModel, at_once, each_basket, load_per_basket
 
 WIDTH = 150
 
@@ -80,18 +78,19 @@ def fit_pipeline(wide: DataFrame, width: int = WIDTH, seed: int = 7) -> Pipeline
 def save_pipelines(fitted: PipelineModel, root: str) -> dict[str, str]:
     """Save each basket's whole pipeline at ``root/<basket>``, overwriting; return the paths."""
     *stages, model = fitted.stages
-    paths = {}
-    for basket, own in per_basket(model).items():
-        paths[basket] = f"{root}/{basket}"
-        PipelineModel([*stages, own]).write().overwrite().save(paths[basket])
-    return paths
+
+    def save(basket: str, own: DirectionNetworkModel) -> str:
+        PipelineModel([*stages, own]).write().overwrite().save(f"{root}/{basket}")
+        return f"{root}/{basket}"
+
+    return each_basket(model, save)
 
 
 def load_pipelines(paths: dict[str, str]) -> PipelineModel:
     """The pipelines saved at the given paths, joined so that they score all baskets in one pass."""
-    loaded = [PipelineModel.load(path).stages for path in paths.values()]
-    weights = reduce(DataFrame.unionByName, [stages[-1].weights for stages in loaded])
-    return PipelineModel([*loaded[0][:-1], DirectionNetworkModel(weights)])
+    loaded = at_once(lambda path: PipelineModel.load(path).stages, paths.values())
+    model = load_per_basket(SparkSession.active(), {basket: stages[-1].path for basket, stages in zip(paths, loaded)})
+    return PipelineModel([*loaded[0][:-1], model])
 
 
 def one_hot_labels(examples: DataFrame, label: str = "result") -> DataFrame:
