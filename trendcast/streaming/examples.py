@@ -120,12 +120,16 @@ def start_examples(
         bars = (new if earlier is None else new.unionByName(earlier)).persist()
         try:
             replace_table(newest_bars(bars), f"{out}__newest_bars", batch_id)
-            anchors = new.join(targets, "symbol").select("basket", F.col("ts").alias("as_of_ts"))
-            examples = bk.asof_examples(baskets, bars, keep_close=weights is not None).join(anchors, ["basket", "as_of_ts"], "left_semi")
+            days = bk.MINUTE_SLICE_DAYS
+            examples = bk.asof_examples(baskets, bars, keep_close=weights is not None, slice_days=days, keep_slice=True)
+            if earlier is not None:
+                # Bars come in the order of time, so new anchors are those after a target's earlier bars.
+                known = earlier.join(targets, "symbol").groupBy("basket").agg(F.max("ts").alias("_known"))
+                examples = examples.join(F.broadcast(known), "basket", "left").where("_known is null or as_of_ts > _known")
             if weights is None:
                 rows = examples.select("basket", "as_of_ts", "stamp_ts", "features")
             else:
-                scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close"])
+                scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close"], slices=bk.asof_slices(baskets, bars, days))
                 rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
             if with_outcome:
                 rows = complete_records(rows, bars.join(targets, "symbol"), f"{out}__waiting", batch_id)
