@@ -62,9 +62,11 @@ def score_with_newest(examples: DataFrame, versions: DataFrame, keep: list[str])
     and its ``saved_at`` and ``n_train``. Examples older than all versions are left out.
 
     A basket's dates (some 50 a year) travel as one array, so no example is
-    paired with more than one version.
+    paired with more than one version. ``examples`` are stored ones with their
+    ``slice``, and are scored without being stored again.
     """
     dates = versions.select(*KEYS, "n_train").distinct().groupBy("basket").agg(F.collect_list(F.struct("saved_at", "n_train")).alias("saved"))
     newest = F.array_max(F.filter("saved", lambda v: v["saved_at"] <= F.col("as_of_ts")))
-    dated = examples.join(dates, "basket").withColumn("version", newest).where("version is not null").select(*examples.columns, "version.*")
-    return nn.logits_column(dated, versions, [*keep, "saved_at", "n_train"], KEYS)
+    dated = examples.join(F.broadcast(dates), "basket").withColumn("version", newest).where("version is not null").select(*examples.columns, "version.*")
+    slices = dated.select(*KEYS, F.col("slice").alias("slice")).distinct()
+    return nn.logits_column(dated, versions, [*keep, "saved_at", "n_train"], KEYS, slices)

@@ -243,11 +243,13 @@ def correct_predictions(spark: SparkSession, tables_dir: str, store: str | None
     trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=(*tk.BAR_INPUT, "recv_ts"))
     closes = tk.live_and_final_closes(trades, MINUTE, LIVE_DELAY).checkpoint()
     live_closes = closes.where("live_close is not null").select("symbol", "ts", F.col("live_close").alias("close"))
-    live = bk.asof_examples(members, live_closes, keep_close=True).checkpoint()
     if read_or_none(spark, table) is None:
-        _predictions(live, weights).select("*", day).write.partitionBy("day").parquet(table)
+        _predictions_of(members, live_closes, weights).select("*", day).write.partitionBy("day").parquet(table)
 
-    final = bk.asof_examples(members, closes.select("symbol", "ts", "close"), keep_close=True)
+    live, final = (
+        bk.asof_examples(members, c, keep_close=True, slice_days=bk.MINUTE_SLICE_DAYS)
+        for c in (live_closes, closes.select("symbol", "ts", "close"))
+    )
     changed = bk.changed_examples(live, final).checkpoint()
     before = changed.where("old_features is not null").withColumn("features", F.col("old_features"))
     versions_of = changed.withColumn("is_live", F.lit(False)).unionByName(before.withColumn("is_live", F.lit(True)))
@@ -329,8 +331,8 @@ def score_with_dated_models(spark: SparkSession, tables_dir: str, store: str | N
     """
     ensure_rdd_checkpoint_dir(spark)
     path = f"{run_dir(spark, 'score_with_dated_models', store)}/versions"
-    examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True)
-    examples = examples.select("basket", "as_of_ts", "close", "features", "result", "price").checkpoint()
+    examples = bk.asof_examples(baskets(spark, tables_dir), minute_closes(spark, tables_dir), keep_close=True, slice_days=bk.MINUTE_SLICE_DAYS, keep_slice=True)
+    examples = examples.select("basket", "slice", "as_of_ts", "close", "features", "result", "price").checkpoint()
     versions.save_missing_versions(versions.weekly_dates(examples), asof_examples(spark, tables_dir), path, DEFAULT_SEED)
     scored = versions.score_with_newest(examples, versions.read_versions(spark, path), ["basket", "as_of_ts", "close", "result", "price"])
     return scored.select("basket", "as_of_ts", "saved_at", "n_train", "close", nn.predicted_class().alias("predict"), "result", "price")
