@@ -23,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendcast.operators.asof import slice_examples
 from trendcast.operators.series import LOOKBACK, by_time, direction, series_features
+from trendcast.session import ship_package
 
 MEMBER_COLUMNS = ["basket", "pos", "symbol", "is_target"]
 # Days of a basket that one task lines up: a year of daily bars; minute bars take a week.
@@ -161,74 +163,76 @@ def asof_slices(baskets: DataFrame, bars: DataFrame, slice_days: int) -> DataFra
     return target_series(bars, baskets).select("basket", _slice_of(F.col("ts"), slice_days).alias("slice")).distinct()
 
 
-def _asof_carry(
-    baskets: DataFrame, bars: DataFrame, feats: DataFrame, value_cols: list[str], target_cols: list[str] | None = None,
-    slice_days: int = SLICE_DAYS,
-) -> DataFrame:
-    """Carry every member's latest bar values to each target bar time.
-
-    Each bar of ``feats`` holds from ``ts`` until ``next_ts``. It goes to every slice
-    of time in which it holds, so a basket's slice has all it needs in one
-    place: this is the only time that rows move. There the target's bars are
-    repeated as anchor rows for every position of the basket, and a running
-    ``last(..., ignorenulls)`` ordered by time, bars before anchors on ties,
-    gives each anchor the latest bar at or before it.
-
-    Returns ``(basket, slice, pos, as_of_ts, _latest, _target)`` for anchor rows,
-    where ``_target`` holds the target bar's ``target_cols`` and the
-    basket's member count ``n_members``.
+def _in_slices(baskets: DataFrame, bars: DataFrame, series: DataFrame, slice_days: int) -> DataFrame:
+    """The bars of ``series`` as rows of every member, once for each ``slice`` of time in which they hold.
+
+    A bar holds from its ``ts`` until its ``until``, or to the end if that is null.
+    Slices before the target's first bar and after its last one are left out.
+    ``is_anchor`` marks the target's bars in their own slice.
     """
-    mem = members(baskets)
-    sizes = mem.groupBy("basket").agg(F.count("*").alias("n_members"), F.collect_list("pos").alias("_positions"))
     spans = target_series(bars, baskets).groupBy("basket").agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
     own = _slice_of(F.col("ts"), slice_days)
     first = F.greatest(own, _slice_of(F.col("_from"), slice_days))
-    last = F.least(_slice_of(F.coalesce("next_ts", "_to"), slice_days), _slice_of(F.col("_to"), slice_days))
-    rows = (
-        mem.join(sizes, "basket")
-        .join(spans, "basket")
-        .join(feats, "symbol")
-        .withColumn("slice", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .repartition("basket", "slice")
-    )
-    itself = F.array(F.lit(None).cast(mem.schema["pos"].dataType))
-    anchors = F.when(F.col("is_target") & (F.col("slice") == own), F.concat(itself, "_positions")).otherwise(itself)
-    bar = F.struct(F.col("ts").alias("bar_ts"), *[F.col(c) for c in value_cols])
-    target = F.struct(*[F.col(c) for c in (target_cols or [])], F.col("n_members"))
+    last = F.least(_slice_of(F.coalesce("until", "_to"), slice_days), _slice_of(F.col("_to"), slice_days))
+    held = members(baskets).join(spans, "basket").join(series, "symbol")
+    held = held.withColumn("slice", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return held.withColumn("is_anchor", F.col("is_target") & (F.col("slice") == own))
+
+
+def align_as_of(baskets: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per basket and target bar time: each member's latest close and time.
+
+    Within a slice, the target's bars are repeated as anchor rows for every position,
+    and a running ``last(..., ignorenulls)`` ordered by time, bars before anchors
+    on ties, gives each anchor the latest bar at or before it.
+    """
+    series = bars.select("symbol", "ts", "close", F.lead("ts").over(by_time()).alias("until"))
+    positions = members(baskets).groupBy("basket").agg(F.collect_list("pos").alias("_positions"))
+    rows = _in_slices(baskets, bars, series, SLICE_DAYS).join(positions, "basket").repartition("basket", "slice")
+    itself = F.array(F.lit(None).cast(baskets.schema["pos"].dataType))
     is_anchor = F.col("_for").isNotNull()
     w = (
         Window.partitionBy("basket", "slice", "pos")
         .orderBy("ts", "_anchor")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        rows.withColumn("_for", F.explode(anchors))
+    carried = (
+        rows.withColumn("_for", F.explode(F.when(F.col("is_anchor"), F.concat(itself, "_positions")).otherwise(itself)))
         .select(
             "basket", "slice", F.coalesce("_for", "pos").alias("pos"), "ts", is_anchor.alias("_anchor"),
-            F.when(~is_anchor, bar).alias("_bar"), F.when(is_anchor, target).alias("_target"),
+            F.when(~is_anchor, F.struct("ts", "close")).alias("_bar"),
         )
         .withColumn("_latest", F.last("_bar", ignorenulls=True).over(w))
         .where("_anchor")
-        .select("basket", "slice", "pos", F.col("ts").alias("as_of_ts"), "_latest", "_target")
     )
-
-
-def align_as_of(baskets: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per basket and target bar time: each member's latest close and time."""
-    feats = bars.select("symbol", "ts", "close", F.lead("ts").over(by_time()).alias("next_ts"))
-    carried = _asof_carry(baskets, bars, feats, ["close"])
     return (
-        carried.groupBy("basket", "slice", "as_of_ts")
+        carried.groupBy("basket", "slice", F.col("ts").alias("as_of_ts"))
         .agg(F.sort_array(F.collect_list(F.struct("pos", "_latest"))).alias("m"))
         .select(
             "basket",
             "as_of_ts",
             F.transform("m", lambda x: x["_latest"]["close"]).alias("closes"),
-            F.transform("m", lambda x: x["_latest"]["bar_ts"]).alias("times"),
+            F.transform("m", lambda x: x["_latest"]["ts"]).alias("times"),
         )
     )
 
 
+def slice_bars(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK, slice_days: int = SLICE_DAYS) -> DataFrame:
+    """The bars that the as-of examples of each ``basket`` and ``slice`` are made of.
+
+    A bar is part of the windows at its own time and at the next ``lookback - 1`` bars, and
+    gives the stamp of the one after. So it is needed until ``lookback + 1`` bars later.
+    Bars travel singly: windows of them would be ten times as much.
+    """
+    w = by_time()
+    following = {name: F.lead(name.removeprefix("next_")).over(w).alias(name) for name in ("next_ts", "next_close")}
+    series = bars.select("symbol", "ts", "close", *following.values(), F.lead("ts", lookback + 1).over(w).alias("until"))
+    sizes = members(baskets).groupBy("basket").agg(F.count("*").cast("int").alias("n_members"))
+    rows = _in_slices(baskets, bars, series, slice_days).join(sizes, "basket")
+    of_anchor = [F.when(F.col("is_anchor"), F.col(name)).alias(name) for name in following]
+    return rows.select("basket", "slice", "pos", "ts", "close", "is_anchor", "n_members", *of_anchor)
+
+
 def asof_examples(
     baskets: DataFrame, bars: DataFrame, lookback: int = LOOKBACK, keep_close: bool = False,
     slice_days: int = SLICE_DAYS, keep_slice: bool = False,
@@ -246,33 +250,13 @@ def asof_examples(
     bound what one task holds. ``keep_slice`` adds the number of an example's
     ``slice``; see :func:`asof_slices`.
     """
-    feats = series_features(bars, lookback)
-    carried = _asof_carry(baskets, bars, feats, ["window", "stamp_ts"], ["close", "next_close", "next_ts"], slice_days)
-    g = carried.groupBy("basket", "slice", "as_of_ts").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "_latest"))).alias("blocks"),
-        F.max(F.when(F.col("pos") == 0, F.col("_latest.stamp_ts"))).alias("stamp_ts"),
-        F.max("_target").alias("t"),
-    )
-    out = g.select(
-        "basket",
-        "slice",
-        "as_of_ts",
-        F.col("t.n_members").alias("n_members"),
-        F.col("t.next_ts").alias("label_ts"),
-        "stamp_ts",
-        F.flatten(F.transform("blocks", lambda b: b["_latest"]["window"])).alias("features"),
-        F.size("blocks").alias("n_blocks"),
-        F.col("t.close").alias("close"),
-        F.col("t.next_close").alias("next_close"),
-    )
-    ok = (
-        (F.col("n_blocks") == F.col("n_members"))
-        & F.col("features").isNotNull()
-        & (F.size("features") == F.col("n_members") * lookback)
-        & ~F.exists("features", lambda x: x.isNull())
-        & F.col("close").isNotNull()
-        & (F.col("label_ts").isNull() | F.col("next_close").isNotNull())
+    ship_package(bars.sparkSession)
+    time = bars.schema["ts"].dataType.simpleString()
+    schema = (
+        f"basket string, slice int, as_of_ts {time}, label_ts {time}, stamp_ts {time}, "
+        "features array<double>, close double, next_close double"
     )
+    rows = slice_bars(baskets, bars, lookback, slice_days).groupBy("basket", "slice")
     cols = [
         "basket",
         "as_of_ts",
@@ -282,15 +266,5 @@ def asof_examples(
         direction(F.col("close"), F.col("next_close")).alias("result"),
         F.col("next_close").alias("price"),
     ]
-    return out.where(ok).select(*cols, *(["close"] if keep_close else []), *(["slice"] if keep_slice else []))
-
-
-def changed_examples(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The examples of ``after`` that ``before`` lacks, or has with other features, result or price.
-
-    ``old_features`` are those of ``before``, null where it lacks the example.
-    """
-    known = ["features", "result", "price"]
-    old = before.select("basket", "as_of_ts", F.struct(*known).alias("old"))
-    joined = after.join(old, ["basket", "as_of_ts"], "left")
-    return joined.where(~F.struct(*known).eqNullSafe(F.col("old"))).select(*after.columns, F.col("old.features").alias("old_features"))
+    examples = rows.applyInArrow(lambda own: slice_examples(own, lookback), schema)
+    return examples.select(*cols, *(["close"] if keep_close else []), *(["slice"] if keep_slice else []))

@@ -240,9 +240,7 @@ def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys
     def score(rows: pa.Table, net_rows: pa.Table) -> pa.Table:
         if rows.num_rows == 0 or net_rows.num_rows == 0:
             return pa.Table.from_pylist([], schema=arrow_schema)
-        (net,) = nets_from_arrow(net_rows).values()
-        X = _matrix(rows.column("features"))
-        logits = np.concatenate([forward(net, X[i : i + ROWS_PER_SLICE])[0] for i in range(0, len(X), ROWS_PER_SLICE)])
+        logits = logits_of(rows.column("features"), net_rows)
         ends = pa.array(np.arange(0, logits.size + 1, N_CLASSES, dtype=np.int32))
         column = pa.ListArray.from_arrays(ends, pa.array(logits.ravel()))
         return pa.table([*(rows.column(c) for c in keep), column], names=[*keep, "logits"])
@@ -251,6 +249,15 @@ def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys
     return dealt.groupBy(*groups).cogroup(nets.groupBy(*groups)).applyInArrow(score, out_schema)
 
 
+def logits_of(features: pa.ChunkedArray, net_rows: pa.Table) -> np.ndarray:
+    """The two class scores of each example under the one network in ``net_rows``."""
+    if len(features) == 0:
+        return np.empty((0, N_CLASSES))
+    (net,) = nets_from_arrow(net_rows).values()
+    X = _matrix(features)
+    return np.concatenate([forward(net, X[i : i + ROWS_PER_SLICE])[0] for i in range(0, len(X), ROWS_PER_SLICE)])
+
+
 def predicted_class(logits: str = "logits"):
     """1 when the rise logit is strictly larger, else 0 (ties go to 0)."""
     return F.when(F.col(logits)[1] > F.col(logits)[0], 1).otherwise(0)

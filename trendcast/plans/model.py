@@ -22,6 +22,7 @@ from trendcast.operators import model_versions as versions
 from trendcast.operators import network as nn
 from trendcast.operators import replacement
 from trendcast.operators import ticks as tk
+from trendcast.operators.predictions import PREDICTION_COLUMNS, changed_predictions, predict_asof
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.wide import export_examples_wide, fit_pipeline, load_pipelines, save_pipelines
 from trendcast.plans.daily import asof_examples, baskets, refreshed_bars, training_examples
@@ -220,14 +221,6 @@ def basket_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes.select("target", "as_of_ts", "n_baskets", "n_up", vote.alias("vote"), "close", "result", "price")
 
 
-PREDICTION_COLUMNS = ["basket", "as_of_ts", "close", "predict", "result", "price"]
-
-
-def _predictions(examples: DataFrame, weights: DataFrame, *keep: str) -> DataFrame:
-    scored = _scored(examples, weights, ["basket", "as_of_ts", "close", "result", "price", *keep])
-    return scored.withColumnRenamed("predicted", "predict").select(*PREDICTION_COLUMNS, *keep)
-
-
 def correct_predictions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Score again the intraday examples that late trades have changed, and put the stored predictions right.
 
@@ -244,20 +237,8 @@ def correct_predictions(spark: SparkSession, tables_dir: str, store: str | None
     closes = tk.live_and_final_closes(trades, MINUTE, LIVE_DELAY).checkpoint()
     live_closes = closes.where("live_close is not null").select("symbol", "ts", F.col("live_close").alias("close"))
     if read_or_none(spark, table) is None:
-        _predictions_of(members, live_closes, weights).select("*", day).write.partitionBy("day").parquet(table)
-
-    live, final = (
-        bk.asof_examples(members, c, keep_close=True, slice_days=bk.MINUTE_SLICE_DAYS)
-        for c in (live_closes, closes.select("symbol", "ts", "close"))
-    )
-    changed = bk.changed_examples(live, final).checkpoint()
-    before = changed.where("old_features is not null").withColumn("features", F.col("old_features"))
-    versions_of = changed.withColumn("is_live", F.lit(False)).unionByName(before.withColumn("is_live", F.lit(True)))
-    both = _predictions(versions_of, weights, "is_live").checkpoint()
-    live_predict = both.where("is_live").select("basket", "as_of_ts", F.col("predict").alias("live_predict"))
-    now = both.where("not is_live").join(live_predict, ["basket", "as_of_ts"], "left")
-    differs = ~F.col("predict").eqNullSafe(F.col("live_predict"))
-    now.select("basket", "as_of_ts", "close", "live_predict", "predict", "result", "price", differs.alias("changed")).write.parquet(f"{out}/corrected")
+        predict_asof(members, live_closes, weights).select("*", day).write.partitionBy("day").parquet(table)
+    changed_predictions(members, live_closes, closes.select("symbol", "ts", "close"), weights).write.parquet(f"{out}/corrected")
     corrected = spark.read.parquet(f"{out}/corrected")
     upsert(spark, corrected.select(*PREDICTION_COLUMNS, day), table, ["basket", "as_of_ts"], "day", batch_id=0)
     return corrected
@@ -286,15 +267,7 @@ def replace_model_if_better(spark: SparkSession, tables_dir: str, store: str | N
 
 def score_asof_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for every intraday as-of anchor, including the newest with no outcome yet."""
-    return _predictions_of(baskets(spark, tables_dir), minute_closes(spark, tables_dir), net_weights(spark, tables_dir))
-
-
-def _predictions_of(members: DataFrame, closes: DataFrame, weights: DataFrame) -> DataFrame:
-    """The prediction at every as-of anchor of the minute ``closes``."""
-    examples = bk.asof_examples(members, closes, keep_close=True, slice_days=bk.MINUTE_SLICE_DAYS, keep_slice=True)
-    slices = bk.asof_slices(members, closes, bk.MINUTE_SLICE_DAYS)
-    scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close", "result", "price"], slices=slices)
-    return scored.withColumn("predict", nn.predicted_class()).select(*PREDICTION_COLUMNS)
+    return predict_asof(baskets(spark, tables_dir), minute_closes(spark, tables_dir), net_weights(spark, tables_dir))
 
 
 def forecast_new_days(spark: SparkSession, tables_dir: str, models: str | None = None, store: str | None = None) -> DataFrame:
