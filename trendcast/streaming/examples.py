@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import baskets as bk
 from trendcast.functions.parsing import format_time
-from trendcast.operators import network as nn
+from trendcast.operators.predictions import predict_asof
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.series import LOOKBACK, direction
 from trendcast.streaming.sinks import publish_batch_once, read_latest_version, replace_table
@@ -120,17 +120,14 @@ def start_examples(
         bars = (new if earlier is None else new.unionByName(earlier)).persist()
         try:
             replace_table(newest_bars(bars), f"{out}__newest_bars", batch_id)
-            days = bk.MINUTE_SLICE_DAYS
-            examples = bk.asof_examples(baskets, bars, keep_close=weights is not None, slice_days=days, keep_slice=True)
+            if weights is None:
+                rows = bk.asof_examples(baskets, bars, slice_days=bk.MINUTE_SLICE_DAYS).select("basket", "as_of_ts", "stamp_ts", "features")
+            else:
+                rows = predict_asof(baskets, bars, weights).select("basket", "as_of_ts", "close", "predict")
             if earlier is not None:
                 # Bars come in the order of time, so new anchors are those after a target's earlier bars.
                 known = earlier.join(targets, "symbol").groupBy("basket").agg(F.max("ts").alias("_known"))
-                examples = examples.join(F.broadcast(known), "basket", "left").where("_known is null or as_of_ts > _known")
-            if weights is None:
-                rows = examples.select("basket", "as_of_ts", "stamp_ts", "features")
-            else:
-                scored = nn.logits_column(examples, weights, ["basket", "as_of_ts", "close"], slices=bk.asof_slices(baskets, bars, days))
-                rows = scored.select("basket", "as_of_ts", "close", nn.predicted_class().alias("predict"))
+                rows = rows.join(F.broadcast(known), "basket", "left").where("_known is null or as_of_ts > _known").drop("_known")
             if with_outcome:
                 rows = complete_records(rows, bars.join(targets, "symbol"), f"{out}__waiting", batch_id)
             publish_batch_once(rows, out, batch_id, [])
