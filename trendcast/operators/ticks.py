@@ -86,6 +86,7 @@ def clean_ticks(ticks: DataFrame, keep: tuple[str, ...] = ("symbol", "ts", "pric
 
 
 BAR_INPUT = ("symbol", "ts", "price", "qty")
+CLOSE_INPUT = ("symbol", "ts", "price")
 
 
 def quality_report(ticks: DataFrame) -> DataFrame:
@@ -146,6 +147,12 @@ def time_bars(trades: DataFrame, every: str) -> DataFrame:
     return trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(*_bar_values()).select(*BAR_COLUMNS)
 
 
+def time_closes(trades: DataFrame, every: str) -> DataFrame:
+    """``symbol``, ``ts`` and ``close`` of :func:`time_bars`, from trades with only the columns of ``CLOSE_INPUT``."""
+    close = F.max_by("price", F.struct("ts", "trade_id")).alias("close")
+    return trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(close)
+
+
 def _bar_values() -> list[Column]:
     order = F.struct("ts", "trade_id")
     return [

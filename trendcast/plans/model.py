@@ -233,7 +233,7 @@ def correct_predictions(spark: SparkSession, tables_dir: str, store: str | None
     table = f"{run_dir(spark, 'correct_predictions', store)}/predictions"
     weights, members = net_weights(spark, tables_dir), baskets(spark, tables_dir)
     day = F.to_date("as_of_ts").alias("day")
-    trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=(*tk.BAR_INPUT, "recv_ts"))
+    trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=(*tk.CLOSE_INPUT, "recv_ts"))
     closes = tk.live_and_final_closes(trades, MINUTE, LIVE_DELAY).checkpoint()
     live_closes = closes.where("live_close is not null").select("symbol", "ts", F.col("live_close").alias("close"))
     if read_or_none(spark, table) is None:

@@ -47,7 +47,8 @@ def minute_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle every trade again for each one.
     """
     ensure_rdd_checkpoint_dir(spark)
-    return tk.time_bars(bar_trades(spark, tables_dir), MINUTE).select("symbol", "ts", "close").checkpoint(eager=True)
+    trades = tk.clean_ticks(raw_ticks(spark, tables_dir), keep=tk.CLOSE_INPUT)
+    return tk.time_closes(trades, MINUTE).checkpoint(eager=True)
 
 
 def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
