@@ -23,6 +23,8 @@ from trendcast.operators.series import LOOKBACK, direction
 from trendcast.session import ship_package
 
 PREDICTION_COLUMNS = ["basket", "as_of_ts", "close", "predict", "result", "price"]
+# Days of a basket that one task scores. It gets the basket's weights once, so weeks would send them four times.
+SCORED_DAYS = 28
 _FOUND = ["basket", "as_of_ts", "close", "next_close"]
 
 
@@ -51,7 +53,7 @@ def _with_weights(rows: DataFrame, slices: DataFrame, weights: DataFrame, predic
     return found.withColumn("result", direction(F.col("close"), F.col("next_close"))).withColumnRenamed("next_close", "price")
 
 
-def predict_asof(baskets: DataFrame, bars: DataFrame, weights: DataFrame, slice_days: int = bk.MINUTE_SLICE_DAYS) -> DataFrame:
+def predict_asof(baskets: DataFrame, bars: DataFrame, weights: DataFrame, slice_days: int = SCORED_DAYS) -> DataFrame:
     """The predicted direction at each as-of anchor of ``bars``, with the outcome where it is known."""
 
     def predict(own: pa.Table, net_rows: pa.Table) -> pa.Table:
@@ -62,7 +64,7 @@ def predict_asof(baskets: DataFrame, bars: DataFrame, weights: DataFrame, slice_
     return _with_weights(rows, slices, weights, predict, "predict").select(*PREDICTION_COLUMNS)
 
 
-def changed_predictions(baskets: DataFrame, before: DataFrame, after: DataFrame, weights: DataFrame, slice_days: int = bk.MINUTE_SLICE_DAYS) -> DataFrame:
+def changed_predictions(baskets: DataFrame, before: DataFrame, after: DataFrame, weights: DataFrame, slice_days: int = SCORED_DAYS) -> DataFrame:
     """The predictions over the bars ``after`` whose examples the bars ``before`` lack, or have with other values.
 
     ``live_predict`` is what was predicted over ``before``, null where there was no example.
