@@ -237,6 +237,23 @@ def test_many_models_are_saved_from_one_computation_of_the_weights(spark, tmp_pa
     assert "Union" not in reloaded._jdf.queryExecution().analyzed().toString()
 
 
+def test_many_models_are_saved_by_a_few_jobs(spark, tmp_path):
+    """New models cost no jobs of their own; saving again replaces them, and each can be loaded alone."""
+    rng = np.random.default_rng(5)
+    nets = {f"b {k}/{k}" if k == 3 else f"b{k}": _tiny_net(rng) for k in range(30)}
+    sc, root = spark.sparkContext, str(tmp_path / "models")
+    sc.setJobGroup("save many", "save many")
+    paths = clf.save_per_basket(clf.DirectionNetworkModel(nn.weights_frame(spark, nets)), root)
+    sc.setJobGroup("other", "other")
+    assert len(sc.statusTracker().getJobIdsForGroup("save many")) < 10
+    for again in ({}, {"b4": _tiny_net(rng)}):
+        if again:
+            clf.save_per_basket(clf.DirectionNetworkModel(nn.weights_frame(spark, again)), root)
+        for basket in ("b4", "b 3/3"):
+            own = clf.DirectionNetworkModel.load(paths[basket]).weights
+            assert set(map(str, own.collect())) == set(map(str, nn.weights_frame(spark, {basket: {**nets, **again}[basket]}).collect()))
+
+
 def test_a_small_basket_trains_without_exchanges_between_steps(spark, monkeypatch):
     monkeypatch.setattr(nn, "gradients", None)
     examples = spark.createDataFrame([("b", [float(k), 1.0], k % 2) for k in range(9)], "basket string, features array<double>, result int")

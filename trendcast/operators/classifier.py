@@ -10,6 +10,8 @@ storage a model is a metadata file and its weights as Parquet, in the
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -120,13 +122,43 @@ def at_once(action: Callable, items: Iterable) -> list:
 
 
 def save_per_basket(model: DirectionNetworkModel, root: str) -> dict[str, str]:
-    """Save one model per basket at ``root/<basket>``, overwriting; return the paths."""
+    """Save one model per basket at ``root/<basket>``, overwriting; return the paths.
 
-    def save(basket: str, own: DirectionNetworkModel) -> str:
-        own.write().overwrite().save(f"{root}/{basket}")
-        return f"{root}/{basket}"
-
-    return each_basket(model, save)
+    One job writes the weights of all baskets and one their metadata, however many there
+    are. Each new model then appears at its path by a rename. Where a model is
+    already, Spark ML overwrites it.
+    """
+    spark = model.weights.sparkSession
+    staged, folder = f"{root.rstrip('/')}__staged/{uuid.uuid4().hex}", F.md5("basket").alias("model")
+    model.weights.select("*", folder).repartition("model").write.partitionBy("model").parquet(f"{staged}/weights")
+    weights = spark.read.schema(nn.WEIGHT_SCHEMA).parquet(f"{staged}/weights")
+    names = sorted(r.basket for r in weights.select("basket").distinct().collect())
+    if not names:
+        return {}
+    about = [(name, DefaultParamsWriter._get_metadata_to_save(DirectionNetworkModel(), spark, {"format": FORMAT})) for name in names]
+    spark.createDataFrame(about, "basket string, value string").select("value", folder).write.partitionBy("model").text(f"{staged}/metadata")
+
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        if not files.rename(path(source), path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    def place(name: str) -> str:
+        own, target = f"model={hashlib.md5(name.encode()).hexdigest()}", f"{root}/{name}"
+        if files.exists(path(target)):
+            new = spark.read.schema(nn.WEIGHT_SCHEMA).parquet(f"{staged}/weights/{own}")
+            DirectionNetworkModel(new).write().overwrite().save(target)
+            return target
+        files.mkdirs(path(f"{staged}/{own}"))
+        for part in ("weights", "metadata"):
+            move(f"{staged}/{part}/{own}", f"{staged}/{own}/{part}")
+        files.mkdirs(path(target).getParent())
+        move(f"{staged}/{own}", target)
+        return target
+
+    return dict(zip(names, at_once(place, names)))
 
 
 def load_per_basket(spark: SparkSession, paths: dict[str, str]) -> DirectionNetworkModel:
