@@ -256,7 +256,8 @@ def asof_examples(
         f"basket string, slice int, as_of_ts {time}, label_ts {time}, stamp_ts {time}, "
         "features array<double>, close double, next_close double"
     )
-    rows = slice_bars(baskets, bars, lookback, slice_days).groupBy("basket", "slice")
+    keys = ["basket", "slice"]
+    rows = slice_bars(baskets, bars, lookback, slice_days).repartition(*keys).groupBy(*keys)  # else one task may get a whole basket
     cols = [
         "basket",
         "as_of_ts",

@@ -49,7 +49,7 @@ def _with_weights(rows: DataFrame, slices: DataFrame, weights: DataFrame, predic
     def run(own: pa.Table, net_rows: pa.Table) -> pa.Table:
         return predict(own, net_rows) if own.num_rows and net_rows.num_rows else nothing
 
-    found = rows.groupBy(*keys).cogroup(nets.groupBy(*keys)).applyInArrow(run, schema)
+    found = rows.repartition(*keys).groupBy(*keys).cogroup(nets.groupBy(*keys)).applyInArrow(run, schema)
     return found.withColumn("result", direction(F.col("close"), F.col("next_close"))).withColumnRenamed("next_close", "price")
 
 
