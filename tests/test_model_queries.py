@@ -3,6 +3,8 @@ against finite differences and a plain NumPy recomputation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -352,3 +354,12 @@ def test_replacement_without_a_model_or_training_examples(spark):
     assert [(r.n_train, r.n_test, r.old_loss is None, r.new_loss is None, r.replaced) for r in (got["a"], got["b"], got["c"])] == [
         (3, 2, True, False, True), (0, 2, False, True, False), (0, 1, True, True, False)
     ]
+
+
+def test_months_of_few_baskets_are_tested_by_many_tasks(spark):
+    """They are few bytes, but hours of work, so they must not be joined into a task or two."""
+    month = lambda i: dt.datetime(2024 + i // 12, i % 12 + 1, 1)
+    rows = [("b", month(i), month(i), [float(i % 3), 1.0], i % 2) for i in range(16)]
+    examples = spark.createDataFrame(rows, "basket string, as_of_ts timestamp_ntz, label_ts timestamp_ntz, features array<double>, result int")
+    tested = walk_forward(examples, steps=1, hidden=(2,))
+    assert tested.select(F.spark_partition_id()).distinct().count() > 4

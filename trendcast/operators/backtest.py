@@ -12,6 +12,8 @@ from trendcast.session import ship_package
 
 # Tasks that share the months of one basket.
 SLICES = 8
+# Tasks for each core, so that cores finish at about the same time.
+TASKS_PER_CORE = 8
 _COUNTS = ["n_train", "n_test", "n_up", "base_hits", "hits"]
 
 
@@ -57,5 +59,7 @@ def walk_forward(examples: DataFrame, seed: int = 7, steps: int = nn.STEPS, hidd
         return pa.Table.from_pylist(found, schema)
 
     schema = pa.schema([("basket", pa.string()), ("month", pa.date32()), *((c, pa.int64()) for c in _COUNTS)])
-    tested = dealt.groupBy("basket", "slice").applyInArrow(test_months, "basket string, month date, " + ", ".join(f"{c} bigint" for c in _COUNTS))
+    # Few bytes, but long work: left to itself, Spark would join these groups into a task per core.
+    tasks = TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    tested = dealt.repartition(tasks, "basket", "slice").groupBy("basket", "slice").applyInArrow(test_months, "basket string, month date, " + ", ".join(f"{c} bigint" for c in _COUNTS))
     return tested.withColumn("hit_rate", F.col("hits") / F.col("n_test"))
