@@ -180,6 +180,13 @@ def test_clean_ticks_odd_rows(spark):
     assert (q["n_rows"], q["n_trades"], q["n_repeats"], q["n_bad_price"], q["n_bad_qty"], q["n_spellings"]) == (7, 4, 3, 2, 1, 2)
 
 
+def test_trades_are_sorted_once(spark):
+    """Sorting them before the shuffle too, to combine the few copies, costs more than it saves."""
+    received = spark.createDataFrame([], "trade_id bigint, symbol string, ts timestamp_ntz, price double, qty bigint, venue string, recv_ts timestamp_ntz")
+    plan = ticks.clean_ticks(received, keep=ticks.CLOSE_INPUT)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1 and plan.count("Exchange") == 1
+
+
 def test_quantile_sketch_error_bound(spark):
     rng = np.random.default_rng(1)
     prices = np.concatenate([rng.uniform(10, 11, 990), rng.uniform(100, 110, 10)])

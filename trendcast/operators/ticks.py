@@ -65,6 +65,9 @@ def clean_ticks(ticks: DataFrame, keep: tuple[str, ...] = ("symbol", "ts", "pric
     ``keep`` names the trade columns to carry; jobs that need fewer (bar
     roll-ups need symbol, time, price and size) pass them, and the scan
     then reads only those columns plus the id, receipt time and validity.
+
+    Few trades are received twice, so combining copies before the shuffle would
+    sort all rows once more and hardly save any. Rows are dealt out by trade first.
     """
     t = with_validity(ticks)
     fields = {
@@ -75,11 +78,12 @@ def clean_ticks(ticks: DataFrame, keep: tuple[str, ...] = ("symbol", "ts", "pric
         "venue": F.col("venue"),
         "recv_ts": F.col("recv_ts"),
     }
-    row = F.struct(*[fields[c] for c in keep])
-    order = F.when(F.col("reason").isNull(), F.col("recv_ts"))
+    order = F.when(F.col("reason").isNull(), F.col("recv_ts")).alias("_order")
     return (
-        t.groupBy("trade_id")
-        .agg(F.min_by(row, order).alias("c"), F.count("*").alias("n_copies"))
+        t.select("trade_id", *[fields[c] for c in keep], order)
+        .repartition("trade_id")
+        .groupBy("trade_id")
+        .agg(F.min_by(F.struct(*keep), "_order").alias("c"), F.count("*").alias("n_copies"))
         .where(F.col("c").isNotNull())
         .select("trade_id", *[f"c.{c}" for c in keep], "n_copies")
     )
