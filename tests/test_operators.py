@@ -12,6 +12,7 @@ from trendcast.operators import baskets as bk
 from trendcast.operators import daily, feed, ticks
 from trendcast.operators import network as nn
 from trendcast.operators.classifier import DirectionNetworkClassifier
+from trendcast.operators.predictions import predict_by_position
 
 D = dt.datetime
 
@@ -400,3 +401,19 @@ def test_delivered_files_keep_every_line(spark, tmp_path):
     assert {(r[0], str(r[1])) for r in rows} == {("AB.csv", "2025-01-02 03:04:05.000006")}
     none = [None] * 5
     assert [list(r[3:]) for r in rows] == [["timestamp", "open", *none[1:]], ['"a', 'b"', " C ", "", "1", "2"], ["", *none], ["last", *none], ["", *none]]
+
+
+def test_predictions_by_position_equal_scored_examples(spark):
+    """Made-up series with gaps in the closes and unequal lengths, in slices of a few ranks and in one."""
+    rng = np.random.default_rng(3)
+    rows = [(s, day(1) + dt.timedelta(minutes=i * (k + 1)), None if rng.random() < 0.02 else float(rng.integers(1, 9))) for k, s in enumerate("ABC") for i in range(60 + 5 * k)]
+    table = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double")
+    named = [("x", 0, "A", False), ("x", 1, "B", True), ("y", 1, "C", True), ("y", 2, "A", False), ("y", 3, "B", True), ("none", 0, "A", False), ("gone", 0, "A", True), ("gone", 1, "Z", False)]
+    members = spark.createDataFrame(named, "basket string, pos int, symbol string, is_target boolean")
+    weights = nn.weights_frame(spark, {b: nn.glorot_net(rng, 10 * n, (4,)) for b, n in [("x", 2), ("y", 3), ("none", 1), ("gone", 2)]})
+    columns = ["basket", "r", "stamp_ts", "as_of_ts", "predicted", "result", "price"]
+    scored = nn.logits_column(bk.position_examples(members, table), weights, [c for c in columns if c != "predicted"])
+    want = sorted(map(repr, scored.withColumn("predicted", nn.predicted_class()).select(*columns).collect()))
+    assert len(want) > 40
+    for size in (7, 8192):
+        assert sorted(map(repr, predict_by_position(members, table, weights, size).collect())) == want

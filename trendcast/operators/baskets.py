@@ -153,6 +153,28 @@ def position_examples(baskets: DataFrame, bars: DataFrame, lookback: int = LOOKB
     )
 
 
+def position_slices(baskets: DataFrame, bars: DataFrame, size: int, lookback: int = LOOKBACK) -> DataFrame:
+    """The slices of ``size`` ranks in which each basket has position-mode anchors, as ``basket`` and ``slice``."""
+    last = F.floor((F.col("m") - (lookback + 1)) / size).cast("int")
+    return common_length(baskets, bars, lookback).where("n_anchors > 0").select("basket", F.explode(F.sequence(F.lit(0), last)).alias("slice"))
+
+
+def slice_ranks(baskets: DataFrame, bars: DataFrame, size: int, lookback: int = LOOKBACK) -> DataFrame:
+    """The bars that the position-mode examples of each ``basket`` and ``slice`` are made of.
+
+    A slice holds the anchors of ``size`` ranks. A bar is part of an example from the
+    anchor just before it in time (as the next close) to the one ``lookback`` bars later
+    (as the stamp). Bars travel singly: windows of them would be ten times as much.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    series = bars.select("symbol", "ts", "close", (F.row_number().over(newest_first) - 1).alias("r"))
+    lengths = common_length(baskets, bars, lookback).where("n_anchors > 0").select("basket", "n_anchors")
+    first, last = F.greatest(F.col("r") - lookback, F.lit(1)), F.least(F.col("r") + 1, F.col("n_anchors"))
+    rows = members(baskets).join(lengths, "basket").join(series, "symbol").where(first <= last)
+    slices = F.sequence(F.floor(first / size).cast("int"), F.floor(last / size).cast("int"))
+    return rows.select("basket", F.explode(slices).alias("slice"), "pos", "is_target", "r", "ts", "close")
+
+
 def _slice_of(ts: Column, days: int) -> Column:
     """The number of the ``days`` long slice of time that holds ``ts``."""
     return F.floor(F.unix_date(F.to_date(ts)) / days).cast("int")

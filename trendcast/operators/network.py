@@ -251,10 +251,14 @@ def logits_column(examples: DataFrame, weights: DataFrame, keep: list[str], keys
 
 def logits_of(features: pa.ChunkedArray, net_rows: pa.Table) -> np.ndarray:
     """The two class scores of each example under the one network in ``net_rows``."""
-    if len(features) == 0:
+    return scores_of(_matrix(features), net_rows) if len(features) else np.empty((0, N_CLASSES))
+
+
+def scores_of(X: np.ndarray, net_rows: pa.Table) -> np.ndarray:
+    """:func:`logits_of` for examples that are the rows of a matrix."""
+    if len(X) == 0:
         return np.empty((0, N_CLASSES))
     (net,) = nets_from_arrow(net_rows).values()
-    X = _matrix(features)
     return np.concatenate([forward(net, X[i : i + ROWS_PER_SLICE])[0] for i in range(0, len(X), ROWS_PER_SLICE)])
 
 

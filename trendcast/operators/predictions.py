@@ -1,4 +1,4 @@
-"""Predictions at every as-of anchor, made in the task that lines up the bars.
+"""Predictions at every anchor, made in the task that lines up the bars.
 
 An example is some thirty times as large as its own bars, so none leaves its task: the
 bars of a basket's slice of time meet the basket's weights there, and predictions come out.
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from trendcast.operators import baskets as bk
 from trendcast.operators import network as nn
 from trendcast.operators.asof import changed_since, slice_examples
+from trendcast.operators.position import rank_examples
 from trendcast.operators.series import LOOKBACK, direction
 from trendcast.session import ship_package
 
@@ -30,19 +31,25 @@ _FOUND = ["basket", "as_of_ts", "close", "next_close"]
 
 def _classes(examples: pa.Table, net_rows: pa.Table) -> np.ndarray:
     """1 where the rise score is strictly larger, else 0."""
-    logits = nn.logits_of(examples.column("features"), net_rows)
+    return _rises(nn.logits_of(examples.column("features"), net_rows))
+
+
+def _rises(logits: np.ndarray) -> np.ndarray:
     return (logits[:, 1] > logits[:, 0]).astype(np.int32)
 
 
-def _with_weights(rows: DataFrame, slices: DataFrame, weights: DataFrame, predict: Callable[[pa.Table, pa.Table], pa.Table], *predicted: str) -> DataFrame:
+def _with_weights(rows: DataFrame, slices: DataFrame, weights: DataFrame, predict: Callable[[pa.Table, pa.Table], pa.Table], *predicted: str, by_rank: bool = False) -> DataFrame:
     """What ``predict`` makes of the bars of each slice and its basket's weights, with ``result`` and ``price``.
 
-    ``predicted`` names the columns of classes that ``predict`` adds.
+    ``predicted`` names the columns of classes that ``predict`` adds. Examples ``by_rank``
+    have their rank ``r`` and their ``stamp_ts`` too.
     """
     ship_package(rows.sparkSession)
     nets, keys = weights.join(F.broadcast(slices), "basket"), ["basket", "slice"]
-    schema = T.StructType([T.StructField("basket", T.StringType()), T.StructField("as_of_ts", rows.schema["ts"].dataType)])
-    for name, kind in [("close", T.DoubleType()), ("next_close", T.DoubleType()), *((name, T.IntegerType()) for name in predicted)]:
+    time = rows.schema["ts"].dataType
+    ranked = [("r", T.IntegerType()), ("stamp_ts", time)] if by_rank else []
+    schema = T.StructType([T.StructField("basket", T.StringType())])
+    for name, kind in [*ranked, ("as_of_ts", time), ("close", T.DoubleType()), ("next_close", T.DoubleType()), *((name, T.IntegerType()) for name in predicted)]:
         schema.add(name, kind)
     nothing = to_arrow_schema(schema).empty_table()
 
@@ -84,3 +91,15 @@ def changed_predictions(baskets: DataFrame, before: DataFrame, after: DataFrame,
     found = _with_weights(rows[0].unionByName(rows[1]), slices, weights, predict, "live_predict", "predict")
     differs = ~F.col("predict").eqNullSafe(F.col("live_predict"))
     return found.select("basket", "as_of_ts", "close", "live_predict", "predict", "result", "price", differs.alias("changed"))
+
+
+def predict_by_position(baskets: DataFrame, bars: DataFrame, weights: DataFrame, slice_ranks: int = nn.ROWS_PER_SLICE) -> DataFrame:
+    """The predicted direction (``predicted``) of every position-mode example of ``bars``, with its rank, times and outcome."""
+
+    def predict(own: pa.Table, net_rows: pa.Table) -> pa.Table:
+        examples, features = rank_examples(own, LOOKBACK)
+        return examples.append_column("predicted", pa.array(_rises(nn.scores_of(features, net_rows))))
+
+    rows, slices = bk.slice_ranks(baskets, bars, slice_ranks), bk.position_slices(baskets, bars, slice_ranks)
+    found = _with_weights(rows, slices, weights, predict, "predicted", by_rank=True)
+    return found.select("basket", "r", "stamp_ts", "as_of_ts", "predicted", "result", "price")

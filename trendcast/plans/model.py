@@ -22,7 +22,7 @@ from trendcast.operators import model_versions as versions
 from trendcast.operators import network as nn
 from trendcast.operators import replacement
 from trendcast.operators import ticks as tk
-from trendcast.operators.predictions import PREDICTION_COLUMNS, changed_predictions, predict_asof
+from trendcast.operators.predictions import PREDICTION_COLUMNS, changed_predictions, predict_asof, predict_by_position
 from trendcast.operators.sequence import number_in_order
 from trendcast.operators.wide import export_examples_wide, fit_pipeline, load_pipelines, save_pipelines
 from trendcast.plans.daily import asof_examples, baskets, refreshed_bars, training_examples
@@ -106,8 +106,7 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str, store: str) ->
     names = [r.basket for r in baskets(spark, tables_dir).select("basket").distinct().collect()]
     skipped = {r.basket for r in spark.read.parquet(f"{store}/skipped").collect()}
     model = clf.load_per_basket(spark, {b: f"{store}/models/{b}" for b in names if b not in skipped})
-    s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
-    return s.select("basket", "r", "as_of_ts", "predicted", "result")
+    return _intraday_predictions(spark, tables_dir, model).select("basket", "r", "as_of_ts", "predicted", "result")
 
 
 def train_pipeline_wide(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -158,12 +157,14 @@ def publish_records(scored: DataFrame) -> DataFrame:
     )
 
 
+def _intraday_predictions(spark: SparkSession, tables_dir: str, model: clf.DirectionNetworkModel) -> DataFrame:
+    """The model's predictions for the position-mode minute examples, scored where their bars are lined up."""
+    return predict_by_position(baskets(spark, tables_dir), minute_closes(spark, tables_dir), model.weights)
+
+
 def _intraday_records(spark: SparkSession, tables_dir: str, model: clf.DirectionNetworkModel) -> DataFrame:
-    """Records of the intraday examples, which are stored once and numbered before
-    they are scored, so neither they nor the predictions are computed twice."""
-    ensure_rdd_checkpoint_dir(spark)
-    examples = publishing_order(intraday_position_examples(spark, tables_dir).checkpoint())
-    return publish_records(clf.score(model, examples, ["basket", "seq", "stamp_ts", "result", "price"]))
+    """Records of the intraday examples. Their predictions are stored once, as numbering reads them twice."""
+    return publish_records(publishing_order(_intraday_predictions(spark, tables_dir, model).checkpoint()))
 
 
 def score_and_publish(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -321,6 +322,5 @@ def train_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "train_then_score")
     paths = _train_and_save(spark, tables_dir, out)
     model = clf.load_per_basket(spark, paths)
-    s = clf.score(model, intraday_position_examples(spark, tables_dir), ["basket", "r", "as_of_ts", "result"])
-    return s.select("basket", "r", "as_of_ts", "predicted", "result")
+    return _intraday_predictions(spark, tables_dir, model).select("basket", "r", "as_of_ts", "predicted", "result")
 
