@@ -28,6 +28,8 @@ COUNT_BYTES = 1 << 23
 # Bits of a filter of phrases, for each of them and at most.
 BITS_PER_PHRASE = 256
 MAX_FILTER_BITS = 29
+# Hashes computed at a time, so that the steps in between take little memory.
+_AT_ONCE = 1 << 18
 UNKNOWN = "und"
 _BREAKS = b".,;:!?\n\v\f\r"
 _IS_BREAK = np.array([b in _BREAKS for b in range(256)])
@@ -56,21 +58,21 @@ class Part:
 
 
 class Shard:
-    """Parts put together."""
+    """Parts put together. They are used up, so that no array is held twice."""
 
     def __init__(self, parts: list[Part]):
         before = np.cumsum([0, *(len(p.data) for p in parts)], dtype=np.int32)
         self.data = np.concatenate([p.data for p in parts])
         self.starts = np.concatenate([p.starts + b for p, b in zip(parts, before)])
         self.ends = np.concatenate([p.ends + b for p, b in zip(parts, before)])
-        self.language, self.hashes, self.joined = (np.concatenate([getattr(p, name) for p in parts]) for name in ("language", "hashes", "joined"))
+        self.language, self.hashes, self.joined = (np.concatenate([vars(p).pop(name) for p in parts]) for name in ("language", "hashes", "joined"))
 
     def phrases(self, longest: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
         """Call ``keep`` with the length, places and hashes of all phrases of one word, of two, and so on.
 
         It says which to keep. Longer phrases are made only of phrases that were kept.
         """
-        places, hashes = np.arange(len(self.hashes)), self.hashes
+        places, hashes = np.arange(len(self.hashes), dtype=np.int32), self.hashes
         kept = np.zeros(len(places) + 1, bool)
         for size in range(1, longest + 1):
             chosen = keep(size, places, hashes)
@@ -78,8 +80,10 @@ class Shard:
             kept[:] = False
             kept[places] = True
             longer = self.joined[places] & kept[places + 1]
-            places = places[longer]
-            hashes = mix(hashes[longer] * _NEXT + self.hashes[places + size])
+            places, hashes = places[longer], hashes[longer]
+            for k in range(0, len(places), _AT_ONCE):
+                own = slice(k, k + _AT_ONCE)
+                hashes[own] = mix(hashes[own] * _NEXT + self.hashes[places[own] + size])
 
     def texts(self, places: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words at ``places``, their words joined by one space."""
@@ -100,11 +104,11 @@ def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _shards(batches: Iterator[pa.RecordBatch], languages: list[str], size: int, with_text: bool = False) -> Iterator[Shard]:
     """Cut the texts of a task into shards, none of them much smaller than the others."""
-    names = pa.array(languages)
+    names, small = pa.array(languages), np.min_scalar_type(len(languages))
     seeds = np.array([int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "little") for name in languages], np.uint64)
     parts: list[Part] = []
     for batch in batches:
-        codes = pc.index_in(batch.column(0), names).to_numpy(zero_copy_only=False)
+        codes = pc.index_in(batch.column(0), names).to_numpy(zero_copy_only=False).astype(small)
         for block in blocks(batch.column(1)):
             parts.append(Part(block, codes[block.first : block.first + len(block)], seeds, with_text))
             if sum(p.size for p in parts) >= 1.5 * size:
@@ -143,10 +147,12 @@ def _filter(found: DataFrame) -> np.ndarray:
 
 def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes have their bit set in a filter."""
-    at = hashes >> np.uint64(65 - (len(table) * 64).bit_length())
-    octets = table.astype("<u8", copy=False).view(np.uint8)[at >> np.uint64(3)]
-    at &= np.uint64(7)
-    return (octets >> at.astype(np.uint8)) & 1 == 1
+    shift, octets = np.uint64(65 - (len(table) * 64).bit_length()), table.astype("<u8", copy=False).view(np.uint8)
+    known = np.empty(len(hashes), bool)
+    for k in range(0, len(hashes), _AT_ONCE):
+        at = hashes[k : k + _AT_ONCE] >> shift
+        known[k : k + _AT_ONCE] = (octets[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
+    return known
 
 
 def frequent_phrases(docs: DataFrame, totals: dict[str, int], min_count: int, longest: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
