@@ -330,3 +330,28 @@ def test_stop_between_writing_and_committing_repeats_no_prediction(spark, sf001,
                     (commits / name).unlink()
         assert seen[0] == seen[1]
         assert len({(r.basket, r.as_of_ts) for r in rows}) == len(rows) > 0
+
+
+def test_bars_over_several_batches_equal_those_over_all_trades_at_once(spark):
+    """Made-up trades of two minutes that arrive in three files, some at the same time, and a batch that is repeated after a stop."""
+    work = tempfile.mkdtemp(prefix="open-bars-")
+    src, out, cp = (os.path.join(work, name) for name in ("in", "out", "cp"))
+    schema = "trade_id bigint, symbol string, ts timestamp_ntz, price double, qty bigint"
+    first = [(2, "A", t(10, 0, 5), 2.0, 1), (-7, "A", t(10, 0, 5), 9.0, 2), (3, "B", t(10, 0, 7), 4.0, 1)]
+    second = [(4, "A", t(10, 0, 50), 3.0, 4), (5, "A", t(10, 0, 50), 1.0, 8), (6, "A", t(10, 1, 0), 7.0, 1)]
+    third = [(8, "A", t(10, 0, 59), 5.0, 16), (9, "B", t(10, 30, 0), 6.0, 1)]
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+        streams.run(sticks.start_bars(spark, stream, "1 minute", "10 minutes", out, cp))
+
+    for i, rows in enumerate([first, second, third]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        run()
+    for name in os.listdir(os.path.join(cp, "commits")):
+        if name.strip(".").split(".")[0] == "2":
+            os.remove(os.path.join(cp, "commits", name))
+    run()
+    got = sorted(tuple(r)[:1] + (r.ts.minute,) + tuple(r)[2:] for r in sticks.read_bars_table(spark, out).collect())
+    assert got == [("A", 0, 9.0, 9.0, 1.0, 5.0, 31, 5), ("A", 1, 7.0, 7.0, 7.0, 7.0, 1, 1), ("B", 0, 4.0, 4.0, 4.0, 4.0, 1, 1)]
+    assert not os.path.exists(os.path.join(cp, "state"))  # no bar goes through a state store

@@ -157,6 +157,39 @@ def time_closes(trades: DataFrame, every: str) -> DataFrame:
     return trades.groupBy("symbol", bucket_start(F.col("ts"), every).alias("ts")).agg(close)
 
 
+def trade_order() -> Column:
+    """A trade's place by time and then id, as one number.
+
+    Rows are aggregated by hash where the order is a number, but sorted first where it is a struct.
+    """
+    minutes = F.unix_date(F.to_date("ts")).cast("bigint") * 1440 + F.hour("ts") * 60 + F.minute("ts")  # the same in every time zone
+    time = (minutes * 60_000_000 + (F.extract(F.lit("SECOND"), "ts") * 1_000_000).cast("bigint")).cast("decimal(18,0)")
+    return (time * F.lit("1" + "0" * 20).cast("decimal(21,0)")).cast("decimal(38,0)") + F.col("trade_id").cast("decimal(19,0)")
+
+
+def single_trade_bars(trades: DataFrame, every: str) -> DataFrame:
+    """Each trade as a bar of its own, for :func:`merge_bars`; ``first`` and ``last`` are its :func:`trade_order`."""
+    order, prices = trade_order(), [F.col("price").alias(c) for c in ("open", "high", "low", "close")]
+    return trades.select(
+        "symbol", bucket_start(F.col("ts"), every).alias("ts"), *prices, F.col("qty").alias("volume"),
+        F.lit(1).cast("bigint").alias("n_trades"), order.alias("first"), order.alias("last"),
+    )
+
+
+def merge_bars(parts: DataFrame) -> DataFrame:
+    """One bar per symbol and bucket from bars that each hold some of its trades."""
+    return parts.groupBy("symbol", "ts").agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+
+
 def _bar_values() -> list[Column]:
     order = F.struct("ts", "trade_id")
     return [

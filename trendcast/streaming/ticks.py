@@ -8,7 +8,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendcast.operators import ticks as tk
-from trendcast.streaming.sinks import publish_batch_once, read_or_empty, read_or_none, upsert, write_batch_partition
+from trendcast.streaming.sinks import (
+    ensure_folder,
+    publish_batch_once,
+    read_latest_version,
+    read_or_empty,
+    read_or_none,
+    replace_table,
+    upsert,
+    write_batch_partition,
+)
 
 DEDUP_MEMORY = "1 hour"
 
@@ -28,7 +37,7 @@ CLEAN_TRADES_SCHEMA = T.StructType(
     ]
 )
 
-# Layout of the bar tables written by start_bars (``day`` is the partition folder).
+# Layout of the bar tables written by start_bars (``batch_id`` is the partition folder).
 BAR_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -40,6 +49,7 @@ BAR_TABLE_SCHEMA = T.StructType(
         T.StructField("volume", T.LongType()),
         T.StructField("n_trades", T.LongType()),
         T.StructField("day", T.DateType()),
+        T.StructField("batch_id", T.IntegerType()),
     ]
 )
 
@@ -95,38 +105,34 @@ def start_bars(
 ) -> StreamingQuery:
     """Roll clean trades into bars of ``every``, appending each bar once.
 
-    The watermark is the latest trade time minus ``delay``. A bar is
-    emitted when the watermark passes its end, and a trade counts as late
-    (and is dropped) only when its bucket had already ended before the
-    watermark, Spark's rule for windowed aggregates. Watermarks need a
-    zoned timestamp, so the event time is the trade time read in the
-    session zone; run streams with a UTC session so that day buckets start
-    at 00:00. The bar table is partitioned by day for later readers.
+    The watermark is the latest trade time minus ``delay``. A bar is appended
+    with the batch that moves the watermark past its end. A trade counts as late
+    (and is dropped) only when its bucket had already ended before the watermark
+    of the batches before.
+
+    Bars that are still open are kept beside the table, in ``out__open``, and every
+    batch renews them. They are few, so a batch with weeks of trades costs no more
+    than an aggregate over them. The bar table has a folder for each batch.
     """
-    event = F.col("ts").cast("timestamp")
-    keyed = clean_trades.select("symbol", "trade_id", "ts", "price", "qty", event.alias("event_ts")).withWatermark(
-        "event_ts", delay
-    )
-    order = F.struct("ts", "trade_id")
-    bars = keyed.groupBy("symbol", F.window("event_ts", every).alias("bucket")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("qty").alias("volume"),
-        F.count("*").alias("n_trades"),
-    )
-    start = F.col("bucket.start").cast("timestamp_ntz")
-    out_cols = bars.select(
-        "symbol", start.alias("ts"), "open", "high", "low", "close", "volume", "n_trades", F.to_date(start).alias("day")
-    )
-    writer = (
-        out_cols.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("day")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
+    ensure_folder(spark, out)
+    wait = F.expr(f"INTERVAL {delay}")
+    end = F.col("ts") + F.expr(f"INTERVAL {every}")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = read_latest_version(batch.sparkSession, f"{out}__open", before=batch_id)
+        newest = [batch.agg(F.max("ts")).first()[0]]
+        parts = tk.single_trade_bars(batch, every)
+        if known is not None:
+            before = known.agg(F.max("newest")).first()[0]
+            parts = parts.where(end > F.lit(before) - wait).unionByName(known.drop("newest"))
+            newest.append(before)
+        latest = F.lit(max((ts for ts in newest if ts is not None), default=None)).cast("timestamp_ntz")
+        is_final = end <= latest - wait
+        replace_table(tk.merge_bars(parts.where(~is_final)).withColumn("newest", latest), f"{out}__open", batch_id)
+        bars = tk.merge_bars(parts.where(is_final)).select(*tk.BAR_COLUMNS, F.to_date("ts").alias("day"))
+        publish_batch_once(bars, out, batch_id, [])
+
+    writer = clean_trades.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -137,7 +143,7 @@ def read_clean_trades_stream(spark: SparkSession, trades_path: str) -> DataFrame
 
 def read_bars_stream(spark: SparkSession, path: str) -> DataFrame:
     """A bar table as a file stream, bars in the order they became final."""
-    return spark.readStream.schema(BAR_TABLE_SCHEMA).parquet(path)
+    return spark.readStream.schema(BAR_TABLE_SCHEMA).parquet(path).drop("batch_id")
 
 
 def start_tick_quality(
