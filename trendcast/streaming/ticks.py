@@ -71,7 +71,6 @@ def start_clean_ticks(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
         flagged = tk.with_validity(batch)
         write_batch_partition(flagged.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
         candidates = tk.clean_ticks(batch).drop("n_copies")
@@ -88,7 +87,6 @@ def start_clean_ticks(
                 candidates = candidates.join(seen, "trade_id", "left_anti")
         candidates = candidates.withColumn("recv_day", F.to_date("recv_ts"))
         publish_batch_once(candidates, trades_path, batch_id, ["recv_day"])
-        batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
